@@ -1,0 +1,35 @@
+"""Intermediate results, kept in the shared folder named by `spark.checkpoint.dir` so that they outlive executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can reach. Only a session on one machine may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventspans-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside this application's own part of the shared folder."""
+    return f"{shared_folder(spark)}/eventspans-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage.
+
+    They are written as Parquet, so later steps read only the columns they need and plan joins from the true size.
+    """
+    folder = work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
