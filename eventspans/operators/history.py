@@ -29,8 +29,8 @@ def build_history(occurrences: DataFrame, snapshots: Sequence[date]) -> DataFram
     """
     return _stretches(occurrences, snapshots).select(
         *OFFER,
-        F.get(_calendar(snapshots), "first_day").alias("valid_from"),
-        F.get(_calendar(snapshots), F.col("last_day") + 1).alias("valid_to"),
+        F.get(snapshot_array(snapshots), "first_day").alias("valid_from"),
+        F.get(snapshot_array(snapshots), F.col("last_day") + 1).alias("valid_to"),
         F.expr("last_day - first_day + 1 AS snapshots"),
     )
 
@@ -62,22 +62,23 @@ def snapshot_changes(
         .selectExpr(*OFFER, "stack(2, first_day, 'added', last_day + 1, 'removed') AS (number, change)")
         .where(F.col("number").between(1, len(snapshots) - 1))
         .select(
-            F.get(_calendar(snapshots), "number").alias("snapshot"),
+            F.get(snapshot_array(snapshots), "number").alias("snapshot"),
             *OFFER,
             "change",
-            F.get(_calendar(snapshots), F.col("number") - 1).alias("before"),
+            F.get(snapshot_array(snapshots), F.col("number") - 1).alias("before"),
         )
         .withColumn("comparable", schedule.covers(F.col("snapshot"), day) & schedule.covers(F.col("before"), day))
         .drop("before")
     )
 
 
-def _calendar(snapshots: Sequence[date]) -> Column:
+def snapshot_array(snapshots: Sequence[date]) -> Column:
+    """The snapshots as one constant array, oldest first."""
     return F.lit(sorted(snapshots)).cast("array<date>")
 
 
 def _stretches(occurrences: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Number the snapshots from 0, and merge each listing's successive numbers into intervals."""
-    number = (F.array_position(_calendar(snapshots), F.col("snapshot")) - 1).cast("int")
+    number = (F.array_position(snapshot_array(snapshots), F.col("snapshot")) - 1).cast("int")
     offers = drop_null_keys(occurrences, OFFER).where(F.col("snapshot").isin(list(snapshots)))
     return merge_intervals(single_days(offers.withColumn("number", number), "number"), OFFER)

@@ -1,13 +1,31 @@
 """Sketches, fuzzy matches and models: results that come with a bound or a score instead of being exact."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventspans.models.classifiers import predict_categories, predict_sizes
+from eventspans.models.forecast import forecast_starts
+from eventspans.models.scoring import Scored
+from eventspans.models.venue_matching import match_spellings
 from eventspans.operators import sketches
+from eventspans.operators.aliases import stored_names
+from eventspans.operators.dimensions import with_place
+from eventspans.operators.identity import identify_shows
+from eventspans.operators.listings import snapshot_days
 from eventspans.operators.similarity import similar_names
 from eventspans.plans.summaries import store_series_sketches
 from eventspans.sources.scratch import work_folder
 from eventspans.sources.store import Archive
 
+log = logging.getLogger(__name__)
+
+# Each model learns from what came before its day here, and is scored on the rest.
+CATEGORIES_TESTED_FROM = date(2024, 1, 1)
+SIZES_TESTED_FROM = date(2023, 11, 1)
+FORECAST_FROM = date(2023, 10, 30)
+
 
 def approx_distinct_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many different shows each city and snapshot offers, from stored sketches that combine across both."""
@@ -28,3 +46,43 @@ def frequent_event_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_event_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearly identical event names within a city, which exact matching stores as different events."""
     return similar_names(Archive(spark, sf_dir)["occurrences"], ["city"])
+
+
+def predict_missing_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn a show's category from its title and venue, so that listings without one need not be dropped."""
+    return _reported("categories", predict_categories(Archive(spark, sf_dir)["occurrences"], CATEGORIES_TESTED_FROM))
+
+
+def predict_event_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn event size from staff ratings, and propose one for the events that the import stores as Unknown."""
+    tables = Archive(spark, sf_dir)
+    sizes = predict_sizes(tables["event_facts"], tables["venues"], tables["categories"], SIZES_TESTED_FROM)
+    return _reported("event sizes", sizes)
+
+
+def learn_venue_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn from the hand-kept alias list which stored venue each unfamiliar spelling means."""
+    tables = Archive(spark, sf_dir)
+    stored = stored_names(tables["venues"], tables["cities"])
+    return _reported("venue spellings", match_spellings(tables["occurrences"], tables["venue_aliases"], stored))
+
+
+def forecast_city_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast how many events start per city and day, as is needed for days that the feed's windows leave out."""
+    return _reported("event starts", forecast_starts(_placed_events(Archive(spark, sf_dir)), FORECAST_FROM))
+
+
+def reconcile_event_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each real show one id through renamings, moves, postponements and cancellations, and say which happened."""
+    tables = Archive(spark, sf_dir)
+    occurrences = tables["occurrences"]
+    return identify_shows(occurrences, tables["venue_aliases"], _placed_events(tables), snapshot_days(occurrences))
+
+
+def _placed_events(tables: Archive) -> DataFrame:
+    return with_place(tables["event_facts"], tables["venues"], tables["cities"])
+
+
+def _reported(subject: str, result: Scored) -> DataFrame:
+    log.info("held-out scores for %s: %s", subject, result.scores)
+    return result.predictions

@@ -10,10 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventspans.operators.pages import PAGE_KEY, parse_pages
+from eventspans.schemas import ddl
 from eventspans.sources.tables import KeyedTable
 from eventspans.streaming.runner import start
 
-RELEASED_DDL = "request_id bigint, page int, snapshot date, city string, listings int, listings_before bigint"
+RELEASED_SCHEMA = {
+    "request_id": "bigint",
+    "page": "int",
+    "snapshot": "date",
+    "city": "string",
+    "listings": "int",
+    "listings_before": "bigint",
+}
 
 _WAITING = ["page", "snapshot", "city", "listings", "total_pages"]
 _STATE_DDL = """next_page int, last_page bigint, delivered bigint,
@@ -36,13 +44,13 @@ def release_pages(responses: DataFrame, checkpoint: str, output: str, every: str
         .where("outcome = 'accepted'")
         .select("request_id", *_WAITING)
         .groupBy("request_id")
-        .applyInPandasWithState(_release, RELEASED_DDL, _STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_release, ddl(RELEASED_SCHEMA), _STATE_DDL, "append", GroupStateTimeout.NoTimeout)
     )
     return start(released.writeStream.format("parquet").option("path", output), checkpoint, every)
 
 
 def released_pages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RELEASED_DDL).parquet(path)
+    return spark.read.schema(ddl(RELEASED_SCHEMA)).parquet(path)
 
 
 def _release(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -62,7 +70,7 @@ def _release(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) ->
     held = [(page, *details) for page, details in waiting.items()] if next_page <= last_page else []
     state.update((next_page, last_page, delivered, held))
     if released:
-        yield pd.DataFrame(released)
+        yield pd.DataFrame(released, columns=list(RELEASED_SCHEMA))
 
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
