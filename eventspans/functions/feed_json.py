@@ -15,10 +15,6 @@ from eventspans.functions.text import parse_date
 ADULT_AUDIENCE = "18-30, 30-45, 45-60, 60+"
 FAMILY_AUDIENCE = "Under 18, 18-30, 30-45, 45-60, 60+"
 
-PAGE_SCHEMA = """struct<
-    page: struct<totalPages: variant, totalElements: variant>,
-    _embedded: struct<events: array<variant>>>"""
-
 LISTING_SCHEMA = """struct<
     name: variant,
     dates: struct<start: struct<localDate: string>>,
@@ -36,10 +32,13 @@ def enclose_body(body: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_OF_BODY}"]')))
 
 
-def page_document(enclosed: Column | str) -> Column:
-    """The body as a `PAGE_SCHEMA`, or null unless it is exactly one JSON object."""
+def page_document(enclosed: Column | str, contents: bool) -> Column:
+    """The body as a struct, or null unless it is exactly one JSON object. Without `contents`, listings are left blank."""
+    schema = f"""struct<
+        page: struct<totalPages: variant, totalElements: variant>,
+        _embedded: struct<events: array<{LISTING_SCHEMA if contents else "struct<>"}>>>"""
     whole = F.try_variant_get(enclosed, "$[1]", "string") == _END_OF_BODY
-    return F.when(whole, F.try_variant_get(enclosed, "$[0]", PAGE_SCHEMA))
+    return F.when(whole, F.try_variant_get(enclosed, "$[0]", schema))
 
 
 def json_integer(value: Column) -> Column:
@@ -53,12 +52,16 @@ def audience_label(flag_type: Column, flag: Column, accept_boolean: bool = False
     return F.when(flag_type.isin(accepted) & (flag == "true"), FAMILY_AUDIENCE).otherwise(ADULT_AUDIENCE)
 
 
-def flat_listings(events: Column) -> Column:
-    """Reduce an array of JSON listings to the fields the import uses, which is far less to shuffle.
+def flat_listings(events: Column, enclosed: Column | str) -> Column:
+    """Reduce a page's listings to the fields the import uses, which is far less to shuffle.
 
     A listing that cannot be imported has a `reject` with the reason and its JSON text.
     """
-    return F.zip_with(events.try_cast(f"array<{LISTING_SCHEMA}>"), events, _flatten)
+
+    def original(index: Column) -> Column:
+        return F.try_variant_get(enclosed, F.format_string("$[0]._embedded.events[%d]", index), "variant")
+
+    return F.transform(events, lambda listing, index: _flatten(listing, original(index)))
 
 
 def _flatten(listing: Column, original: Column) -> Column:

@@ -6,22 +6,27 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_METRES = 6_371_000.0
 
 
-def on_earth(latitude: str = "latitude", longitude: str = "longitude") -> Column:
-    """Whether both coordinates are in range."""
-    return F.expr(f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180")
+def on_earth() -> Column:
+    """Whether `latitude` and `longitude` are both in range."""
+    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+
+
+def is_position() -> Column:
+    """Whether the coordinates are in range and not 0, 0, which feeds send for a position they do not know."""
+    return on_earth() & F.expr("latitude <> 0 OR longitude <> 0")
 
 
 def metres_between(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
-    """The haversine distance, which is exactly 0 for equal points."""
+    """The haversine distance, which is exactly 0 for equal points and null if a coordinate is."""
     haversine = (
         f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2) + cos(radians({latitude}))"
         f" * cos(radians({other_latitude})) * pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
     )
-    return F.expr(f"asin(sqrt(least({haversine}, 1D)))") * (2 * EARTH_RADIUS_METRES)
+    return F.expr(f"asin(sqrt(IF({haversine} > 1, 1, {haversine})))") * (2 * EARTH_RADIUS_METRES)
 
 
-def cartesian_metres(latitude: str = "latitude", longitude: str = "longitude") -> list[Column]:
+def cartesian_metres() -> list[Column]:
     """The point's x, y and z from the Earth's centre. A grid over these has no seam at the poles or the date line."""
-    north, east = F.radians(latitude), F.radians(longitude)
+    north, east = F.radians("latitude"), F.radians("longitude")
     ring = F.cos(north) * EARTH_RADIUS_METRES
     return [ring * F.cos(east), ring * F.sin(east), F.sin(north) * EARTH_RADIUS_METRES]

@@ -1,6 +1,5 @@
 """The date windows into which a run cuts the months ahead, to stay under the feed's limit per request."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,49 +18,29 @@ class Schedule:
     step_months: int = 2
     contiguous: bool = False
 
-    def windows(self, snapshot: Column) -> Column:
-        """An array of (window_no, window_start, window_end, contiguous_end). Ends are inclusive."""
-        windows = [
-            F.when(
-                start <= gapless_end,
-                F.struct(
-                    F.lit(number).alias("window_no"),
-                    start.alias("window_start"),
-                    end.alias("window_end"),
-                    gapless_end.alias("contiguous_end"),
-                ),
-            )
-            for number, (start, end, gapless_end) in enumerate(self._bounds(snapshot))
-        ]
-        return F.array_compact(F.array(*windows))
-
-    def window_of(self, snapshot: Column, moment: Column) -> Column:
-        """The start of the window that holds a day or time, or null. A window closes at 23:59:59 on its last day."""
-        moment = moment.cast("timestamp_ntz")
-        day = moment.cast("date")
-        closing_day = (moment + F.expr("INTERVAL '0.999999' SECOND")).cast("date")
-        starts = [
-            F.when((start <= day) & (closing_day <= end) & (start <= gapless_end), start)
-            for start, end, gapless_end in self._bounds(snapshot)
-        ]
-        return F.coalesce(*starts)
+    def horizon(self, snapshot: Column) -> Column:
+        """The first day that is too far ahead."""
+        return F.add_months(snapshot, self.horizon_months)
 
-    def covers(self, snapshot: Column, moment: Column) -> Column:
-        """Whether the run of `snapshot` asks the feed for this day or time."""
-        return self.window_of(snapshot, moment).isNotNull()
-
-    def _bounds(self, snapshot: Column) -> Iterator[tuple[Column, Column, Column]]:
-        """Start, end and gapless end of each possible window. One beyond the horizon starts after its gapless end.
+    def windows(self, snapshot: Column) -> Column:
+        """An array of (window_no, window_start, window_end, contiguous_end). Ends are inclusive.
 
         Each start is derived from the one before, so a day lost to a short month stays lost and can add a window.
         """
-        horizon = F.add_months(snapshot, self.horizon_months)
-        start = snapshot
-        for _ in range(self.horizon_months // self.step_months + 1):
+        horizon, start, windows = self.horizon(snapshot), snapshot, []
+        for number in range(self.horizon_months // self.step_months + 1):
             following = F.add_months(start, self.step_months)
             gapless_end = F.date_sub(F.least(following, horizon), 1)
-            yield start, gapless_end if self.contiguous else F.date_sub(F.trunc(following, "month"), 1), gapless_end
+            end = gapless_end if self.contiguous else F.date_sub(F.trunc(following, "month"), 1)
+            window = F.struct(
+                F.lit(number).alias("window_no"),
+                start.alias("window_start"),
+                end.alias("window_end"),
+                gapless_end.alias("contiguous_end"),
+            )
+            windows.append(F.when(start < horizon, window))
             start = following
+        return F.array_compact(F.array(*windows))
 
 
 DEFAULT_SCHEDULE = Schedule()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.functions.geo import metres_between, on_earth
+from eventspans.functions.geo import is_position, metres_between, on_earth
 from eventspans.functions.text import plain_decimal
 from eventspans.operators.dimensions import places, with_city_name
 from eventspans.operators.keys import drop_null_keys, lookup
@@ -13,6 +13,7 @@ from eventspans.operators.names import with_venue
 
 POINT = ["latitude", "longitude"]
 ADDRESS_COUNTRY = "norway"
+CITY_RADIUS_METRES = 50_000
 
 
 def numeric_point(rows: DataFrame) -> DataFrame:
@@ -77,3 +78,28 @@ def position_drift(venues: DataFrame, cities: DataFrame, listings: DataFrame, al
         "feed_longitude",
         metres_between(*POINT, "feed_latitude", "feed_longitude").alias("metres"),
     )
+
+
+def city_centres(venues: DataFrame, cities: DataFrame) -> DataFrame:
+    """The `north` and `east` of the cell, a tenth of a degree wide, that holds most of each city's stored venues."""
+    return (
+        with_city_name(venues.where(is_position()), cities, "inner")
+        .groupBy("city", F.expr("floor(latitude * 10) AS north"), F.expr("floor(longitude * 10) AS east"))
+        .count()
+        .groupBy("city")
+        .agg(F.expr("min(struct(-count, north, east)) AS cell"))
+        .selectExpr("city", "(cell.north + 0.5D) / 10 AS north", "(cell.east + 0.5D) / 10 AS east")
+    )
+
+
+def implausible_offers(offered: DataFrame, centres: DataFrame, radius: float = CITY_RADIUS_METRES) -> DataFrame:
+    """The offered venues whose position cannot be right, each with its `problem`."""
+    far = metres_between("latitude", "longitude", "north", "east") > radius
+    problem = (
+        F.when(F.expr("latitude IS NULL OR longitude IS NULL"), "incomplete")
+        .when(F.expr("latitude = 0 AND longitude = 0"), "zero")
+        .when(far & (metres_between("longitude", "latitude", "north", "east") <= radius), "swapped")
+        .when(~on_earth(), "out_of_range")
+        .when(far, "far_from_city")
+    )
+    return lookup(offered, centres, ["city"]).select(*offered.columns, problem.alias("problem")).where("problem IS NOT NULL")

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.functions.schedule import DEFAULT_SCHEDULE, Schedule
 from eventspans.operators.intervals import merge_intervals, single_days
 from eventspans.operators.keys import drop_null_keys
+from eventspans.operators.snapshots import snapshot_array, with_asking_snapshots
+from eventspans.schemas import PERFORMANCE
 
-OFFER = ["city", "location", "name", "start_date"]
 HISTORY_SCHEMA = {
     "city": "string",
     "location": "string",
@@ -28,7 +29,7 @@ def build_history(occurrences: DataFrame, snapshots: Sequence[date]) -> DataFram
     `valid_to` is the first snapshot that lacks the listing again, or null while it is still offered.
     """
     return _stretches(occurrences, snapshots).select(
-        *OFFER,
+        *PERFORMANCE,
         F.get(snapshot_array(snapshots), "first_day").alias("valid_from"),
         F.get(snapshot_array(snapshots), F.col("last_day") + 1).alias("valid_to"),
         F.expr("last_day - first_day + 1 AS snapshots"),
@@ -38,12 +39,12 @@ def build_history(occurrences: DataFrame, snapshots: Sequence[date]) -> DataFram
 def extend_history(history: DataFrame, occurrences: DataFrame, snapshot: date) -> DataFrame:
     """The history after the next `snapshot`: open rows are carried on or closed, and new listings open a row."""
     day = F.lit(snapshot)
-    offered = drop_null_keys(occurrences, OFFER).where(F.col("snapshot") == day).select(*OFFER, "snapshot").distinct()
+    offered = drop_null_keys(occurrences, PERFORMANCE).where(F.col("snapshot") == day).select(*PERFORMANCE, "snapshot").distinct()
     current = (
         history.where("valid_to IS NULL")
-        .join(offered, OFFER, "full")
+        .join(offered, PERFORMANCE, "full")
         .select(
-            *OFFER,
+            *PERFORMANCE,
             F.coalesce("valid_from", day).alias("valid_from"),
             F.when(F.col("snapshot").isNull(), day).alias("valid_to"),
             F.expr("coalesce(snapshots, 0) + int(snapshot IS NOT NULL) AS snapshots"),
@@ -56,29 +57,17 @@ def snapshot_changes(
     occurrences: DataFrame, snapshots: Sequence[date], schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """The listings that each snapshot added or removed. A change is `comparable` if both runs asked for its day."""
-    day = F.col("start_date")
     return (
-        _stretches(occurrences, snapshots)
-        .selectExpr(*OFFER, "stack(2, first_day, 'added', last_day + 1, 'removed') AS (number, change)")
+        with_asking_snapshots(_stretches(occurrences, snapshots), snapshots, schedule)
+        .selectExpr("*", "stack(2, first_day, 'added', last_day + 1, 'removed') AS (number, change)")
         .where(F.col("number").between(1, len(snapshots) - 1))
-        .select(
-            F.get(snapshot_array(snapshots), "number").alias("snapshot"),
-            *OFFER,
-            "change",
-            F.get(snapshot_array(snapshots), F.col("number") - 1).alias("before"),
-        )
-        .withColumn("comparable", schedule.covers(F.col("snapshot"), day) & schedule.covers(F.col("before"), day))
-        .drop("before")
+        .withColumn("pair", F.slice(snapshot_array(snapshots), F.col("number"), 2))
+        .selectExpr("pair[1] AS snapshot", *PERFORMANCE, "change", "size(array_intersect(pair, asked_by)) = 2 AS comparable")
     )
 
 
-def snapshot_array(snapshots: Sequence[date]) -> Column:
-    """The snapshots as one constant array, oldest first."""
-    return F.lit(sorted(snapshots)).cast("array<date>")
-
-
 def _stretches(occurrences: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Number the snapshots from 0, and merge each listing's successive numbers into intervals."""
     number = (F.array_position(snapshot_array(snapshots), F.col("snapshot")) - 1).cast("int")
-    offers = drop_null_keys(occurrences, OFFER).where(F.col("snapshot").isin(list(snapshots)))
-    return merge_intervals(single_days(offers.withColumn("number", number), "number"), OFFER)
+    offers = drop_null_keys(occurrences, PERFORMANCE).where(F.col("snapshot").isin(list(snapshots)))
+    return merge_intervals(single_days(offers.withColumn("number", number), "number"), PERFORMANCE)

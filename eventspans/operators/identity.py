@@ -5,37 +5,33 @@ ignoring case and punctuation. Billings are tied only on evidence that involves
 that is on at many venues stays many shows. A show is a set of billings connected by such ties.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.functions.geo import on_earth
+from eventspans.functions.geo import is_position
 from eventspans.functions.schedule import DEFAULT_SCHEDULE, Schedule
 from eventspans.functions.stamps import surrogate_id
-from eventspans.functions.text import truncate_name, words
+from eventspans.functions.text import STORED_NAME_LENGTH, truncate_name, words
 from eventspans.operators.coordinates import POINT, numeric_point
 from eventspans.operators.graphs import label_components
-from eventspans.operators.history import OFFER, snapshot_array
 from eventspans.operators.keys import absent_from, drop_null_keys, lookup
 from eventspans.operators.names import with_venue
+from eventspans.operators.snapshots import snapshot_array, snapshot_days, with_asking_snapshots
+from eventspans.schemas import PERFORMANCE
 from eventspans.sources.scratch import materialize
 
+_SEEN = ["min(first_seen) AS first_seen", "max(last_seen) AS last_seen"]
+
 _STATUS = """CASE
     WHEN last_seen = latest THEN 'listed'
-    WHEN show_last_seen IS DISTINCT FROM last_seen THEN IF(later_hall = hall, 'renamed', 'moved')
+    WHEN show_last_seen IS DISTINCT FROM last_seen THEN IF(hall_last_seen <=> show_last_seen, 'renamed', 'moved')
     WHEN dropped_in IS NULL THEN IF(start_date < latest, 'played', 'unconfirmed')
     WHEN new_date IS NULL THEN 'cancelled'
     ELSE 'postponed' END"""
 
 
 def identify_shows(
-    occurrences: DataFrame,
-    aliases: DataFrame,
-    placed_events: DataFrame,
-    snapshots: Sequence[date],
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    occurrences: DataFrame, aliases: DataFrame, placed_events: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Every listed or stored performance with its `show_id`, its stored `event_id` if any, and what became of it.
 
@@ -49,22 +45,27 @@ def identify_shows(
     played       its day passed without its being dropped
     unconfirmed  its day is still ahead, but no snapshot has asked for that day since it was last seen
     """
-    calendar = snapshot_array(snapshots)
-    performances = materialize(_performances(occurrences, aliases, placed_events))
+    snapshots = snapshot_days(occurrences)
+    performances = _performances(_listed(occurrences, aliases), placed_events, aliases)
+    performances = materialize(_with_turns(with_asking_snapshots(performances, snapshots, schedule)))
     billings = materialize(
         performances.groupBy("billing", "city", "hall", "title").agg(
+            *map(F.expr, _SEEN),
             F.expr("collect_set(start_date) AS days"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.expr("min(least(first_seen, stored_on)) AS known_since"),
         )
     )
-    stored_as = performances.where("event_id IS NOT NULL").select("billing", _billing(_folded(truncate_name("name"))))
-    ties = _longer_titles(billings).union(_same_spot(performances)).union(_handovers(billings, calendar, schedule))
-    members = materialize(label_components(performances.withColumn("node", F.col("billing")), ties.union(stored_as)))
-
-    oldest = F.expr("min(struct(coalesce(first_seen, stored_on), billing)).billing AS oldest")
-    ids = members.groupBy("node").agg(oldest).select("node", surrogate_id("show", "oldest").alias("show_id"))
-    return lookup(_with_status(members, calendar, schedule), ids, ["node"]).selectExpr(
+    ties = _longer_titles(billings).union(_handovers(performances, billings))
+    ties = ties.union(_same_spot(performances)).union(_cut_titles(performances))
+
+    members = materialize(label_components(billings.selectExpr("billing", "known_since", "billing AS node"), ties))
+    ids = (
+        members.groupBy("node")
+        .agg(F.expr("min(struct(known_since, billing)).billing AS oldest"))
+        .select("node", surrogate_id("show", "oldest").alias("show_id"))
+    )
+    shows = lookup(performances, lookup(members, ids, ["node"]).select("billing", "show_id"), ["billing"])
+    return _with_status(materialize(shows).withColumn("latest", F.array_max(snapshot_array(snapshots)))).selectExpr(
         "show_id",
         "city",
         "location AS venue",
@@ -73,20 +74,21 @@ def identify_shows(
     )
 
 
-def _performances(occurrences: DataFrame, aliases: DataFrame, placed_events: DataFrame) -> DataFrame:
+def _listed(occurrences: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The performances in the feed, with the snapshots they were seen in and one usable `point` given for them."""
+    sightings = drop_null_keys(occurrences, PERFORMANCE).selectExpr("*", "snapshot AS first_seen", "snapshot AS last_seen")
+    spelled = numeric_point(sightings.groupBy(*PERFORMANCE, *POINT).agg(*map(F.expr, _SEEN)))
+    point = F.when(is_position(), F.xxhash64(*POINT))
+    named = with_venue(spelled, aliases, into="location").groupBy(*PERFORMANCE)
+    return materialize(named.agg(*map(F.expr, _SEEN), F.min(point).alias("point")))
+
+
+def _performances(listed: DataFrame, placed_events: DataFrame, aliases: DataFrame) -> DataFrame:
     """The listed performances, each with the event stored for it, and the stored ones that were never listed."""
-    seen = [F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")]
-    sightings = drop_null_keys(occurrences, OFFER).selectExpr("*", "snapshot AS first_seen", "snapshot AS last_seen")
-    point = F.when(on_earth() & F.expr("latitude <> 0 OR longitude <> 0"), F.struct("first_seen", *POINT))
-    listed = (
-        with_venue(numeric_point(sightings.groupBy(*OFFER, *POINT).agg(*seen)), aliases, into="location")
-        .groupBy(*OFFER)
-        .agg(*seen, F.min(point).dropFields("first_seen").alias("point"))
-        .withColumn("stored_name", truncate_name("name"))
-    )
     key = ["city", "location", "stored_name", "start_date"]
+    listed = listed.withColumn("stored_name", truncate_name("name"))
     stored = (
-        with_venue(drop_null_keys(placed_events, OFFER), aliases, into="location")
+        with_venue(drop_null_keys(placed_events, PERFORMANCE), aliases, into="location")
         .withColumnRenamed("name", "stored_name")
         .groupBy(*key)
         .agg(F.expr("min(id) AS event_id"), F.expr("date(min(created_at)) AS stored_on"))
@@ -95,15 +97,23 @@ def _performances(occurrences: DataFrame, aliases: DataFrame, placed_events: Dat
     return (
         lookup(listed, stored, key)
         .unionByName(never_listed, allowMissingColumns=True)
-        .withColumns({"hall": _folded(F.col("location")), "title": _folded(F.col("name"))})
+        .withColumns({"hall": _folded("location"), "title": _folded("name")})
         .withColumn("billing", _billing(F.col("title")))
-        .drop("stored_name")
     )
 
 
-def _folded(text: Column) -> Column:
+def _with_turns(performances: DataFrame) -> DataFrame:
+    """Add the snapshots that a performance was `added_in` and `dropped_in`, counting only those that asked for its day."""
+    return performances.selectExpr(
+        "* EXCEPT (asked_by)",
+        "IF(get(asked_by, 0) < first_seen, first_seen, NULL) AS added_in",
+        "get(filter(asked_by, snapshot -> last_seen IS NULL OR snapshot > last_seen), 0) AS dropped_in",
+    )
+
+
+def _folded(column: str) -> Column:
     """The words of a text, or the text itself if it has none."""
-    return F.when(F.size(words(text)) > 0, words(text)).otherwise(F.array(text))
+    return F.when(F.col(column).rlike(r"[\p{L}\p{N}]"), F.array_join(words(column), " ")).otherwise(F.col(column))
 
 
 def _billing(title: Column) -> Column:
@@ -112,18 +122,25 @@ def _billing(title: Column) -> Column:
 
 def _longer_titles(billings: DataFrame) -> DataFrame:
     """Ties between titles at one venue, on a common day, where one is the other with a word such as "VIP" added."""
-    shortened = billings.where("size(title) > 1").selectExpr(
+    split = billings.withColumn("title", F.split("title", " "))
+    shortened = split.where("size(title) > 1").selectExpr(
         "billing AS b",
         "city",
         "hall",
         "days AS other_days",
         "explode(transform(title, (left_out, i) -> xxhash64(filter(title, (word, j) -> j <> i)))) AS words",
     )
-    whole = billings.selectExpr("billing AS a", "city", "hall", "days", "xxhash64(title) AS words")
-    matched = lookup(shortened, whole, ["city", "hall", "words"], "inner")
+    whole = split.selectExpr("billing AS a", "city", "hall", "days", "xxhash64(title) AS words")
+    matched = lookup(shortened.hint("merge"), whole, ["city", "hall", "words"], "inner")
     return matched.where("arrays_overlap(days, other_days)").select("a", "b")
 
 
+def _cut_titles(performances: DataFrame) -> DataFrame:
+    """Ties between a long title and the cut form under which one of its performances is stored."""
+    cut = performances.where(F.col("event_id").isNotNull() & (F.length("name") > STORED_NAME_LENGTH))
+    return cut.select("billing", _billing(_folded("stored_name")))
+
+
 def _same_spot(performances: DataFrame) -> DataFrame:
     """Ties between spellings of a venue that give one title the same position on the same day."""
     spot = ["city", "title", "start_date", "point"]
@@ -131,50 +148,43 @@ def _same_spot(performances: DataFrame) -> DataFrame:
     return lookup(performances, shared, spot, "inner").select("a", "billing")
 
 
-def _handovers(billings: DataFrame, calendar: Column, schedule: Schedule) -> DataFrame:
-    """Ties from a billing that a snapshot withdraws to the one it brings in for the same day.
+def _handovers(performances: DataFrame, billings: DataFrame) -> DataFrame:
+    """Ties from a billing that a snapshot withdraws altogether to the one it brings in for the same day.
 
     The newcomer has the same title at another venue, or is at the same venue and keeps half the title's words.
     Where several leave or arrive at once, it is not clear which became which, and no tie is made.
     """
-    days = billings.withColumn("day", F.explode("days"))
-    following = F.get(F.filter(calendar, lambda snapshot: snapshot > F.col("last_seen")), 0)
-    leaving = days.withColumns({"snapshot": following, "leaves": F.lit(True)})
-    arriving = days.withColumns({"snapshot": F.col("first_seen"), "leaves": F.lit(False)})
+    lifetimes = billings.selectExpr("billing", "first_seen AS opened", "last_seen AS closed")
     return (
-        leaving.where(schedule.covers(F.col("snapshot"), F.col("day")))
-        .union(arriving.where(F.col("snapshot") > F.get(calendar, 0)))
+        lookup(performances.where("added_in IS NOT NULL OR dropped_in IS NOT NULL"), lifetimes, ["billing"])
+        .selectExpr("*", "stack(2, true, dropped_in, false, added_in) AS (leaves, snapshot)")
+        .where("IF(leaves, snapshot > closed, snapshot = opened)")
         .selectExpr("*", "stack(2, 'venue', hall, 'title', title) AS (unchanged, value)")
-        .groupBy("city", "day", "snapshot", "unchanged", "value")
+        .groupBy("city", "start_date", "snapshot", "unchanged", "value")
         .agg(
-            F.expr("count(*) AS billings"),
-            F.expr("max(IF(leaves, struct(billing, title), NULL)) AS old"),
-            F.expr("max(IF(leaves, NULL, struct(billing, title))) AS new"),
+            F.expr("count(DISTINCT billing) AS billings"),
+            F.expr("max(IF(leaves, struct(billing, array_distinct(split(title, ' ')) AS words), NULL)) AS old"),
+            F.expr("max(IF(leaves, NULL, struct(billing, split(title, ' ') AS words))) AS new"),
         )
-        .where("billings = 2 AND old IS NOT NULL AND new IS NOT NULL")
-        .where("2 * size(array_intersect(old.title, new.title)) >= size(array_distinct(old.title))")
+        .where("billings = 2 AND 2 * array_size(array_intersect(old.words, new.words)) >= array_size(old.words)")
         .select("old.billing", "new.billing")
     )
 
 
-def _with_status(members: DataFrame, calendar: Column, schedule: Schedule) -> DataFrame:
-    """Judge each performance by the snapshots that asked for its day, and by the rest of its show."""
-    asked_by = F.filter(calendar, lambda snapshot: schedule.covers(snapshot, F.col("start_date")))
-    show_days = members.groupBy("node", "start_date").agg(
-        F.expr("min(first_seen) AS added_in"),
-        F.expr("max(last_seen) AS show_last_seen"),
-        F.expr("max(struct(last_seen, hall)).hall AS later_hall"),
+def _with_status(shows: DataFrame) -> DataFrame:
+    """Judge each performance by how the rest of its show was listed."""
+    day = ["show_id", "start_date"]
+    halls = shows.groupBy(*day, "hall").agg(F.expr("max(last_seen) AS hall_last_seen"))
+    days = shows.groupBy(*day).agg(
+        F.expr("max(last_seen) AS show_last_seen"), F.expr("min_by(added_in, first_seen) AS day_added_in")
     )
-    # A day that first appears only because no earlier snapshot asked for it is no new date.
     additions = (
-        show_days.where(F.get(asked_by, 0) < F.col("added_in"))
-        .groupBy("node", F.col("added_in").alias("dropped_in"))
+        days.where("day_added_in IS NOT NULL")
+        .groupBy("show_id", F.col("day_added_in").alias("dropped_in"))
         .agg(F.expr("collect_list(start_date) AS added_days"))
     )
-    dropped_in = F.get(F.filter(asked_by, lambda snapshot: F.coalesce(snapshot > F.col("last_seen"), F.lit(True))), 0)
-    judged = lookup(members, show_days, ["node", "start_date"]).withColumn("dropped_in", dropped_in)
     return (
-        lookup(judged, additions, ["node", "dropped_in"])
-        .withColumns({"new_date": F.expr("array_min(filter(added_days, day -> day > start_date))"), "latest": F.array_max(calendar)})
+        lookup(lookup(lookup(shows, halls, [*day, "hall"]), days, day), additions, ["show_id", "dropped_in"])
+        .withColumn("new_date", F.expr("array_min(filter(added_days, day -> day > start_date))"))
         .withColumn("status", F.expr(_STATUS))
     )

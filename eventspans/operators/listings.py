@@ -1,7 +1,6 @@
 """Flat listings: one row per show and day. `seq` gives their order of arrival and may be of any sortable type."""
 
 from collections.abc import Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,16 +18,6 @@ LOSSES = {
 }
 
 
-def distinct_snapshots(*frames: DataFrame) -> DataFrame:
-    """The days of the runs found in any of `frames`."""
-    return reduce(DataFrame.union, (frame.select("snapshot") for frame in frames)).distinct()
-
-
-def snapshot_days(rows: DataFrame) -> list[date]:
-    """The days of the runs, oldest first. The list is short, since there is at most one run per calendar day."""
-    return sorted(row.snapshot for row in distinct_snapshots(rows).collect())
-
-
 def first_arrivals(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per distinct listing in each `scope`, with the `seq` of its first copy."""
     return listings.groupBy(*scope, *LISTING).agg(F.min("seq").alias("seq"))

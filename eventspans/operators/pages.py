@@ -30,7 +30,7 @@ def parse_pages(responses: DataFrame, contents: bool = False) -> DataFrame:
     """
     pages = (
         responses.withColumn("_enclosed", enclose_body("body"))
-        .withColumn("_page", page_document("_enclosed"))
+        .withColumn("_page", page_document("_enclosed", contents))
         .select(
             "*",
             F.expr("_page IS NOT NULL AS readable"),
@@ -41,19 +41,23 @@ def parse_pages(responses: DataFrame, contents: bool = False) -> DataFrame:
         .withColumn("outcome", F.expr(_OUTCOME))
     )
     if contents:
-        events = flat_listings(F.col("_page._embedded.events"))
+        events = flat_listings(F.col("_page._embedded.events"), "_enclosed")
         pages = pages.withColumns({"events": events, "broken_body": F.expr("IF(outcome = 'bad_json', body, NULL)")})
     return pages.drop("body", "_enclosed", "_page")
 
 
 def follow_paging(parsed: DataFrame) -> DataFrame:
-    """One copy of each parsed page, with the `last_page` its request asks for and whether the page is `reached`.
+    """One copy of each parsed page, marked by `mark_reached` and saved, so that no body is parsed twice."""
+    return mark_reached(materialize(parsed.dropDuplicates(PAGE_KEY)))
+
+
+def mark_reached(pages: DataFrame) -> DataFrame:
+    """Add the `last_page` that each parsed page's request asks for, and whether the page is `reached`.
 
     The last page is the lowest number that does not lead on. It is found by grouping, so that a request's pages
     need not meet in one task: page 0 and the page after each one that leads on are candidates, and those that lead
     on themselves are struck off. The functions below take this result as `pages`.
     """
-    pages = materialize(parsed.dropDuplicates(PAGE_KEY))
     marks = """inline(IF(outcome = 'accepted' AND page >= 0 AND page < total_pages,
         array(struct(0L, false), struct(page + 0L, true), struct(page + 1L, false)),
         array(struct(0L, false)))) AS (number, leads_on)"""

@@ -1,28 +1,30 @@
 """What each run asks the feed for, and what it leaves out."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.functions.schedule import DEFAULT_SCHEDULE, Schedule
 from eventspans.operators.keys import lookup
+from eventspans.operators.snapshots import distinct_snapshots, snapshot_array, with_windows
 
 # The parameters that every request carries.
 COUNTRY = "NO"
 LOCALE = "*"
 PAGE_SIZE = 200
 
+# The feed silently stops after this many listings per request.
+FEED_LIMIT = 1000
+
 
 def active_cities(city_settings: DataFrame) -> DataFrame:
     return city_settings.where("is_active").select("city")
 
 
-def with_windows(snapshots: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """Repeat each row for every date window of its `snapshot`."""
-    return snapshots.select("*", F.inline(schedule.windows(F.col("snapshot"))))
-
-
 def plan_requests(
-    snapshots: DataFrame,
+    snapshots: Sequence[date],
     city_settings: DataFrame,
     schedule: Schedule = DEFAULT_SCHEDULE,
     country: str = COUNTRY,
@@ -30,9 +32,8 @@ def plan_requests(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One request per snapshot, date window and active city. Its `request_id` is the same whenever it is planned."""
-    # There is at most one run per calendar day, so their days fit in one value that each city unfolds.
-    days = snapshots.agg(F.collect_set("snapshot")).scalar()
-    return with_windows(active_cities(city_settings).withColumn("snapshot", F.explode(days)), schedule).select(
+    runs = active_cities(city_settings).withColumn("snapshot", F.explode(snapshot_array(snapshots)))
+    return with_windows(runs, schedule).select(
         F.xxhash64("snapshot", "window_start", "city").alias("request_id"),
         "snapshot",
         "window_start",
@@ -50,10 +51,18 @@ def within_scope(
     occurrences: DataFrame, city_settings: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, country: str = COUNTRY
 ) -> DataFrame:
     """The listings that their own run asked for, each with the `window_start` of the window it falls in."""
+    windows = with_windows(distinct_snapshots(occurrences), schedule).selectExpr(
+        "snapshot",
+        "window_start",
+        "CAST(window_start AS timestamp_ntz) AS opens",
+        "CAST(window_end + 1 AS timestamp_ntz) - INTERVAL 1 SECOND AS closes",
+    )
     in_window = (
         occurrences.where(F.col("country") == country)
-        .withColumn("window_start", schedule.window_of(F.col("snapshot"), F.col("starts_at")))
-        .where("window_start IS NOT NULL")
+        # A handful of windows per run, and at most one run per calendar day.
+        .join(F.broadcast(windows), "snapshot")
+        .where("starts_at BETWEEN opens AND closes")
+        .select(*occurrences.columns, "window_start")
     )
     return lookup(in_window, active_cities(city_settings), ["city"], "left_semi")
 
@@ -72,3 +81,35 @@ def uncovered_days(snapshots: DataFrame, events: DataFrame, schedule: Schedule =
         .groupBy("snapshot", "gap_start", "gap_end")
         .agg(F.expr("int(count(*)) AS days"), F.expr("coalesce(sum(events), 0) AS stored_events"))
     )
+
+
+def fitted_windows(occurrences: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, limit: int = FEED_LIMIT) -> DataFrame:
+    """Per snapshot and city, the fewest gapless windows over the horizon that each hold at most `limit` listings.
+
+    A day that is over the limit by itself shares its window with no other listed day, and is marked `overfull`.
+    """
+    horizon = schedule.horizon(F.col("snapshot"))
+    # The windows so far, latest first: a day joins the latest if it fits there, and else opens the next.
+    packed = f"""reverse(aggregate(days, array(struct(snapshot AS day, 0L AS listings)), (windows, next) ->
+        IF(windows[0].listings > 0 AND windows[0].listings + next.listings > {limit:d},
+            array_prepend(windows, next),
+            array_prepend(slice(windows, 2, size(windows)),
+                struct(windows[0].day AS day, windows[0].listings + next.listings AS listings)))))"""
+    return (
+        occurrences.groupBy("snapshot", "city", F.col("start_date").alias("day"))
+        .agg(F.expr("count(*) AS listings"))
+        .withColumn("horizon", horizon)
+        .where("day >= snapshot AND day < horizon")
+        .groupBy("snapshot", "city", "horizon")
+        .agg(F.expr("sort_array(collect_list(struct(day, listings))) AS days"))
+        .withColumn("windows", F.expr(packed))
+        .selectExpr("*", "posexplode(windows) AS (number, fitted)")
+        .selectExpr(
+            "snapshot",
+            "city",
+            "fitted.day AS window_start",
+            "coalesce(get(windows, number + 1).day, horizon) - 1 AS window_end",
+            "fitted.listings",
+            f"fitted.listings > {limit:d} AS overfull",
+        )
+    )

@@ -1,4 +1,7 @@
-"""Joins on nearly equal text. Texts meet only if they share a signature, never because they share a group."""
+"""Joins on nearly equal text. Texts meet only if they share a signature, never because they share a group.
+
+Spark estimates exploded rows at the size they had before, and would broadcast them. Hence the merge hints.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -63,7 +66,7 @@ def _edit_signatures(rows: DataFrame, column: str, keys: Sequence[str]) -> DataF
         .selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS _removed")
         .selectExpr(*keys, column, f"xxhash64(_removed, {left_over}) AS signature")
     )
-    return short.union(long)
+    return short.union(long).hint("merge")
 
 
 def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,7 +87,7 @@ def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     buckets = profiles.selectExpr("id", *keys, "explode(bands) AS band").select("id", F.xxhash64("band", *keys))
     candidates = (
-        lookup(buckets.toDF("id_a", "bucket"), buckets.toDF("id_b", "bucket"), ["bucket"], "inner")
+        lookup(buckets.toDF("id_a", "bucket").hint("merge"), buckets.toDF("id_b", "bucket"), ["bucket"], "inner")
         .where("id_a < id_b")
         .select("id_a", "id_b")
         .distinct()

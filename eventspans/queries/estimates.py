@@ -13,7 +13,6 @@ from eventspans.operators import sketches
 from eventspans.operators.aliases import stored_names
 from eventspans.operators.dimensions import with_place
 from eventspans.operators.identity import identify_shows
-from eventspans.operators.listings import snapshot_days
 from eventspans.operators.similarity import similar_names
 from eventspans.plans.summaries import store_series_sketches
 from eventspans.sources.scratch import work_folder
@@ -75,8 +74,7 @@ def forecast_city_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_event_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each real show one id through renamings, moves, postponements and cancellations, and say which happened."""
     tables = Archive(spark, sf_dir)
-    occurrences = tables["occurrences"]
-    return identify_shows(occurrences, tables["venue_aliases"], _placed_events(tables), snapshot_days(occurrences))
+    return identify_shows(tables["occurrences"], tables["venue_aliases"], _placed_events(tables))
 
 
 def _placed_events(tables: Archive) -> DataFrame:

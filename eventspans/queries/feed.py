@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventspans.operators import pages, requests
 from eventspans.operators.drift import field_profile
-from eventspans.operators.listings import distinct_snapshots
+from eventspans.operators.snapshots import distinct_snapshots, snapshot_days, with_windows
 from eventspans.plans import extract
 from eventspans.sources.feed import crawl, recorded_feed, recorded_requests
 from eventspans.sources.landing import Landing
@@ -14,13 +14,13 @@ from eventspans.sources.store import Archive
 
 def date_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-month windows that each run asks the feed for, and where they would end if they left no gaps."""
-    return requests.with_windows(_runs(Archive(spark, sf_dir)))
+    return with_windows(_runs(Archive(spark, sf_dir)))
 
 
 def request_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests of each run, one per date window and active city, with all their parameters."""
     tables = Archive(spark, sf_dir)
-    return requests.plan_requests(_runs(tables), tables["city_settings"]).drop("request_id")
+    return requests.plan_requests(snapshot_days(_runs(tables)), tables["city_settings"]).drop("request_id")
 
 
 def window_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +29,11 @@ def window_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return requests.uncovered_days(_runs(tables), tables["event_facts"])
 
 
+def fit_request_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per city, the fewest requests that cover the whole horizon without running into the feed's limit."""
+    return requests.fitted_windows(Archive(spark, sf_dir)["occurrences"])
+
+
 def filter_scope(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that their run really asked for: right country, active city, and a start inside a window."""
     tables = Archive(spark, sf_dir)
@@ -60,23 +65,23 @@ def feed_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the pages and listings that cannot be imported, each with its reason."""
-    contents = extract.read_contents(Archive(spark, sf_dir)["feed_pages"])
+    contents = extract.read_contents(Archive(spark, sf_dir).responses())
     return extract.quarantine_rejects(contents, work_folder(spark, "quarantine")).drop("json")
 
 
 def audience_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing's audience with and without accepting a boolean family flag, to show what the strict rule misses."""
-    return pages.audience_report(extract.read_contents(Archive(spark, sf_dir)["feed_pages"]))
+    return pages.audience_report(extract.read_contents(Archive(spark, sf_dir).responses()))
 
 
 def fetch_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each run's total of listings grew, page by page."""
-    return pages.progress(pages.follow_paging(pages.parse_pages(Archive(spark, sf_dir)["feed_pages"])))
+    return pages.progress(pages.follow_paging(pages.parse_pages(Archive(spark, sf_dir).responses())))
 
 
 def refetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that ended before delivering everything, and the page from which to fetch them again."""
-    return pages.incomplete_requests(pages.follow_paging(pages.parse_pages(Archive(spark, sf_dir)["feed_pages"])))
+    return pages.incomplete_requests(pages.follow_paging(pages.parse_pages(Archive(spark, sf_dir).responses())))
 
 
 def feed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

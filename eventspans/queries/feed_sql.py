@@ -72,6 +72,24 @@ WINDOW_GAPS_SQL = f"""
         FROM uncovered GROUP BY snapshot, stretch)
     SELECT *, (SELECT count(*) FROM event_facts WHERE start_date BETWEEN gap_start AND gap_end) AS stored_events FROM gaps"""
 
+FIT_REQUEST_WINDOWS_SQL = """
+    WITH RECURSIVE days AS MATERIALIZED (
+        SELECT snapshot, city, start_date, count(*) AS listed,
+            row_number() OVER (PARTITION BY snapshot, city ORDER BY start_date) AS step
+        FROM occurrences WHERE start_date >= snapshot AND start_date < snapshot + INTERVAL 6 MONTH
+        GROUP BY snapshot, city, start_date),
+    packed(snapshot, city, step, window_start, held) AS (
+        SELECT snapshot, city, step + 1, snapshot, listed FROM days WHERE step = 1
+        UNION ALL
+        SELECT snapshot, city, step + 1, CASE WHEN held + listed > 1000 THEN start_date ELSE window_start END,
+            CASE WHEN held + listed > 1000 THEN listed ELSE held + listed END
+        FROM packed JOIN days USING (snapshot, city, step))
+    SELECT snapshot, city, window_start,
+        coalesce(lead(window_start) OVER (PARTITION BY snapshot, city ORDER BY window_start),
+            CAST(snapshot + INTERVAL 6 MONTH AS DATE)) - 1 AS window_end,
+        max(held) AS listings, max(held) > 1000 AS overfull
+    FROM packed GROUP BY snapshot, city, window_start"""
+
 FILTER_SCOPE_SQL = f"""
     SELECT seq, snapshot, window_start, city, name, starts_at
     FROM occurrences JOIN ({WINDOWS_SQL}) USING (snapshot) JOIN city_settings USING (city)

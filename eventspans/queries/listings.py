@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventspans.operators import listings, names, spans
 from eventspans.operators.history import snapshot_changes
 from eventspans.operators.pages import valid_listings
+from eventspans.operators.snapshots import snapshot_days
 from eventspans.plans import exports, summaries
 from eventspans.plans.extract import read_contents
 from eventspans.plans.transform import write_spans
@@ -43,7 +44,7 @@ def dedupe_occurrences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archived and freshly landed listings as one set without repeats, showing where each came from."""
     tables = Archive(spark, sf_dir)
-    landed = valid_listings(read_contents(tables["feed_pages"]))
+    landed = valid_listings(read_contents(tables.responses()))
     return listings.union_listings(archive=tables["occurrences"], feed=landed)
 
 
@@ -74,13 +75,13 @@ def export_sorted_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each snapshot added or dropped, telling real changes from days that were not asked for."""
     occurrences = Archive(spark, sf_dir)["occurrences"]
-    return snapshot_changes(occurrences, listings.snapshot_days(occurrences))
+    return snapshot_changes(occurrences, snapshot_days(occurrences))
 
 
 def listing_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stretches of snapshots in which each listing was offered. The latest is merged in as a weekly run would."""
     occurrences, folder = Archive(spark, sf_dir)["occurrences"], work_folder(spark, "history")
-    if snapshots := listings.snapshot_days(occurrences):
+    if snapshots := snapshot_days(occurrences):
         summaries.write_history(occurrences, snapshots[:-1], folder)
         summaries.record_snapshot(occurrences, snapshots[-1], folder)
     return summaries.history_table(spark, folder).read()

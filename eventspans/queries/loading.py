@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventspans.functions.stamps import clock
 from eventspans.operators.events import key_groups
 from eventspans.operators.links import count_links, with_link_count
-from eventspans.operators.listings import snapshot_days
+from eventspans.operators.snapshots import snapshot_days
 from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import cleaned_variants, offered_venues
 from eventspans.plans import load, preview

@@ -17,7 +17,7 @@ def stream_accept_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release each page as soon as all earlier pages of its request have arrived and passed."""
     output = work_folder(spark, "released")
     replay(Archive(spark, sf_dir)["feed_pages"], partial(pages.release_pages, output=output))
-    return pages.released_pages(spark, output)
+    return pages.released_table(spark, output).read()
 
 
 def stream_fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:

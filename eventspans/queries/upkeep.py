@@ -7,7 +7,6 @@ from eventspans.operators.cleanup import reunited_runs
 from eventspans.operators.dimensions import with_place
 from eventspans.operators.events import unlisted_events
 from eventspans.operators.links import with_link_count
-from eventspans.operators.listings import snapshot_days
 from eventspans.operators.spans import build_spans
 from eventspans.plans import repairs
 from eventspans.sources.store import Archive
@@ -24,8 +23,7 @@ def vanished_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Likely cancellations: upcoming stored events that the latest snapshot asked for and no longer lists."""
     tables = Archive(spark, sf_dir)
     events = with_place(tables["event_facts"], tables["venues"], tables["cities"])
-    latest = max(snapshot_days(tables["occurrences"]), default=None)
-    return unlisted_events(events, tables["occurrences"], tables["venue_aliases"], tables["city_settings"], latest)
+    return unlisted_events(events, tables["occurrences"], tables["venue_aliases"], tables["city_settings"])
 
 
 def dedupe_stored_events(spark: SparkSession, sf_dir: str) -> DataFrame:

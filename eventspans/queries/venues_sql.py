@@ -142,3 +142,22 @@ COORDINATE_DRIFT_SQL = f"""
     FROM ({CITY_VENUES_SQL}) JOIN seen USING (city, name)
     WHERE {on_earth_sql("latitude", "longitude")} AND {on_earth_sql("north", "east")}
     QUALIFY 1 = row_number() OVER (PARTITION BY id ORDER BY listings DESC, north, east)"""
+
+IMPLAUSIBLE_COORDINATES_SQL = f"""
+    WITH cells AS (
+        SELECT city, (floor(latitude * 10) + 0.5) / 10 AS north, (floor(longitude * 10) + 0.5) / 10 AS east, count(*) AS n
+        FROM ({CITY_VENUES_SQL})
+        WHERE {on_earth_sql("latitude", "longitude")} AND NOT (latitude = 0 AND longitude = 0) GROUP BY ALL),
+    centres AS (SELECT DISTINCT ON (city) * FROM cells ORDER BY n DESC, north, east),
+    offers AS (
+        SELECT DISTINCT ON (city, venue) city, venue, {decimal_sql("latitude")} AS y, {decimal_sql("longitude")} AS x
+        FROM ({VENUE_LISTINGS_SQL}) WHERE {COMPLETE_SQL}
+        ORDER BY event_category, location, name, audience_type, latitude, longitude)
+    SELECT city, venue AS name, y AS latitude, x AS longitude, CASE
+        WHEN y IS NULL OR x IS NULL THEN 'incomplete'
+        WHEN y = 0 AND x = 0 THEN 'zero'
+        WHEN {metres_sql("y", "x", "north", "east")} > 50000
+            AND {metres_sql("x", "y", "north", "east")} <= 50000 THEN 'swapped'
+        WHEN NOT ({on_earth_sql("y", "x")}) THEN 'out_of_range'
+        WHEN north IS NOT NULL AND {metres_sql("y", "x", "north", "east")} > 50000 THEN 'far_from_city' END AS problem
+    FROM offers LEFT JOIN centres USING (city) WHERE problem IS NOT NULL"""

@@ -8,6 +8,9 @@ VARIANT = [*SERIES, "audience_type", "latitude", "longitude"]
 LISTING = [*SERIES, "start_date", "audience_type", "latitude", "longitude"]
 SPAN = [*SERIES, "start_date", "end_date", "latitude", "longitude", "audience_type"]
 
+# A name at a venue on a day, whatever else is said about it.
+PERFORMANCE = ["city", "location", "name", "start_date"]
+
 # A span counts as stored when an event agrees with it in these columns.
 EVENT_KEY = ["name", "event_category_id", "location_id", "start_date"]
 

@@ -36,11 +36,13 @@ class Landing:
             rows = self.spark.tvf.inline(F.array(*seals))
             rows.write.mode("append").json(self._folder("seals"))
 
-    def pages(self) -> DataFrame:
-        return self.spark.read.schema(PAGE_DDL).options(**_OPTIONS).json(self._folder("pages"))
+    def pages(self, snapshot: date | None = None) -> DataFrame:
+        """All landed responses, or those of one `snapshot`."""
+        pages = self.spark.read.schema(PAGE_DDL).options(**_OPTIONS).json(self._folder("pages"))
+        return pages if snapshot is None else pages.where(F.col("snapshot") == snapshot)
 
-    def page_stream(self, **options: object) -> DataFrame:
-        return self.spark.readStream.schema(PAGE_DDL).options(**_OPTIONS, **options).json(self._folder("pages"))
+    def page_stream(self) -> DataFrame:
+        return self.spark.readStream.schema(PAGE_DDL).options(**_OPTIONS).json(self._folder("pages"))
 
     def seal_stream(self) -> DataFrame:
         return self.spark.readStream.schema(SEAL_DDL).json(self._folder("seals"))

@@ -30,6 +30,11 @@ class Archive:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
+    def responses(self) -> DataFrame:
+        """The feed pages, spread out for parsing. JSON compresses so well that its files can be too few for the cores."""
+        pages, cores = self["feed_pages"], self.spark.sparkContext.defaultParallelism
+        return pages.repartition(cores) if pages.rdd.getNumPartitions() * 2 <= cores else pages
+
     def trial_store(self) -> "Store":
         """A store of one's own that starts out equal to the archive. No data is copied."""
         return Store(self.spark, work_folder(self.spark, "store"), seed=self)

@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventspans.operators.coordinates import numeric_point
 from eventspans.operators.dimensions import with_place
 from eventspans.operators.events import starting_like
-from eventspans.operators.history import OFFER
 from eventspans.operators.intervals import covered_days, merge_intervals, single_days, span_dates
 from eventspans.operators.keys import drop_null_keys
 from eventspans.operators.names import clean_names, with_venue
-from eventspans.schemas import SERIES
+from eventspans.schemas import PERFORMANCE, SERIES
 from eventspans.sources.store import Tables
 from eventspans.sources.tables import KeyedTable, Table
 from eventspans.streaming.runner import start, upsert_once
@@ -33,11 +32,13 @@ def announce_listings(
     table = announcements_table(listings.sparkSession, output)
 
     def announce(batch: DataFrame, _: int) -> None:
-        arrived = clean_names(drop_null_keys(batch, OFFER).select(*OFFER).distinct(), tables["venue_aliases"])
+        arrived = clean_names(drop_null_keys(batch, PERFORMANCE).select(*PERFORMANCE).distinct(), tables["venue_aliases"])
         events = with_place(covered_days(tables["event_facts"]), tables["venues"], tables["cities"])
-        stored = events.withColumn("start_date", F.expr("explode(sequence(first_day, last_day))")).select(*OFFER)
-        known = starting_like(stored.union(table.read()), batch).distinct()
-        table.append(arrived.select(*OFFER).distinct().join(known, OFFER, "left_anti").toDF(*table.schema))
+        stored = events.withColumn("start_date", F.expr("explode(sequence(first_day, last_day))")).select(*PERFORMANCE)
+        known = starting_like(stored.union(table.read()), batch).selectExpr(*PERFORMANCE, "true")
+        both = arrived.selectExpr(*PERFORMANCE, "false AS known").union(known)
+        fresh = both.groupBy(*PERFORMANCE).agg(F.bool_or("known").alias("known")).where("NOT known")
+        table.append(fresh.drop("known").toDF(*table.schema))
 
     return start(listings.writeStream.foreachBatch(announce), checkpoint, every)
 

@@ -2,16 +2,14 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventspans.operators.pages import PAGE_KEY, parse_pages
-from eventspans.schemas import ddl
-from eventspans.sources.tables import KeyedTable
+from eventspans.operators.keys import lookup, running_total
+from eventspans.operators.pages import PAGE_KEY, accepted_pages, mark_reached, parse_pages
+from eventspans.sources.tables import KeyedTable, Table
 from eventspans.streaming.runner import start
 
 RELEASED_SCHEMA = {
@@ -23,10 +21,6 @@ RELEASED_SCHEMA = {
     "listings_before": "bigint",
 }
 
-_WAITING = ["page", "snapshot", "city", "listings", "total_pages"]
-_STATE_DDL = """next_page int, last_page bigint, delivered bigint,
-    waiting array<struct<page: int, snapshot: date, city: string, listings: int, total_pages: bigint>>"""
-
 _HEALTH = {
     "responses": "count(*)",
     "throttled": "count_if(status = 429)",
@@ -36,41 +30,30 @@ _HEALTH = {
 }
 
 
-def release_pages(responses: DataFrame, checkpoint: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each accepted page to `output` once, as soon as all earlier pages of its request have been."""
-    pages = parse_pages(responses).select("request_id", "outcome", *_WAITING).fillna({"total_pages": -1})
-    released = (
-        _thin_copies(pages)
-        .where("outcome = 'accepted'")
-        .select("request_id", *_WAITING)
-        .groupBy("request_id")
-        .applyInPandasWithState(_release, ddl(RELEASED_SCHEMA), _STATE_DDL, "append", GroupStateTimeout.NoTimeout)
-    )
-    return start(released.writeStream.format("parquet").option("path", output), checkpoint, every)
+def released_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, RELEASED_SCHEMA)
 
 
-def released_pages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(RELEASED_SCHEMA)).parquet(path)
-
+def release_pages(responses: DataFrame, checkpoint: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Append each accepted page to `output` once, as soon as all earlier pages of its request have been.
 
-def _release(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A request remembers how far it has got, and a few numbers for each page that came early. No bodies are kept."""
-    next_page, last_page, delivered, held = state.get if state.exists else (0, 0, 0, [])
-    waiting = {page: details for page, *details in held}
-    for pages in arrivals:
-        rows = zip(*(pages[column].tolist() for column in _WAITING))
-        waiting.update((page, details) for page, *details in rows if page >= next_page)
+    A few numbers about every page that has arrived are kept in a table beside the checkpoint, and no bodies. Each
+    batch applies the paging rule to the requests it touches. A state store would have to hold all the waiting
+    pages of a request in one value.
+    """
+    pages = parse_pages(responses).select(*PAGE_KEY, "snapshot", "city", "listings", "total_pages", "outcome")
+    arrived = Table(responses.sparkSession, f"{checkpoint}/arrived", dict(pages.dtypes))
+    released = released_table(responses.sparkSession, output)
 
-    released = []
-    while next_page <= last_page and next_page in waiting:
-        snapshot, city, listings, last_page = waiting.pop(next_page)
-        released.append((key[0], next_page, snapshot, city, listings, delivered))
-        next_page, delivered = next_page + 1, delivered + listings
+    def release(batch: DataFrame, _: int) -> None:
+        requests = arrived.append(batch).select("request_id").distinct()
+        touched = lookup(arrived.read(), requests, ["request_id"], "left_semi")
+        due = accepted_pages(mark_reached(touched)).distinct()
+        counted = running_total(due, ["request_id"], ["page"], F.col("listings"), "so_far")
+        rows = counted.withColumn("listings_before", F.expr("so_far - listings")).select(*RELEASED_SCHEMA)
+        released.append(rows.join(released.read(), PAGE_KEY, "left_anti"))
 
-    held = [(page, *details) for page, details in waiting.items()] if next_page <= last_page else []
-    state.update((next_page, last_page, delivered, held))
-    if released:
-        yield pd.DataFrame(released, columns=list(RELEASED_SCHEMA))
+    return start(pages.writeStream.foreachBatch(release), checkpoint, every)
 
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -95,7 +78,7 @@ def watch_fetching(responses: DataFrame, checkpoint: str, output: str, every: st
 
 
 def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch. Stateful operators would shuffle every copy of a page to one task."""
+    """Drop the copies within each Arrow batch. On a stream, `dropDuplicates` shuffles every copy to one task."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,13 +4,20 @@ from pathlib import Path
 import pytest
 
 from eventspans.session import build_session
+from eventspans.sources.store import Archive
 from tests import odd_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -34,3 +41,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store_with(spark, tmp_path_factory):
+    """Makes a store that starts out with the given rows."""
+    return lambda **tables: Archive(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables)).trial_store()

@@ -7,14 +7,18 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventspans.functions.feed_json import ADULT_AUDIENCE
 from eventspans.schemas import TABLES, ddl
+from eventspans.sources.tables import MARK_SUCCESS, Table
 
 SNAPSHOT = date(2024, 1, 28)
 AS_OF = datetime(2024, 2, 4, 3, 0)
@@ -130,3 +134,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_while_writing(table_name: str) -> Iterator[None]:
+    """Expect the block to be killed inside its first write to a table: some rows are in place, but no marker."""
+    write = Table._write
+
+    def torn(table: Table, rows: DataFrame, folder: str) -> DataFrame:
+        if not table.path.endswith(table_name):
+            return write(table, rows, folder)
+        rows.limit(1).write.option(MARK_SUCCESS, False).parquet(folder)
+        raise Stopped
+
+    with patch.object(Table, "_write", torn), pytest.raises((Stopped, StreamingQueryException)) as stop:
+        yield
+    assert "Stopped" in repr(stop.value) + str(stop.value)
