@@ -33,7 +33,7 @@ def enclose_body(body: Column | str) -> Column:
 
 
 def page_document(enclosed: Column | str, contents: bool) -> Column:
-    """The body as a struct, or null unless it is exactly one JSON object. Without `contents`, listings are left blank."""
+    """The body as a struct, or null unless it is exactly one JSON object. Only `contents` fills in its listings."""
     schema = f"""struct<
         page: struct<totalPages: variant, totalElements: variant>,
         _embedded: struct<events: array<{LISTING_SCHEMA if contents else "struct<>"}>>>"""

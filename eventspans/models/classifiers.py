@@ -11,7 +11,7 @@ from eventspans.functions.text import words
 from eventspans.models.scoring import Scored
 from eventspans.operators.dimensions import with_category_name
 from eventspans.operators.keys import drop_null_keys, lookup
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 RATED_SIZES = ["Small", "Medium", "Large"]
 
@@ -39,7 +39,7 @@ def predict_categories(occurrences: DataFrame, test_from: date) -> Scored:
 
 
 def predict_sizes(events: DataFrame, venues: DataFrame, categories: DataFrame, test_from: date) -> Scored:
-    """Predict each event's size from its venue and category, learning from rated events that start before `test_from`."""
+    """Predict each event's size from its venue and category, learning from those rated and before `test_from`."""
     venue_names = venues.selectExpr("id AS location_id", "name AS location")
     described = with_category_name(lookup(events, venue_names, ["location_id"]), categories)
     rated = described.withColumn("label", F.when(F.col("event_size").isin(RATED_SIZES), F.col("event_size")))
@@ -60,7 +60,8 @@ def classify(examples: DataFrame) -> Scored:
     known = F.lit(labels).cast("array<string>")
 
     if len(labels) > 1:
-        hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(examples)
+        hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+        hashed = hashing.transform(examples)
         training = hashed.where("role = 'train'").withColumn("number", F.array_position(known, F.col("label")) - 1)
         # Without standardisation the penalty falls mostly on rare words, which tell nothing about other shows.
         learner = LogisticRegression(labelCol="number", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)

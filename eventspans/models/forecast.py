@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventspans.models.scoring import Scored
 from eventspans.operators.keys import drop_null_keys
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 # How much a week counts against the one after it.
 LEVEL_DECAY = 0.75
@@ -52,5 +52,7 @@ def forecast_starts(placed_events: DataFrame, first_day: date, days: int = 28) -
         .fillna(0, ["events", "baseline"])
         .selectExpr("city", "day", "events AS actual", f"{forecast} AS forecast", "baseline")
     )
-    scores = compared.selectExpr("avg(pow(forecast - actual, 2)) AS error", "avg(pow(baseline - actual, 2)) AS baseline_error")
+    scores = compared.selectExpr(
+        "avg(pow(forecast - actual, 2)) AS error", "avg(pow(baseline - actual, 2)) AS baseline_error"
+    )
     return Scored(compared.drop("baseline"), scores.first().asDict())

@@ -9,7 +9,7 @@ from eventspans.functions.text import words
 from eventspans.models.scoring import Scored
 from eventspans.operators.aliases import unfamiliar_spellings
 from eventspans.operators.keys import lookup
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 MIN_SCORE = 0.3
 PHRASES_PER_VENUE = 3
@@ -22,7 +22,7 @@ _SHARED_WORDS = "size(array_intersect(spelling_words, venue_words))"
 _LIKENESS = [
     f"{_SHARED_WORDS} / size(spelling_words)",
     f"{_SHARED_WORDS} / size(venue_words)",
-    "1 - levenshtein(lower(spelling), lower(venue)) / greatest(length(spelling), length(venue))",
+    "1 - levenshtein(lower(spelling), lower(venue)) / greatest(length(lower(spelling)), length(lower(venue)))",
     "double(contains(lower(spelling), lower(venue)) OR contains(lower(venue), lower(spelling)))",
     # Of two stored spellings of one place, the alias list prefers the one that is written the usual way.
     "usualness",
@@ -57,16 +57,14 @@ def match_spellings(listings: DataFrame, aliases: DataFrame, stored: DataFrame)
 def _labelled(spellings: DataFrame, aliases: DataFrame, stored: DataFrame) -> DataFrame:
     entries = lookup(spellings, aliases.selectExpr("raw_name AS spelling", "canonical"), ["spelling"])
     names = stored.selectExpr("city", "venue AS canonical", "venue AS label")
-    role = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN length(spelling) % 2 = 0 THEN 'test' ELSE 'train' END AS role"
+    role = "IF(label IS NULL, 'unlabelled', IF(length(spelling) % 2 = 0, 'test', 'train')) AS role"
     return lookup(entries, names, ["city", "canonical"]).selectExpr("city", "spelling", role, "label")
 
 
 def _with_usualness(stored: DataFrame) -> DataFrame:
     """Rate each name from 0 to 1 by how many stored names end in the same word, written the same way."""
     ended = stored.withColumn("ending", F.substring_index("venue", " ", -1))
-    endings = ended.groupBy("ending").agg(F.expr("count(*) AS names"))
-    commonest = endings.agg(F.max("names")).scalar()
-    rated = endings.select("ending", (F.log1p("names") / F.log1p(commonest)).alias("usualness"))
+    rated = ended.groupBy("ending").agg(F.expr("1 - 1 / log2(1 + count(*)) AS usualness"))
     return lookup(ended, rated, ["ending"]).drop("ending")
 
 
@@ -113,10 +111,10 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
 
 def _with_score(pairs: DataFrame) -> DataFrame:
-    """Score each pair by the model, or by its mean likeness if there are not both right and wrong pairs to learn from."""
+    """Score each pair by the model, or by its mean likeness without both right and wrong pairs to learn from."""
     described = pairs.withColumn("features", array_to_vector(F.col("likeness")))
     training = described.where("role = 'train'").selectExpr("features", "double(venue = label) AS is_match")
     if not training.selectExpr("min(is_match) < max(is_match)").first()[0]:
-        return pairs.withColumn("score", F.expr("greatest(aggregate(likeness, 0D, (a, b) -> a + b) / size(likeness), 0)"))
+        return pairs.withColumn("score", F.expr("aggregate(likeness, 0D, (a, b) -> a + b) / size(likeness)"))
     model = LogisticRegression(labelCol="is_match", regParam=0.01, maxIter=20, tol=1e-4).fit(training)
     return model.transform(described).withColumn("score", vector_to_array(F.col("probability"))[1])

@@ -8,7 +8,7 @@ from eventspans.operators.dimensions import with_city_name
 from eventspans.operators.graphs import follow_chains, label_components
 from eventspans.operators.keys import drop_null_keys, lookup
 from eventspans.operators.similarity import within_two_edits
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 
 def final_names(aliases: DataFrame) -> DataFrame:
@@ -78,4 +78,5 @@ def _name_node(column: str) -> Column:
 
 
 def _node(kind: str, value: Column) -> Column:
-    return F.when(F.col("cities_id").isNotNull() & value.isNotNull(), F.to_json(F.struct("cities_id", value.alias(kind))))
+    known = F.col("cities_id").isNotNull() & value.isNotNull()
+    return F.when(known, F.to_json(F.struct("cities_id", value.alias(kind))))

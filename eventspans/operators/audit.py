@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.operators.keys import lookup
-from eventspans.schemas import EVENT_KEY
-from eventspans.sources.store import Tables
+from eventspans.schemas import EVENT_KEY, Tables
 
 NATURAL_KEYS = {
     "cities": ["name"],

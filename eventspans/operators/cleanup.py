@@ -59,7 +59,8 @@ def repoint(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 def reunited_runs(events: DataFrame) -> DataFrame:
     """One row per unbroken run of a show, over all the stored events that overlap or adjoin to form it."""
     show = ["name", "event_category_id", "location_id"]
-    pieces = covered_days(drop_null_keys(events, show)).selectExpr("*", "1 AS events", "struct(start_date, id) AS first")
+    dated = covered_days(drop_null_keys(events, show))
+    pieces = dated.selectExpr("*", "1 AS events", "struct(start_date, id) AS first")
     return merge_intervals(pieces, show, events=F.sum, first=F.min).select(
         *show, *span_dates(), "events", F.col("first.id").alias("first_id")
     )

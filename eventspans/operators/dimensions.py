@@ -20,7 +20,8 @@ def with_city_id(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
     key = ["event_category"]
-    return lookup(rows, first_match(categories.selectExpr("id", "name AS event_category"), key, "event_category_id"), key)
+    ids = first_match(categories.selectExpr("id", "name AS event_category"), key, "event_category_id")
+    return lookup(rows, ids, key)
 
 
 def with_city_name(rows: DataFrame, cities: DataFrame, how: str = "left") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Following chains and finding connected groups, in a number of passes that grows with the logarithm of their length."""
+"""Following chains and finding connected groups, in a number of passes logarithmic in their size."""
 
 from itertools import count
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.operators.keys import lookup
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def build_history(occurrences: DataFrame, snapshots: Sequence[date]) -> DataFram
 def extend_history(history: DataFrame, occurrences: DataFrame, snapshot: date) -> DataFrame:
     """The history after the next `snapshot`: open rows are carried on or closed, and new listings open a row."""
     day = F.lit(snapshot)
-    offered = drop_null_keys(occurrences, PERFORMANCE).where(F.col("snapshot") == day).select(*PERFORMANCE, "snapshot").distinct()
+    listed = drop_null_keys(occurrences, PERFORMANCE).where(F.col("snapshot") == day)
+    offered = listed.select(*PERFORMANCE, "snapshot").distinct()
     current = (
         history.where("valid_to IS NULL")
         .join(offered, PERFORMANCE, "full")
@@ -62,7 +63,8 @@ def snapshot_changes(
         .selectExpr("*", "stack(2, first_day, 'added', last_day + 1, 'removed') AS (number, change)")
         .where(F.col("number").between(1, len(snapshots) - 1))
         .withColumn("pair", F.slice(snapshot_array(snapshots), F.col("number"), 2))
-        .selectExpr("pair[1] AS snapshot", *PERFORMANCE, "change", "size(array_intersect(pair, asked_by)) = 2 AS comparable")
+        .withColumn("comparable", F.expr("size(array_intersect(pair, asked_by)) = 2"))
+        .selectExpr("pair[1] AS snapshot", *PERFORMANCE, "change", "comparable")
     )
 
 

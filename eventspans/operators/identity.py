@@ -18,7 +18,7 @@ from eventspans.operators.keys import absent_from, drop_null_keys, lookup
 from eventspans.operators.names import with_venue
 from eventspans.operators.snapshots import snapshot_array, snapshot_days, with_asking_snapshots
 from eventspans.schemas import PERFORMANCE
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 _SEEN = ["min(first_seen) AS first_seen", "max(last_seen) AS last_seen"]
 
@@ -76,7 +76,8 @@ def identify_shows(
 
 def _listed(occurrences: DataFrame, aliases: DataFrame) -> DataFrame:
     """The performances in the feed, with the snapshots they were seen in and one usable `point` given for them."""
-    sightings = drop_null_keys(occurrences, PERFORMANCE).selectExpr("*", "snapshot AS first_seen", "snapshot AS last_seen")
+    complete = drop_null_keys(occurrences, PERFORMANCE)
+    sightings = complete.selectExpr("*", "snapshot AS first_seen", "snapshot AS last_seen")
     spelled = numeric_point(sightings.groupBy(*PERFORMANCE, *POINT).agg(*map(F.expr, _SEEN)))
     point = F.when(is_position(), F.xxhash64(*POINT))
     named = with_venue(spelled, aliases, into="location").groupBy(*PERFORMANCE)
@@ -103,7 +104,7 @@ def _performances(listed: DataFrame, placed_events: DataFrame, aliases: DataFram
 
 
 def _with_turns(performances: DataFrame) -> DataFrame:
-    """Add the snapshots that a performance was `added_in` and `dropped_in`, counting only those that asked for its day."""
+    """Add the snapshots that a performance was `added_in` and `dropped_in`, of those that asked for its day."""
     return performances.selectExpr(
         "* EXCEPT (asked_by)",
         "IF(get(asked_by, 0) < first_seen, first_seen, NULL) AS added_in",
@@ -144,7 +145,8 @@ def _cut_titles(performances: DataFrame) -> DataFrame:
 def _same_spot(performances: DataFrame) -> DataFrame:
     """Ties between spellings of a venue that give one title the same position on the same day."""
     spot = ["city", "title", "start_date", "point"]
-    shared = performances.groupBy(*spot).agg(F.expr("min(billing) AS a"), F.expr("count(*) AS names")).where("names > 1")
+    spots = performances.groupBy(*spot).agg(F.expr("min(billing) AS a"), F.expr("count(*) AS names"))
+    shared = spots.where("names > 1")
     return lookup(performances, shared, spot, "inner").select("a", "billing")
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
+from eventspans.session import shuffle_partitions
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +51,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], am
     )
     within = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocks.withColumn(name, F.sum("_amount").over(within))
+        blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        .withColumn(name, F.sum("_amount").over(within))
         # Only a block's first key can have begun earlier, so there is at most one such row per shuffle partition.
         .join(F.broadcast(carried), F.struct("_block", *keys) == F.col("_into"), "left")
         .select(*rows.columns, F.expr(f"{name} + coalesce(_carried, 0) AS {name}"))

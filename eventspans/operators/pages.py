@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventspans.functions.feed_json import audience_label, enclose_body, flat_listings, json_integer, page_document
 from eventspans.operators.keys import lookup, running_total
 from eventspans.schemas import LISTING
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
 
 PAGE_KEY = ["request_id", "page"]
 LISTING_KEY = [*PAGE_KEY, "listing_index"]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.operators.keys import lookup
-from eventspans.sources.scratch import materialize
+from eventspans.scratch import materialize
+from eventspans.session import shuffle_partitions
 
 MAX_EDITS = 2
 SHORT_TEXT = 32
@@ -47,11 +48,11 @@ def _edit_signatures(rows: DataFrame, column: str, keys: Sequence[str]) -> DataF
     classes at most, so it signs with what is left when any four are removed.
     """
     # Each row becomes hundreds, so the rows are spread over all tasks however few bytes they take.
-    texts = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).selectExpr(
+    texts = rows.repartition(shuffle_partitions(rows.sparkSession)).selectExpr(
         *keys, column, f"lower({column}) AS _text", "length(_text) AS _length"
     )
     # A position past the end deletes nothing.
-    kept = "concat(left(_text, _first - 1), substring(_text, _first + 1, _second - _first - 1), substring(_text, _second + 1))"
+    kept = "left(_text, _first - 1) || substr(_text, _first + 1, _second - _first - 1) || substr(_text, _second + 1)"
     short = (
         texts.where(F.col("_length") <= SHORT_TEXT + MAX_EDITS)
         .selectExpr("*", "explode(sequence(1, _length + 1)) AS _first")

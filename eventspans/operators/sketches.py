@@ -22,13 +22,12 @@ def series_sketches(occurrences: DataFrame) -> DataFrame:
 
 def series_estimates(sketches: DataFrame) -> DataFrame:
     """The number of distinct series per city and snapshot, per city and overall, from the sketches alone."""
+    by_city = sketches.groupBy("city").agg(F.hll_union_agg("sketch").alias("sketch"))
     return (
-        sketches.rollup("city", "snapshot")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'city_snapshot' WHEN 1 THEN 'city' ELSE 'all' END AS scope"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("series"),
-        )
-        .select("scope", "city", "snapshot", "series")
+        sketches.selectExpr("'city_snapshot' AS scope", "city", "snapshot", "sketch")
+        .union(by_city.selectExpr("'city'", "city", "NULL", "sketch"))
+        .union(by_city.selectExpr("'all'", "NULL", "NULL", "hll_union_agg(sketch)"))
+        .selectExpr("scope", "city", "snapshot", "hll_sketch_estimate(sketch) AS series")
     )
 
 

@@ -30,7 +30,9 @@ def with_windows(rows: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> Data
     return rows.select("*", F.inline(schedule.windows(F.col("snapshot"))))
 
 
-def with_asking_snapshots(rows: DataFrame, snapshots: Sequence[date], schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+def with_asking_snapshots(
+    rows: DataFrame, snapshots: Sequence[date], schedule: Schedule = DEFAULT_SCHEDULE
+) -> DataFrame:
     """Add `asked_by`: those of `snapshots` that asked the feed for the row's `start_date`, oldest first."""
     days = (
         with_windows(rows.sparkSession.tvf.explode(snapshot_array(snapshots)).toDF("snapshot"), schedule)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from eventspans.operators.keys import lookup
 from eventspans.operators.listings import first_arrivals, listing_order
 from eventspans.plans.load import with_names
-from eventspans.schemas import INPUT_TABLES, LISTING, ddl
+from eventspans.schemas import INPUT_TABLES, LISTING, Tables, ddl
 from eventspans.sources.csv_files import number_records, read_csv, write_csv
-from eventspans.sources.store import Tables
 from eventspans.sources.tables import PartitionedTable
 
 LISTINGS_CSV_SCHEMA = {column: INPUT_TABLES["occurrences"][column] for column in ["seq", *LISTING]}
@@ -50,7 +49,8 @@ def export_catalog(tables: Tables, output: str, months: Sequence[str] = ()) -> D
 
     Given `months`, such as "2024-03" or "undated", only those folders are replaced.
     """
-    events = tables["event_facts"].withColumn("month", F.expr("coalesce(date_format(start_date, 'yyyy-MM'), 'undated')"))
+    month = F.expr("coalesce(date_format(start_date, 'yyyy-MM'), 'undated')")
+    events = tables["event_facts"].withColumn("month", month)
     if months:
         events = events.where(F.col("month").isin(list(months)))
     existing = tables["restaurants"].selectExpr("id AS restaurant_id")

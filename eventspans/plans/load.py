@@ -14,17 +14,28 @@ from pyspark.sql import functions as F
 
 from eventspans.functions.stamps import clock, snapshot_clock
 from eventspans.operators import links
-from eventspans.operators.dimensions import new_categories, new_cities, with_category_name, with_city_id, with_city_name, with_place
+from eventspans.operators.dimensions import (
+    new_categories,
+    new_cities,
+    with_category_name,
+    with_city_id,
+    with_city_name,
+    with_place,
+)
 from eventspans.operators.events import NAMED_KEY, VenueScope, first_loads, new_events, resolve_ids, starting_like
 from eventspans.operators.keys import lookup
 from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import lasting_offers, merge_venues, offered_venues
+from eventspans.schemas import Tables
+from eventspans.scratch import materialize
 from eventspans.sources.database import Database
-from eventspans.sources.scratch import materialize
-from eventspans.sources.store import Store, Tables
+from eventspans.sources.store import Store
 
-# The rows that a load inserted or filled, by table, as read back from the store.
+# The rows that a load inserted or filled, by table.
 Written = Mapping[str, DataFrame]
+AnyStore = Store | Database
+
+_CHANGED = "action <> 'kept'"
 
 
 class VenueLoad(NamedTuple):
@@ -32,18 +43,18 @@ class VenueLoad(NamedTuple):
     skipped: DataFrame
 
 
-def load_spans(spans: DataFrame, store: Store, as_of: datetime, venue_scope: VenueScope = "city") -> Written:
+def load_spans(spans: DataFrame, store: AnyStore, as_of: datetime, venue_scope: VenueScope = "city") -> Written:
     """Load one batch: cities, categories, venues, events, then links. Stored events never change."""
     spans, created_at = materialize(spans), clock(as_of)
     return {
         **add_names(spans, store, created_at),
-        "venues": upsert_venues(offered_venues(spans), store, created_at).venues.where("action <> 'kept'"),
-        "event_facts": store.table("event_facts").append(missing_events(spans, store, created_at, venue_scope)),
+        "venues": upsert_venues(offered_venues(spans), store, created_at).venues.where(_CHANGED),
+        "event_facts": add_events(spans, store, created_at, venue_scope),
         "event_restaurants": add_links(store),
     }
 
 
-def load_snapshots(occurrences: DataFrame, aliases: DataFrame, store: Store) -> Written:
+def load_snapshots(occurrences: DataFrame, aliases: DataFrame, store: AnyStore) -> Written:
     """Store what loading each snapshot in turn, on its own day, would have stored, in one pass over all of them."""
     spans = materialize(build_spans(occurrences, aliases, scope=["snapshot"]))
     created_at = snapshot_clock(F.col("snapshot"))
@@ -51,21 +62,19 @@ def load_snapshots(occurrences: DataFrame, aliases: DataFrame, store: Store) ->
     unblocked = lookup(spans, first_loads(spans), [*NAMED_KEY, "snapshot"], "left_semi")
     return {
         **add_names(spans, store, created_at),
-        "venues": upsert_venues(offered, store, created_at).venues.where("action <> 'kept'"),
-        "event_facts": store.table("event_facts").append(missing_events(materialize(unblocked), store, created_at)),
+        "venues": upsert_venues(offered, store, created_at).venues.where(_CHANGED),
+        "event_facts": add_events(materialize(unblocked), store, created_at),
         "event_restaurants": add_links(store),
     }
 
 
 def append_to_database(spans: DataFrame, database: Database, as_of: datetime) -> DataFrame:
     """Append the events that a database lacks and can place, and return them as read back. Nothing else changes."""
-    events = materialize(missing_events(materialize(spans), database, clock(as_of)))
-    if not events.isEmpty():
-        database.append("event_facts", events)
+    events = add_events(materialize(spans), database, clock(as_of))
     return database["event_facts"].join(events.select("id"), "id", "left_semi")
 
 
-def add_names(spans: DataFrame, store: Store, created_at: Column) -> Written:
+def add_names(spans: DataFrame, store: AnyStore, created_at: Column) -> Written:
     """Insert the cities and categories that are not stored under their exact name."""
     return {
         "cities": store.table("cities").append(new_cities(spans, store["cities"], created_at)),
@@ -73,29 +82,31 @@ def add_names(spans: DataFrame, store: Store, created_at: Column) -> Written:
     }
 
 
-def upsert_venues(offered: DataFrame, store: Store, created_at: Column) -> VenueLoad:
+def upsert_venues(offered: DataFrame, store: AnyStore, created_at: Column) -> VenueLoad:
     """Insert new venues and fill in those without coordinates.
 
     Returns the resulting table with each row's `action`, and the offers that were skipped for an unknown city.
     """
     offered = with_city_id(offered, store["cities"])
-    venues = store.table("venues").replace(merge_venues(store["venues"], offered, created_at))
+    venues = store.table("venues").update(merge_venues(store["venues"], offered, created_at), _CHANGED)
     return VenueLoad(venues, skipped=offered.where("cities_id IS NULL").drop("cities_id"))
 
 
-def missing_events(spans: DataFrame, tables: Tables, created_at: Column, venue_scope: VenueScope = "city") -> DataFrame:
-    """Event rows for the spans that `tables` can place and do not hold yet."""
-    resolved = resolve_ids(spans, tables["cities"], tables["categories"], tables["venues"], venue_scope)
-    return new_events(resolved, starting_like(tables["event_facts"], spans), created_at)
+def add_events(spans: DataFrame, store: AnyStore, created_at: Column, venue_scope: VenueScope = "city") -> DataFrame:
+    """Insert the spans that the store can place and does not hold yet."""
+    resolved = resolve_ids(spans, store["cities"], store["categories"], store["venues"], venue_scope)
+    stored = starting_like(store["event_facts"], spans)
+    return store.table("event_facts").append(new_events(resolved, stored, created_at))
 
 
 def due_links(events: DataFrame, tables: Tables) -> DataFrame:
     """The links that the configured pairs call for, stored or not, each with its `city`."""
-    by_venue = links.venue_restaurants(tables["venues"], tables["cities"], tables["restaurants"], tables["city_settings"])
+    paired = links.paired_restaurants(tables["restaurants"], tables["city_settings"])
+    by_venue = links.venue_restaurants(tables["venues"], tables["cities"], paired)
     return links.event_links(events, by_venue)
 
 
-def add_links(store: Store, events: DataFrame | None = None) -> DataFrame:
+def add_links(store: AnyStore, events: DataFrame | None = None) -> DataFrame:
     """Insert the missing links of `events`. By default these are all stored ones, so a new pair reaches old events."""
     due = due_links(store["event_facts"] if events is None else events, store)
     return store.table("event_restaurants").append(links.new_links(due, store["event_restaurants"]).drop("city"))
@@ -112,7 +123,7 @@ def row_counts(written: Written) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def change_log(written: Written, store: Store) -> DataFrame:
+def change_log(written: Written, store: AnyStore) -> DataFrame:
     """Everything a load wrote as one readable table, with names in place of ids."""
     linked = written["event_restaurants"].withColumnRenamed("events_id", "id").join(store["event_facts"], "id")
     events = with_names(linked.unionByName(written["event_facts"], allowMissingColumns=True), store).selectExpr(
@@ -125,7 +136,9 @@ def change_log(written: Written, store: Store) -> DataFrame:
     )
     parents = [
         written["cities"].selectExpr("'cities' AS table_name", "'inserted' AS action", "name AS city"),
-        written["categories"].selectExpr("'categories' AS table_name", "'inserted' AS action", "name AS event_category"),
+        written["categories"].selectExpr(
+            "'categories' AS table_name", "'inserted' AS action", "name AS event_category"
+        ),
         with_city_name(written["venues"], store["cities"]).selectExpr(
             "'venues' AS table_name", "action", "city", "name AS location", "latitude", "longitude"
         ),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventspans.operators.events import first_loads, resolve_ids, with_verdict
 from eventspans.operators.spans import build_spans
-from eventspans.sources.scratch import materialize
-from eventspans.sources.store import Tables
+from eventspans.schemas import Tables
+from eventspans.scratch import materialize
 
 MEASURES = ["listings", "spans", "cities_created", "categories_created", "venues_created", "events_inserted"]
 

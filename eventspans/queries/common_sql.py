@@ -25,7 +25,7 @@ def metres_sql(north: str, east: str, other_north: str, other_east: str) -> str:
         + cos(radians({north})) * cos(radians({other_north})) * pow(sin(radians({other_east} - {east}) / 2), 2))))"""
 
 
-def runs_sql(listings: str, batch: str) -> str:
+def runs_sql(listings: str, batch: str = "'all'") -> str:
     """The distinct `listings` of each `batch`, with their `day_gap` and `run_id`."""
     order = f"PARTITION BY batch, {SERIES_SQL} ORDER BY start_date NULLS LAST, audience_type, seq"
     return f"""
@@ -77,6 +77,7 @@ PAIRED_RESTAURANTS_SQL = """
     JOIN city_settings s ON s.city = r.city AND s.restaurant = r.name"""
 
 DUE_LINKS_SQL = f"""
-    SELECT id AS events_id, restaurant_id, city FROM ({NAMED_EVENTS_SQL}) JOIN ({PAIRED_RESTAURANTS_SQL}) USING (city)"""
+    SELECT id AS events_id, restaurant_id, city
+    FROM ({NAMED_EVENTS_SQL}) JOIN ({PAIRED_RESTAURANTS_SQL}) USING (city)"""
 
 NEW_LINKS_SQL = f"SELECT * FROM ({DUE_LINKS_SQL}) ANTI JOIN event_restaurants USING (events_id, restaurant_id)"

@@ -15,7 +15,7 @@ from eventspans.operators.dimensions import with_place
 from eventspans.operators.identity import identify_shows
 from eventspans.operators.similarity import similar_names
 from eventspans.plans.summaries import store_series_sketches
-from eventspans.sources.scratch import work_folder
+from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 
 log = logging.getLogger(__name__)

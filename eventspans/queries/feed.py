@@ -6,9 +6,9 @@ from eventspans.operators import pages, requests
 from eventspans.operators.drift import field_profile
 from eventspans.operators.snapshots import distinct_snapshots, snapshot_days, with_windows
 from eventspans.plans import extract
+from eventspans.scratch import work_folder
 from eventspans.sources.feed import crawl, recorded_feed, recorded_requests
 from eventspans.sources.landing import Landing
-from eventspans.sources.scratch import work_folder
 from eventspans.sources.store import Archive
 
 
@@ -66,7 +66,7 @@ def feed_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the pages and listings that cannot be imported, each with its reason."""
     contents = extract.read_contents(Archive(spark, sf_dir).responses())
-    return extract.quarantine_rejects(contents, work_folder(spark, "quarantine")).drop("json")
+    return extract.quarantine_rejects(contents, snapshot_days(contents), work_folder(spark, "quarantine")).drop("json")
 
 
 def audience_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

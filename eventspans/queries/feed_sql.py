@@ -16,7 +16,8 @@ PAGES_SQL = f"""
     FROM (
         SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS readable,
             {_integer("$.page.totalPages")} AS total_pages, {_integer("$.page.totalElements")} AS total_elements,
-            CASE WHEN readable THEN CAST(coalesce(json_array_length(doc, '$._embedded.events'), 0) AS INT) END AS listings
+            CASE WHEN readable THEN CAST(coalesce(json_array_length(doc, '$._embedded.events'), 0) AS INT) END
+                AS listings
         FROM (
             SELECT *, CASE WHEN json_valid(body) THEN body END AS doc
             FROM (SELECT *, count(*) AS copies FROM feed_pages GROUP BY ALL)))"""
@@ -41,7 +42,8 @@ _JUDGED_LISTINGS = f"""
         WHEN day IS NOT NULL AND NOT (regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             AND coalesce(year(TRY_CAST(day AS DATE)) >= 1, false)) THEN 'bad_date' END AS reason,
         CASE coalesce(json_type(kind, '$.family'), 'NULL')
-            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'none' ELSE 'other' END AS flag_type,
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'none'
+            ELSE 'other' END AS flag_type,
         (kind ->> '$.family') = 'true' AS flagged
     FROM (
         SELECT *, json_extract(listing, '$._embedded.venues[0]') AS venue,
@@ -56,7 +58,8 @@ DATE_WINDOWS_SQL = WINDOWS_SQL
 REQUEST_GRID_SQL = f"""
     SELECT snapshot, window_start, window_end, unnest((SELECT list(city) FROM city_settings WHERE is_active)) AS city,
         'NO' AS country, '*' AS locale, 200 AS page_size,
-        strftime(window_start, '%Y-%m-%dT00:00:00Z') AS start_bound, strftime(window_end, '%Y-%m-%dT23:59:59Z') AS end_bound
+        strftime(window_start, '%Y-%m-%dT00:00:00Z') AS start_bound,
+        strftime(window_end, '%Y-%m-%dT23:59:59Z') AS end_bound
     FROM ({WINDOWS_SQL})"""
 
 WINDOW_GAPS_SQL = f"""
@@ -70,7 +73,8 @@ WINDOW_GAPS_SQL = f"""
     gaps AS (
         SELECT snapshot, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INT) AS days
         FROM uncovered GROUP BY snapshot, stretch)
-    SELECT *, (SELECT count(*) FROM event_facts WHERE start_date BETWEEN gap_start AND gap_end) AS stored_events FROM gaps"""
+    SELECT *, (SELECT count(*) FROM event_facts WHERE start_date BETWEEN gap_start AND gap_end) AS stored_events
+    FROM gaps"""
 
 FIT_REQUEST_WINDOWS_SQL = """
     WITH RECURSIVE days AS MATERIALIZED (
@@ -106,7 +110,8 @@ READ_PAGES_SQL = f"""
 
 FEED_EXTRACT_SQL = f"""
     SELECT request_id, page, listing_index, snapshot, city, kind ->> '$.segment.name' AS event_category,
-        venue ->> '$.name' AS location, CASE WHEN json_exists(listing, '$.name') THEN listing ->> '$.name' ELSE '' END AS name,
+        venue ->> '$.name' AS location,
+        CASE WHEN json_exists(listing, '$.name') THEN listing ->> '$.name' ELSE '' END AS name,
         TRY_CAST(day AS DATE) AS start_date,
         CASE WHEN flagged AND flag_type = 'string' THEN {_FAMILY} ELSE {_ADULT} END AS audience_type,
         venue ->> '$.location.latitude' AS latitude, venue ->> '$.location.longitude' AS longitude
@@ -150,8 +155,9 @@ FEED_SCHEMA_DRIFT_SQL = f"""
             unnest(json_extract(value, '$.*') || json_extract(value, '$[*]'))
         FROM nodes),
     typed AS (
-        SELECT snapshot, path, CASE coalesce(json_type(value), 'NULL') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+        SELECT snapshot, path, CASE coalesce(json_type(value), 'NULL')
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
             count(*) AS value_count
         FROM nodes GROUP BY ALL)
     SELECT *, snapshot = min(snapshot) OVER (PARTITION BY path, json_type) AS is_new FROM typed"""

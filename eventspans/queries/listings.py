@@ -10,7 +10,7 @@ from eventspans.plans import exports, summaries
 from eventspans.plans.extract import read_contents
 from eventspans.plans.transform import write_spans
 from eventspans.schemas import SPAN
-from eventspans.sources.scratch import work_folder
+from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 
 

@@ -19,7 +19,8 @@ _OFFER = "city, location, name, start_date"
 
 _OFFERS = f"""
     days AS (
-        SELECT snapshot, row_number() OVER w AS number, lag(snapshot) OVER w AS previous, lead(snapshot) OVER w AS following
+        SELECT snapshot, row_number() OVER w AS number, lag(snapshot) OVER w AS previous,
+            lead(snapshot) OVER w AS following
         FROM (SELECT DISTINCT snapshot FROM occurrences) WINDOW w AS (ORDER BY snapshot)),
     offers AS (
         SELECT DISTINCT {_OFFER}, days.* FROM occurrences JOIN days USING (snapshot)
@@ -38,7 +39,7 @@ COLLAPSE_RUNS_BY_VARIANT_SQL = f"""
         WHERE {COMPLETE_SQL} AND day IS NOT NULL)
     GROUP BY snapshot, {VARIANT_SQL}, stretch"""
 
-ASSIGN_RUN_ID_SQL = f"""SELECT seq, {SERIES_SQL}, start_date, day_gap, run_id FROM ({runs_sql("occurrences", "'all'")})"""
+ASSIGN_RUN_ID_SQL = f"SELECT seq, {SERIES_SQL}, start_date, day_gap, run_id FROM ({runs_sql('occurrences')})"
 
 DEDUPE_OCCURRENCES_SQL = f"""
     SELECT seq, snapshot, {LISTING_SQL}, starts_at, count(*) OVER w AS copies FROM occurrences
@@ -92,7 +93,8 @@ SNAPSHOT_DIFF_SQL = f"""
         SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later))
     SELECT c.*, 2 = (
         SELECT count(*) FROM windows w
-        WHERE w.snapshot IN (c.snapshot, days.previous) AND c.start_date BETWEEN window_start AND window_end) AS comparable
+        WHERE w.snapshot IN (c.snapshot, days.previous) AND c.start_date BETWEEN window_start AND window_end)
+            AS comparable
     FROM changes c JOIN days USING (snapshot)"""
 
 LISTING_HISTORY_SQL = f"""

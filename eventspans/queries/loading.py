@@ -14,9 +14,9 @@ from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import cleaned_variants, offered_venues
 from eventspans.plans import load, preview
 from eventspans.plans.importing import run_import
+from eventspans.scratch import materialize, work_folder
 from eventspans.sources.database import trial_database
 from eventspans.sources.landing import Landing
-from eventspans.sources.scratch import materialize, work_folder
 from eventspans.sources.store import Archive, Store
 from eventspans.streaming.loading import import_snapshots
 

@@ -14,7 +14,8 @@ from eventspans.queries.common_sql import (
 from eventspans.queries.feed_sql import FEED_EXTRACT_SQL
 
 _EVENT = f"{SERIES_SQL}, audience_type, start_date, end_date"
-_FEED_LISTINGS = f"(SELECT *, row_number() OVER (ORDER BY request_id, page, listing_index) AS seq FROM ({FEED_EXTRACT_SQL}))"
+_FEED_LISTINGS = f"""(
+    SELECT *, row_number() OVER (ORDER BY request_id, page, listing_index) AS seq FROM ({FEED_EXTRACT_SQL}))"""
 _LINKS = f"(SELECT count(*) FROM ({PAIRED_RESTAURANTS_SQL}) p WHERE p.city = inserted.city)"
 _IN_FIRST_BATCH = f"batch = min(batch) OVER (PARTITION BY {SERIES_SQL}, start_date)"
 
@@ -37,7 +38,8 @@ def load_steps_sql(spans: str) -> str:
         FROM placed s),
     inserted AS (SELECT * FROM resolved WHERE start_date IS NOT NULL AND NOT is_stored QUALIFY {_IN_FIRST_BATCH}),
     offers AS (
-        SELECT batch, city, city_id, location, venue_id, {decimal_sql("latitude")} AS north, {decimal_sql("longitude")} AS east
+        SELECT batch, city, city_id, location, venue_id, {decimal_sql("latitude")} AS north,
+            {decimal_sql("longitude")} AS east
         FROM resolved
         QUALIFY 1 = row_number() OVER (
             PARTITION BY batch, city, location
@@ -49,7 +51,8 @@ def load_steps_sql(spans: str) -> str:
 
 EVENT_IMPORT_SQL = f"""
     WITH {load_steps_sql(spans_sql(_FEED_LISTINGS))}
-    SELECT table_name, coalesce(action, 'inserted') AS action, {_EVENT}, north AS latitude, east AS longitude, restaurant_id
+    SELECT table_name, coalesce(action, 'inserted') AS action, {_EVENT}, north AS latitude, east AS longitude,
+        restaurant_id
     FROM (
         SELECT DISTINCT 'cities' AS table_name, city FROM resolved WHERE city_id IS NULL
         UNION ALL BY NAME

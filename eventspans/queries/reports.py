@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventspans.operators import calendars
 from eventspans.operators.links import event_links, nearby_restaurants
 from eventspans.plans.exports import export_catalog
-from eventspans.sources.scratch import work_folder
+from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 
 

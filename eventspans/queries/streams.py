@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventspans.operators.keys import lookup
 from eventspans.operators.links import new_links
-from eventspans.sources.scratch import work_folder
+from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 from eventspans.streaming import listings, pages
 from eventspans.streaming.loading import link_events

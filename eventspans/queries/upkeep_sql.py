@@ -1,8 +1,9 @@
 """The upkeep queries, stated in DuckDB's SQL."""
 
-from eventspans.queries.common_sql import NAMED_EVENTS_SQL, VENUE_LISTINGS_SQL, WINDOWS_SQL, EVENT_DAYS_SQL, spans_sql
+from eventspans.queries.common_sql import EVENT_DAYS_SQL, NAMED_EVENTS_SQL, VENUE_LISTINGS_SQL, WINDOWS_SQL, spans_sql
 
 _SHOW = "name, event_category_id, location_id"
+_LINK_ID = "events_id || '/' || restaurant_id"
 
 
 def _broken(table: str, rule: str, condition: str, row_id: str = "id") -> str:
@@ -39,9 +40,11 @@ VANISHED_EVENTS_SQL = f"""
 
 DEDUPE_STORED_EVENTS_SQL = f"""
     WITH fates AS (
-        SELECT id, CASE WHEN name IS NULL OR event_category_id IS NULL OR location_id IS NULL OR start_date IS NULL THEN id
+        SELECT id, CASE WHEN name IS NULL OR event_category_id IS NULL OR location_id IS NULL OR start_date IS NULL
+            THEN id
             ELSE first(id) OVER (
-                PARTITION BY {_SHOW}, start_date, audience_type, end_date ORDER BY created_at NULLS LAST, id) END AS kept
+                PARTITION BY {_SHOW}, start_date, audience_type, end_date
+                ORDER BY created_at NULLS LAST, id) END AS kept
         FROM event_facts)
     SELECT kept AS id, count(DISTINCT fates.id) - 1 AS removed, count(DISTINCT restaurant_id) AS links
     FROM fates LEFT JOIN event_restaurants ON events_id = fates.id GROUP BY kept"""
@@ -50,7 +53,8 @@ MERGE_OVERLAPPING_EVENTS_SQL = f"""
     SELECT {_SHOW}, min(day) AS start_date, nullif(max(day), min(day)) AS end_date, count(DISTINCT id) AS events,
         first(id ORDER BY day, id) AS first_id
     FROM (
-        SELECT *, day - CAST(dense_rank() OVER (PARTITION BY {_SHOW} ORDER BY day) AS INT) AS stretch FROM ({EVENT_DAYS_SQL})
+        SELECT *, day - CAST(dense_rank() OVER (PARTITION BY {_SHOW} ORDER BY day) AS INT) AS stretch
+        FROM ({EVENT_DAYS_SQL})
         WHERE name IS NOT NULL AND event_category_id IS NOT NULL AND location_id IS NOT NULL)
     GROUP BY {_SHOW}, stretch"""
 
@@ -60,10 +64,8 @@ STORE_INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(
         _dangling("restaurants", "no_city", "city", "cities", "name"),
         _dangling("event_facts", "no_category", "event_category_id", "categories"),
         _dangling("event_facts", "no_venue", "location_id", "venues"),
-        _dangling("event_restaurants", "no_event", "events_id", "event_facts", row_id="events_id || '/' || restaurant_id"),
-        _dangling(
-            "event_restaurants", "no_restaurant", "restaurant_id", "restaurants", row_id="events_id || '/' || restaurant_id"
-        ),
+        _dangling("event_restaurants", "no_event", "events_id", "event_facts", row_id=_LINK_ID),
+        _dangling("event_restaurants", "no_restaurant", "restaurant_id", "restaurants", row_id=_LINK_ID),
         _badly_keyed("cities", "name"),
         _badly_keyed("categories", "name"),
         _badly_keyed("venues", "name", "cities_id"),

@@ -28,7 +28,8 @@ VENUE_CANDIDATES_SQL = f"""
     SELECT city, venue, latitude, longitude, count(*) AS listings,
         CAST(row_number() OVER (PARTITION BY city, venue ORDER BY min(place)) AS INT) AS choice
     FROM (
-        SELECT *, row_number() OVER (ORDER BY event_category, location, name, audience_type, latitude, longitude) AS place
+        SELECT *, row_number() OVER (ORDER BY event_category, location, name, audience_type, latitude,
+            longitude) AS place
         FROM ({VENUE_LISTINGS_SQL}) WHERE {COMPLETE_SQL})
     GROUP BY city, venue, latitude, longitude"""
 
@@ -37,9 +38,11 @@ RESOLVE_VENUE_BY_NAME_SQL = f"""
     found AS (
         SELECT l.city, venue, listings, count(id) AS namesakes, min(id) AS id_by_name,
             min(id) FILTER (stored.city = l.city) AS id_by_city
-        FROM (SELECT city, venue, count(*) AS listings FROM ({VENUE_LISTINGS_SQL}) WHERE venue IS NOT NULL GROUP BY ALL) l
+        FROM (SELECT city, venue, count(*) AS listings FROM ({VENUE_LISTINGS_SQL}) WHERE venue IS NOT NULL
+            GROUP BY ALL) l
         LEFT JOIN stored ON name = venue GROUP BY ALL)
-    SELECT *, id_by_name IS NOT NULL AND NOT EXISTS (FROM stored WHERE id = id_by_name AND city = found.city) AS wrong_city
+    SELECT *, id_by_name IS NOT NULL
+        AND NOT EXISTS (FROM stored WHERE id = id_by_name AND city = found.city) AS wrong_city
     FROM found"""
 
 MERGE_ALIASED_VENUES_SQL = f"""
@@ -54,7 +57,8 @@ MERGE_ALIASED_VENUES_SQL = f"""
             first(latitude ORDER BY members.id) FILTER (latitude IS NOT NULL AND longitude IS NOT NULL) AS north,
             first(longitude ORDER BY members.id) FILTER (latitude IS NOT NULL AND longitude IS NOT NULL) AS east
         FROM members GROUP BY survivor)
-    SELECT id, name, cities_id, CASE WHEN coalesce(r.latitude, r.longitude) IS NULL THEN north ELSE r.latitude END AS latitude,
+    SELECT id, name, cities_id,
+        CASE WHEN coalesce(r.latitude, r.longitude) IS NULL THEN north ELSE r.latitude END AS latitude,
         CASE WHEN coalesce(r.latitude, r.longitude) IS NULL THEN east ELSE r.longitude END AS longitude, merged, events
     FROM renamed r JOIN merged USING (id)"""
 
@@ -73,7 +77,8 @@ ALIAS_SUGGESTIONS_SQL = f"""
     measured AS (
         SELECT city, spelling, name AS suggestion, CAST(levenshtein(
             coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN a], ''), ''),
-            coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN b], ''), '')) AS INT) AS distance, listings
+            coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN b], ''), '')) AS INT) AS distance,
+            listings
         FROM letters)
     SELECT * FROM measured WHERE distance <= 2
     QUALIFY 1 = row_number() OVER (PARTITION BY city, spelling ORDER BY distance, suggestion)"""
@@ -90,7 +95,8 @@ ALIAS_CLOSURE_SQL = """
     LEFT JOIN (SELECT * FROM walks WHERE name NOT IN (SELECT raw_name FROM steps)) ON origin = raw_name"""
 
 VENUE_CLUSTERS_SQL = """
-    WITH RECURSIVE aliased AS (SELECT raw_name, canonical FROM venue_aliases UNION SELECT canonical, raw_name FROM venue_aliases),
+    WITH RECURSIVE aliased AS (SELECT raw_name, canonical FROM venue_aliases UNION SELECT canonical, raw_name
+        FROM venue_aliases),
     ties AS MATERIALIZED (
         SELECT a.id AS one, b.id AS other FROM venues a JOIN venues b USING (cities_id)
         WHERE replace(lower(a.name), ' ', '') = replace(lower(b.name), ' ', '')
@@ -130,12 +136,14 @@ READ_COORDINATES_CSV_SQL = f"""
     FROM typed"""
 
 BACKFILL_BY_NAME_SQL = _filled_venues(
-    f"SELECT DISTINCT ON (name) * FROM ({READ_COORDINATES_CSV_SQL}) WHERE valid ORDER BY line_no", "line_no AS from_line"
+    f"SELECT DISTINCT ON (name) * FROM ({READ_COORDINATES_CSV_SQL}) WHERE valid ORDER BY line_no",
+    "line_no AS from_line",
 )
 
 COORDINATE_DRIFT_SQL = f"""
     WITH seen AS (
-        SELECT city, venue AS name, {decimal_sql("latitude")} AS north, {decimal_sql("longitude")} AS east, count(*) AS listings
+        SELECT city, venue AS name, {decimal_sql("latitude")} AS north, {decimal_sql("longitude")} AS east,
+            count(*) AS listings
         FROM ({VENUE_LISTINGS_SQL}) GROUP BY ALL)
     SELECT id, count(*) OVER (PARTITION BY id) AS points, north AS feed_latitude, east AS feed_longitude,
         {metres_sql("latitude", "longitude", "north", "east")} AS metres
@@ -145,7 +153,8 @@ COORDINATE_DRIFT_SQL = f"""
 
 IMPLAUSIBLE_COORDINATES_SQL = f"""
     WITH cells AS (
-        SELECT city, (floor(latitude * 10) + 0.5) / 10 AS north, (floor(longitude * 10) + 0.5) / 10 AS east, count(*) AS n
+        SELECT city, (floor(latitude * 10) + 0.5) / 10 AS north, (floor(longitude * 10) + 0.5) / 10 AS east,
+            count(*) AS n
         FROM ({CITY_VENUES_SQL})
         WHERE {on_earth_sql("latitude", "longitude")} AND NOT (latitude = 0 AND longitude = 0) GROUP BY ALL),
     centres AS (SELECT DISTINCT ON (city) * FROM cells ORDER BY n DESC, north, east),

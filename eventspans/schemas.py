@@ -1,5 +1,9 @@
 """The declared columns of every table, and the groups of columns that act as keys."""
 
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+
 Schema = dict[str, str]
 
 # A series is one show at one venue. A variant adds the details that may differ between its days.
@@ -75,6 +79,12 @@ INPUT_TABLES: dict[str, Schema] = {
 TABLES = STORE_TABLES | INPUT_TABLES
 
 
+class Tables(Protocol):
+    """Anything that reads these tables by name: a store, an archive, a database or a plain dict."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers take."""
     return ", ".join(f"`{column}` {kind}" for column, kind in schema.items())

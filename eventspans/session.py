@@ -8,6 +8,10 @@ SETTINGS = {
     # Joins on hot keys are split at run time, and small sides are broadcast once their size is measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load is many short queries, repeated for each snapshot. These two cut the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without this, a response that repeats a JSON key is set aside as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # No row is ever too late for the streams, so their state outgrows the heap.
@@ -22,3 +26,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("eventspans").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,11 @@ class Landing:
     spark: SparkSession
     path: str
 
+    @property
+    def quarantine(self) -> str:
+        """Where an import puts the pages and listings it cannot use."""
+        return f"{self.path}/quarantine"
+
     def land(self, responses: DataFrame) -> None:
         rows = responses.select(*INPUT_TABLES["feed_pages"])
         rows.write.options(**_OPTIONS).partitionBy("snapshot").mode("append").json(self._folder("pages"))

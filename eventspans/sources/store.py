@@ -1,22 +1,15 @@
 """The event store, and folders of plain Parquet tables to start one from."""
 
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventspans.schemas import STORE_TABLES, TABLES, ddl
+from eventspans.scratch import work_folder
 from eventspans.sources.landing import Landing
-from eventspans.sources.scratch import work_folder
 from eventspans.sources.tables import Table
 
 
-class Tables(Protocol):
-    """Anything that reads tables by name: a store, an archive, a database or a plain dict."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 @dataclass(frozen=True)
 class Archive:
     """A read-only folder that holds each table as `NAME.parquet`. `archive["venues"]` reads one."""
@@ -31,7 +24,7 @@ class Archive:
         return f"{self.path}/{name}.parquet"
 
     def responses(self) -> DataFrame:
-        """The feed pages, spread out for parsing. JSON compresses so well that its files can be too few for the cores."""
+        """The feed pages, spread out for parsing. JSON compresses so well that few files can hold a lot of work."""
         pages, cores = self["feed_pages"], self.spark.sparkContext.defaultParallelism
         return pages.repartition(cores) if pages.rdd.getNumPartitions() * 2 <= cores else pages
 

@@ -50,11 +50,12 @@ class Table(_Versions):
     `seed` names existing Parquet data that the table starts out with. It is read in place and never written to.
     Written rows may carry columns beyond the schema, such as a note on what changed. Those come back from the
     write but not from `read`. A `tag` names a write, so that a job can tell after a restart that it was made.
+    Appends are folded into one full version whenever a reader would have to open more than `max_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, seed: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, seed: str | None = None, max_folders: int = 256):
         super().__init__(spark, path, schema)
-        self.seed = seed
+        self.seed, self.max_folders = seed, max_folders
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
@@ -79,12 +80,19 @@ class Table(_Versions):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, and return them as read back."""
-        return self._write(rows, self.next_folder("append", tag))
+        written = self._write(rows, self.next_folder("append", tag))
+        if self._next_number() > self.max_folders and len(self.folders()) > self.max_folders:
+            self.replace(self.read())
+        return written
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as read back. They may be derived from the table itself."""
         return self._write(rows, self.next_folder("full", tag))
 
+    def update(self, rows: DataFrame, changed: str) -> DataFrame:
+        """Bring the table up to `rows`. Files cannot be edited, so not only the `changed` ones are written."""
+        return self.replace(rows)
+
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         self._check(rows)
         rows.write.option(MARK_SUCCESS, True).parquet(folder)
@@ -92,15 +100,14 @@ class Table(_Versions):
 
 
 class KeyedTable(Table):
-    """A table in which newly written rows take the place of all older rows with the same key.
+    """A table in which appended rows take the place of all older rows with the same key.
 
-    An upsert writes only the rows it brings. Every `compact_every` writes they are folded into one full version,
-    which bounds how many outdated rows a reader has to skip.
+    An upsert thus writes only the rows it brings, and a reader skips at most `max_folders` outdated versions of a key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: list[str], compact_every: int = 16):
-        super().__init__(spark, path, schema | {"_version": "int"})
-        self.keys, self.compact_every = keys, compact_every
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: list[str], max_folders: int = 16):
+        super().__init__(spark, path, schema | {"_version": "int"}, max_folders=max_folders)
+        self.keys = keys
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in `only`."""
@@ -110,11 +117,8 @@ class KeyedTable(Table):
         newest = F.max("_version").over(Window.partitionBy(*self.keys))
         return rows.withColumn("_newest", newest).where("_version = _newest").drop("_version", "_newest")
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        version = F.lit(self._next_number())
-        self.append(rows.withColumn("_version", version), tag)
-        if len(self.folders()) > self.compact_every:
-            self.replace(self.read().withColumn("_version", version), tag)
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        return super()._write(rows.withColumn("_version", F.lit(self._next_number())), folder).drop("_version")
 
 
 class PartitionedTable(_Versions):

@@ -15,8 +15,7 @@ from eventspans.operators.events import starting_like
 from eventspans.operators.intervals import covered_days, merge_intervals, single_days, span_dates
 from eventspans.operators.keys import drop_null_keys
 from eventspans.operators.names import clean_names, with_venue
-from eventspans.schemas import PERFORMANCE, SERIES
-from eventspans.sources.store import Tables
+from eventspans.schemas import PERFORMANCE, SERIES, Tables
 from eventspans.sources.tables import KeyedTable, Table
 from eventspans.streaming.runner import start, upsert_once
 
@@ -32,7 +31,8 @@ def announce_listings(
     table = announcements_table(listings.sparkSession, output)
 
     def announce(batch: DataFrame, _: int) -> None:
-        arrived = clean_names(drop_null_keys(batch, PERFORMANCE).select(*PERFORMANCE).distinct(), tables["venue_aliases"])
+        spelled = drop_null_keys(batch, PERFORMANCE).select(*PERFORMANCE).distinct()
+        arrived = clean_names(spelled, tables["venue_aliases"])
         events = with_place(covered_days(tables["event_facts"]), tables["venues"], tables["cities"])
         stored = events.withColumn("start_date", F.expr("explode(sequence(first_day, last_day))")).select(*PERFORMANCE)
         known = starting_like(stored.union(table.read()), batch).selectExpr(*PERFORMANCE, "true")

@@ -47,8 +47,8 @@ def release_pages(responses: DataFrame, checkpoint: str, output: str, every: str
 
     def release(batch: DataFrame, _: int) -> None:
         requests = arrived.append(batch).select("request_id").distinct()
-        touched = lookup(arrived.read(), requests, ["request_id"], "left_semi")
-        due = accepted_pages(mark_reached(touched)).distinct()
+        touched = lookup(arrived.read(), requests, ["request_id"], "left_semi").distinct()
+        due = accepted_pages(mark_reached(touched))
         counted = running_total(due, ["request_id"], ["page"], F.col("listings"), "so_far")
         rows = counted.withColumn("listings_before", F.expr("so_far - listings")).select(*RELEASED_SCHEMA)
         released.append(rows.join(released.read(), PAGE_KEY, "left_anti"))
@@ -73,7 +73,7 @@ def watch_fetching(responses: DataFrame, checkpoint: str, output: str, every: st
     )
     table = health_table(responses.sparkSession, output)
     # Each batch carries whole totals, so writing one twice does no harm.
-    writer = intervals.writeStream.outputMode("update").foreachBatch(lambda totals, _: table.upsert(totals))
+    writer = intervals.writeStream.outputMode("update").foreachBatch(lambda totals, _: table.append(totals))
     return start(writer, checkpoint, every)
 
 

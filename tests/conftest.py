@@ -15,8 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

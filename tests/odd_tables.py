@@ -11,14 +11,32 @@ from random import Random
 from eventspans.functions.feed_json import ADULT_AUDIENCE, FAMILY_AUDIENCE
 
 NAN, INF = float("nan"), float("inf")
-LONG = "🎭" * 48 + "é"
+LONG = "🎭" * 48 + "e\u0301"
 LONG_VENUE = "Den gamle store salen bak de nordlige stigene"
 
 CITIES = ["Ås", "Ås", "Ås", "ås", "Ås ", "Nordvik", ""]
 CATEGORIES = ["Music", "Music", "Music", "Arts", "music", "", None]
-NAMES = ["Revue", "Revue", "Revue", "REVUE", "", " a,b ", 'say "hi"\r\n\\', "null", LONG, LONG + "1", LONG + "2", "￿", None]
-VENUES = ["Hall X", "Hall X", "Hall X", "hallx", "Blå Sal", "BLÅ SAL", 'Sal "2", øst ', "", "Old Hall", LONG_VENUE, None]
-SPELLINGS = [*VENUES, '"Hall X"', '""Old Hall', ' "Hall X"', '"', "Hal X😀", "Blå sol", "HALL X", "x", LONG_VENUE[1:] + "!"]
+NAMES = [
+    "Revue",
+    "Revue",
+    "Revue",
+    "REVUE",
+    "",
+    " a,b ",
+    'say "hi"\r\n\\',
+    "null",
+    LONG,
+    LONG + "1",
+    LONG + "2",
+    "\uffff",
+    None,
+]
+VENUES = [
+    "Hall X", "Hall X", "Hall X", "hallx", "Blå Sal", "BLÅ SAL", 'Sal "2", øst ', "", "Old Hall", LONG_VENUE, None
+]
+SPELLINGS = [
+    *VENUES, '"Hall X"', '""Old Hall', ' "Hall X"', '"', "Hal X😀", "Blå sol", "HALL X", "x", LONG_VENUE[1:] + "!"
+]
 DECIMALS = ["59.9", "59.9", "59.9", "59.90", "10.7", "-0", "0", "", "59,9", "1e1", "+1", "5.", "7\n", "٣", "200", None]
 POINTS = [
     *[(None, None)] * 4,
@@ -44,9 +62,10 @@ ALIASES = {
 BROKEN_BODIES = [None, "", "<html>", "[]", "null", "7", '{"_embedded":{"events":[{"name"', "{} x", "{},{}", "{}{}"]
 EMPTY_BODIES = ["{}", ' {"_embedded":{"events":[]},"page":{"totalElements":4}}\n', '{"_embedded":{"events":{"a":1}}}']
 LINES = [
-    *["index,latitude,longitude", "", ",1,2", '"",1,2', "Hall X,1", "Hall X,1,2,3", "Hall X,,", "Hall X,1,2 ", "Hall X,1e1,2"],
+    *["index,latitude,longitude", "", ",1,2", '"",1,2', "Hall X,1", "Hall X,1,2,3", "Hall X,,"],
+    *["Hall X,1,2 ", "Hall X,1e1,2"],
     *['"Hall X,1,2', 'Hall "X",1,2', '"Hall" X,1,2', "Hall X,1.5,-2", 'Hall X,"3","4.25"', '"Sal ""2"", øst ",5,6'],
-    *["a\\,7,8", '"a\\",7,8', " Blå Sal,1,2", "Blå Sal,300,2", "﻿Hall X,1,2", "#x,1,2", "null,1,2", '"""",1,2'],
+    *["a\\,7,8", '"a\\",7,8', " Blå Sal,1,2", "Blå Sal,300,2", "\ufeffHall X,1,2", "#x,1,2", "null,1,2", '"""",1,2'],
     *['"a\nb",1,2', "Hall X,1,2\n", '"index",latitude,longitude', '"' + 'x""' * 5000 + '",1,2'],
 ]
 
@@ -74,7 +93,8 @@ def build(seed: int) -> dict[str, list[dict]]:
         ],
         "venues": [busy_venue]
         + [
-            {"id": i, "name": pick([*VENUES, '"Old Hall"']), "cities_id": pick([*city_ids[:3], *city_ids, "gone", None])}
+            {"id": i, "name": pick([*VENUES, '"Old Hall"'])}
+            | {"cities_id": pick([*city_ids[:3], *city_ids, "gone", None])}
             | {"created_at": pick(TIMES)}
             | point()
             for i in venue_ids
@@ -115,7 +135,8 @@ def build(seed: int) -> dict[str, list[dict]]:
             for _ in range(90)
         ],
         "coordinate_lines": [
-            {"line_no": 3 * number, "line": line} for number, line in enumerate(random.sample(LINES * 2, 2 * len(LINES)))
+            {"line_no": 3 * number, "line": line}
+            for number, line in enumerate(random.sample(LINES * 2, 2 * len(LINES)))
         ],
     }
 
@@ -145,7 +166,10 @@ def _responses(random: Random, request_id: int) -> list[dict]:
     request = {"request_id": request_id, "snapshot": snapshot, "window_start": snapshot, "city": pick(CITIES)}
     responses = []
     for page in [-1, 0, 1, 2, 3, 2**31 - 1]:
-        totals = {"totalPages": pick([3] * 12 + [0, 1, 9, "3", 3.0, None]), "totalElements": pick([0, 6, 99, "9", None])}
+        totals = {
+            "totalPages": pick([3] * 12 + [0, 1, 9, "3", 3.0, None]),
+            "totalElements": pick([0, 6, 99, "9", None]),
+        }
         document = {"page": totals, "_embedded": {"events": [_listing(random) for _ in range(random.randint(1, 9))]}}
         good = json.dumps(document, ensure_ascii=pick([True, False]))
         answer = {
@@ -177,7 +201,10 @@ def _listing(random: Random) -> object:
         return {"name": pick(["Hall X", pick(SPELLINGS)]), "location": position}
 
     def classification() -> dict:
-        return {"family": pick(["true", "True", "false", True, False, False, 1, ["true"]]), "segment": {"name": pick(CATEGORIES)}}
+        return {
+            "family": pick(["true", "True", "false", True, False, False, 1, ["true"]]),
+            "segment": {"name": pick(CATEGORIES)},
+        }
 
     bad_day = pick(["2024-02-30", "2024-3-1", "2024-03-01T10:00", " 2024-03-01", "2024-03-01\n", "0000-01-01", ""])
     return damaged(

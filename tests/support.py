@@ -119,7 +119,8 @@ def assert_same_rows(actual, expected) -> None:
     surplus, lacking = actual - expected, expected - actual
     if surplus or lacking:
         raise AssertionError(
-            f"{surplus.total()} surplus rows such as {list(surplus)[:3]}, {lacking.total()} lacking such as {list(lacking)[:3]}"
+            f"{surplus.total()} surplus rows such as {list(surplus)[:3]}, "
+            f"{lacking.total()} lacking such as {list(lacking)[:3]}"
         )
 
 

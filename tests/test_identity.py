@@ -42,7 +42,13 @@ STORIES = [
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     listings = [
-        {"location": venue, "name": name, "start_date": start, "snapshot": WEEKS[week], "latitude": f"60.{ord(venue[-1])}"}
+        {
+            "location": venue,
+            "name": name,
+            "start_date": start,
+            "snapshot": WEEKS[week],
+            "latitude": f"60.{ord(venue[-1])}",
+        }
         for _, venue, name, start, weeks, _ in STORIES
         for week in weeks
     ]

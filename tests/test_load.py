@@ -1,5 +1,6 @@
 """What a load adds to the store, and that stopping or repeating it does no harm."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from unittest.mock import patch
 
@@ -12,8 +13,9 @@ from eventspans.operators.dimensions import with_city_name
 from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import offered_venues
 from eventspans.plans import load
+from eventspans.schemas import STORE_TABLES
+from eventspans.scratch import materialize
 from eventspans.sources.database import Database, trial_database
-from eventspans.sources.scratch import materialize
 from eventspans.sources.store import Archive
 from tests.support import AS_OF, assert_same_rows, day, frame, occurrences, stop_while_writing
 
@@ -65,7 +67,9 @@ def test_every_id_a_load_writes_is_unique_and_leads_to_a_row(loaded):
 
 def test_a_stored_key_blocks_a_longer_run_but_not_a_later_start(store_with):
     event = {"name": "Revue", "event_category_id": "k", "location_id": "v"}
-    stored = [event | {"id": "1", "start_date": day(1)}, event | {"id": "2", "start_date": day(10), "end_date": day(12)}]
+    stored = [
+        event | {"id": "1", "start_date": day(1)}, event | {"id": "2", "start_date": day(10), "end_date": day(12)}
+    ]
     store = store_with(**PARENTS, event_facts=stored)
     listings = [{"start_date": day(number)} for number in (1, 2, 11, 12, 20)]
     spans = spans_for(store, *listings, {"start_date": day(20), "audience_type": FAMILY_AUDIENCE})
@@ -83,7 +87,9 @@ def test_an_undated_listing_stores_its_city_category_and_venue_but_no_event(stor
 
 def test_only_venues_without_any_coordinate_are_filled_and_unknown_cities_are_reported(store_with):
     venue = {"name": "Hall X", "cities_id": "c", "created_at": LONG_AGO}
-    store = store_with(cities=PARENTS["cities"], venues=[venue | {"id": "empty"}, venue | {"id": "half", "longitude": 1.0}])
+    store = store_with(
+        cities=PARENTS["cities"], venues=[venue | {"id": "empty"}, venue | {"id": "half", "longitude": 1.0}]
+    )
     spans = spans_for(store, {}, {"event_category": "Arts", "latitude": "61.5"}, {"city": "Elsewhere"})
     venues, skipped = load.upsert_venues(offered_venues(spans), store, clock(AS_OF))
     assert_same_rows(
@@ -97,7 +103,7 @@ def test_only_venues_without_any_coordinate_are_filled_and_unknown_cities_are_re
 def test_by_name_alone_an_event_can_land_in_another_city(store_with, venue_scope, venue):
     namesake = {"id": "a", "name": "Hall X", "cities_id": "another"}
     store = store_with(**PARENTS | {"venues": [*PARENTS["venues"], namesake]})
-    events = load.missing_events(spans_for(store, {}), store, clock(AS_OF), venue_scope)
+    events = load.add_events(spans_for(store, {}), store, clock(AS_OF), venue_scope)
     assert_same_rows(events.select("location_id"), [(venue,)])
 
 
@@ -130,6 +136,19 @@ def test_appending_to_a_database_again_writes_nothing(spark, store_with):
     spans = spans_for(store, {}, {"location": "Unknown Hall"})
     with trial_database(spark, {name: store[name] for name in STAGES[:4]}) as database:
         assert_same_rows(load.append_to_database(spans, database, AS_OF).select("name", "end_date"), [("Revue", None)])
-        with patch.object(Database, "append") as append:
+        with patch.object(Database, "create") as create:
             assert load.append_to_database(spans, database, AS_OF).isEmpty()
-        append.assert_not_called()
+        create.assert_not_called()
+
+
+def test_a_whole_load_leaves_a_database_as_it_leaves_the_parquet_store(spark, loaded):
+    tables, spans, expected = loaded
+    names = {name: f'"Our {name}"' for name in STORE_TABLES}
+    with trial_database(spark, {names[name]: tables[name] for name in names}) as trial:
+        database = replace(trial, table_names=names, connections=3)
+        load.load_spans(spans, database, AS_OF)
+        for stage in STAGES:
+            actual, wanted = database[stage], expected[stage]
+            if stage == "venues":
+                wanted = wanted.replace([float("nan"), float("inf")], None)
+            assert_same_rows(actual, wanted)

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from eventspans import scratch
 from eventspans.plans.exports import export_catalog, export_listings, read_exported_listings
-from eventspans.sources import scratch
 from eventspans.sources.csv_files import read_csv, read_lines, write_csv
 from eventspans.sources.database import Database, trial_database
 from eventspans.sources.store import Archive
@@ -53,9 +53,9 @@ def test_rows_of_the_wrong_type_are_refused(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=2)
     for number, rows in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"c": 3}, {"c": 4}]):
-        table.upsert(pairs(spark, **rows), tag=str(number))
+        table.append(pairs(spark, **rows), tag=str(number))
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 4)])
     assert (len(table.folders()), table.last_tag()) == (2, "3")
 
@@ -73,8 +73,10 @@ def test_exporting_a_month_again_replaces_only_that_month(store_with, tmp_path):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     # Made-up values that CSV writers and readers tend to damage.
-    texts = [None, "", " ", "null", "a,b", '"', '""', "\\", 'a\\"', "x\ny", "x\r\ny", "\r", "#x", "﻿x", "\0", "😀"]
-    rows = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string")
+    texts = [None, "", " ", "null", "a,b", '"', '""', "\\", 'a\\"', "x\ny", "x\r\ny", "\r", "#x", "\ufeffx", "\0", "😀"]
+    rows = spark.createDataFrame(
+        [(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string"
+    )
     write_csv(rows, str(tmp_path / "csv"))
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), "a string, n int, b string"), rows)
 
@@ -106,7 +108,7 @@ def test_a_task_that_commits_twice_adds_its_rows_to_the_database_once(spark):
     stored = [{"id": "0", "name": None}, {"id": "zz", "name": "Nordvik"}]
     added = [{"id": "8000", "name": " 😀 ", "created_at": datetime(2024, 2, 4, 3)}, {"id": "", "name": ""}]
     with trial_database(spark, {"cities": frame(spark, "cities", stored)}) as database:
-        database.append("cities", frame(spark, "cities", added * 2))
+        database.table("cities").append(frame(spark, "cities", added * 2))
         assert_same_rows(database["cities"], frame(spark, "cities", stored + added))
 
 

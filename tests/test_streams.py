@@ -100,7 +100,8 @@ def test_a_late_listing_from_an_earlier_snapshot_replaces_registered_coordinates
     deliver(job, "occurrences", occurrences({"seq": 8, "latitude": "1,5"}, {"seq": 9, "latitude": "61"}))
     register = listings.register_table(spark, output).read()
     assert_same_rows(
-        register.select("first_snapshot", "last_snapshot", "listings", "point.latitude"), [(SNAPSHOT, NEXT_SNAPSHOT, 3, 61.0)]
+        register.select("first_snapshot", "last_snapshot", "listings", "point.latitude"),
+        [(SNAPSHOT, NEXT_SNAPSHOT, 3, 61.0)],
     )
 
 
@@ -108,7 +109,9 @@ def test_each_link_is_stored_once(deliver, store_with):
     store = store_with(
         cities=[{"id": "c", "name": "Nordvik"}],
         venues=[{"id": "v", "cities_id": "c"}],
-        restaurants=[{"id": "r", "name": "Sentrum", "city": "Nordvik"}, {"id": "x", "name": "Havna", "city": "Nordvik"}],
+        restaurants=[
+            {"id": "r", "name": "Sentrum", "city": "Nordvik"}, {"id": "x", "name": "Havna", "city": "Nordvik"}
+        ],
         city_settings=[{"city": "Nordvik", "is_active": False, "restaurant": "Sentrum"}],
     )
     for ids in ["aa", "ab"]:
