@@ -12,7 +12,7 @@ from eventspans.operators.keys import lookup
 from eventspans.scratch import materialize
 
 MIN_SCORE = 0.3
-PHRASES_PER_VENUE = 3
+MIN_SHARED_WEIGHT = 0.1
 
 # Two words at most one word apart, in either order. A name of a single word is its own phrase.
 _PHRASES = """IF(size(words) = 1, words, array_distinct(flatten(transform(words, (word, i) ->
@@ -69,16 +69,19 @@ def _with_usualness(stored: DataFrame) -> DataFrame:
 
 
 def _candidates(spellings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pair a spelling with every name of its city that it shares one of that name's rarest phrases with.
+    """Pair a spelling with every name of its city that it shares phrases of `MIN_SHARED_WEIGHT` with.
 
-    A phrase such as "main hall" is rarest in next to no name, so it does not pair all halls with each other.
+    A phrase weighs less the more names have it. A name's commonest phrases, as many as together stay below that
+    share, cannot reach it by themselves. So they are not joined on, and "main hall" does not pair all halls.
     """
     phrases = _with_phrases(stored, "venue")
-    rarity = Window.partitionBy("city", "venue").orderBy("count", "phrase")
+    weights = phrases.groupBy("phrase").agg(F.expr("1 / count(*) AS weight"))
+    lightest_first = Window.partitionBy("city", "venue").orderBy("weight", "phrase")
+    total = F.sum("weight").over(lightest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     telling = (
-        lookup(phrases, phrases.groupBy("phrase").count(), ["phrase"])
-        .withColumn("place", F.row_number().over(rarity))
-        .where(F.col("place") <= PHRASES_PER_VENUE)
+        lookup(phrases, weights, ["phrase"])
+        .withColumn("share", F.sum("weight").over(lightest_first) / total)
+        .where(F.col("share") >= MIN_SHARED_WEIGHT)
     )
     paired = lookup(_with_phrases(spellings, "spelling"), telling, ["city", "phrase"], "inner")
     return paired.select(*spellings.columns, "venue", "usualness")

@@ -102,5 +102,5 @@ def implausible_offers(offered: DataFrame, centres: DataFrame, radius: float = C
         .when(~on_earth(), "out_of_range")
         .when(far, "far_from_city")
     )
-    judged = lookup(offered, centres, ["city"]).select(*offered.columns, problem.alias("problem"))
-    return judged.where("problem IS NOT NULL")
+    checked = lookup(offered, centres, ["city"]).select(*offered.columns, problem.alias("problem"))
+    return checked.where("problem IS NOT NULL")

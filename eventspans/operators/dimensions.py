@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.functions.stamps import surrogate_id
-from eventspans.operators.keys import absent_from, lookup
+from eventspans.operators.keys import lookup
 
 
 def first_match(table: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
@@ -60,4 +60,4 @@ def new_categories(spans: DataFrame, categories: DataFrame, created_at: Column)
 def _new_names(spans: DataFrame, column: str, stored: DataFrame, created_at: Column) -> DataFrame:
     used = spans.groupBy(F.col(column).alias("name")).agg(F.min(created_at).alias("created_at"))
     identifier = surrogate_id(column, "name", "created_at")
-    return absent_from(used, stored, ["name"]).select(identifier.alias("id"), "name", "created_at")
+    return used.join(stored, "name", "left_anti").select(identifier.alias("id"), "name", "created_at")

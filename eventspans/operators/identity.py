@@ -174,7 +174,7 @@ def _handovers(performances: DataFrame, billings: DataFrame) -> DataFrame:
 
 
 def _with_status(shows: DataFrame) -> DataFrame:
-    """Judge each performance by how the rest of its show was listed."""
+    """Give each performance its status, from how the rest of its show was listed."""
     day = ["show_id", "start_date"]
     halls = shows.groupBy(*day, "hall").agg(F.expr("max(last_seen) AS hall_last_seen"))
     days = shows.groupBy(*day).agg(

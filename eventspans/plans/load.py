@@ -108,8 +108,13 @@ def due_links(events: DataFrame, tables: Tables) -> DataFrame:
 
 def add_links(store: AnyStore, events: DataFrame | None = None) -> DataFrame:
     """Insert the missing links of `events`. By default these are all stored ones, so a new pair reaches old events."""
-    due = due_links(store["event_facts"] if events is None else events, store)
-    return store.table("event_restaurants").append(links.new_links(due, store["event_restaurants"]).drop("city"))
+    stored = store["event_restaurants"]
+    if events is None:
+        events = store["event_facts"]
+    else:
+        # For a small batch, this spares shuffling all stored links.
+        stored = stored.join(events.selectExpr("id AS events_id"), "events_id", "left_semi")
+    return store.table("event_restaurants").append(links.new_links(due_links(events, store), stored).drop("city"))
 
 
 def with_names(events: DataFrame, tables: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ _PARENTS = """stack(3,
     'venues_created', array(city, location), location_id) AS (measure, names, stored_id)"""
 
 
-def judge_spans(spans: DataFrame, tables: Tables) -> DataFrame:
+def dry_run(spans: DataFrame, tables: Tables) -> DataFrame:
     """Each span with the ids it resolves to and its `verdict` against the store as it stands."""
     return with_verdict(_resolve(spans, tables), tables["event_facts"])
 
@@ -37,7 +37,7 @@ def catch_up_counts(occurrences: DataFrame, tables: Tables) -> DataFrame:
         .groupBy("measure", "names")
         .agg(F.min("snapshot").alias("snapshot"))
     )
-    events = judge_spans(first_loads(spans.where("start_date IS NOT NULL")), tables).where("verdict <> 'stored'")
+    events = dry_run(first_loads(spans.where("start_date IS NOT NULL")), tables).where("verdict <> 'stored'")
     amounts = [
         occurrences.selectExpr("snapshot", "'listings' AS measure", "1L AS amount"),
         spans.selectExpr("snapshot", "'spans'", "1L"),

@@ -33,7 +33,7 @@ def approx_distinct_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_lead_time_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many days ahead listings first appear, per category, to judge the horizon and the weekly schedule."""
+    """How many days ahead listings first appear, per category, to size the horizon and the weekly schedule."""
     return sketches.lead_time_quantiles(Archive(spark, sf_dir)["occurrences"])
 
 

@@ -33,7 +33,7 @@ _ASKED = f"""
 
 ACCEPTED_PAGES_SQL = f"SELECT * FROM ({_ASKED}) WHERE outcome = 'accepted'"
 
-_JUDGED_LISTINGS = f"""
+_CHECKED_LISTINGS = f"""
     SELECT *, CASE
         WHEN json_type(venue) IS DISTINCT FROM 'OBJECT' THEN 'no_venue'
         WHEN NOT json_exists(venue, '$.location.latitude') OR NOT json_exists(venue, '$.location.longitude')
@@ -115,10 +115,10 @@ FEED_EXTRACT_SQL = f"""
         TRY_CAST(day AS DATE) AS start_date,
         CASE WHEN flagged AND flag_type = 'string' THEN {_FAMILY} ELSE {_ADULT} END AS audience_type,
         venue ->> '$.location.latitude' AS latitude, venue ->> '$.location.longitude' AS longitude
-    FROM ({_JUDGED_LISTINGS}) WHERE reason IS NULL"""
+    FROM ({_CHECKED_LISTINGS}) WHERE reason IS NULL"""
 
 SPLIT_REJECTS_SQL = f"""
-    SELECT request_id, page, listing_index, snapshot, city, reason FROM ({_JUDGED_LISTINGS}) WHERE reason IS NOT NULL
+    SELECT request_id, page, listing_index, snapshot, city, reason FROM ({_CHECKED_LISTINGS}) WHERE reason IS NOT NULL
     UNION ALL
     SELECT request_id, page, -1, snapshot, city, outcome FROM ({_ASKED}) WHERE outcome = 'bad_json'"""
 
@@ -126,7 +126,7 @@ AUDIENCE_LABELS_SQL = f"""
     SELECT request_id, page, listing_index, flag_type,
         CASE WHEN flagged AND flag_type = 'string' THEN {_FAMILY} ELSE {_ADULT} END AS strict_type,
         CASE WHEN flagged THEN {_FAMILY} ELSE {_ADULT} END AS audience_type
-    FROM ({_JUDGED_LISTINGS}) WHERE reason IS NULL"""
+    FROM ({_CHECKED_LISTINGS}) WHERE reason IS NULL"""
 
 FETCH_PROGRESS_SQL = f"""
     SELECT request_id, page, snapshot, city, window_start, listings,

@@ -105,7 +105,7 @@ def database_append_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say for each span whether it is new, already stored, or cannot be placed in the store as it stands."""
     tables = Archive(spark, sf_dir)
-    return preview.judge_spans(_spans(tables), tables).selectExpr(
+    return preview.dry_run(_spans(tables), tables).selectExpr(
         *_NAMED_EVENT, "cities_id AS city_id", "event_category_id AS category_id", "location_id AS venue_id", "verdict"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventspans.operators.keys import lookup
 from eventspans.operators.links import new_links
+from eventspans.schemas import PERFORMANCE, SERIES
 from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 from eventspans.streaming import listings, pages
@@ -30,21 +31,24 @@ def stream_fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_new_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Announce each listing once, when it first appears, unless the store already covers that day of the show."""
     tables, output = Archive(spark, sf_dir), work_folder(spark, "announcements")
-    replay(tables["occurrences"], partial(listings.announce_listings, tables=tables, output=output))
+    job = partial(listings.announce_listings, tables=tables, output=output)
+    replay(tables["occurrences"].select(*PERFORMANCE), job)
     return listings.announcements_table(spark, output).read()
 
 
 def stream_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep spans of consecutive days current, joining two of them when a late day closes the gap."""
     output = work_folder(spark, "spans")
-    replay(Archive(spark, sf_dir)["occurrences"], partial(listings.track_spans, output=output))
+    days = Archive(spark, sf_dir)["occurrences"].select(*SERIES, "start_date")
+    replay(days, partial(listings.track_spans, output=output))
     return listings.live_spans_table(spark, output).read()
 
 
 def stream_venue_register(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a register of the venues that listings name, in which the first usable coordinates win."""
     tables, output = Archive(spark, sf_dir), work_folder(spark, "register")
-    replay(tables["occurrences"], partial(listings.register_venues, tables=tables, output=output))
+    sightings = tables["occurrences"].select("seq", "snapshot", "city", "location", "latitude", "longitude")
+    replay(sightings, partial(listings.register_venues, tables=tables, output=output))
     register = listings.register_table(spark, output).read()
     return register.select("*", "point.latitude", "point.longitude").drop("point")
 
@@ -53,6 +57,6 @@ def stream_link_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link events to their city's restaurants as they arrive. Returns the links that were added."""
     tables = Archive(spark, sf_dir)
     store = tables.trial_store()
-    replay(tables["event_facts"], partial(link_events, store=store))
+    replay(tables["event_facts"].select("id", "location_id"), partial(link_events, store=store))
     added = new_links(store["event_restaurants"], tables["event_restaurants"])
     return lookup(added, store["restaurants"].selectExpr("id AS restaurant_id", "city"), ["restaurant_id"])

@@ -51,7 +51,8 @@ def release_pages(responses: DataFrame, checkpoint: str, output: str, every: str
         due = accepted_pages(mark_reached(touched))
         counted = running_total(due, ["request_id"], ["page"], F.col("listings"), "so_far")
         rows = counted.withColumn("listings_before", F.expr("so_far - listings")).select(*RELEASED_SCHEMA)
-        released.append(rows.join(released.read(), PAGE_KEY, "left_anti"))
+        earlier = lookup(released.read(), requests, ["request_id"], "left_semi")
+        released.append(rows.join(earlier, PAGE_KEY, "left_anti"))
 
     return start(pages.writeStream.foreachBatch(release), checkpoint, every)
 
