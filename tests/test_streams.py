@@ -73,11 +73,14 @@ def test_a_listing_is_announced_once_under_any_spelling(spark, deliver, output,
         venue_aliases=[{"raw_name": "Old Hall", "canonical": "Hall X"}],
         cities=[{"id": "c", "name": "Nordvik"}],
         venues=[{"id": "v", "name": "Hall X", "cities_id": "c"}],
-        event_facts=[{"id": "e", "name": "Revue", "location_id": "v", "start_date": day(4), "end_date": day(6)}],
+        event_facts=[
+            {"id": "e", "name": "Revue", "location_id": "v", "start_date": day(4), "end_date": day(6)},
+            {"id": "endless", "name": "Museum", "location_id": "v", "start_date": day(-9), "end_date": date.max},
+        ],
     )
     job = partial(listings.announce_listings, tables=store, output=output)
     announced = listings.announcements_table(spark, output)
-    deliver(job, "occurrences", occurrences({}, {"start_date": day(5)}))
+    deliver(job, "occurrences", occurrences({}, {"start_date": day(5)}, {"name": "Museum"}))
     assert_same_rows(announced.read().select("start_date"), [(day(1),)])
     deliver(job, "occurrences", occurrences({"location": "Old Hall"}, {"start_date": day(7)}))
     assert_same_rows(announced.read().select("start_date"), [(day(1),), (day(7),)])
