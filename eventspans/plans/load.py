@@ -87,8 +87,8 @@ def upsert_venues(offered: DataFrame, store: AnyStore, created_at: Column) -> Ve
 
     Returns the resulting table with each row's `action`, and the offers that were skipped for an unknown city.
     """
-    offered = with_city_id(offered, store["cities"])
-    venues = store.table("venues").update(merge_venues(store["venues"], offered, created_at), _CHANGED)
+    offered, table = with_city_id(offered, store["cities"]), store.table("venues")
+    venues = table.update(merge_venues(table.read(), offered, created_at, table.edition()), _CHANGED)
     return VenueLoad(venues, skipped=offered.where("cities_id IS NULL").drop("cities_id"))
 
 

@@ -71,6 +71,10 @@ class Table(_Versions):
                 return live
         return [*live, self.seed] if self.seed else live
 
+    def edition(self) -> int:
+        """The number of the latest complete write, or 0 before the first."""
+        return int(next(self._finished(), "0").split(".")[0])
+
     def tags(self) -> Iterator[str]:
         """The tags of the complete writes, newest first."""
         return (tag for name in self._finished() for tag in name.split(".", 2)[2:])

@@ -6,10 +6,11 @@ from eventspans.operators.history import build_history
 from eventspans.operators.snapshots import snapshot_days
 from eventspans.operators.spans import build_spans
 from eventspans.plans import repairs, summaries
+from eventspans.plans.load import load_spans
 from eventspans.schemas import INPUT_TABLES
 from eventspans.sources.store import Archive
 from eventspans.sources.tables import Table
-from tests.support import assert_same_rows, day, frame, stop_while_writing
+from tests.support import AS_OF, assert_same_rows, day, frame, occurrences, stop_while_writing
 
 EVENT = {"name": "Revue", "event_category_id": "k", "location_id": "v1", "start_date": day(1)}
 
@@ -45,6 +46,17 @@ def test_a_stop_while_merging_venues_leaves_no_event_without_its_venue(store_wit
     assert_same_rows(store["event_facts"].select("id", "location_id"), [("a", "v1"), ("b", "v1")])
 
 
+def test_repeating_a_load_after_its_venue_was_renamed_reuses_no_id(spark, store_with):
+    chain = [{"raw_name": "Hall X", "canonical": "Hall Y"}, {"raw_name": "Hall Y", "canonical": "Hall Z"}]
+    store = store_with(venue_aliases=chain)
+    spans = build_spans(frame(spark, "occurrences", occurrences({})), store["venue_aliases"])
+    load_spans(spans, store, AS_OF)
+    repairs.apply_aliases(store)
+    load_spans(spans, store, AS_OF)
+    assert store["venues"].select("id").distinct().count() == 2
+    assert store["event_facts"].select("id").distinct().count() == 2
+
+
 def test_extending_events_touches_only_their_ends_and_only_once(spark, odd_dir):
     tables = Archive(spark, odd_dir)
     store, spans = tables.trial_store(), build_spans(tables["occurrences"], tables["venue_aliases"])
@@ -68,10 +80,10 @@ def test_bad_coordinate_lines_are_quarantined_and_good_ones_apply_once(spark, st
 
 
 def test_history_merged_snapshot_by_snapshot_equals_history_built_at_once(spark, odd_dir, tmp_path):
-    occurrences, output = Archive(spark, odd_dir)["occurrences"], str(tmp_path)
-    snapshots = snapshot_days(occurrences)
+    listings, output = Archive(spark, odd_dir)["occurrences"], str(tmp_path)
+    snapshots = snapshot_days(listings)
     for snapshot in [*snapshots, snapshots[-1]]:
-        summaries.record_snapshot(occurrences, snapshot, output)
-    assert_same_rows(summaries.history_table(spark, output).read(), build_history(occurrences, snapshots))
+        summaries.record_snapshot(listings, snapshot, output)
+    assert_same_rows(summaries.history_table(spark, output).read(), build_history(listings, snapshots))
     with pytest.raises(ValueError, match="rebuild"):
-        summaries.record_snapshot(occurrences, snapshots[0], output)
+        summaries.record_snapshot(listings, snapshots[0], output)
