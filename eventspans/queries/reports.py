@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventspans.operators import calendars
+from eventspans.operators.clashes import clashing_events
 from eventspans.operators.links import event_links, nearby_restaurants
 from eventspans.plans.exports import export_catalog
 from eventspans.scratch import work_folder
@@ -40,4 +41,4 @@ def top_venues(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def venue_clashes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored events that share a venue and a day with a differently named one."""
-    return calendars.clashing_events(Archive(spark, sf_dir)["event_facts"])
+    return clashing_events(Archive(spark, sf_dir)["event_facts"])

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventspans.session import is_local
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventspans-"))
     return context.getCheckpointDir()

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventspans.operators.coordinates import numeric_point
 from eventspans.operators.dimensions import with_place
-from eventspans.operators.events import starting_like
-from eventspans.operators.intervals import covered_days, each_day, merge_intervals, single_days, span_dates
+from eventspans.operators.events import unknown_performances
+from eventspans.operators.intervals import covered_days, merge_intervals, single_days, span_dates
 from eventspans.operators.keys import drop_null_keys
-from eventspans.operators.names import clean_names, with_venue
-from eventspans.schemas import PERFORMANCE, SERIES, Tables
+from eventspans.operators.names import with_venue
+from eventspans.schemas import SERIES, Tables
 from eventspans.sources.tables import KeyedTable, Table
 from eventspans.streaming.runner import start, upsert_once
 
@@ -31,15 +31,10 @@ def announce_listings(
     table = announcements_table(listings.sparkSession, output)
 
     def announce(batch: DataFrame, _: int) -> None:
-        spelled = drop_null_keys(batch, PERFORMANCE).select(*PERFORMANCE).distinct()
-        arrived = clean_names(spelled, tables["venue_aliases"])
-        events = with_place(covered_days(tables["event_facts"]), tables["venues"], tables["cities"])
-        earliest, latest = batch.select(F.min("start_date"), F.max("start_date")).first()
-        stored = each_day(events, earliest, latest, "start_date").select(*PERFORMANCE)
-        known = starting_like(stored.union(table.read()), batch).selectExpr(*PERFORMANCE, "true")
-        both = arrived.selectExpr(*PERFORMANCE, "false AS known").union(known)
-        fresh = both.groupBy(*PERFORMANCE).agg(F.bool_or("known").alias("known")).where("NOT known")
-        table.append(fresh.drop("known").toDF(*table.schema))
+        events = with_place(tables["event_facts"], tables["venues"], tables["cities"])
+        announced = table.read().withColumnRenamed("venue", "location")
+        fresh = unknown_performances(batch, tables["venue_aliases"], events, announced)
+        table.append(fresh.withColumnRenamed("location", "venue"))
 
     return start(listings.writeStream.foreachBatch(announce), checkpoint, every)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventspans.operators.keys import lookup, running_total
 from eventspans.operators.pages import PAGE_KEY, accepted_pages, mark_reached, parse_pages
+from eventspans.session import state_partitions
 from eventspans.sources.tables import KeyedTable, Table
 from eventspans.streaming.runner import start
 
@@ -75,7 +76,8 @@ def watch_fetching(responses: DataFrame, checkpoint: str, output: str, every: st
     table = health_table(responses.sparkSession, output)
     # Each batch carries whole totals, so writing one twice does no harm.
     writer = intervals.writeStream.outputMode("update").foreachBatch(lambda totals, _: table.append(totals))
-    return start(writer, checkpoint, every)
+    with state_partitions(responses.sparkSession):
+        return start(writer, checkpoint, every)
 
 
 def _thin_copies(rows: DataFrame) -> DataFrame:
