@@ -43,11 +43,11 @@ def identify_shows(
     postponed    it was dropped by a snapshot that asked for its day and added the later `new_date` to the show
     cancelled    it was dropped by such a snapshot with nothing in its place
     played       its day passed without its being dropped
-    unconfirmed  its day is still ahead, but no snapshot has asked for that day since it was last seen
+    unconfirmed  its day is still ahead, but no snapshot has covered that day and city since it was last seen
     """
     snapshots = snapshot_days(occurrences)
     performances = _performances(_listed(occurrences, aliases), placed_events, aliases)
-    performances = materialize(_with_turns(with_asking_snapshots(performances, snapshots, schedule)))
+    performances = materialize(_with_turns(with_asking_snapshots(performances, snapshots, schedule), occurrences))
     billings = materialize(
         performances.groupBy("billing", "city", "hall", "title").agg(
             *map(F.expr, _SEEN),
@@ -103,12 +103,17 @@ def _performances(listed: DataFrame, placed_events: DataFrame, aliases: DataFram
     )
 
 
-def _with_turns(performances: DataFrame) -> DataFrame:
-    """Add the snapshots that a performance was `added_in` and `dropped_in`, of those that asked for its day."""
-    return performances.selectExpr(
-        "* EXCEPT (asked_by)",
-        "IF(get(asked_by, 0) < first_seen, first_seen, NULL) AS added_in",
-        "get(filter(asked_by, snapshot -> last_seen IS NULL OR snapshot > last_seen), 0) AS dropped_in",
+def _with_turns(performances: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Add the snapshots that a performance was `added_in` and `dropped_in`.
+
+    Only those count that asked for its day and got any listing for its city, so a skipped city cancels nothing.
+    """
+    answered = occurrences.groupBy("city").agg(F.collect_set("snapshot").alias("answered"))
+    witnesses = "array_intersect(asked_by, answered)"
+    return lookup(performances, answered, ["city"]).selectExpr(
+        "* EXCEPT (asked_by, answered)",
+        f"IF(get({witnesses}, 0) < first_seen, first_seen, NULL) AS added_in",
+        f"get(filter({witnesses}, snapshot -> last_seen IS NULL OR snapshot > last_seen), 0) AS dropped_in",
     )
 
 

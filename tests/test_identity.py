@@ -98,6 +98,12 @@ def test_later_snapshots_leave_ids_as_they_were(tables, performances):
     assert earlier.items() <= ids(performances).items()
 
 
+def test_a_snapshot_that_skips_a_city_cancels_nothing_there(spark, tmp_path):
+    listings = occurrences({"snapshot": WEEKS[0], "city": "Ås"}, {"snapshot": WEEKS[0]}, {"snapshot": WEEKS[1]})
+    shows = reconcile_event_identity(spark, write_tables(tmp_path, occurrences=listings))
+    assert_same_rows(shows.select("city", "status"), [("Ås", "unconfirmed"), ("Nordvik", "listed")])
+
+
 def test_every_listed_performance_appears_once(spark, odd_dir):
     statement = f"""
         SELECT city, venue, name, start_date, min(snapshot), max(snapshot) FROM ({VENUE_LISTINGS_SQL})
