@@ -60,6 +60,7 @@ _HARMLESS = [
     "XY## #### #### ####",
     "&=&##",
 ]
+_NEIGHBOURS = ["1#/2#", "###", "20##", "#" * 11]
 _MONTHS = "January February March April May June July August September October November December".split()
 _JOINTS = ["{} {}", "{}: {}", "{} = {}", '{} = "{}"', "{}='{}'", '"{}": "{}"', "{} is {}", "{} no. {}", "{}:\n{}"]
 _ALPHABETS = {"#": string.digits, "^": "23456789", "~": "0123456789abcdef", "*": string.ascii_letters + string.digits}
@@ -113,12 +114,14 @@ def _plant(prose: str, random: Random) -> dict:
             return _plant(prose, random)
 
     phrase = random.choice(_JOINTS).format(random.choice([cue, cue.title(), cue.upper()]), value) if cue else value
-    # Card numbers are often followed by their expiry date, which hides them from the strict pattern.
-    ending = _fill(" 1#/2#", random) if kind == "card" and random.random() < 0.3 else random.choice(["", "", ".", ","])
+    # A number next to a value, such as a card's expiry date, hides it from the strict patterns.
+    opening = _fill(random.choice(_NEIGHBOURS), random) + " " if kind == "card" and random.random() < 0.3 else ""
+    ending = " " + _fill(random.choice(_NEIGHBOURS), random) if kind == "card" and random.random() < 0.3 else ""
+    phrase = f"{opening}{phrase}{ending}{random.choice(['', '', '.', ','])}"
     middle = prose.find(" ", len(prose) // 2) + 1
     start = middle + phrase.rindex(value)
     spans = [{"kind": kind, "start": start, "end": start + len(value)}] if is_personal else []
-    return {"text": f"{prose[:middle]}{phrase}{ending} {prose[middle:]}", "spans": spans}
+    return {"text": f"{prose[:middle]}{phrase} {prose[middle:]}", "spans": spans}
 
 
 def _fill(layout: str, random: Random) -> str:

@@ -128,6 +128,9 @@ def test_sample_documents_equal_brute_force_and_clean_ones_get_no_spans(spark, s
         written = [":".join(map(str, span)) for span in expected]
         assert list(row[1:5]) == [sum(span[0] == kind for span in expected) for kind in PLAIN_PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
-        spans = row.spans.split(",") if row.spans else []
-        assert [span for span in spans if not span.startswith("secret")] == written
-        assert len(spans) - len(written) == texts[row.doc_id].lower().count('token = "')
+        # Besides those, the corpus holds secrets, and valid card numbers that a number next to them hides.
+        text = texts[row.doc_id]
+        secrets = [f"secret:{match.start(1)}:{match.end(1)}" for match in re.finditer(r'(?i)token = "(\w+)"', text)]
+        numbers = re.finditer(r"\b[0-9]{16}\b", text)
+        cards = [f"card:{match.start()}:{match.end()}" for match in numbers if brute_force(match[0])]
+        assert set(row.spans.split(",")) - {""} == {*written, *secrets, *cards}
