@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from eventspans.llm.columns import over_texts, row_lists
 from eventspans.llm.words import byte_class, combine, ranges, split_words
 
+PARITY_WORDS = 16
+
 _NOT_SPACE = byte_class(rb"[^\x20\x09-\x0d]")
 
 
@@ -39,12 +41,17 @@ def sketch(text: Column | str, shingle_words: int, banding: Banding) -> Column:
 
 
 def shingles(text: Column | str, shingle_words: int) -> Column:
-    """The shingle set, as an array of 64-bit hashes."""
+    """A struct of the shingle set's 64-bit `hashes`, and a bitmap `parity` in which each of them flips one bit.
+
+    Two bitmaps differ in no more bits than their sets do in shingles (Sandes, Teodoro and Melo, 2020).
+    """
 
-    def hashes(texts: pa.Array) -> dict:
-        return {"hashes": _shingle_sets(texts, shingle_words)}
+    def describe(texts: pa.Array) -> dict:
+        sets, bits = _shingle_sets(texts, shingle_words), 64 * PARITY_WORDS
+        parity = [np.packbits(np.bincount(each % bits, minlength=bits) % 2).view(np.int64) for each in sets]
+        return {"hashes": sets, "parity": parity}
 
-    return over_texts(hashes, pa.struct({"hashes": pa.list_(pa.int64())}), text)["hashes"]
+    return over_texts(describe, pa.struct(dict.fromkeys(["hashes", "parity"], pa.list_(pa.int64()))), text)
 
 
 def alike(text: Column | str, other: Column | str, shingle_words: int, percent: int) -> Column:

@@ -2,10 +2,10 @@
 
 1. Documents with equal shingle sets become one class, so exact copies cost nothing further.
 2. Classes meet in buckets, one for each pair of a left and a right half-key.
-3. Every member of a bucket is compared with the bucket's most central one, on full sets. That settles most buckets.
+3. Every member of a bucket is compared with the bucket's most central one, on full sets, and the links are
+   contracted to connected components. That settles every bucket that now lies within one component.
 4. Members of the other buckets may still be linked with each other. A lossless filter on their rarest shingles says
-   which pairs can be, and only those are compared.
-5. The links are contracted to connected components.
+   which pairs can be. Only those are compared, and their links are contracted in turn.
 
 No bucket is capped, expanded into all its pairs, or gathered in one task. Step 3 takes at most one comparison per
 class and table. Step 4 is exact, so it grows with the number of pairs near the threshold that no centre accounts for.
@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.llm.minhash import Banding, alike, shingles, sketch
+from eventspans.llm.minhash import PARITY_WORDS, Banding, alike, shingles, sketch
 from eventspans.operators.graphs import label_components
 from eventspans.operators.keys import lookup
 from eventspans.scratch import materialize
@@ -51,19 +51,14 @@ def find_near_duplicates(
 
     sizes_fit = f"100 * least(size, centre.size) >= {percent} * greatest(size, centre.size)"
     spokes = members.where(f"id <> centre.id AND {sizes_fit}").selectExpr("id", "centre.id AS other", "centre")
-    spokes = materialize(confirm(spokes.distinct(), texts))
-    # Classes that are linked with one centre form a node. They are connected, and need no comparing with each other.
-    hubs = spokes.groupBy("id").agg(F.expr("max(centre).id AS node"))
-    nodes = materialize(texts.select("id").join(hubs, "id", "left").selectExpr("id", "coalesce(node, id) AS node"))
-    edges = lookup(spokes, nodes.toDF("id", "a"), ["id"])
-    edges = lookup(edges, nodes.toDF("other", "b"), ["other"]).select("a", "b")
+    nodes = _connect_spokes(texts.select("id").distinct(), materialize(confirm(spokes.distinct(), texts)))
 
     unsettled = materialize(texts.join(_unsettled(members, nodes), "id"))
     if not unsettled.isEmpty():
-        edges = edges.union(confirm(possible_links(unsettled, shingle_words, percent), unsettled).select("a", "b"))
+        links = confirm(possible_links(unsettled, shingle_words, percent), unsettled)
+        nodes = materialize(label_components(nodes, links))
 
-    labelled = materialize(label_components(nodes.distinct(), edges))
-    components = lookup(labelled, labelled.groupBy("node").agg(F.min("id").alias("smallest")), ["node"])
+    components = lookup(nodes, nodes.groupBy("node").agg(F.min("id").alias("smallest")), ["node"])
     by_digest = classes.join(components, "id", "left").selectExpr("digest", "coalesce(smallest, id) AS smallest")
     return (
         lookup(sketches, by_digest, ["digest"])
@@ -93,9 +88,10 @@ def possible_links(texts: DataFrame, shingle_words: int, percent: int) -> DataFr
     Take each set's shingles from rarest to commonest. Two sets overlap by no more than what either has left at the
     first shingle they share, and this limits the size of a partner found there: the entry's `reach` (Xiao and
     others, 2008). A copy with too many edits of its own has spent its reach before it comes to any common shingle.
+    Of the pairs that still meet, those whose parity bitmaps are too far apart never leave the join.
     """
-    hashed = texts.select("id", "node", shingles("text", shingle_words).alias("hashes"))
-    held = materialize(hashed).selectExpr("id", "node", "bigint(size(hashes)) AS size", "explode(hashes) AS shingle")
+    sets = materialize(texts.select("id", "node", shingles("text", shingle_words).alias("own")))
+    held = sets.selectExpr("id", "node", "explode(own.hashes) AS shingle")
     crossing = (
         held.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.expr("min(node) <> max(node) AS crosses"))
@@ -103,23 +99,27 @@ def possible_links(texts: DataFrame, shingle_words: int, percent: int) -> DataFr
     )
     entries = materialize(
         lookup(held, crossing, ["shingle"], "inner")
-        .groupBy("id", "node", "size")
+        .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS rarest"), F.count("*").alias("n"))
+        .join(sets.selectExpr("id", "node", "bigint(size(own.hashes)) AS size", "own.parity"), "id")
         .where(f"100 * n >= {percent} * size")
         .selectExpr("*", f"posexplode(slice(rarest, 1, int(n + 1 - ({percent} * size + 99) DIV 100))) AS (at, shingle)")
-        .selectExpr("shingle", "id", "node", "size", f"(n - at) * {100 + percent} DIV {percent} - size AS reach")
+        .withColumn("reach", F.expr(f"(n - at) * {100 + percent} DIV {percent} - size"))
+        .select("shingle", "id", "node", "size", "reach", "parity")
     )
     # A pair of different nodes has an end outside the shingle's largest node, so only those ends look for partners.
     by_node = entries.groupBy("shingle", "node").count()
     largest = by_node.groupBy("shingle").agg(F.expr("max((count, node)).node AS top"))
     seekers = lookup(entries, largest, ["shingle"], "inner").where("node <> top")
     # They first learn which sizes can suit them, so that they never meet the entries of any other size.
-    theirs = entries.toDF("shingle", "other", "b", "other_size", "other_reach")
+    theirs = entries.toDF("shingle", "other", "b", "other_size", "other_reach", "other_parity")
     sizes = theirs.groupBy("shingle", "other_size").agg(F.max("other_reach").alias("best_reach"))
     sought = lookup(seekers, sizes, ["shingle"], "inner").where("other_size <= reach AND size <= best_reach")
+    distance = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(PARITY_WORDS))
     return (
         lookup(sought, theirs, ["shingle", "other_size"], "inner")
         .where("size <= other_reach AND (b = top OR node < b)")
+        .where(f"{100 + percent} * ({distance}) <= {100 - percent} * (size + other_size)")
         .selectExpr("id", "other", "node AS a", "b")
         .distinct()
     )
@@ -160,6 +160,17 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     return lookup(placed.drop("rank"), centres.where("members > 1"), ["bucket"], "inner")
 
 
+def _connect_spokes(ids: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Give each `id` a `node`, shared by all that confirmed `spokes` connect. They need no comparing with each other.
+
+    Each class first merges into its best centre, which leaves few edges for the rounds of contraction.
+    """
+    hubs = spokes.groupBy("id").agg(F.expr("max(centre).id AS node"))
+    nodes = materialize(ids.join(hubs, "id", "left").selectExpr("id", "coalesce(node, id) AS node"))
+    edges = lookup(lookup(spokes, nodes.toDF("id", "a"), ["id"]), nodes.toDF("other", "b"), ["other"])
+    return materialize(label_components(nodes, edges))
+
+
 def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """The classes (`id`, `node`) in buckets with several nodes. A bucket of two has had its only pair compared."""
     placed = lookup(members.where("members > 2").select("bucket", "id"), nodes, ["id"])
