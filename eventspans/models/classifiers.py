@@ -1,9 +1,8 @@
 """Guessing a show's category and an event's size from the words that describe it."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +14,8 @@ from eventspans.scratch import materialize
 
 RATED_SIZES = ["Small", "Medium", "Large"]
 
-# A model holds one weight per label and hashed feature, so these two bound its size.
-HASHED_FEATURES = 2**13
-MAX_LABELS = 500
+# Each clue is smoothed with this many imagined examples, times the logarithm of the number of real ones.
+SMOOTHING = 2.0
 
 
 def predict_categories(occurrences: DataFrame, test_from: date) -> Scored:
@@ -50,30 +48,35 @@ def predict_sizes(events: DataFrame, venues: DataFrame, categories: DataFrame, t
 def classify(examples: DataFrame) -> Scored:
     """Replace the `clues` of each example by the label `predicted` from those whose `role` is 'train'.
 
+    The model is naive Bayes, with one row of weights for each clue and label that were seen together. So it takes
+    any number of labels and clues. A clue's labels are smoothed towards the overall shares, which quiets rare clues.
     The scores compare its accuracy on the 'test' rows with that of always answering the commonest training label.
     """
-    examples = materialize(examples)
-    by_frequency = examples.where("role = 'train'").groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(MAX_LABELS + 1)]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"cannot learn more than {MAX_LABELS} different labels")
-    known = F.lit(labels).cast("array<string>")
-
-    if len(labels) > 1:
-        hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-        hashed = hashing.transform(examples)
-        training = hashed.where("role = 'train'").withColumn("number", F.array_position(known, F.col("label")) - 1)
-        # Without standardisation the penalty falls mostly on rare words, which tell nothing about other shows.
-        learner = LogisticRegression(labelCol="number", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
-        numbered = learner.fit(training).transform(hashed)
-    else:
-        numbered = examples.withColumn("prediction", F.lit(0))
-
-    predicted = F.get(known, F.col("prediction").cast("int")).alias("predicted")
-    predictions = numbered.select(*examples.drop("clues").columns, predicted)
+    examples = examples.withColumn("clues", F.sort_array(F.array_distinct("clues")))
+    examples = materialize(examples.withColumn("profile", F.unhex(F.md5(F.to_json("clues")))))
+    training = examples.where("role = 'train'")
+    labels = training.groupBy("label").agg(F.expr("count(*) AS taught"))
+    total, commonest = labels.selectExpr("coalesce(sum(taught), 1)", "min(struct(-taught, label)).label").first()
+    commonest = F.lit(commonest).cast("string")
+
+    together = training.selectExpr("label", "explode(clues) AS clue").groupBy("clue", "label").count()
+    priors = labels.select("label", (F.col("taught") / total).alias("prior"))
+    evidence = F.log1p(F.col("count") / (F.col("prior") * SMOOTHING * math.log(total + 1)))
+    weights = lookup(together, priors, ["label"]).select("clue", "label", "prior", evidence.alias("evidence"))
+    # Of the labels that share no clue with an example, the commonest is the best. An empty clue enters it everywhere.
+    fallback = priors.where(F.col("label") == commonest).selectExpr("''", "label", "prior", "0D")
+    clues = examples.select("profile", "clues").distinct().selectExpr("profile", "explode(clues || array('')) AS clue")
+    best = (
+        lookup(clues, weights.union(fallback), ["clue"], "inner")
+        .groupBy("profile", "label", "prior")
+        .agg(F.expr("round(ln(prior) + sum(evidence), 9) AS score"))
+        .groupBy("profile")
+        .agg(F.expr("min(struct(-score, label)).label AS predicted"))
+    )
+    predictions = materialize(lookup(examples, best, ["profile"]).drop("clues", "profile"))
     scores = predictions.where("role = 'test'").select(
         F.expr("avg(int(predicted <=> label)) AS accuracy"),
-        F.avg(F.col("label").eqNullSafe(F.get(known, 0)).cast("int")).alias("baseline_accuracy"),
+        F.avg(F.col("label").eqNullSafe(commonest).cast("int")).alias("baseline_accuracy"),
     )
     return Scored(predictions, scores.first().asDict())
 

@@ -1,4 +1,4 @@
-"""Joins on nearly equal text. Texts meet only if they share a signature, never because they share a group.
+"""Exact joins on nearly equal text. Texts meet only if they share a signature, never because they share a group.
 
 Spark estimates exploded rows at the size they had before, and would broadcast them. Hence the merge hints.
 """
@@ -6,8 +6,6 @@ Spark estimates exploded rows at the size they had before, and would broadcast t
 from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,7 @@ from eventspans.session import shuffle_partitions
 MAX_EDITS = 2
 SHORT_TEXT = 32
 CHARACTER_CLASSES = 9
-
-# A pair with similarity s shares a band with probability 1 - (1 - s^9)^40: 99.7% at 0.8, and 0.08% at 0.3.
-BANDS = 40
-BAND_ROWS = 9
-MIN_SIMILARITY = 0.8
+MIN_SIMILARITY_PERCENT = 80
 
 
 def within_two_edits(probes: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,90 +24,134 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, keys: Sequence[str])
 
     The result is exact and carries the Levenshtein `distance`.
     """
-    signed = _edit_signatures(probes, "probe", keys), _edit_signatures(targets, "target", keys)
+    both = probes.selectExpr(*keys, "probe AS name", "true AS is_probe")
+    both = both.union(targets.selectExpr(*keys, "target", "false"))
+    texts = materialize(_identified(both, keys).withColumn("text", F.lower("name")))
+    first = texts.selectExpr("id AS id_a", *keys, "name AS probe")
+    second = texts.selectExpr("id AS id_b", *keys, "name AS target")
     return (
-        lookup(*signed, ["signature", *keys], "inner")
+        lookup(lookup(edit_candidates(texts), first, ["id_a"], "inner"), second, ["id_b", *keys], "inner")
         .select(*keys, "probe", "target")
-        .distinct()
         .withColumn("distance", F.levenshtein(F.lower("probe"), F.lower("target"), MAX_EDITS))
         .where("distance >= 0")
     )
 
 
-def _edit_signatures(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Hashes of a text, at least one of which it shares with every text two edits away.
+def edit_candidates(texts: DataFrame) -> DataFrame:
+    """The ids of the probes and targets of one `scope` that may be two edits apart.
 
     Two such texts become equal when up to two characters are deleted from each, so a short text signs with all its
-    deletions. A long text has too many. Its characters are sorted into classes instead: two edits involve four
-    classes at most, so it signs with what is left when any four are removed.
+    deletions. A long text has too many. Its characters are sorted into classes instead: two edits involve four classes
+    at most, so it enters a bucket for what is left when any four are removed. Texts from one template crowd such a
+    bucket. Where pairing them would cost more, they sign with the deletions in the part that they do not all share.
     """
     # Each row becomes hundreds, so the rows are spread over all tasks however few bytes they take.
-    texts = rows.repartition(shuffle_partitions(rows.sparkSession)).selectExpr(
-        *keys, column, f"lower({column}) AS _text", "length(_text) AS _length"
+    partitions = shuffle_partitions(texts.sparkSession)
+    masks = [sum(1 << each for each in chosen) for chosen in combinations(range(CHARACTER_CLASSES), 2 * MAX_EDITS)]
+    left_over = f"filter(characters, c -> bit_get(removed, ascii(c) % {CHARACTER_CLASSES}) = 0)"
+    bucketed = materialize(
+        texts.where(F.length("text") > SHORT_TEXT)
+        .repartition(partitions)
+        .selectExpr("*", "split(text, '') AS characters")
+        .selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS removed")
+        .selectExpr("id", "is_probe", f"xxhash64(scope, removed, {left_over}) AS signature")
     )
+    crowded = materialize(_crowded_buckets(bucketed, texts, len(masks)))
+    short = texts.where(F.length("text") <= SHORT_TEXT + MAX_EDITS).selectExpr("id", "0 AS head", "0 AS tail")
+    shared = short.union(lookup(bucketed, crowded, ["signature"], "inner").select(*short.columns))
+
     # A position past the end deletes nothing.
-    kept = "left(_text, _first - 1) || substr(_text, _first + 1, _second - _first - 1) || substr(_text, _second + 1)"
-    short = (
-        texts.where(F.col("_length") <= SHORT_TEXT + MAX_EDITS)
-        .selectExpr("*", "explode(sequence(1, _length + 1)) AS _first")
-        .selectExpr("*", "explode(sequence(_first + 1, greatest(_first, _length) + 1)) AS _second")
-        .selectExpr(*keys, column, f"xxhash64({kept}) AS signature")
+    places = "array_append(sequence(head + 1, greatest(head + 1, length(text) - tail)), length(text) + 2)"
+    kept = "left(text, first - 1) || substr(text, first + 1, second - first - 1) || substr(text, second + 1)"
+    gaps = """array(IF(first <= length(text), first, NULL),
+        IF(first < second AND second <= length(text), second - 1, NULL))"""
+    deletions = (
+        texts.join(shared.groupBy("id").agg(F.expr("min(head) AS head"), F.expr("min(tail) AS tail")), "id")
+        .repartition(partitions)
+        .selectExpr("*", f"explode({places}) AS first")
+        .selectExpr("*", f"explode({places}) AS second")
+        .where("first <= second")
+        .selectExpr("id", "is_probe", f"xxhash64(scope, {kept}) AS signature", f"array_compact({gaps}) AS gaps")
     )
-    masks = [sum(1 << each for each in chosen) for chosen in combinations(range(CHARACTER_CLASSES), 2 * MAX_EDITS)]
-    left_over = f"filter(_characters, c -> bit_get(_removed, ascii(c) % {CHARACTER_CLASSES}) = 0)"
-    long = (
-        texts.where(F.col("_length") > SHORT_TEXT)
-        .selectExpr("*", "split(_text, '') AS _characters")
-        .selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS _removed")
-        .selectExpr(*keys, column, f"xxhash64(_removed, {left_over}) AS signature")
+    signed = deletions.union(lookup(bucketed, crowded, ["signature"], "left_anti").selectExpr("*", "array()"))
+    probes = signed.where("is_probe").selectExpr("id AS id_a", "signature", "gaps AS a").hint("merge")
+    targets = signed.where("NOT is_probe").selectExpr("id AS id_b", "signature", "gaps AS b")
+    # Deletions from both texts at one gap are a single edit, a substitution. Any other deletion is an edit of its own.
+    two_edits = "CASE size(a) + size(b) WHEN 4 THEN a = b WHEN 3 THEN arrays_overlap(a, b) ELSE true END"
+    return lookup(probes, targets, ["signature"], "inner").where(two_edits).select("id_a", "id_b").distinct()
+
+
+def _crowded_buckets(bucketed: DataFrame, texts: DataFrame, buckets_per_text: int) -> DataFrame:
+    """The buckets that are cheaper to sign again than to pair, with the `head` and `tail` that their texts share."""
+    sizes = bucketed.groupBy("signature").agg(F.expr("count_if(is_probe) * count_if(NOT is_probe) / count(*) AS load"))
+    members = lookup(bucketed, sizes.where("load > 2"), ["signature"], "inner").join(texts.select("id", "text"), "id")
+
+    def common_start(text: str) -> str:
+        agreeing = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"int(array_position(array_append({agreeing}, false), false)) - 1"
+
+    ends = [f"{common_start('text')} AS head", f"{common_start('reverse(text)')} AS tail", "min(length(text)) AS size"]
+    return (
+        members.groupBy("signature", "load")
+        .agg(*map(F.expr, ends))
+        .withColumn("tail", F.expr("least(tail, size - head)"))
+        # A text signs once for all its buckets, so each bucket bears only a share of that cost.
+        .where(f"load > pow(size - head - tail, 2) / {2 * buckets_per_text}")
+        .select("signature", "head", "tail")
     )
-    return short.union(long).hint("merge")
 
 
 def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pairs of different names with equal `keys` that share at least 80% of their lower-cased 3-grams.
-
-    Candidates come from MinHash bands, which names with equal grams always share. Each candidate's Jaccard
-    `similarity` is then computed exactly. Only ids pass through the band join.
-    """
+    """All pairs of different names with equal `keys` whose lower-cased 3-grams have a Jaccard `similarity` of 0.8."""
     grams = "array_distinct(transform(sequence(1, size(letters) - 2), i -> array_join(slice(letters, i, 3), '')))"
-    bands = F.pandas_udf(_band_hashes, "array<bigint>")(F.expr("transform(grams, gram -> xxhash64(gram))"))
     profiles = materialize(
-        names.select(*keys, "name")
-        .distinct()
+        _identified(names.select(*keys, "name"), keys)
         .selectExpr("*", "split(lower(name), '') AS letters")
         .where("size(letters) >= 3")
-        .selectExpr(*keys, "name", f"unhex(md5(to_json(struct({', '.join(keys)}, name)))) AS id", f"{grams} AS grams")
-        .withColumn("bands", bands)
-    )
-    buckets = profiles.selectExpr("id", *keys, "explode(bands) AS band").select("id", F.xxhash64("band", *keys))
-    candidates = (
-        lookup(buckets.toDF("id_a", "bucket").hint("merge"), buckets.toDF("id_b", "bucket"), ["bucket"], "inner")
-        .where("id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
+        .selectExpr("* EXCEPT (letters)", f"{grams} AS grams")
     )
     first = profiles.selectExpr("id AS id_a", *keys, "struct(name, grams) AS a")
     second = profiles.selectExpr("id AS id_b", *keys, "struct(name, grams) AS b")
     return (
-        lookup(lookup(candidates, first, ["id_a"], "inner"), second, ["id_b", *keys], "inner")
+        lookup(lookup(gram_candidates(profiles), first, ["id_a"], "inner"), second, ["id_b", *keys], "inner")
         .selectExpr(
             *keys,
             "least(a.name, b.name) AS name_a",
             "greatest(a.name, b.name) AS name_b",
             "size(array_intersect(a.grams, b.grams)) / size(array_union(a.grams, b.grams)) AS similarity",
         )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .where(F.col("similarity") >= MIN_SIMILARITY_PERCENT / 100)
     )
 
 
-def _band_hashes(gram_hashes: pd.Series) -> pd.Series:
-    """For each set of hashed grams, its least value under each of many permutations, folded into one hash per band."""
-    random = np.random.default_rng(0)
-    factors, weights = random.integers(0, 2**63, (2, BANDS * BAND_ROWS), dtype=np.int64) | 1
+def gram_candidates(profiles: DataFrame) -> DataFrame:
+    """The ids of the names of one `scope` whose `grams` may be similar (PPJoin: Xiao and others, 2008).
+
+    Take each name's grams from rarest to commonest. Two names share no more than what either has `left` at the first
+    gram they have in common. So they need meet only on their first few grams, which are never those of a template.
+    """
+    percent = MIN_SIMILARITY_PERCENT
+    held = profiles.selectExpr("id", "scope", "explode(grams) AS gram").select("id", F.xxhash64("scope", "gram"))
+    held = held.toDF("id", "gram")
+    entries = materialize(
+        lookup(held, held.groupBy("gram").count(), ["gram"])
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(struct(count, gram))) AS rarest"), F.expr("count(*) AS size"))
+        .selectExpr("id", "size", "posexplode(rarest) AS (at, entry)")
+        .where(f"entry.count > 1 AND 100 * (size - at) >= {percent} * size")
+        .selectExpr("entry.gram", "struct(size, id, size - at AS left) AS name")
+    )
+    # The smaller name of a pair needs more of its grams, so fewer of them can be the first.
+    smaller = entries.where(f"{100 + percent} * name.left >= {2 * percent} * name.size").toDF("gram", "a")
+    return (
+        lookup(smaller, entries.toDF("gram", "b"), ["gram"], "inner")
+        .where(f"a < b AND {100 + percent} * least(a.left, b.left) >= {percent} * (a.size + b.size)")
+        .selectExpr("a.id AS id_a", "b.id AS id_b")
+        .distinct()
+    )
 
-    def bands(hashes: np.ndarray) -> np.ndarray:
-        least = np.multiply.outer(hashes, factors).min(axis=0)
-        return (least * weights).reshape(BANDS, BAND_ROWS).sum(axis=1)
 
-    return gram_hashes.map(bands)
+def _identified(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, each with a short `id` to pass through joins in its place, and a hash `scope` of its keys."""
+    identity = F.unhex(F.md5(F.to_json(F.struct(*rows.columns))))
+    return rows.distinct().withColumns({"id": identity, "scope": F.xxhash64(F.lit(0), *keys)})
