@@ -5,6 +5,8 @@ ignoring case and punctuation. Billings are tied only on evidence that involves
 that is on at many venues stays many shows. A show is a set of billings connected by such ties.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,14 @@ from eventspans.operators.snapshots import snapshot_array, snapshot_days, with_a
 from eventspans.schemas import PERFORMANCE
 from eventspans.scratch import materialize
 
-_SEEN = ["min(first_seen) AS first_seen", "max(last_seen) AS last_seen"]
+# A show's id derives from its `founder`, the billing that was known first. `first_show_id` never changes.
+REGISTER_SCHEMA = {
+    "billing": "string",
+    "founder": "string",
+    "known_since": "date",
+    "show_id": "string",
+    "first_show_id": "string",
+}
 
 _STATUS = """CASE
     WHEN last_seen = latest THEN 'listed'
@@ -30,12 +39,24 @@ _STATUS = """CASE
     ELSE 'postponed' END"""
 
 
+class Shows(NamedTuple):
+    """All `performances`, and the `register` of every billing's id, to be given to the next run."""
+
+    performances: DataFrame
+    register: DataFrame
+
+
 def identify_shows(
-    occurrences: DataFrame, aliases: DataFrame, placed_events: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE
-) -> DataFrame:
+    occurrences: DataFrame,
+    aliases: DataFrame,
+    placed_events: DataFrame,
+    register: DataFrame,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+) -> Shows:
     """Every listed or stored performance with its `show_id`, its stored `event_id` if any, and what became of it.
 
-    The id derives from the show's oldest billing, so later snapshots change it only by joining two shows. `status`:
+    Billings that share an id in the last run's `register` stay together, whatever evidence has come or gone. So an id
+    never splits, and changes only when two shows turn out to be one, which `merged_ids` then lists. `status`:
 
     listed       the latest snapshot has it
     renamed      the show went on being listed for that day under another name
@@ -50,38 +71,53 @@ def identify_shows(
     performances = materialize(_with_turns(with_asking_snapshots(performances, snapshots, schedule), occurrences))
     billings = materialize(
         performances.groupBy("billing", "city", "hall", "title").agg(
-            *map(F.expr, _SEEN),
+            F.expr("array_distinct(flatten(collect_set(seen_in))) AS listed_in"),
             F.expr("collect_set(start_date) AS days"),
             F.expr("min(least(first_seen, stored_on)) AS known_since"),
         )
     )
     ties = _longer_titles(billings).union(_handovers(performances, billings))
     ties = ties.union(_same_spot(performances)).union(_cut_titles(performances))
+    register = _extend_register(register, billings, ties)
 
-    members = materialize(label_components(billings.selectExpr("billing", "known_since", "billing AS node"), ties))
-    ids = (
-        members.groupBy("node")
-        .agg(F.expr("min(struct(known_since, billing)).billing AS oldest"))
-        .select("node", surrogate_id("show", "oldest").alias("show_id"))
-    )
-    shows = lookup(performances, lookup(members, ids, ["node"]).select("billing", "show_id"), ["billing"])
-    return _with_status(materialize(shows).withColumn("latest", F.array_max(snapshot_array(snapshots)))).selectExpr(
+    shows = materialize(lookup(performances, register.select("billing", "show_id"), ["billing"]))
+    described = _with_status(shows.withColumn("latest", F.array_max(snapshot_array(snapshots)))).selectExpr(
         "show_id",
         "city",
         "location AS venue",
         *["name", "start_date", "event_id", "first_seen", "last_seen", "status"],
         "IF(status = 'postponed', new_date, NULL) AS new_date",
     )
+    return Shows(described, register)
+
+
+def merged_ids(register: DataFrame) -> DataFrame:
+    """Every `retired_id` that was ever given out, with the `show_id` that it has become."""
+    return register.where("first_show_id <> show_id").selectExpr("first_show_id AS retired_id", "show_id").distinct()
+
+
+def _extend_register(register: DataFrame, billings: DataFrame, ties: DataFrame) -> DataFrame:
+    """A show keeps its oldest registered id. Only a show of new billings alone gets a new one."""
+    new = billings.join(register, "billing", "left_anti").selectExpr("billing", "billing AS founder", "known_since")
+    members = register.unionByName(new, allowMissingColumns=True).withColumn("node", F.col("billing"))
+    members = materialize(label_components(members, ties.union(register.select("billing", "founder"))))
+    oldest = members.groupBy("node").agg(F.expr("min(struct(show_id IS NULL, known_since, founder)) AS oldest"))
+    return materialize(
+        lookup(members, oldest, ["node"])
+        .select("billing", "oldest.founder", "oldest.known_since", "first_show_id")
+        .withColumn("show_id", surrogate_id("show", "founder"))
+        .withColumn("first_show_id", F.coalesce("first_show_id", "show_id"))
+    )
 
 
 def _listed(occurrences: DataFrame, aliases: DataFrame) -> DataFrame:
     """The performances in the feed, with the snapshots they were seen in and one usable `point` given for them."""
     complete = drop_null_keys(occurrences, PERFORMANCE)
-    sightings = complete.selectExpr("*", "snapshot AS first_seen", "snapshot AS last_seen")
-    spelled = numeric_point(sightings.groupBy(*PERFORMANCE, *POINT).agg(*map(F.expr, _SEEN)))
+    spelled = numeric_point(complete.groupBy(*PERFORMANCE, *POINT).agg(F.collect_set("snapshot").alias("seen_in")))
     point = F.when(is_position(), F.xxhash64(*POINT))
-    named = with_venue(spelled, aliases, into="location").groupBy(*PERFORMANCE)
-    return materialize(named.agg(*map(F.expr, _SEEN), F.min(point).alias("point")))
+    sightings = with_venue(spelled, aliases, into="location").withColumn("snapshot", F.explode("seen_in"))
+    seen = ["min(snapshot) AS first_seen", "max(snapshot) AS last_seen", "sort_array(collect_set(snapshot)) AS seen_in"]
+    return materialize(sightings.groupBy(*PERFORMANCE).agg(*map(F.expr, seen), F.min(point).alias("point")))
 
 
 def _performances(listed: DataFrame, placed_events: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -104,16 +140,20 @@ def _performances(listed: DataFrame, placed_events: DataFrame, aliases: DataFram
 
 
 def _with_turns(performances: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Add the snapshots that a performance was `added_in` and `dropped_in`.
+    """Add the snapshots that a performance was `added_in` and finally `dropped_in`, and all its `withdrawals`.
 
     Only those count that asked for its day and got any listing for its city, so a skipped city cancels nothing.
     """
     answered = occurrences.groupBy("city").agg(F.collect_set("snapshot").alias("answered"))
     witnesses = "array_intersect(asked_by, answered)"
+    # The first witness after each sighting, or the very first for a performance that is only stored.
+    following = f"""transform(coalesce(seen_in, array(NULL)),
+        seen -> get(filter({witnesses}, snapshot -> seen IS NULL OR snapshot > seen), 0))"""
     return lookup(performances, answered, ["city"]).selectExpr(
         "* EXCEPT (asked_by, answered)",
         f"IF(get({witnesses}, 0) < first_seen, first_seen, NULL) AS added_in",
         f"get(filter({witnesses}, snapshot -> last_seen IS NULL OR snapshot > last_seen), 0) AS dropped_in",
+        f"array_except(array_compact({following}), coalesce(seen_in, array())) AS withdrawals",
     )
 
 
@@ -160,12 +200,14 @@ def _handovers(performances: DataFrame, billings: DataFrame) -> DataFrame:
 
     The newcomer has the same title at another venue, or is at the same venue and keeps half the title's words.
     Where several leave or arrive at once, it is not clear which became which, and no tie is made.
+    It does not matter whether a later snapshot brings the old billing back.
     """
-    lifetimes = billings.selectExpr("billing", "first_seen AS opened", "last_seen AS closed")
+    lifetimes = billings.select("billing", "listed_in")
     return (
-        lookup(performances.where("added_in IS NOT NULL OR dropped_in IS NOT NULL"), lifetimes, ["billing"])
-        .selectExpr("*", "stack(2, true, dropped_in, false, added_in) AS (leaves, snapshot)")
-        .where("IF(leaves, snapshot > closed, snapshot = opened)")
+        lookup(performances.where("added_in IS NOT NULL OR size(withdrawals) > 0"), lifetimes, ["billing"])
+        .selectExpr("*", "stack(2, true, withdrawals, false, array(added_in)) AS (leaves, turns)")
+        .withColumn("snapshot", F.explode("turns"))
+        .where("IF(leaves, NOT array_contains(listed_in, snapshot), snapshot = array_min(listed_in))")
         .selectExpr("*", "stack(2, 'venue', hall, 'title', title) AS (unchanged, value)")
         .groupBy("city", "start_date", "snapshot", "unchanged", "value")
         .agg(

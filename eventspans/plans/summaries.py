@@ -5,8 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventspans.operators.dimensions import with_place
 from eventspans.operators.history import HISTORY_SCHEMA, build_history, extend_history
+from eventspans.operators.identity import REGISTER_SCHEMA, identify_shows
 from eventspans.operators.sketches import SERIES_SKETCH_SCHEMA, series_sketches
+from eventspans.schemas import Tables
 from eventspans.sources.tables import PartitionedTable, Table
 
 
@@ -35,3 +38,16 @@ def store_series_sketches(occurrences: DataFrame, output: str) -> DataFrame:
     table = PartitionedTable(occurrences.sparkSession, output, SERIES_SKETCH_SCHEMA, "snapshot")
     table.replace_partitions(series_sketches(occurrences))
     return table.read()
+
+
+def show_register(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, REGISTER_SCHEMA)
+
+
+def reconcile_shows(occurrences: DataFrame, tables: Tables, register: str) -> DataFrame:
+    """Return every performance with its show's id, and keep those ids for later runs in the table at `register`."""
+    table = show_register(occurrences.sparkSession, register)
+    events = with_place(tables["event_facts"], tables["venues"], tables["cities"])
+    shows = identify_shows(occurrences, tables["venue_aliases"], events, table.read())
+    table.replace(shows.register)
+    return shows.performances

@@ -12,9 +12,8 @@ from eventspans.models.venue_matching import match_spellings
 from eventspans.operators import sketches
 from eventspans.operators.aliases import stored_names
 from eventspans.operators.dimensions import with_place
-from eventspans.operators.identity import identify_shows
 from eventspans.operators.similarity import similar_names
-from eventspans.plans.summaries import store_series_sketches
+from eventspans.plans.summaries import reconcile_shows, store_series_sketches
 from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 
@@ -74,7 +73,7 @@ def forecast_city_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_event_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each real show one id through renamings, moves, postponements and cancellations, and say which happened."""
     tables = Archive(spark, sf_dir)
-    return identify_shows(tables["occurrences"], tables["venue_aliases"], _placed_events(tables))
+    return reconcile_shows(tables["occurrences"], tables, work_folder(spark, "shows"))
 
 
 def _placed_events(tables: Archive) -> DataFrame:

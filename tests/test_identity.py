@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
-from eventspans.operators.dimensions import with_place
-from eventspans.operators.identity import identify_shows
+from eventspans.operators.identity import merged_ids
+from eventspans.plans.summaries import reconcile_shows, show_register
 from eventspans.queries.common_sql import VENUE_LISTINGS_SQL
 from eventspans.queries.estimates import reconcile_event_identity
+from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 from tests.support import assert_same_rows, day, occurrences, run_sql, write_tables
 
@@ -63,9 +64,9 @@ def tables(spark, tmp_path_factory):
     return Archive(spark, folder)
 
 
-def identified(tables, through):
-    events = with_place(tables["event_facts"], tables["venues"], tables["cities"])
-    shows = identify_shows(tables["occurrences"].where(f"snapshot <= '{through}'"), tables["venue_aliases"], events)
+def identified(tables, through, since=date.min, register=None):
+    listings = tables["occurrences"].where(f"snapshot BETWEEN '{since}' AND '{through}'")
+    shows = reconcile_shows(listings, tables, register or work_folder(tables.spark, "shows"))
     return {(row.venue, row.name, row.start_date): row for row in shows.collect()}
 
 
@@ -98,6 +99,27 @@ def test_later_snapshots_leave_ids_as_they_were(tables, performances):
     assert earlier.items() <= ids(performances).items()
 
 
+def test_a_move_stands_when_the_old_venue_lists_the_title_again(spark, tmp_path):
+    story = zip(WEEKS[:2] + WEEKS[2:] * 2, ["Hall C", "Hall D", "Hall D", "Hall C"], [4, 4, 4, 20])
+    listings = [{"snapshot": week, "location": at, "start_date": day(on), "latitude": None} for week, at, on in story]
+    rows = identified(Archive(spark, write_tables(tmp_path, occurrences=occurrences(*listings))), WEEKS[2])
+    assert len({row.show_id for row in rows.values()}) == 1
+    assert rows["Hall C", "Revue", day(4)].status == "moved"
+
+
+def test_registered_ids_change_only_by_a_recorded_merge_and_never_split(spark, tmp_path):
+    story = [(0, "Revue", 1), (0, "Revue VIP", 2), (1, "Revue VIP", 1), (2, "Revue", 5), (2, "Revue VIP", 6)]
+    listings = [{"snapshot": WEEKS[week], "name": name, "start_date": day(on)} for week, name, on in story]
+    tables, register = Archive(spark, write_tables(tmp_path, occurrences=occurrences(*listings))), str(tmp_path / "ids")
+    # The last run no longer sees the week in which the two billings shared a day.
+    apart, joined, later = (
+        {row.show_id for row in identified(tables, week, since, register).values()}
+        for week, since in zip(WEEKS, [date.min, date.min, WEEKS[2]])
+    )
+    assert len(apart) == 2 and later == joined < apart
+    assert_same_rows(merged_ids(show_register(spark, register).read()), [(*(apart - joined), *joined)])
+
+
 def test_a_snapshot_that_skips_a_city_cancels_nothing_there(spark, tmp_path):
     listings = occurrences({"snapshot": WEEKS[0], "city": "Ås"}, {"snapshot": WEEKS[0]}, {"snapshot": WEEKS[1]})
     shows = reconcile_event_identity(spark, write_tables(tmp_path, occurrences=listings))
