@@ -5,6 +5,8 @@ absent or null, and whether a flag is the string "true" or the boolean.
 """
 
 import json
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +23,18 @@ LISTING_SCHEMA = """struct<
     classifications: array<struct<family: variant, segment: struct<name: string>>>,
     _embedded: struct<venues: array<struct<name: string, location: struct<latitude: variant, longitude: variant>>>>>"""
 
-_END_OF_BODY = "end of the response body"
+# Drawn at random, so that no body can hold it.
+_END_OF_BODY = uuid.uuid4().hex
+
+# The limits of Spark's JSON reader, which the reader in Python tasks keeps too.
+_DEEPEST_NESTING = 999
+_MOST_DIGITS = 1000
+
+
+class DecodedPage(NamedTuple):
+    listings: int = 0
+    total_pages: int | None = None
+    total_elements: int | None = None
 
 
 def enclose_body(body: Column | str) -> Column:
@@ -32,13 +45,18 @@ def enclose_body(body: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_OF_BODY}"]')))
 
 
+def sole_value(enclosed: Column | str, path: str, schema: str) -> Column:
+    """What the body holds at `path`, or null unless the body is exactly one JSON value."""
+    whole = F.try_variant_get(enclosed, "$[1]", "string") == _END_OF_BODY
+    return F.when(whole, F.try_variant_get(enclosed, f"$[0]{path}", schema))
+
+
 def page_document(enclosed: Column | str, contents: bool) -> Column:
     """The body as a struct, or null unless it is exactly one JSON object. Only `contents` fills in its listings."""
     schema = f"""struct<
         page: struct<totalPages: variant, totalElements: variant>,
         _embedded: struct<events: array<{LISTING_SCHEMA if contents else "struct<>"}>>>"""
-    whole = F.try_variant_get(enclosed, "$[1]", "string") == _END_OF_BODY
-    return F.when(whole, F.try_variant_get(enclosed, "$[0]", schema))
+    return sole_value(enclosed, "", schema)
 
 
 def json_integer(value: Column) -> Column:
@@ -96,14 +114,32 @@ def _flag_type(flag: Column) -> Column:
     return F.when(flag.isNull(), "none").otherwise(F.coalesce(known, F.lit("other")))
 
 
-def decode_page(body: str | None) -> tuple[list, int | None]:
-    """For code inside Python tasks: a body's listings and page count, or none of either if it is unreadable."""
+def decode_page(body: str | None) -> DecodedPage:
+    """For code inside Python tasks: what `page_document` finds in a body. An unreadable one declares nothing."""
     try:
-        document = json.loads(body or "", parse_constant=_refuse_constant)
+        document = json.loads(body or "", parse_constant=_refuse_constant, parse_int=_number, parse_float=_number)
     except (ValueError, RecursionError):
-        return [], None
-    events, total_pages = _field(document, "_embedded", "events"), _field(document, "page", "totalPages")
-    return events if isinstance(events, list) else [], total_pages if type(total_pages) is int else None
+        return DecodedPage()
+    if _depth(document) > _DEEPEST_NESTING:
+        return DecodedPage()
+    events = _field(document, "_embedded", "events")
+    totals = (_field(document, "page", key) for key in ("totalPages", "totalElements"))
+    return DecodedPage(len(events) if type(events) is list else 0, *(n if type(n) is int else None for n in totals))
+
+
+def _number(text: str) -> int | None:
+    """Only the integers of 64 bits matter to paging."""
+    if sum(map(str.isdigit, text)) > _MOST_DIGITS:
+        raise ValueError("the number is too long")
+    return int(text) if text.lstrip("-").isdigit() and -(2**63) <= int(text) < 2**63 else None
+
+
+def _depth(document: object) -> int:
+    depth, level = 0, [document]
+    while level := [each for each in level if isinstance(each, (dict, list))]:
+        level = [inner for each in level for inner in (each.values() if isinstance(each, dict) else each)]
+        depth += 1
+    return depth
 
 
 def _field(value: object, *keys: str) -> object:

@@ -1,48 +1,76 @@
 """Which fields and JSON types the feed really sends."""
 
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventspans.functions.feed_json import decode_page
-from eventspans.operators.pages import PAGE_KEY
+from eventspans.functions.feed_json import sole_value
+from eventspans.operators.keys import lookup
+from eventspans.operators.pages import PAGE_KEY, with_parsed_body
+from eventspans.scratch import materialize
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+_LEVELS_PER_PASS = 6
+
+_JSON_TYPE = """CASE WHEN fields IS NOT NULL THEN 'object' WHEN elements IS NOT NULL THEN 'array'
+    WHEN value IS NULL THEN 'null'
+    ELSE decode(schema_of_variant(value), 'VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'number') END"""
+_INNER_VALUES = """coalesce(
+    transform(map_entries(fields), field -> struct(concat_ws('.', path, field.key) AS path, field.value AS value)),
+    transform(elements, element -> struct(path || '[]' AS path, element AS value)))"""
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Count the values inside listings by snapshot, path and type. `is_new` marks a pair's first snapshot.
 
-    The depth of a listing is not known in advance, so tasks walk it in Python and pass on only their counts.
+    Each pass opens several levels of nesting and keeps only counts. Whatever lies deeper is left to another pass.
     """
-    bodies = responses.where("status = 200").dropDuplicates(PAGE_KEY).select("snapshot", "body")
+    listings = F.explode(sole_value("_enclosed", "._embedded.events", "array<variant>"))
+    values = (
+        with_parsed_body(_one_copy_each(responses.where("status = 200")))
+        .select("snapshot", F.lit(None).cast("string").alias("path"), listings.alias("value"), F.lit(1).alias("n"))
+        .where("try_cast(value AS struct<>) IS NOT NULL")
+    )
+    counts = []
+    while not counts or not values.isEmpty():
+        values = values.withColumn("json_type", F.lit(None).cast("string"))
+        for _ in range(_LEVELS_PER_PASS):
+            values = _open_level(values)
+        grouped = values.groupBy("snapshot", "path", "json_type", F.to_json("value").alias("unopened"))
+        counts.append(materialize(grouped.agg(F.sum("n").alias("n"))))
+        deeper = counts[-1].where("json_type IS NULL")
+        values = deeper.selectExpr("snapshot", "path", "parse_json(unopened) AS value", "n")
+
     first_seen = F.min("snapshot").over(Window.partitionBy("path", "json_type"))
     return (
-        bodies.mapInPandas(_count_values, "snapshot date, path string, json_type string, value_count bigint")
+        reduce(DataFrame.union, counts)
+        .where("path IS NOT NULL AND json_type IS NOT NULL")
         .groupBy("snapshot", "path", "json_type")
-        .agg(F.sum("value_count").alias("value_count"))
+        .agg(F.sum("n").alias("value_count"))
         .withColumn("is_new", F.col("snapshot") == first_seen)
     )
 
 
-def _count_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for snapshot, bodies in batch.groupby("snapshot")["body"]:
-            counts = Counter(found for body in bodies for found in _typed_paths(decode_page(body)[0]))
-            if counts:
-                yield pd.DataFrame([(snapshot, path, kind, count) for (path, kind), count in counts.items()])
-
-
-def _typed_paths(listings: list) -> Iterator[tuple[str, str]]:
-    pending = [field for listing in listings if isinstance(listing, dict) for field in listing.items()]
-    while pending:
-        path, value = pending.pop()
-        kind = _JSON_TYPES.get(type(value), "null")
-        yield path, kind
-        if kind == "object":
-            pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
-        elif kind == "array":
-            pending += [(f"{path}[]", inner) for inner in value]
+def _one_copy_each(responses: DataFrame) -> DataFrame:
+    """Copies are found by their keys alone, so that the bodies of all other pages need not be shuffled."""
+    repeated = materialize(responses.groupBy(*PAGE_KEY).count().where("count > 1").drop("count"))
+    copies = lookup(responses, repeated, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)
+    return lookup(responses, repeated, PAGE_KEY, "left_anti").unionByName(copies)
+
+
+def _open_level(values: DataFrame) -> DataFrame:
+    """Replace each `value` by its `json_type`, and add a row for every value directly inside it."""
+    return (
+        values.selectExpr(
+            "*", "try_cast(value AS map<string, variant>) AS fields", "try_cast(value AS array<variant>) AS elements"
+        )
+        .withColumns({"json_type": F.expr(f"coalesce(json_type, {_JSON_TYPE})"), "inside": F.expr(_INNER_VALUES)})
+        .selectExpr("snapshot", "n", "path", "json_type", "explode_outer(array_append(inside, NULL)) AS child")
+        .selectExpr(
+            "snapshot",
+            "n",
+            "coalesce(child.path, path) AS path",
+            "IF(child IS NULL, json_type, NULL) AS json_type",
+            "child.value",
+        )
+    )

@@ -5,7 +5,6 @@ rows the key has.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +31,6 @@ def day_count() -> Column:
     return F.expr("datediff(last_day, first_day) + 1")
 
 
-def each_day(rows: DataFrame, earliest: date | None, latest: date | None, name: str) -> DataFrame:
-    """Repeat each row for those days of its interval that lie in the given range, as column `name`."""
-    earliest, latest = F.lit(earliest).cast("date"), F.lit(latest).cast("date")
-    days = F.sequence(F.greatest("first_day", earliest), F.least("last_day", latest))
-    overlapping = rows.where((F.col("first_day") <= latest) & (F.col("last_day") >= earliest))
-    return overlapping.withColumn(name, F.explode(days))
-
-
 def merge_intervals(rows: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]) -> DataFrame:
     """Join the intervals of each key that overlap or touch. They may be days or whole numbers.
 

@@ -23,13 +23,22 @@ _OUTCOME = """CASE
     ELSE 'accepted' END"""
 
 
+def with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Add the result of `enclose_body` as `_enclosed`. Of a repeated key, the last value counts.
+
+    Spark has no such option on the function itself, so this sets it for the session.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses.withColumn("_enclosed", enclose_body("body"))
+
+
 def parse_pages(responses: DataFrame, contents: bool = False) -> DataFrame:
     """Replace each `body` by `readable`, `total_pages`, `total_elements`, `listings` and the page's `outcome`.
 
     With `contents`, also keep its flattened `events`, and the `broken_body` of a page that is not JSON.
     """
     pages = (
-        responses.withColumn("_enclosed", enclose_body("body"))
+        with_parsed_body(responses)
         .withColumn("_page", page_document("_enclosed", contents))
         .select(
             "*",
@@ -51,6 +60,16 @@ def follow_paging(parsed: DataFrame) -> DataFrame:
     return mark_reached(materialize(parsed.dropDuplicates(PAGE_KEY)))
 
 
+def reached_pages(parsed: DataFrame) -> DataFrame:
+    """Only the reached pages of `follow_paging`, for wide pages that are read more than once.
+
+    Few pages are unreached. Their keys are saved, so a reader can leave them out without shuffling the others.
+    """
+    pages = materialize(parsed.dropDuplicates(PAGE_KEY))
+    unreached = materialize(mark_reached(pages).where("NOT reached").select(*PAGE_KEY))
+    return pages.join(unreached, PAGE_KEY, "left_anti").withColumn("reached", F.lit(True))
+
+
 def mark_reached(pages: DataFrame) -> DataFrame:
     """Add the `last_page` that each parsed page's request asks for, and whether the page is `reached`.
 
@@ -137,17 +156,22 @@ def progress(pages: DataFrame) -> DataFrame:
     return running_total(sizes, ["snapshot"], PAGE_KEY, F.col("listings"), "listings_so_far")
 
 
-def incomplete_requests(pages: DataFrame) -> DataFrame:
-    """The requests that delivered less than they declared, or broke off without declaring anything.
-
-    `pages_accepted` is also the page to resume from.
-    """
-    requests = pages.groupBy("request_id").agg(
+def request_totals(pages: DataFrame) -> DataFrame:
+    """Each request's `ending`, its `pages_accepted` and their `listings`, and how many page 0 `declared`."""
+    return pages.groupBy("request_id").agg(
         F.expr("coalesce(max(IF(page = last_page, outcome, NULL)), 'missing') AS ending"),
         F.expr("int(count_if(reached AND outcome = 'accepted')) AS pages_accepted"),
         F.expr("sum(IF(reached AND outcome = 'accepted', listings, 0)) AS listings"),
         F.expr("max(IF(page = 0 AND outcome IN ('accepted', 'empty'), total_elements, NULL)) AS declared"),
     )
+
+
+def incomplete_requests(pages: DataFrame) -> DataFrame:
+    """The requests that delivered less than they declared, or broke off without declaring anything.
+
+    `pages_accepted` is also the page to resume from.
+    """
+    requests = request_totals(pages)
     reason = "IF(ending IN ('accepted', 'empty'), 'short', ending) AS reason"
     return requests.selectExpr("request_id", reason, "pages_accepted", "listings", "declared").where(
         "coalesce(listings < declared, reason <> 'short')"

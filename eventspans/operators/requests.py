@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from eventspans.functions.schedule import DEFAULT_SCHEDULE, Schedule
 from eventspans.operators.keys import lookup
-from eventspans.operators.snapshots import distinct_snapshots, snapshot_array, with_windows
+from eventspans.operators.snapshots import (
+    distinct_snapshots,
+    snapshot_array,
+    snapshot_days,
+    with_asking_snapshots,
+    with_windows,
+)
 
 # The parameters that every request carries.
 COUNTRY = "NO"
@@ -33,7 +39,14 @@ def plan_requests(
 ) -> DataFrame:
     """One request per snapshot, date window and active city. Its `request_id` is the same whenever it is planned."""
     runs = active_cities(city_settings).withColumn("snapshot", F.explode(snapshot_array(snapshots)))
-    return with_windows(runs, schedule).select(
+    return requests_for(with_windows(runs, schedule), country, locale, page_size)
+
+
+def requests_for(
+    windows: DataFrame, country: str = COUNTRY, locale: str = LOCALE, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The request for each row of `snapshot`, `city`, `window_start` and `window_end`."""
+    requests = windows.select(
         F.xxhash64("snapshot", "window_start", "city").alias("request_id"),
         "snapshot",
         "window_start",
@@ -42,9 +55,14 @@ def plan_requests(
         F.lit(country).alias("country"),
         F.lit(locale).alias("locale"),
         F.lit(page_size).alias("page_size"),
-        F.expr("concat(string(window_start), 'T00:00:00Z') AS start_bound"),
-        F.expr("concat(string(window_end), 'T23:59:59Z') AS end_bound"),
     )
+    return with_bounds(requests)
+
+
+def with_bounds(requests: DataFrame) -> DataFrame:
+    """Add each window's first and last moment in UTC, as the feed takes them."""
+    start, end = F.expr("string(window_start) || 'T00:00:00Z'"), F.expr("string(window_end) || 'T23:59:59Z'")
+    return requests.withColumns({"start_bound": start, "end_bound": end})
 
 
 def within_scope(
@@ -83,33 +101,73 @@ def uncovered_days(snapshots: DataFrame, events: DataFrame, schedule: Schedule =
     )
 
 
-def fitted_windows(occurrences: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, limit: int = FEED_LIMIT) -> DataFrame:
-    """Per snapshot and city, the fewest gapless windows over the horizon that each hold at most `limit` listings.
+def expected_listings(
+    snapshots: Sequence[date], history: DataFrame, city_settings: DataFrame, schedule: Schedule, country: str
+) -> DataFrame:
+    """For each planned `snapshot`, active `city` and UTC `day` of its horizon, the `listings` to expect.
 
+    That is the count in the latest earlier snapshot of `history` that asked for the day and got anything for the city.
+    Without such a snapshot it is null.
+    """
+    counts = (
+        history.where(F.col("country") == country)
+        .groupBy(F.col("snapshot").alias("witness"), "city", F.to_date("starts_at").alias("start_date"))
+        .agg(F.expr("count(*) AS listings"))
+    )
+    answered = counts.groupBy("city").agg(F.collect_set("witness").alias("answered"))
+    days = (
+        lookup(active_cities(city_settings), answered, ["city"])
+        .withColumn("snapshot", F.explode(snapshot_array(snapshots)))
+        .withColumn("start_date", F.explode(F.sequence("snapshot", schedule.horizon(F.col("snapshot")) - 1)))
+    )
+    witness = F.expr("array_max(filter(array_intersect(asked_by, answered), run -> run < snapshot))")
+    witnessed = with_asking_snapshots(days, snapshot_days(history), schedule).withColumn("witness", witness)
+    return lookup(witnessed, counts, ["witness", "city", "start_date"]).selectExpr(
+        "snapshot", "city", "start_date AS day", "IF(witness IS NULL, NULL, coalesce(listings, 0)) AS listings"
+    )
+
+
+def fitted_windows(
+    snapshots: Sequence[date],
+    history: DataFrame,
+    city_settings: DataFrame,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    country: str = COUNTRY,
+    limit: int = FEED_LIMIT,
+) -> DataFrame:
+    """Per planned snapshot and active city, the fewest gapless windows that each expect at most `limit` listings.
+
+    A day that nothing is known of is taken to be like the city's average known day, and counts in `unknown_days`.
     A day that is over the limit by itself shares its window with no other listed day, and is marked `overfull`.
     """
-    horizon = schedule.horizon(F.col("snapshot"))
     # The windows so far, latest first: a day joins the latest if it fits there, and else opens the next.
-    packed = f"""reverse(aggregate(days, array(struct(snapshot AS day, 0L AS listings)), (windows, next) ->
-        IF(windows[0].listings > 0 AND windows[0].listings + next.listings > {limit:d},
+    packed = f"""reverse(aggregate(
+        transform(days, one -> struct(one.day AS day, coalesce(one.listings, usual) AS listings,
+            int(one.listings IS NULL) AS unknown_days)),
+        array(struct(snapshot AS day, 0L AS listings, 0 AS unknown_days)),
+        (windows, next) -> IF(least(windows[0].listings, next.listings) > 0
+                AND windows[0].listings + next.listings > {limit:d},
             array_prepend(windows, next),
-            array_prepend(slice(windows, 2, size(windows)),
-                struct(windows[0].day AS day, windows[0].listings + next.listings AS listings)))))"""
+            array_prepend(slice(windows, 2, size(windows)), struct(windows[0].day AS day,
+                windows[0].listings + next.listings AS listings,
+                windows[0].unknown_days + next.unknown_days AS unknown_days)))))"""
     return (
-        occurrences.groupBy("snapshot", "city", F.col("start_date").alias("day"))
-        .agg(F.expr("count(*) AS listings"))
-        .withColumn("horizon", horizon)
-        .where("day >= snapshot AND day < horizon")
-        .groupBy("snapshot", "city", "horizon")
-        .agg(F.expr("sort_array(collect_list(struct(day, listings))) AS days"))
+        expected_listings(snapshots, history, city_settings, schedule, country)
+        .groupBy("snapshot", "city")
+        .agg(
+            F.expr("sort_array(collect_list(struct(day, listings))) AS days"),
+            F.expr("coalesce(ceil(avg(listings)), 0) AS usual"),
+            F.expr("max(day) AS last_day"),
+        )
         .withColumn("windows", F.expr(packed))
         .selectExpr("*", "posexplode(windows) AS (number, fitted)")
         .selectExpr(
             "snapshot",
             "city",
             "fitted.day AS window_start",
-            "coalesce(get(windows, number + 1).day, horizon) - 1 AS window_end",
+            "coalesce(get(windows, number + 1).day - 1, last_day) AS window_end",
             "fitted.listings",
+            "fitted.unknown_days",
             f"fitted.listings > {limit:d} AS overfull",
         )
     )

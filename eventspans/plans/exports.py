@@ -1,5 +1,6 @@
 """Files for readers outside the store."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from eventspans.operators.keys import lookup
 from eventspans.operators.listings import first_arrivals, listing_order
 from eventspans.plans.load import with_names
 from eventspans.schemas import INPUT_TABLES, LISTING, Tables, ddl
+from eventspans.sources import files
 from eventspans.sources.csv_files import number_records, read_csv, write_csv
-from eventspans.sources.tables import PartitionedTable
 
 LISTINGS_CSV_SCHEMA = {column: INPUT_TABLES["occurrences"][column] for column in ["seq", *LISTING]}
 
@@ -40,14 +41,11 @@ def read_exported_listings(spark: SparkSession, folder: str) -> DataFrame:
     return number_records(read_csv(spark, folder, ddl(LISTINGS_CSV_SCHEMA)), "row_no")
 
 
-def catalog_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, CATALOG_SCHEMA, "month")
-
-
 def export_catalog(tables: Tables, output: str, months: Sequence[str] = ()) -> DataFrame:
     """Publish the events with names in place of ids, one folder per month, and return the whole catalogue.
 
-    Given `months`, such as "2024-03" or "undated", only those folders are replaced.
+    Given `months`, such as "2024-03" or "undated", only those folders are replaced. Any Parquet reader can open the
+    `month=` folders. Earlier versions are kept under `_exports`, which readers skip for its underscore.
     """
     month = F.expr("coalesce(date_format(start_date, 'yyyy-MM'), 'undated')")
     events = tables["event_facts"].withColumn("month", month)
@@ -57,7 +55,7 @@ def export_catalog(tables: Tables, output: str, months: Sequence[str] = ()) -> D
     restaurant_ids = (
         lookup(tables["event_restaurants"], existing, ["restaurant_id"], "left_semi")
         .groupBy(F.col("events_id").alias("id"))
-        .agg(F.expr("sort_array(collect_list(restaurant_id)) AS restaurant_ids"))
+        .agg(F.expr("sort_array(collect_set(restaurant_id)) AS restaurant_ids"))
     )
     bands = "array_remove(transform(split(coalesce(audience_type, ''), ','), band -> trim(band)), '')"
     catalog = (
@@ -66,7 +64,20 @@ def export_catalog(tables: Tables, output: str, months: Sequence[str] = ()) -> D
         .withColumns({"audience_bands": F.expr(bands), "restaurant_ids": F.expr("coalesce(restaurant_ids, array())")})
         .select(*CATALOG_SCHEMA)
     )
-    table = catalog_table(catalog.sparkSession, output)
+    spark, export = catalog.sparkSession, f"{output}/_exports/{uuid.uuid4().hex}"
     # Rebalancing gathers each month into few files, and splits a month that is too large for one task.
-    table.replace_partitions(catalog.hint("rebalance", "month"), clear=months or table.values())
-    return table.read()
+    catalog.hint("rebalance", "month").write.partitionBy("month").parquet(f"{export}/new")
+    _swap_in(spark, export, output, [f"month={each}" for each in months])
+    return spark.read.schema(ddl(CATALOG_SCHEMA)).parquet(output).select(*CATALOG_SCHEMA)
+
+
+def _swap_in(spark: SparkSession, export: str, output: str, only: Sequence[str]) -> None:
+    """Put a finished export's months in place, and keep the ones they supersede. A month without events ends."""
+    new = set(files.list_names(spark, f"{export}/new"))
+    old = {name for name in files.list_names(spark, output) if name.startswith("month=")}
+    files.make_folder(spark, f"{export}/superseded")
+    for name in sorted(set(only) or new | old):
+        if name in old:
+            files.move(spark, f"{output}/{name}", f"{export}/superseded/{name}")
+        if name in new:
+            files.move(spark, f"{export}/new/{name}", f"{output}/{name}")

@@ -99,22 +99,38 @@ def add_events(spans: DataFrame, store: AnyStore, created_at: Column, venue_scop
     return store.table("event_facts").append(new_events(resolved, stored, created_at))
 
 
+def restaurants_by_venue(tables: Tables) -> DataFrame:
+    """Each venue's `location_id`, with its `city` and the `restaurant_id` of each restaurant configured there."""
+    paired = links.paired_restaurants(tables["restaurants"], tables["city_settings"])
+    return links.venue_restaurants(tables["venues"], tables["cities"], paired)
+
+
 def due_links(events: DataFrame, tables: Tables) -> DataFrame:
     """The links that the configured pairs call for, stored or not, each with its `city`."""
+    return links.event_links(events, restaurants_by_venue(tables))
+
+
+def add_links(store: AnyStore) -> DataFrame:
+    """Insert the missing links of all stored events, so that a newly configured pair reaches old events too."""
+    missing = links.new_links(due_links(store["event_facts"], store), store["event_restaurants"])
+    return store.table("event_restaurants").append(missing.drop("city"))
+
+
+def links_per_pair(written: Written, tables: Tables) -> DataFrame:
+    """The `links_inserted` by a load for each configured `city` and `restaurant`, zeros included."""
     paired = links.paired_restaurants(tables["restaurants"], tables["city_settings"])
-    by_venue = links.venue_restaurants(tables["venues"], tables["cities"], paired)
-    return links.event_links(events, by_venue)
-
-
-def add_links(store: AnyStore, events: DataFrame | None = None) -> DataFrame:
-    """Insert the missing links of `events`. By default these are all stored ones, so a new pair reaches old events."""
-    stored = store["event_restaurants"]
-    if events is None:
-        events = store["event_facts"]
-    else:
-        # For a small batch, this spares shuffling all stored links.
-        stored = stored.join(events.selectExpr("id AS events_id"), "events_id", "left_semi")
-    return store.table("event_restaurants").append(links.new_links(due_links(events, store), stored).drop("city"))
+    counts = paired.join(written["event_restaurants"].groupBy("restaurant_id").count(), "restaurant_id")
+    pairs = tables["city_settings"].where("restaurant IS NOT NULL").join(counts, "city", "left")
+    return pairs.groupBy("city", "restaurant").agg(F.expr("coalesce(sum(count), 0) AS links_inserted"))
+
+
+def city_totals(tables: Tables) -> DataFrame:
+    """The numbers of `venues`, `events` and `links` whose ids lead to each `city` name."""
+    events = links.with_link_count(tables["event_facts"].select("id", "location_id"), tables["event_restaurants"])
+    by_venue = events.groupBy("location_id").agg(F.count("*"), F.sum("links")).toDF("id", "events", "links")
+    venues = with_city_name(tables["venues"].select("id", "cities_id"), tables["cities"]).join(by_venue, "id", "left")
+    sums = (F.expr(f"coalesce(sum({each}), 0) AS {each}") for each in ["events", "links"])
+    return venues.where("city IS NOT NULL").groupBy("city").agg(F.expr("count(*) AS venues"), *sums)
 
 
 def with_names(events: DataFrame, tables: Tables) -> DataFrame:

@@ -1,16 +1,22 @@
 """Planning requests, paging through the feed, and reading what it sent."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventspans.operators import pages, requests
 from eventspans.operators.drift import field_profile
 from eventspans.operators.snapshots import distinct_snapshots, snapshot_days, with_windows
-from eventspans.plans import extract
-from eventspans.scratch import work_folder
+from eventspans.plans import extract, narrowing
+from eventspans.scratch import materialize, work_folder
 from eventspans.sources.feed import crawl, recorded_feed, recorded_requests
 from eventspans.sources.landing import Landing
 from eventspans.sources.store import Archive
 
+# Replaying is cheap to repeat, and every instalment scans the recording, so two are enough at any size.
+_REPLAY_PACING = {"instalments": 2, "most_requests": math.inf}
+
 
 def date_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-month windows that each run asks the feed for, and where they would end if they left no gaps."""
@@ -30,8 +36,9 @@ def window_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_request_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per city, the fewest requests that cover the whole horizon without running into the feed's limit."""
-    return requests.fitted_windows(Archive(spark, sf_dir)["occurrences"])
+    """For each run and active city, the fewest gapless windows that earlier runs expect to fit the feed's limit."""
+    tables = Archive(spark, sf_dir)
+    return requests.fitted_windows(snapshot_days(_runs(tables)), tables["occurrences"], tables["city_settings"])
 
 
 def filter_scope(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,12 +52,23 @@ def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crawl the saved responses as if they were the live feed, and report on every page that was asked for."""
     recording = Archive(spark, sf_dir)["feed_pages"]
     landing = Landing(spark, work_folder(spark, "landing"))
-    crawl(recorded_requests(recording), recorded_feed(recording), landing)
+    crawl(recorded_requests(recording), recorded_feed(recording), landing, **_REPLAY_PACING)
     return pages.parse_pages(landing.pages()).selectExpr(
         *pages.PAGE_KEY, "status", "outcome", "IF(outcome = 'accepted', listings, 0) AS listings"
     )
 
 
+def crawl_past_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay searches that run into the feed's limit, halving each window until it fits, and report on every window."""
+    saved = Archive(spark, sf_dir)["capped_pages"]
+    earliest = (F.min(column).alias(column) for column in ["snapshot", "city", "window_start"])
+    searches = saved.groupBy("search_id").agg(*earliest, F.max("window_end").alias("window_end"))
+    answer = F.expr("min_by(struct(fetched_at, status, body), request_id) AS answer")
+    answers = narrowing.with_window_id(saved.groupBy(*narrowing.WINDOW, "page").agg(answer))
+    feed = recorded_feed(materialize(answers.select(*pages.PAGE_KEY, "answer.*")), narrowing.page_within_limit)
+    return narrowing.crawl_narrowing(searches, feed, Landing(spark, work_folder(spark, "landing")), **_REPLAY_PACING)
+
+
 def read_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe each landed page: its copies, whether it can be read, and the totals it declares."""
     return pages.describe_pages(pages.parse_pages(Archive(spark, sf_dir).trial_landing().pages()))
@@ -86,7 +104,7 @@ def refetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and JSON types that the feed sent in each snapshot, with the new ones marked."""
-    return field_profile(Archive(spark, sf_dir)["feed_pages"])
+    return field_profile(Archive(spark, sf_dir).responses())
 
 
 def _runs(tables: Archive) -> DataFrame:

@@ -76,24 +76,66 @@ WINDOW_GAPS_SQL = f"""
     SELECT *, (SELECT count(*) FROM event_facts WHERE start_date BETWEEN gap_start AND gap_end) AS stored_events
     FROM gaps"""
 
-FIT_REQUEST_WINDOWS_SQL = """
-    WITH RECURSIVE days AS MATERIALIZED (
-        SELECT snapshot, city, start_date, count(*) AS listed,
-            row_number() OVER (PARTITION BY snapshot, city ORDER BY start_date) AS step
-        FROM occurrences WHERE start_date >= snapshot AND start_date < snapshot + INTERVAL 6 MONTH
-        GROUP BY snapshot, city, start_date),
-    packed(snapshot, city, step, window_start, held) AS (
-        SELECT snapshot, city, step + 1, snapshot, listed FROM days WHERE step = 1
+FIT_REQUEST_WINDOWS_SQL = f"""
+    WITH RECURSIVE runs AS MATERIALIZED ({WINDOWS_SQL}),
+    counts AS (
+        SELECT snapshot AS witness, city, CAST(starts_at AS DATE) AS day, count(*) AS n
+        FROM occurrences WHERE country = 'NO' GROUP BY ALL),
+    asked AS (
+        SELECT snapshot AS witness, city, window_start, window_end
+        FROM runs JOIN (SELECT DISTINCT witness AS snapshot, city FROM counts) USING (snapshot)),
+    horizon AS (
+        SELECT snapshot, city, CAST(unnest(range(snapshot, snapshot + INTERVAL 6 MONTH, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM (SELECT DISTINCT snapshot FROM runs), city_settings WHERE is_active),
+    witnessed AS (
+        SELECT snapshot, h.city, day, max(witness) AS witness FROM horizon h
+        LEFT JOIN asked a ON a.city = h.city AND witness < snapshot AND day BETWEEN window_start AND window_end
+        GROUP BY ALL),
+    days AS MATERIALIZED (
+        SELECT snapshot, city, day, known IS NULL AS is_unknown,
+            CAST(coalesce(known, ceil(avg(known) OVER (PARTITION BY snapshot, city)), 0) AS BIGINT) AS listed
+        FROM (
+            SELECT *, CASE WHEN witness IS NOT NULL THEN coalesce(n, 0) END AS known
+            FROM witnessed LEFT JOIN counts USING (witness, city, day))),
+    packed(snapshot, city, day, window_start, held, was_unknown) AS (
+        SELECT snapshot, city, day + 1, snapshot, listed, is_unknown FROM days WHERE day = snapshot
         UNION ALL
-        SELECT snapshot, city, step + 1, CASE WHEN held + listed > 1000 THEN start_date ELSE window_start END,
-            CASE WHEN held + listed > 1000 THEN listed ELSE held + listed END
-        FROM packed JOIN days USING (snapshot, city, step))
-    SELECT snapshot, city, window_start,
-        coalesce(lead(window_start) OVER (PARTITION BY snapshot, city ORDER BY window_start),
-            CAST(snapshot + INTERVAL 6 MONTH AS DATE)) - 1 AS window_end,
-        max(held) AS listings, max(held) > 1000 AS overfull
+        SELECT snapshot, city, day + 1, if(least(held, listed) > 0 AND held + listed > 1000, day, window_start),
+            if(least(held, listed) > 0 AND held + listed > 1000, listed, held + listed), is_unknown
+        FROM packed JOIN days USING (snapshot, city, day))
+    SELECT snapshot, city, window_start, max(day) - 1 AS window_end, max(held) AS listings,
+        CAST(count_if(was_unknown) AS INT) AS unknown_days, max(held) > 1000 AS overfull
     FROM packed GROUP BY snapshot, city, window_start"""
 
+CRAWL_PAST_LIMIT_SQL = f"""
+    WITH RECURSIVE parsed AS MATERIALIZED (
+        SELECT * FROM ({PAGES_SQL.replace("feed_pages", "capped_pages")})
+        QUALIFY request_id = min(request_id) OVER (PARTITION BY search_id, window_start, window_end, page)),
+    accepted AS (
+        SELECT search_id, window_start, window_end, page, total_pages, listings
+        FROM parsed WHERE page = 0 AND outcome = 'accepted'
+        UNION ALL
+        SELECT search_id, window_start, window_end, p.page, p.total_pages, p.listings
+        FROM accepted a JOIN parsed p USING (search_id, window_start, window_end)
+        WHERE p.page = a.page + 1 AND p.page <= a.total_pages AND p.page <= 4 AND outcome = 'accepted'),
+    declaring AS (
+        SELECT search_id, window_start, window_end, total_elements AS declared,
+            total_elements > 1000 AND window_start < window_end AS is_split,
+            window_start + CAST((window_end - window_start) // 2 AS INT) AS middle
+        FROM parsed WHERE page = 0 AND outcome IN ('accepted', 'empty')),
+    asked(search_id, window_start, window_end) AS (
+        SELECT search_id, min(window_start), max(window_end) FROM capped_pages GROUP BY search_id
+        UNION ALL
+        SELECT search_id, unnest([window_start, middle + 1]), unnest([middle, window_end])
+        FROM asked JOIN declaring USING (search_id, window_start, window_end) WHERE is_split),
+    delivered AS (SELECT search_id, window_start, window_end, sum(listings) AS got FROM accepted GROUP BY ALL)
+    SELECT search_id, window_start, window_end, declared, CAST(if(is_split, 0, coalesce(got, 0)) AS BIGINT) AS listings,
+        CASE WHEN is_split THEN 'split' WHEN declared > 1000 THEN 'overfull'
+            WHEN coalesce(got, 0) >= declared THEN 'complete' ELSE 'incomplete' END AS outcome
+    FROM asked
+    LEFT JOIN declaring USING (search_id, window_start, window_end)
+    LEFT JOIN delivered USING (search_id, window_start, window_end)"""
+
 FILTER_SCOPE_SQL = f"""
     SELECT seq, snapshot, window_start, city, name, starts_at
     FROM occurrences JOIN ({WINDOWS_SQL}) USING (snapshot) JOIN city_settings USING (city)

@@ -1,24 +1,28 @@
 """Loading the store: whole imports, their single stages, and previews of what they would do."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventspans.functions.stamps import clock
 from eventspans.operators.events import key_groups
+from eventspans.operators.keys import drop_null_keys
 from eventspans.operators.links import count_links, with_link_count
 from eventspans.operators.snapshots import snapshot_days
 from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import cleaned_variants, offered_venues
 from eventspans.plans import load, preview
 from eventspans.plans.importing import run_import
+from eventspans.schemas import STORE_TABLES, VARIANT
 from eventspans.scratch import materialize, work_folder
-from eventspans.sources.database import trial_database
+from eventspans.sources.database import SETTINGS_TABLES, trial_database
 from eventspans.sources.landing import Landing
 from eventspans.sources.store import Archive, Store
-from eventspans.streaming.loading import import_snapshots
+from eventspans.streaming.loading import city_report, import_into_database, import_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +42,22 @@ def event_import(spark: SparkSession, sf_dir: str) -> DataFrame:
 def event_import_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The import as a stream, stopped after the first snapshot and restarted. Returns the events it inserted."""
     tables, folder = Archive(spark, sf_dir), work_folder(spark, "import")
-    store, landing, responses = tables.trial_store(), Landing(spark, f"{folder}/landing"), tables["feed_pages"]
-    snapshots = snapshot_days(responses)
-    for delivery in filter(None, [snapshots[:1], snapshots[1:]]):
-        landing.land(responses.where(F.col("snapshot").isin(delivery)))
-        landing.seal(delivery)
-        import_snapshots(landing, store, f"{folder}/checkpoint").awaitTermination()
+    store, landing = tables.trial_store(), Landing(spark, f"{folder}/landing")
+    _deliver(tables["feed_pages"], landing, lambda: import_snapshots(landing, store, f"{folder}/checkpoint"))
     inserted = store["event_facts"].join(tables["event_facts"], "id", "left_anti")
     return _described(inserted, store).select(*_NAMED_EVENT, "created_at", "latitude", "longitude", "links")
 
 
+def database_weekly_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The restarted stream again, into a trial database and with settings from files. Returns its report by city."""
+    tables, folder = Archive(spark, sf_dir), work_folder(spark, "import")
+    landing, responses = Landing(spark, f"{folder}/landing"), tables["feed_pages"]
+    seed = {name: tables[name] for name in STORE_TABLES if name not in SETTINGS_TABLES}
+    with trial_database(spark, seed, settings=tables) as database:
+        _deliver(responses, landing, lambda: import_into_database(landing, database, f"{folder}/checkpoint"))
+    return city_report(f"{folder}/checkpoint", responses, tables["city_settings"])
+
+
 def load_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the archive's spans as one batch. Returns the events it inserted."""
     tables = Archive(spark, sf_dir)
@@ -67,7 +77,7 @@ def sync_cities_and_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Insert the cities and categories that the listings use and the store lacks. Returns both tables."""
     tables = Archive(spark, sf_dir)
     store = tables.trial_store()
-    variants = cleaned_variants(tables["occurrences"], tables["venue_aliases"])
+    variants = drop_null_keys(tables["occurrences"], VARIANT)
     load.add_names(materialize(variants.select("city", "event_category").distinct()), store, clock(AS_OF))
 
     def read_back(name: str, description: str) -> DataFrame:
@@ -90,7 +100,7 @@ def upsert_venues(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link every stored event to the restaurants configured for its city. Returns all links, marking the new ones."""
     store = Archive(spark, sf_dir).trial_store()
-    before = store["event_restaurants"]
+    before = store["event_restaurants"].distinct()
     return before.selectExpr("*", "false AS is_new").union(load.add_links(store).selectExpr(*before.columns, "true"))
 
 
@@ -128,6 +138,15 @@ def event_key_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return key_groups(_spans(Archive(spark, sf_dir)))
 
 
+def _deliver(responses: DataFrame, landing: Landing, job: Callable[[], StreamingQuery]) -> None:
+    """Land the first snapshot and then the others, and start `job` anew after each delivery."""
+    snapshots = snapshot_days(responses)
+    for delivery in filter(None, [snapshots[:1], snapshots[1:]]):
+        landing.land(responses.where(F.col("snapshot").isin(delivery)))
+        landing.seal(delivery)
+        job().awaitTermination()
+
+
 def _spans(tables: Archive) -> DataFrame:
     return build_spans(tables["occurrences"], tables["venue_aliases"])
 

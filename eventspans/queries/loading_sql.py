@@ -84,6 +84,24 @@ EVENT_IMPORT_INCREMENTAL_SQL = f"""
         CASE WHEN fixed_id IS NULL THEN east ELSE fixed_east END AS longitude, {_LINKS} AS links
     FROM inserted LEFT JOIN first_points USING (city, location) LEFT JOIN fixed ON fixed_id = venue_id"""
 
+DATABASE_WEEKLY_IMPORT_SQL = f"""
+    WITH {load_steps_sql(spans_sql(_FEED_LISTINGS, "snapshot"))},
+    added AS MATERIALIZED (
+        SELECT min(batch) AS batch, city, 'venue' AS kind FROM offers WHERE venue_id IS NULL GROUP BY city, location
+        UNION ALL SELECT batch, city, 'event' FROM inserted
+        UNION ALL SELECT DATE '-infinity', city, 'event' FROM ({NAMED_EVENTS_SQL})
+        UNION ALL SELECT batch, city, 'link' FROM inserted JOIN ({PAIRED_RESTAURANTS_SQL}) USING (city)
+        UNION ALL SELECT (SELECT min(snapshot) FROM feed_pages), city, 'link' FROM ({NEW_LINKS_SQL}))
+    SELECT snapshot, city, restaurant,
+        count(*) FILTER (kind = 'venue' AND batch = snapshot) AS venues_created,
+        count(*) FILTER (kind = 'event' AND batch = snapshot) AS events_inserted,
+        count(*) FILTER (kind = 'link' AND batch = snapshot) AS links_inserted,
+        count(*) FILTER (kind = 'event' AND batch <= snapshot) AS events_stored
+    FROM (SELECT DISTINCT snapshot FROM feed_pages)
+    CROSS JOIN (SELECT city FROM city_settings UNION SELECT city FROM feed_pages)
+    LEFT JOIN city_settings USING (city) LEFT JOIN added USING (city)
+    GROUP BY snapshot, city, restaurant"""
+
 LOAD_BATCH_SQL = f"""
     WITH {load_steps_sql(spans_sql())}
     SELECT {_EVENT}, 'Unknown' AS event_size, false AS is_sold_out, {AS_OF_SQL} AS created_at, {_LINKS} AS links
@@ -115,7 +133,7 @@ UPSERT_VENUES_SQL = f"""
     WHERE city_id IS NOT NULL AND venue_id IS NULL"""
 
 LINK_RESTAURANTS_SQL = f"""
-    SELECT events_id, restaurant_id, false AS is_new FROM event_restaurants
+    SELECT DISTINCT events_id, restaurant_id, false AS is_new FROM event_restaurants
     UNION ALL
     SELECT events_id, restaurant_id, true FROM ({NEW_LINKS_SQL})"""
 

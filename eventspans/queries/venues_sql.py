@@ -170,3 +170,14 @@ IMPLAUSIBLE_COORDINATES_SQL = f"""
         WHEN NOT ({on_earth_sql("y", "x")}) THEN 'out_of_range'
         WHEN north IS NOT NULL AND {metres_sql("y", "x", "north", "east")} > 50000 THEN 'far_from_city' END AS problem
     FROM offers LEFT JOIN centres USING (city) WHERE problem IS NOT NULL"""
+
+# The trial database holds neither NaN nor infinity.
+DATABASE_BACKFILL_COORDINATES_SQL = f"""
+    WITH finite AS MATERIALIZED (
+        SELECT * REPLACE (if(isfinite(latitude), latitude, NULL) AS latitude,
+            if(isfinite(longitude), longitude, NULL) AS longitude)
+        FROM venues),
+    filed AS MATERIALIZED (WITH venues AS (FROM finite) FROM ({BACKFILL_BY_NAME_SQL})),
+    searched AS (WITH venues AS (SELECT * EXCLUDE (from_line) FROM filed) FROM ({GEOCODE_BACKFILL_SQL}))
+    SELECT s.* EXCLUDE (filled), CASE WHEN from_line IS NOT NULL THEN 'file' WHEN filled THEN 'search' END AS source
+    FROM searched s JOIN filed f ON f.id = s.id"""

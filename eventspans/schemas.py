@@ -75,6 +75,7 @@ INPUT_TABLES: dict[str, Schema] = {
     "gazetteer": {"address": "string", "hit_rank": "int", "lat": "string", "lon": "string"},
     "coordinate_lines": {"line_no": "bigint", "line": "string"},
 }
+INPUT_TABLES["capped_pages"] = INPUT_TABLES["feed_pages"] | {"window_end": "date", "search_id": "bigint"}
 
 TABLES = STORE_TABLES | INPUT_TABLES
 

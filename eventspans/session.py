@@ -17,8 +17,6 @@ SETTINGS = {
     # A load is many short queries, repeated for each snapshot. These two cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Without this, a response that repeats a JSON key is set aside as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # No row is ever too late for the streams, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

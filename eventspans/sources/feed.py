@@ -1,5 +1,7 @@
 """Paging through the listing feed. Requests are spread over executors, and each is paged through in order."""
 
+import logging
+import math
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import count, groupby, islice
@@ -11,8 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.functions.feed_json import decode_page
+from eventspans.operators.keys import lookup
+from eventspans.operators.pages import PAGE_KEY, mark_reached, parse_pages
+from eventspans.scratch import materialize
 from eventspans.sources.landing import PAGE_DDL, Landing
 
+log = logging.getLogger(__name__)
+
 REQUEST = ["request_id", "snapshot", "window_start", "city"]
 RESPONSES_PER_BATCH = 256
 
@@ -38,35 +45,65 @@ class Response(NamedTuple):
 
 # Fetches one page, given the request's columns and the page number. None means that no answer came.
 Fetch = Callable[[dict, int], Response | None]
+# Asks for the pages of one request in order, and gives a row for each.
+Paging = Callable[[dict, Fetch], Iterator[dict]]
 # Turns requests into the responses to all the pages asked for.
 Feed = Callable[[DataFrame], DataFrame]
 
 
-def crawl(requests: DataFrame, feed: Feed, landing: Landing, instalments: int = 1) -> None:
-    """Land the responses to every request that has none landed yet.
+def crawl(requests: DataFrame, feed: Feed, landing: Landing, instalments: int = 4, most_requests: float = 5000) -> int:
+    """Land the responses to every request that has none landed yet. Returns how many requests broke off unanswered.
 
-    A request lands whole or not at all, so running this again after a stop fetches only what is missing. With
-    several `instalments`, each lands by itself and a stop costs only the one under way.
+    Requests are fetched in several `instalments`, and in more if each would hold over `most_requests`. An instalment
+    lands whole or not at all. So a stop costs only the one under way, and running this again fetches what is missing.
     """
-    landed = landing.pages().join(requests.select("snapshot").distinct(), "snapshot", "left_semi")
-    pending = requests.join(landed.select("request_id").distinct(), "request_id", "left_anti")
+
+    def landed() -> DataFrame:
+        return landing.pages().join(requests.select("snapshot").distinct(), "snapshot", "left_semi")
+
+    pending = materialize(requests.join(landed().select("request_id").distinct(), "request_id", "left_anti"))
+    waiting = pending.count()
+    instalments = min(max(instalments, math.ceil(waiting / most_requests)), waiting)
     for instalment in range(instalments):
         landing.land(feed(pending.where(F.pmod(F.xxhash64("request_id"), F.lit(instalments)) == instalment)))
 
+    unanswered = landed().where("status IS NULL").join(requests, "request_id", "left_semi").count()
+    log.info("fetched %d requests; %d of all broke off without an answer", waiting, unanswered)
+    return unanswered
+
+
+def page_through(request: dict, fetch: Fetch) -> Iterator[dict]:
+    """Ask for pages from 0, each once, until one fails or is empty or the declared page count is passed.
+
+    A page that gets no answer, or for which `fetch` raises, gives a row without a status and ends only this request.
+    Its body names the type of error. The message is left out, since it may quote an address with a key in it.
+    """
+    for page in count():
+        try:
+            status, body, fetched_at = fetch(request, page) or (None, None, None)
+        except Exception as error:
+            status, body, fetched_at = None, type(error).__name__, None
+        fetched_at = fetched_at or datetime.now(timezone.utc).replace(tzinfo=None)
+        yield request | {"page": page, "status": status, "body": body, "fetched_at": fetched_at}
+        listings, total_pages, _ = decode_page(body if status == 200 else None)
+        if not listings or total_pages is None or page >= total_pages:
+            return
+
 
-def live_feed(fetch: Fetch, connections: int) -> Feed:
+def live_feed(fetch: Fetch, connections: int, paging: Paging = page_through) -> Feed:
     """A feed that calls `fetch` on executors, from at most `connections` tasks at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_batches(row for request in _to_rows(batches) for row in page_through(request, fetch))
+        return _to_batches(row for request in _to_rows(batches) for row in paging(request, fetch))
 
     return lambda requests: requests.repartition(connections, "request_id").mapInArrow(run, PAGE_DDL)
 
 
-def recorded_feed(recording: DataFrame) -> Feed:
+def recorded_feed(recording: DataFrame, paging: Paging = page_through) -> Feed:
     """A feed that answers from saved responses, to repeat a crawl without the network.
 
     Each request is sorted in front of its recorded pages, which are then read one at a time as they are asked for.
+    Pages that paging cannot reach are left out beforehand, so they never get to Python.
     """
 
     def replay(rows: Iterator[dict]) -> Iterator[dict]:
@@ -77,15 +114,17 @@ def recorded_feed(recording: DataFrame) -> Feed:
             return Response(row["status"], row["body"], row["fetched_at"]) if row and row["page"] == page else None
 
         if request["page"] is None:
-            yield from page_through(request, fetch)
+            yield from paging(request, fetch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_request = groupby(_to_rows(batches), itemgetter("request_id"))
         return _to_batches(row for _, rows in by_request for row in replay(rows))
 
-    pages = recording.where("page >= 0").dropDuplicates(["request_id", "page"])
+    reachable = materialize(mark_reached(parse_pages(recording)).where("reached").select(*PAGE_KEY).distinct())
+    pages = materialize(lookup(recording, reachable, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY))
     return lambda requests: (
-        pages.unionByName(requests.select(*REQUEST), allowMissingColumns=True)
+        pages.join(requests, "request_id", "left_semi")
+        .unionByName(requests, allowMissingColumns=True)
         .repartition("request_id")
         .sortWithinPartitions("request_id", F.asc_nulls_first("page"))
         .mapInArrow(run, PAGE_DDL)
@@ -97,23 +136,6 @@ def recorded_requests(recording: DataFrame) -> DataFrame:
     return recording.select(*REQUEST).dropDuplicates(["request_id"])
 
 
-def page_through(request: dict, fetch: Fetch) -> Iterator[dict]:
-    """Ask for pages from 0, each once, until one fails or is empty or the declared page count is passed.
-
-    A page that gets no answer, or a network error, gives a row without a status and ends only this request.
-    """
-    for page in count():
-        try:
-            status, body, fetched_at = fetch(request, page) or (None, None, None)
-        except OSError:
-            status = body = fetched_at = None
-        fetched_at = fetched_at or datetime.now(timezone.utc).replace(tzinfo=None)
-        yield request | {"page": page, "status": status, "body": body, "fetched_at": fetched_at}
-        listings, total_pages = decode_page(body if status == 200 else None)
-        if not listings or total_pages is None or page >= total_pages:
-            return
-
-
 def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

@@ -5,13 +5,14 @@ marker there. A write that stops halfway is never read, and nothing is overwritt
 are not disturbed and no atomic rename is needed. A table takes one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventspans.schemas import Schema, ddl
+from eventspans.scratch import materialize
 from eventspans.sources import files
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -94,7 +95,16 @@ class Table(_Versions):
         return self._write(rows, self.next_folder("full", tag))
 
     def update(self, rows: DataFrame, changed: str) -> DataFrame:
-        """Bring the table up to `rows`. Files cannot be edited, so not only the `changed` ones are written."""
+        """Bring the table up to `rows`, and return them. It is written anew only if a `changed` row's id is stored."""
+        changes = materialize(rows.where(changed))
+        if changes.isEmpty():
+            return rows
+        if self.read().join(changes, "id", "left_semi").isEmpty():
+            return rows.where(f"NOT ({changed})").union(self.append(changes))
+        return self.replace(rows)
+
+    def fill(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Take the `columns` of those `rows` that are `filled`. Files cannot be edited, so all rows are written."""
         return self.replace(rows)
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventspans.operators.coordinates import numeric_point
 from eventspans.operators.dimensions import with_place
-from eventspans.operators.events import unknown_performances
+from eventspans.operators.events import stored_runs, unknown_performances
 from eventspans.operators.intervals import covered_days, merge_intervals, single_days, span_dates
 from eventspans.operators.keys import drop_null_keys
 from eventspans.operators.names import with_venue
 from eventspans.schemas import SERIES, Tables
 from eventspans.sources.tables import KeyedTable, Table
-from eventspans.streaming.runner import start, upsert_once
+from eventspans.streaming.runner import per_edition, start, upsert_once
 
 
 def announcements_table(spark: SparkSession, path: str) -> Table:
@@ -32,9 +32,11 @@ def announce_listings(
 
     def announce(batch: DataFrame, _: int) -> None:
         events = with_place(tables["event_facts"], tables["venues"], tables["cities"])
+        runs = per_edition(stored_runs(events), f"{checkpoint}/stored_runs")
         announced = table.read().withColumnRenamed("venue", "location")
-        fresh = unknown_performances(batch, tables["venue_aliases"], events, announced)
-        table.append(fresh.withColumnRenamed("location", "venue"))
+        fresh = unknown_performances(batch, tables["venue_aliases"], runs, announced)
+        # In date order, so that Parquet's statistics let later batches skip the months they do not need.
+        table.append(fresh.withColumnRenamed("location", "venue").sortWithinPartitions("start_date"))
 
     return start(listings.writeStream.foreachBatch(announce), checkpoint, every)
 

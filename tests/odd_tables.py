@@ -70,6 +70,31 @@ LINES = [
 ]
 
 
+def _capped_pages(random: Random) -> list[dict]:
+    """Answers for every part of a few short windows. Their totals do not add up, and some are recorded twice."""
+    rows, start = [], date(2024, 1, 28)
+    windows = [(n, first, last) for n in range(12) for last in range(n % 5 + 1) for first in range(last + 1)]
+    for request_id, (search, first, last) in enumerate(windows + random.sample(windows, 20)):
+        totals = {"totalElements": random.choice([0, 4, 1000, 1001, 5000, 5000, None, "1001"])}
+        for page in random.choices(range(7), [3, 2, 2, 2, 2, 2, 1], k=14):
+            totals["totalPages"] = random.choice([1, 9, 9, 9, 9, None])
+            body = json.dumps({"_embedded": {"events": [{}] * random.choice([0, 2, 2, 2, 2, 2])}, "page": totals})
+            row = {
+                "request_id": request_id,
+                "page": page,
+                "search_id": search,
+                "snapshot": start,
+                "window_start": start + timedelta(first),
+                "window_end": start + timedelta(last),
+                "city": "Ås",
+                "fetched_at": datetime(2024, 1, 28),
+                "status": random.choice([200] * 12 + [429]),
+                "body": random.choice([body] * 12 + [body[:-1], None]),
+            }
+            rows.append(next((old for old in rows if (old["request_id"], old["page"]) == (request_id, page)), row))
+    return rows
+
+
 def build(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     pick = random.choice
@@ -86,6 +111,7 @@ def build(seed: int) -> dict[str, list[dict]]:
     busy_venue = {"id": "0", "name": "Hall X", "cities_id": min(city_ids[:2]), "latitude": None, "longitude": None}
     links = {(pick([*event_ids, "gone"]), pick([*restaurant_ids[:6], "gone"])) for _ in range(900)}
     return {
+        "capped_pages": _capped_pages(Random(seed)),
         "cities": [{"id": i, "name": name, "created_at": pick(TIMES)} for i, name in zip(city_ids, city_names)],
         "categories": [
             {"id": i, "name": name, "description": pick(["", "text", None]), "created_at": pick(TIMES)}

@@ -46,15 +46,34 @@ def test_a_stop_while_merging_venues_leaves_no_event_without_its_venue(store_wit
     assert_same_rows(store["event_facts"].select("id", "location_id"), [("a", "v1"), ("b", "v1")])
 
 
-def test_repeating_a_load_after_its_venue_was_renamed_reuses_no_id(spark, store_with):
-    chain = [{"raw_name": "Hall X", "canonical": "Hall Y"}, {"raw_name": "Hall Y", "canonical": "Hall Z"}]
-    store = store_with(venue_aliases=chain)
+def test_a_renamed_venue_s_id_is_not_given_out_again(spark, store_with):
+    store = store_with()
     spans = build_spans(frame(spark, "occurrences", occurrences({})), store["venue_aliases"])
     load_spans(spans, store, AS_OF)
-    repairs.apply_aliases(store)
+    repairs.apply_aliases(store, frame(spark, "venue_aliases", [{"raw_name": "Hall X", "canonical": "Hall Z"}]))
     load_spans(spans, store, AS_OF)
-    assert store["venues"].select("id").distinct().count() == 2
-    assert store["event_facts"].select("id").distinct().count() == 2
+    for table in ["venues", "event_facts"]:
+        assert store[table].select("id").distinct().count() == store[table].count()
+
+
+def test_tidying_leaves_nothing_to_load_again_or_to_tidy_again(spark, sample_dir):
+    tables = Archive(spark, sample_dir)
+    store, spans = tables.trial_store(), build_spans(tables["occurrences"], tables["venue_aliases"])
+    load_spans(spans, store, AS_OF)
+    repairs.tidy(store)
+    tidied = {name: store[name] for name in ["venues", "event_facts", "event_restaurants"]}
+    repairs.tidy(store)
+    for name, rows in tidied.items():
+        assert_same_rows(store[name], rows)
+    load_spans(spans, store, AS_OF)
+    assert [store[name].count() for name in tidied] == [rows.count() for rows in tidied.values()]
+
+
+def test_a_search_returns_how_many_venues_it_missed(spark, store_with, tmp_path):
+    venues = [{"id": name, "name": name, "cities_id": "c"} for name in "ABC"]
+    store = store_with(venues=venues, cities=[{"id": "c", "name": "Ås"}])
+    gazetteer = frame(spark, "gazetteer", [{"address": "A,Ås,norway", "hit_rank": 1, "lat": "1", "lon": "2"}])
+    assert repairs.backfill_from_gazetteer(gazetteer, store, str(tmp_path / "hits")).missed == 2
 
 
 def test_extending_events_touches_only_their_ends_and_only_once(spark, odd_dir):

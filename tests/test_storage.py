@@ -60,15 +60,25 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
     assert (len(table.folders()), table.last_tag()) == (2, "3")
 
 
-def test_exporting_a_month_again_replaces_only_that_month(store_with, tmp_path):
+def test_exporting_a_month_again_replaces_only_that_month(spark, store_with, tmp_path):
     def export(months=(), **starts):
         events = [{"id": event, "start_date": start} for event, start in starts.items()]
-        return export_catalog(store_with(event_facts=events), str(tmp_path), months).select("id", "month")
+        export_catalog(store_with(event_facts=events), str(tmp_path), months)
+        return spark.read.parquet(str(tmp_path)).selectExpr("id", "left(month, 7)")
 
     export(march=day(1), april=day(40), undated=None)
     changed = export(["2024-03", "undated"], new_march=day(2), new_april=day(41))
     assert_same_rows(changed, [("new_march", "2024-03"), ("april", "2024-04")])
     assert_same_rows(export(may=day(70)), [("may", "2024-05")])
+    assert [path.name for path in tmp_path.glob("month=*")] == ["month=2024-05"]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 1
+
+
+def test_an_update_writes_no_more_than_it_has_to(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"id": "bigint"})
+    for rows, changed in [(2, "true"), (2, "false"), (3, "id = 2"), (3, "id = 0")]:
+        assert table.update(spark.range(rows), changed).count() == table.read().count() == rows
+    assert [path.suffix for path in sorted(tmp_path.iterdir())] == [".append", ".append", ".full"]
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -112,6 +122,23 @@ def test_a_task_that_commits_twice_adds_its_rows_to_the_database_once(spark):
         assert_same_rows(database["cities"], frame(spark, "cities", stored + added))
 
 
+def test_a_text_that_does_not_fit_fails_the_write_instead_of_being_cut(spark):
+    with trial_database(spark, {"categories": frame(spark, "categories", [])}) as database:
+        database.execute('CREATE TABLE cities ("id" VARCHAR(36), "name" VARCHAR(3), "created_at" TIMESTAMP)')
+        for table, name in [("cities", "Ås  "), ("categories", "😀" * 20_000)]:
+            with pytest.raises(ValueError, match="too long for name"):
+                database.table(table).append(frame(spark, table, [{"id": "a", "name": name}, {"id": "b"}]))
+            assert database[table].isEmpty()
+
+
+def test_filling_a_database_spares_a_position_that_was_set_meanwhile(spark):
+    with trial_database(spark, {"venues": frame(spark, "venues", [{"id": "a"}, {"id": "b", "longitude": 9}])}) as store:
+        offers = frame(spark, "venues", [{"id": each, "name": "x", "latitude": 1, "longitude": 2} for each in "abc"])
+        store.table("venues").fill(offers.withColumn("filled", F.lit(True)), ["latitude", "longitude"])
+        stored = store["venues"].select("id", "name", "latitude", "longitude")
+        assert_same_rows(stored, [("a", None, 1.0, 2.0), ("b", None, None, 9.0)])
+
+
 def test_a_database_does_not_show_its_credentials(spark):
     # The password is made up for this test.
     assert "made-up" not in repr(Database(spark, "jdbc:none:db;password=made-up", {"password": "made-up"}))

@@ -9,6 +9,7 @@ from eventspans.schemas import TABLES, ddl
 from eventspans.sources.landing import Landing
 from eventspans.streaming import listings, pages
 from eventspans.streaming.loading import import_log, import_snapshots, link_events
+from eventspans.streaming.runner import per_edition
 from tests.support import (
     SNAPSHOT,
     assert_same_rows,
@@ -165,3 +166,12 @@ def test_a_running_import_picks_up_a_snapshot_that_lands_later(spark, store_with
     finally:
         stream.stop()
     assert store["event_facts"].count() == 1
+
+
+def test_what_a_stream_derives_from_a_table_is_built_once_per_edition(spark, store_with, tmp_path):
+    store = store_with(cities=[{"id": "a"}])
+    for added, editions in [([], 1), ([], 1), ([{"id": "b"}], 2), ([], 2)]:
+        if added:
+            store.table("cities").append(frame(spark, "cities", added))
+        assert per_edition(store["cities"].select("id"), str(tmp_path)).count() == editions
+        assert len(list(tmp_path.iterdir())) == editions
