@@ -110,7 +110,8 @@ def possible_links(texts: DataFrame, shingle_words: int, percent: int) -> DataFr
     # A pair of different nodes has an end outside the shingle's largest node, so only those ends look for partners.
     by_node = entries.groupBy("shingle", "node").count()
     largest = by_node.groupBy("shingle").agg(F.expr("max((count, node)).node AS top"))
-    seekers = lookup(entries, largest, ["shingle"], "inner").where("node <> top")
+    # Two joins in a row on one key would share a shuffle, whose hot partitions Spark could then not split.
+    seekers = materialize(lookup(entries, largest, ["shingle"], "inner").where("node <> top"))
     # They first learn which sizes can suit them, so that they never meet the entries of any other size.
     theirs = entries.toDF("shingle", "other", "b", "other_size", "other_reach", "other_parity")
     sizes = theirs.groupBy("shingle", "other_size").agg(F.max("other_reach").alias("best_reach"))
