@@ -1,6 +1,6 @@
 """Date windows and the requests planned from them."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 import pytest
@@ -35,15 +35,23 @@ def test_contiguous_windows_tile_the_horizon(spark, step_months):
     assert all(end + timedelta(1) == start for (_, end), (start, _) in pairwise(tiles))
 
 
-def test_fitted_windows_stay_under_the_limit_where_a_day_can(spark):
-    per_day = {1: 2, 2: 1, 3: 1, 5: 4, 9: 3, 400: 1}
-    listings = occurrences(*({"start_date": day(number)} for number, count in per_day.items() for _ in range(count)))
+def test_windows_are_fitted_to_the_latest_run_that_asked_for_each_utc_day(spark):
+    first_run, planned = date(2024, 1, 1), date(2024, 3, 1)
+    # The later run's windows leave out 1 to 27 March, so the busy fifth is known from the first run alone.
+    per_day = {(first_run, 5): 250, (first_run, 30): 150, (SNAPSHOT, 30): 60, (SNAPSHOT, 31): 50, (planned, 9): 500}
+    starts = [
+        {"snapshot": run, "start_date": day(number + 1), "starts_at": datetime.combine(day(number), time(23, 30))}
+        for (run, number), count in per_day.items()
+        for _ in range(count)
+    ]
+    cities = frame(spark, "city_settings", [{"city": "Nordvik", "is_active": True}, {"city": "Ås", "is_active": False}])
+    fitted = fitted_windows([planned], frame(spark, "occurrences", occurrences(*starts)), cities, limit=200)
+    # No run has asked for July or August, whose days count as the average known one: 360 / 122, rounded up.
     assert_same_rows(
-        fitted_windows(frame(spark, "occurrences", listings), limit=3).drop("snapshot", "city"),
+        fitted.drop("snapshot", "city"),
         [
-            (SNAPSHOT, day(2), 3, False),
-            (day(3), day(4), 1, False),
-            (day(5), day(8), 4, True),
-            (day(9), date(2024, 7, 27), 3, False),
+            (day(1), day(29), 250, 0, True),
+            (day(30), date(2024, 7, 30), 200, 30, False),
+            (date(2024, 7, 31), date(2024, 8, 31), 96, 32, False),
         ],
     )
