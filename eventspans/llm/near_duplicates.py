@@ -173,10 +173,15 @@ def _connect_spokes(ids: DataFrame, spokes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The classes (`id`, `node`) in buckets with several nodes. A bucket of two has had its only pair compared."""
-    placed = lookup(members.where("members > 2").select("bucket", "id"), nodes, ["id"])
-    mixed = placed.groupBy("bucket").agg(F.expr("min(node) <> max(node) AS mixed")).where("mixed")
-    return lookup(placed, mixed, ["bucket"], "left_semi").select("id", "node").distinct()
+    """The classes (`id`, `node`) around centres whose buckets hold several nodes.
+
+    A class meets one centre in many tables, so a centre's buckets are judged together. A bucket of two has had its
+    only pair compared.
+    """
+    around = members.where("members > 2").selectExpr("id", "centre.id AS centre").distinct()
+    placed = lookup(around, nodes, ["id"])
+    mixed = placed.groupBy("centre").agg(F.expr("min(node) <> max(node) AS mixed")).where("mixed")
+    return lookup(placed, mixed, ["centre"], "left_semi").select("id", "node").distinct()
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
