@@ -22,8 +22,9 @@ from eventspans.operators.dimensions import (
     with_city_name,
     with_place,
 )
-from eventspans.operators.events import NAMED_KEY, VenueScope, first_loads, new_events, resolve_ids, starting_like
+from eventspans.operators.events import NAMED_KEY, VenueScope, first_loads, new_events, resolve_ids
 from eventspans.operators.keys import lookup
+from eventspans.operators.pruning import in_months_of
 from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import lasting_offers, merge_venues, offered_venues
 from eventspans.schemas import Tables
@@ -93,9 +94,9 @@ def upsert_venues(offered: DataFrame, store: AnyStore, created_at: Column) -> Ve
 
 
 def add_events(spans: DataFrame, store: AnyStore, created_at: Column, venue_scope: VenueScope = "city") -> DataFrame:
-    """Insert the spans that the store can place and does not hold yet."""
+    """Insert the spans that the store can place and does not hold yet. Events of other months are not read."""
     resolved = resolve_ids(spans, store["cities"], store["categories"], store["venues"], venue_scope)
-    stored = starting_like(store["event_facts"], spans)
+    stored = in_months_of(store["event_facts"], spans)
     return store.table("event_facts").append(new_events(resolved, stored, created_at))
 
 

@@ -9,6 +9,9 @@ from eventspans.scratch import work_folder
 from eventspans.sources.landing import Landing
 from eventspans.sources.tables import Table
 
+# The two tables that grow with history, and the column by which a batch finds its part of each.
+CLUSTERING = {"event_facts": "start_date", "event_restaurants": "events_id"}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -55,4 +58,4 @@ class Store:
 
     def table(self, name: str) -> Table:
         seed = self.seed.location(name) if self.seed else None
-        return Table(self.spark, f"{self.path}/{name}", STORE_TABLES[name], seed)
+        return Table(self.spark, f"{self.path}/{name}", STORE_TABLES[name], seed, clustered_by=CLUSTERING.get(name))

@@ -52,11 +52,22 @@ class Table(_Versions):
     Written rows may carry columns beyond the schema, such as a note on what changed. Those come back from the
     write but not from `read`. A `tag` names a write, so that a job can tell after a restart that it was made.
     Appends are folded into one full version whenever a reader would have to open more than `max_folders`.
+
+    A full version is sorted by the column `clustered_by`, and an append within each file. A filter on that column
+    then skips files and pages by their statistics. Ties are ordered by hash, so a hot value spreads over files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, seed: str | None = None, max_folders: int = 256):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        seed: str | None = None,
+        max_folders: int = 256,
+        clustered_by: str | None = None,
+    ):
         super().__init__(spark, path, schema)
-        self.seed, self.max_folders = seed, max_folders
+        self.seed, self.max_folders, self.clustered_by = seed, max_folders, clustered_by
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
@@ -85,6 +96,7 @@ class Table(_Versions):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, and return them as read back."""
+        rows = rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows
         written = self._write(rows, self.next_folder("append", tag))
         if self._next_number() > self.max_folders and len(self.folders()) > self.max_folders:
             self.replace(self.read())
@@ -92,6 +104,7 @@ class Table(_Versions):
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as read back. They may be derived from the table itself."""
+        rows = rows.sort(self.clustered_by, F.xxhash64(*self.schema)) if self.clustered_by else rows
         return self._write(rows, self.next_folder("full", tag))
 
     def update(self, rows: DataFrame, changed: str) -> DataFrame:

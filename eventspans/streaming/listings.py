@@ -21,7 +21,8 @@ from eventspans.streaming.runner import per_edition, start, upsert_once
 
 
 def announcements_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, {"city": "string", "venue": "string", "name": "string", "start_date": "date"})
+    schema = {"city": "string", "venue": "string", "name": "string", "start_date": "date"}
+    return Table(spark, path, schema, clustered_by="start_date")
 
 
 def announce_listings(
@@ -35,8 +36,7 @@ def announce_listings(
         runs = per_edition(stored_runs(events), f"{checkpoint}/stored_runs")
         announced = table.read().withColumnRenamed("venue", "location")
         fresh = unknown_performances(batch, tables["venue_aliases"], runs, announced)
-        # In date order, so that Parquet's statistics let later batches skip the months they do not need.
-        table.append(fresh.withColumnRenamed("location", "venue").sortWithinPartitions("start_date"))
+        table.append(fresh.withColumnRenamed("location", "venue"))
 
     return start(listings.writeStream.foreachBatch(announce), checkpoint, every)
 
