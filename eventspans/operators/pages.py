@@ -4,7 +4,7 @@ Paging through a request starts at page 0. It goes on to the next page while the
 next number is at most the page count it declares. Pages beyond the point where paging stops are ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.functions.feed_json import audience_label, enclose_body, flat_listings, json_integer, page_document
@@ -115,6 +115,11 @@ def valid_listings(pages: DataFrame, accept_boolean: bool = False) -> DataFrame:
     )
 
 
+def arrival_order() -> Column:
+    """One number that sorts like `LISTING_KEY`. Unlike a struct, it can be the buffer of a hash aggregate."""
+    return F.expr(f"CAST(request_id AS decimal(19, 0)) * {1 << 62} + (shiftleft(bigint(page), 31) + listing_index)")
+
+
 def rejects(pages: DataFrame) -> DataFrame:
     """The pages and listings that cannot be imported, with `reason` and `json`. A page has `listing_index` -1."""
     bad_listings = explode_events(pages).where("reject IS NOT NULL")
