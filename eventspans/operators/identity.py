@@ -1,8 +1,8 @@
 """One lasting identity per real show, however the feed bills it over time.
 
 A performance is a name at a venue on a day. A billing is all performances with the same city, venue and name,
-ignoring case and punctuation. Billings are tied only on evidence that involves a common day, so an everyday title
-that is on at many venues stays many shows. A show is a set of billings connected by such ties.
+ignoring case and punctuation. Billings are tied only on evidence that involves a common day or venue, so an everyday
+title that is on at many venues stays many shows. A show is a set of billings connected by such ties.
 """
 
 from typing import NamedTuple
@@ -31,6 +31,9 @@ REGISTER_SCHEMA = {
     "first_show_id": "string",
 }
 
+# A show that is billed anew comes back in the snapshot that withdraws it, or in the next.
+_HANDOVER_SNAPSHOTS = 2
+
 _STATUS = """CASE
     WHEN last_seen = latest THEN 'listed'
     WHEN show_last_seen IS DISTINCT FROM last_seen THEN IF(hall_last_seen <=> show_last_seen, 'renamed', 'moved')
@@ -96,6 +99,16 @@ def merged_ids(register: DataFrame) -> DataFrame:
     return register.where("first_show_id <> show_id").selectExpr("first_show_id AS retired_id", "show_id").distinct()
 
 
+def judge_pairs(pairs: DataFrame, occurrences: DataFrame, aliases: DataFrame, performances: DataFrame) -> DataFrame:
+    """Add whether the listings `seq_a` and `seq_b` are `predicted` to be one show. Null if either has no show."""
+    ends = pairs.selectExpr("explode(array(seq_a, seq_b)) AS seq").distinct()
+    listings = with_venue(occurrences.select("seq", *PERFORMANCE).join(ends, "seq", "left_semi"), aliases)
+    key = ["city", "venue", "name", "start_date"]
+    shows = materialize(lookup(listings, performances, key, "inner").groupBy("seq").agg(F.min("show_id")))
+    both = lookup(lookup(pairs, shows.toDF("seq_a", "_a"), ["seq_a"]), shows.toDF("seq_b", "_b"), ["seq_b"])
+    return both.withColumn("predicted", F.expr("_a = _b")).drop("_a", "_b")
+
+
 def _extend_register(register: DataFrame, billings: DataFrame, ties: DataFrame) -> DataFrame:
     """A show keeps its oldest registered id. Only a show of new billings alone gets a new one."""
     new = billings.join(register, "billing", "left_anti").selectExpr("billing", "billing AS founder", "known_since")
@@ -143,17 +156,19 @@ def _with_turns(performances: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Add the snapshots that a performance was `added_in` and finally `dropped_in`, and all its `withdrawals`.
 
     Only those count that asked for its day and got any listing for its city, so a skipped city cancels nothing.
+    A withdrawal is a `snapshot` that lacks the performance, with the number of others that `waited` since it was seen.
     """
     answered = occurrences.groupBy("city").agg(F.collect_set("snapshot").alias("answered"))
     witnesses = "array_intersect(asked_by, answered)"
-    # The first witness after each sighting, or the very first for a performance that is only stored.
-    following = f"""transform(coalesce(seen_in, array(NULL)),
-        seen -> get(filter({witnesses}, snapshot -> seen IS NULL OR snapshot > seen), 0))"""
+    # The first witnesses after each sighting, or the very first for a performance that is only stored.
+    following = f"""flatten(transform(coalesce(seen_in, array(NULL)), seen -> transform(
+        slice(filter({witnesses}, snapshot -> seen IS NULL OR snapshot > seen), 1, {_HANDOVER_SNAPSHOTS}),
+        (snapshot, waited) -> named_struct('snapshot', snapshot, 'waited', waited))))"""
     return lookup(performances, answered, ["city"]).selectExpr(
         "* EXCEPT (asked_by, answered)",
         f"IF(get({witnesses}, 0) < first_seen, first_seen, NULL) AS added_in",
         f"get(filter({witnesses}, snapshot -> last_seen IS NULL OR snapshot > last_seen), 0) AS dropped_in",
-        f"array_except(array_compact({following}), coalesce(seen_in, array())) AS withdrawals",
+        f"filter({following}, turn -> array_contains(seen_in, turn.snapshot) IS NOT TRUE) AS withdrawals",
     )
 
 
@@ -196,26 +211,39 @@ def _same_spot(performances: DataFrame) -> DataFrame:
 
 
 def _handovers(performances: DataFrame, billings: DataFrame) -> DataFrame:
-    """Ties from a billing that a snapshot withdraws altogether to the one it brings in for the same day.
+    """Ties from a billing that a snapshot withdraws altogether to one that it, or the next snapshot, brings in.
 
-    The newcomer has the same title at another venue, or is at the same venue and keeps half the title's words.
+    Of day, venue and title, the newcomer keeps two. On the same day at the same venue, half the old title's words
+    must stay. Otherwise the titles share two adjacent words, and either two thirds of the longer or all the shorter.
     Where several leave or arrive at once, it is not clear which became which, and no tie is made.
     It does not matter whether a later snapshot brings the old billing back.
     """
-    lifetimes = billings.select("billing", "listed_in")
+    waits = f"sequence(0, {_HANDOVER_SNAPSHOTS - 1})"
+    arrivals = f"transform({waits}, waited -> named_struct('snapshot', added_in, 'waited', waited))"
+    changing = performances.where("added_in IS NOT NULL OR size(withdrawals) > 0")
+    phrases = "transform(words, (word, i) -> coalesce(word || ' ' || get(words, i + 1), title))"
+    kept = "stack(3, start_date, hall, NULL, start_date, NULL, phrase, NULL, hall, phrase)"
     return (
-        lookup(performances.where("added_in IS NOT NULL OR size(withdrawals) > 0"), lifetimes, ["billing"])
-        .selectExpr("*", "stack(2, true, withdrawals, false, array(added_in)) AS (leaves, turns)")
-        .withColumn("snapshot", F.explode("turns"))
+        lookup(changing, billings.select("billing", "listed_in"), ["billing"])
+        .selectExpr("*", "split(title, ' ') AS words", "explode(array(true, false)) AS leaves")
+        .selectExpr("*", f"inline(IF(leaves, withdrawals, {arrivals}))")
         .where("IF(leaves, NOT array_contains(listed_in, snapshot), snapshot = array_min(listed_in))")
-        .selectExpr("*", "stack(2, 'venue', hall, 'title', title) AS (unchanged, value)")
-        .groupBy("city", "start_date", "snapshot", "unchanged", "value")
+        .selectExpr("*", "struct(billing, array_distinct(words) AS words) AS side", f"explode({phrases}) AS phrase")
+        .selectExpr("*", f"{kept} AS (same_day, same_hall, same_phrase)")
+        .groupBy("city", "snapshot", "waited", "same_day", "same_hall", "same_phrase")
         .agg(
-            F.expr("count(DISTINCT billing) AS billings"),
-            F.expr("max(IF(leaves, struct(billing, array_distinct(split(title, ' ')) AS words), NULL)) AS old"),
-            F.expr("max(IF(leaves, NULL, struct(billing, split(title, ' ') AS words))) AS new"),
+            F.expr("min(side) FILTER (WHERE leaves) AS old"),
+            F.expr("min(side) FILTER (WHERE NOT leaves) AS new"),
+            F.expr("max(billing) FILTER (WHERE leaves) AS last_old"),
+            F.expr("max(billing) FILTER (WHERE NOT leaves) AS last_new"),
+        )
+        .where("old.billing = last_old AND new.billing = last_new")
+        .withColumn("shared", F.expr("array_size(array_intersect(old.words, new.words))"))
+        .where(
+            """IF(same_phrase IS NULL, 2 * shared >= size(old.words),
+                3 * shared >= 2 * greatest(size(old.words), size(new.words))
+                OR shared = least(size(old.words), size(new.words)))"""
         )
-        .where("billings = 2 AND 2 * array_size(array_intersect(old.words, new.words)) >= array_size(old.words)")
         .select("old.billing", "new.billing")
     )
 

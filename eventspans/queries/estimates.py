@@ -12,6 +12,7 @@ from eventspans.models.venue_matching import match_spellings
 from eventspans.operators import sketches
 from eventspans.operators.aliases import stored_names
 from eventspans.operators.dimensions import with_place
+from eventspans.operators.identity import judge_pairs
 from eventspans.operators.similarity import similar_names
 from eventspans.plans.summaries import reconcile_shows, store_series_sketches
 from eventspans.scratch import work_folder
@@ -76,6 +77,14 @@ def reconcile_event_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile_shows(tables["occurrences"], tables, work_folder(spark, "shows"))
 
 
+def check_show_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each pair of listings that staff have spot-checked, with whether reconciling gives both one show id."""
+    tables = Archive(spark, sf_dir)
+    listings = tables["revised_occurrences"]
+    performances = reconcile_shows(listings, tables, work_folder(spark, "shows"))
+    return judge_pairs(tables["show_reviews"], listings, tables["venue_aliases"], performances)
+
+
 def _placed_events(tables: Archive) -> DataFrame:
     return with_place(tables["event_facts"], tables["venues"], tables["cities"])
 

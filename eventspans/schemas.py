@@ -74,7 +74,15 @@ INPUT_TABLES: dict[str, Schema] = {
     },
     "gazetteer": {"address": "string", "hit_rank": "int", "lat": "string", "lon": "string"},
     "coordinate_lines": {"line_no": "bigint", "line": "string"},
+    "show_reviews": {
+        "review_id": "bigint",
+        "seq_a": "bigint",
+        "seq_b": "bigint",
+        "same_show": "boolean",
+        "held_out": "boolean",
+    },
 }
+INPUT_TABLES["revised_occurrences"] = INPUT_TABLES["occurrences"]
 INPUT_TABLES["capped_pages"] = INPUT_TABLES["feed_pages"] | {"window_end": "date", "search_id": "bigint"}
 
 TABLES = STORE_TABLES | INPUT_TABLES

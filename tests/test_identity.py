@@ -8,7 +8,7 @@ import pytest
 from eventspans.operators.identity import merged_ids
 from eventspans.plans.summaries import reconcile_shows, show_register
 from eventspans.queries.common_sql import VENUE_LISTINGS_SQL
-from eventspans.queries.estimates import reconcile_event_identity
+from eventspans.queries.estimates import check_show_identity, reconcile_event_identity
 from eventspans.scratch import work_folder
 from eventspans.sources.store import Archive
 from tests.support import assert_same_rows, day, occurrences, run_sql, write_tables
@@ -107,6 +107,30 @@ def test_a_move_stands_when_the_old_venue_lists_the_title_again(spark, tmp_path)
     assert rows["Hall C", "Revue", day(4)].status == "moved"
 
 
+@pytest.mark.parametrize(
+    ("week", "venue", "name", "on", "shows"),
+    [
+        pytest.param(2, "Hall D", "Open Choir Night", 4, 1, id="moved a snapshot later"),
+        pytest.param(1, "Hall D", "Open Choir Night: the winter songs", 4, 1, id="moved and renamed"),
+        pytest.param(1, "Hall C", "New date: Open Choir Night", 20, 1, id="postponed and renamed"),
+        pytest.param(1, "Hall D", "Red Oak Choir Night", 4, 2, id="another act elsewhere"),
+    ],
+)
+def test_a_withdrawn_show_is_recognised_in_its_new_billing(spark, tmp_path, week, venue, name, on, shows):
+    story = [(WEEKS[0], "Hall C", "Open Choir Night", day(4)), (WEEKS[week], venue, name, day(on))]
+    listings = [dict(zip(["snapshot", "location", "name", "start_date"], row), latitude=None) for row in story]
+    bystander = [{"snapshot": each} for each in WEEKS]
+    found = reconcile_event_identity(spark, write_tables(tmp_path, occurrences=occurrences(*listings, *bystander)))
+    assert found.where("name <> 'Revue'").select("show_id").distinct().count() == shows
+
+
+def test_identities_agree_with_held_out_spot_checks(spark, sample_dir):
+    checks = check_show_identity(spark, sample_dir).collect()
+    assert len(checks) == Archive(spark, sample_dir)["show_reviews"].count()
+    decided = [row for row in checks if row.held_out and row.same_show is not None]
+    assert sum(row.predicted == row.same_show for row in decided) > 0.9 * len(decided)
+
+
 def test_registered_ids_change_only_by_a_recorded_merge_and_never_split(spark, tmp_path):
     story = [(0, "Revue", 1), (0, "Revue VIP", 2), (1, "Revue VIP", 1), (2, "Revue", 5), (2, "Revue VIP", 6)]
     listings = [{"snapshot": WEEKS[week], "name": name, "start_date": day(on)} for week, name, on in story]
