@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets become one class, so exact copies cost nothing further.
 2. Classes meet in buckets, one for each pair of a left and a right half-key.
-3. Every member of a bucket is compared with the bucket's most central one, on full sets, and the links are
-   contracted to connected components. That settles every bucket that now lies within one component.
+3. Every member of a bucket is compared with the bucket's most central one, on full sets, unless the two are linked
+   already. The links are contracted to connected components, which settles every bucket that lies within one.
 4. Members of the other buckets may still be linked with each other. A lossless filter on their rarest shingles says
    which pairs can be. Only those are compared, and their links are contracted in turn.
 
@@ -11,6 +11,7 @@ No bucket is capped, expanded into all its pairs, or gathered in one task. Step
 class and table. Step 4 is exact, so it grows with the number of pairs near the threshold that no centre accounts for.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -51,7 +52,7 @@ def find_near_duplicates(
 
     sizes_fit = f"100 * least(size, centre.size) >= {percent} * greatest(size, centre.size)"
     spokes = members.where(f"id <> centre.id AND {sizes_fit}").selectExpr("id", "centre.id AS other", "centre")
-    nodes = _connect_spokes(texts.select("id").distinct(), materialize(confirm(spokes.distinct(), texts)))
+    nodes = _connect_spokes(texts.select("id").distinct(), spokes, partial(confirm, texts=texts))
 
     unsettled = materialize(texts.join(_unsettled(members, nodes), "id"))
     if not unsettled.isEmpty():
@@ -133,7 +134,7 @@ def _id_filter(ids: DataFrame) -> DataFrame:
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """A row for each class in each `bucket` of two or more, with the bucket's `centre` and number of `members`.
+    """A row for each class and each `centre` of its buckets of two or more, with the `members` of the largest.
 
     A half-key that only one class has is in no shared table key, and is left out before the pairing. The others are
     named by a checksum of who has them, which merges tables that would hold the same buckets. The centre is the
@@ -158,17 +159,22 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     table_keys = "explode(flatten(transform(lefts, l -> transform(rights, r -> xxhash64(l, r)))))"
     placed = keyed.selectExpr("id", "size", "(popularity, copies, size, id) AS rank", f"{table_keys} AS bucket")
     centres = placed.groupBy("bucket").agg(F.max("rank").alias("centre"), F.count("*").alias("members"))
-    return lookup(placed.drop("rank"), centres.where("members > 1"), ["bucket"], "inner")
+    met = lookup(placed.drop("rank"), centres.where("members > 1"), ["bucket"], "inner")
+    return met.groupBy("id", "size", "centre").agg(F.max("members").alias("members"))
 
 
-def _connect_spokes(ids: DataFrame, spokes: DataFrame) -> DataFrame:
+def _connect_spokes(ids: DataFrame, spokes: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each `id` a `node`, shared by all that confirmed `spokes` connect. They need no comparing with each other.
 
-    Each class first merges into its best centre, which leaves few edges for the rounds of contraction.
+    Each class is first compared with its best centre alone, and merges into it. In a group of copies that puts both
+    ends of most other spokes in one node, so their texts need not travel again.
     """
-    hubs = spokes.groupBy("id").agg(F.expr("max(centre).id AS node"))
-    nodes = materialize(ids.join(hubs, "id", "left").selectExpr("id", "coalesce(node, id) AS node"))
-    edges = lookup(lookup(spokes, nodes.toDF("id", "a"), ["id"]), nodes.toDF("other", "b"), ["other"])
+    best = spokes.groupBy("id").agg(F.expr("max(centre).id AS other"))
+    nodes = materialize(ids.join(confirm(best).distinct(), "id", "left").selectExpr("id", "nvl(other, id) AS node"))
+    untried = spokes.select("id", "other").join(best, ["id", "other"], "left_anti")
+    placed = lookup(lookup(untried, nodes.toDF("id", "a"), ["id"]), nodes.toDF("other", "b"), ["other"])
+    merged_centres = nodes.toDF("a", "b").join(nodes.selectExpr("node AS a").distinct(), "a", "left_semi")
+    edges = confirm(materialize(placed.where("a <> b"))).select("a", "b").union(merged_centres)
     return materialize(label_components(nodes, edges))
 
 
@@ -178,7 +184,7 @@ def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
     A class meets one centre in many tables, so a centre's buckets are judged together. A bucket of two has had its
     only pair compared.
     """
-    around = members.where("members > 2").selectExpr("id", "centre.id AS centre").distinct()
+    around = members.where("members > 2").selectExpr("id", "centre.id AS centre")
     placed = lookup(around, nodes, ["id"])
     mixed = placed.groupBy("centre").agg(F.expr("min(node) <> max(node) AS mixed")).where("mixed")
     return lookup(placed, mixed, ["centre"], "left_semi").select("id", "node").distinct()
