@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventspans.schemas import Schema, ddl
-from eventspans.scratch import materialize
 from eventspans.sources import files
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -109,12 +108,11 @@ class Table(_Versions):
 
     def update(self, rows: DataFrame, changed: str) -> DataFrame:
         """Bring the table up to `rows`, and return them. It is written anew only if a `changed` row's id is stored."""
-        changes = materialize(rows.where(changed))
-        if changes.isEmpty():
+        changes, stored = rows.where(changed), self.read().selectExpr("id", "true AS _stored")
+        alters_stored = changes.join(stored, "id", "left").selectExpr("bool_or(_stored IS NOT NULL)").first()[0]
+        if alters_stored is None:
             return rows
-        if self.read().join(changes, "id", "left_semi").isEmpty():
-            return rows.where(f"NOT ({changed})").union(self.append(changes))
-        return self.replace(rows)
+        return self.replace(rows) if alters_stored else rows.where(f"NOT ({changed})").union(self.append(changes))
 
     def fill(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Take the `columns` of those `rows` that are `filled`. Files cannot be edited, so all rows are written."""
