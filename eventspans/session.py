@@ -14,9 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load is many short queries, repeated for each snapshot. These two cut the fixed cost of each.
+    # A load is many short queries, repeated for each snapshot. These cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds classes to its session, so generated code need not be compiled through a per-session class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     # No row is ever too late for the streams, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
