@@ -9,9 +9,12 @@ from typing import NamedTuple
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby s "
-    "samp select small span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr acronym area audio b bdi bdo big button canvas cite code data datalist del dfn em embed font i img input "
+    "ins kbd label link map mark meta meter nobr object output param picture progress q rp rt ruby s samp select small "
+    "source span strike strong sub sup svg time track tt u var video wbr".split()
 )
+# These start a new line of text, but leave the paragraph around them open.
+_WITHIN_PARAGRAPH = _VOID | {"optgroup", "option"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 _ENDED_BY = {
@@ -21,7 +24,6 @@ _ENDED_BY = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "option": {"option"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
 
 _MARKUP = re.compile(
@@ -89,7 +91,7 @@ def parse_html(source: str) -> Page:
         if tag not in _INLINE and not open_tags["svg"]:
             if blocks[-1]:
                 blocks.append([])
-            if not is_end and tag not in _VOID:
+            if not is_end and tag not in _WITHIN_PARAGRAPH:
                 while current.block.tag == "p" or current.block.tag in _ENDED_BY.get(tag, ()):
                     current = close(current.block)
         if not is_end:

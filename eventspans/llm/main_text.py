@@ -16,7 +16,9 @@ from eventspans.llm.columns import over_texts
 from eventspans.llm.html_tree import HEADINGS, Element, Page, parse_html, squeeze
 
 # Tags, ARIA roles and words of class names and ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer form menu nav select svg template video".split()
+)
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "

@@ -50,6 +50,17 @@ def test_references_are_decoded_once_and_white_space_is_squeezed(extract):
     assert extract([page]) == ["a&lt;b cd é😀 1 < 2\ne\nf"]
 
 
+def test_the_choices_of_a_control_within_a_paragraph_are_left_out(extract):
+    choices = "<optgroup label=Order><option>Newest<option>Oldest"
+    pages = [f"<article><p>{FIRST}<{tag}>{choices}</{tag}><p>{SECOND}</article>" for tag in ("select", "datalist")]
+    assert extract(pages) == [f"{FIRST}\n{SECOND}"] * 2
+
+
+def test_media_and_metadata_do_not_split_a_paragraph(extract):
+    insets = ["<picture><source srcset=a><img src=b></picture>", "<video><track>No video</video>", "<meta itemprop=a>"]
+    assert extract([f"<p>{FIRST} {inset} {SECOND}</p>" for inset in insets]) == [f"{FIRST} {SECOND}"] * 3
+
+
 def test_pages_without_an_article_are_empty(extract):
     pages = [None, "", "<", "<p", "<!--", "<script>x", f"<nav>{NOISE}</nav>", LINKS]
     assert extract(pages) == ["", "", "<", "", "", "", "", ""]
