@@ -1,4 +1,4 @@
-"""Running vectorised Python over text columns in bounded memory."""
+"""Column helpers, and running vectorised Python over text columns in bounded memory."""
 
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -27,6 +27,16 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would compute it anew for each element that a lambda sees."""
+    return F.transform(F.array(value), body)[0]
+
+
+def null_safe_key(value: Column) -> Column:
+    """A join key that is never null, tells null from every value, and sorts like the text with null first."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
 def text_chunks(*texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut parallel arrays between rows, into pieces of at most `limit` bytes plus one row. No text is ever cut."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) + 1 for column in texts)

@@ -5,11 +5,11 @@ The choice depends on nothing outside the window. So two texts that share `gram
 sure to share a mark inside that passage, and passages of fewer than `gram` words are never matched.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventspans.llm.columns import let
+
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\x{3040}-\x{9fff}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
@@ -27,7 +27,7 @@ def fingerprint_documents(
     if gram < 1 or window < 1:
         raise ValueError("gram and window must be positive")
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    grams = _let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _roll(hashes, gram))
+    grams = let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _roll(hashes, gram))
     return docs.withColumn(into, _winnow(grams, window))
 
 
@@ -52,17 +52,12 @@ def shared_marks(fingerprint: Column, other: Column) -> Column:
             def position(found: Column) -> Column:
                 return F.when(found["hash"] == mark["hash"], found["position"])
 
-            bisected = _let(F.get(theirs, F.aggregate(strides, F.lit(0), advance)), position)
+            bisected = let(F.get(theirs, F.aggregate(strides, F.lit(0), advance)), position)
             return F.struct(mark["position"], bisected.alias("other_position"))
 
         return F.filter(F.transform(fingerprint, match), lambda pair: pair["other_position"].isNotNull())
 
-    return _let(by_hash, matches)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would compute it anew for each element that a lambda sees."""
-    return F.transform(F.array(value), body)[0]
+    return let(by_hash, matches)
 
 
 def _roll(word_hashes: Column, gram: int) -> Column:
@@ -96,4 +91,4 @@ def _winnow(grams: Column, window: int) -> Column:
         positions = F.array_compact(F.array_distinct(F.transform(ends, choose)))
         return F.transform(positions, lambda at: F.struct(at.alias("position"), F.get(hashes, at).alias("hash")))
 
-    return _let(F.transform(grams, lambda value: value.bitwiseAND(~low_bits)), marks)
+    return let(F.transform(grams, lambda value: value.bitwiseAND(~low_bits)), marks)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.llm.columns import unused_name
+from eventspans.llm.columns import null_safe_key, unused_name
 from eventspans.operators.keys import lookup
 from eventspans.scratch import materialize
 
@@ -80,7 +80,7 @@ def mix_documents(
     """
     keys = [unused_name(docs, f"{into}_key_{axis}") for axis in range(len(margins))]
     size = F.greatest(F.col(tokens).cast("long"), F.lit(0))
-    keyed = docs.withColumns({key: _key(F.col(margin.column)) for key, margin in zip(keys, margins)})
+    keyed = docs.withColumns({key: null_safe_key(F.col(margin.column)) for key, margin in zip(keys, margins)})
     cells = materialize(keyed.groupBy(*keys).agg(F.sum(size).alias("tokens")).where("tokens > 0").hint("rebalance"))
     rates = _rake(cells, dict(zip(keys, margins)), fraction, max_rate, tolerance, max_sweeps)
 
@@ -104,16 +104,11 @@ def _words(text: Column | str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), r"\s")
 
 
-def _key(value: Column) -> Column:
-    """A join key that is never null, and that tells null from every value."""
-    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
-
-
 def _targets(cells: DataFrame, margins: Mapping[str, Margin], fraction: float) -> dict[str, Column]:
     """For each key, the aggregate over the cells of one of its values that gives the tokens wanted of that value."""
     named, claims, sums = {}, {}, []
     for key, margin in margins.items():
-        cases = [F.when(F.col(key) == _key(F.lit(value)), float(share)) for value, share in margin.shares.items()]
+        cases = [F.when(F.col(key) == null_safe_key(F.lit(value)), float(share)) for value, share in margin.shares.items()]
         named[key] = F.coalesce(*cases, F.lit(None).cast("double"))
         claims[key] = F.when(named[key].isNull(), F.pow(F.sum("tokens"), margin.exponent))
         values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"), claims[key].alias("claim"))

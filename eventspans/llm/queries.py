@@ -12,6 +12,8 @@ from eventspans.llm.pii.detector import find_personal_data, fit_detector
 from eventspans.llm.pii.examples import planted_examples
 from eventspans.llm.pii.patterns import BASE_KINDS
 from eventspans.llm.quality import fit_quality, measure_documents, score_quality
+from eventspans.llm.quality_rules import apply_rules, fit_norms, measure_texts
+from eventspans.llm.whitening import fit_whitening, is_finite_vector, whiten
 from eventspans.scratch import materialize
 
 
@@ -88,5 +90,37 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes the fixed rules and is typical of its language and source."""
+    docs = read_table(spark, folder, "documents")
+    measured = materialize(measure_texts(docs).select("doc_id", "lang", "source", "measures"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_rules(measured, fit_norms(measured))
+    return judged.select("doc_id", *(f"measures.{count}" for count in counts), "verdict.*")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened coordinates of each finite embedding, taken in fixed point with 64 steps to the unit.
+
+    `deviation` is a vector's squared distance from the mean times n squared: exact, or null if a long cannot hold it.
+    """
+    finite = read_table(spark, folder, "embeddings").where(is_finite_vector("embedding"))
+    fixed = finite.selectExpr("vec_id", "transform(embedding, entry -> floor(64 * double(entry)) + 1000000) AS x")
+    model = fit_whitening(fixed, "x", components=32)
+    totals = F.lit([int(total) for total in model.totals]).cast("array<long>")
+    offsets = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.rows)), total))
+    deviation = F.aggregate(offsets, F.expr("0L"), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+    whitened = whiten(fixed, model, "x").select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL").select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
