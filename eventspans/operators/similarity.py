@@ -1,10 +1,14 @@
 """Exact joins on nearly equal text. Texts meet only if they share a signature, never because they share a group.
 
+The texts that share a signature are a bucket. Names made from a template crowd into a few, and pairing those would be
+quadratic. So a crowded bucket is split by longer signatures, again and again. No bucket is dropped, and no pair lost.
+
 Spark estimates exploded rows at the size they had before, and would broadcast them. Hence the merge hints.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +18,11 @@ from eventspans.scratch import materialize
 from eventspans.session import shuffle_partitions
 
 MAX_EDITS = 2
-SHORT_TEXT = 32
-CHARACTER_CLASSES = 9
 MIN_SIMILARITY_PERCENT = 80
 
+_SEGMENTS = 6
+_SKETCH_WORDS = 4
+
 
 def within_two_edits(probes: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every `probe` and `target` with equal `keys` whose lower-cased texts are at most two edits apart.
@@ -38,65 +43,82 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, keys: Sequence[str])
 
 
 def edit_candidates(texts: DataFrame) -> DataFrame:
-    """The ids of the probes and targets of one `scope` that may be two edits apart.
+    """The ids of the probes and targets of one `scope` that may be two edits apart."""
+    entries = edit_buckets(texts)
+    probes = entries.where("is_probe").selectExpr("id AS id_a", "signature", "rest AS a").hint("merge")
+    targets = entries.where("NOT is_probe").selectExpr("id AS id_b", "signature", "rest AS b")
+    met = lookup(probes, targets, ["signature"], "inner")
+    return met.where(F.levenshtein("a", "b", MAX_EDITS) >= 0).select("id_a", "id_b").distinct()
+
+
+def edit_buckets(texts: DataFrame) -> DataFrame:
+    """Enter each text in buckets, with the `rest` of it that their `signature` leaves open.
 
-    Two such texts become equal when up to two characters are deleted from each, so a short text signs with all its
-    deletions. A long text has too many. Its characters are sorted into classes instead: two edits involve four classes
-    at most, so it enters a bucket for what is left when any four are removed. Texts from one template crowd such a
-    bucket. Where pairing them would cost more, they sign with the deletions in the part that they do not all share.
+    Cut a target into segments. Two edits touch two of them at most, so a near probe has all the others unchanged. The
+    two thus share a bucket in which their rests are still two edits apart at most. That is the same problem on a third
+    of the text, so a crowded bucket is treated in the same way, once the ends that all its rests share are cut off.
+
+    A resulting bucket holds no more pairs than entries, or else its targets differ in two characters only.
     """
-    # Each row becomes hundreds, so the rows are spread over all tasks however few bytes they take.
-    partitions = shuffle_partitions(texts.sparkSession)
-    masks = [sum(1 << each for each in chosen) for chosen in combinations(range(CHARACTER_CLASSES), 2 * MAX_EDITS)]
-    left_over = f"filter(characters, c -> bit_get(removed, ascii(c) % {CHARACTER_CLASSES}) = 0)"
-    bucketed = materialize(
-        texts.where(F.length("text") > SHORT_TEXT)
-        .repartition(partitions)
-        .selectExpr("*", "split(text, '') AS characters")
-        .selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS removed")
-        .selectExpr("id", "is_probe", f"xxhash64(scope, removed, {left_over}) AS signature")
-    )
-    crowded = materialize(_crowded_buckets(bucketed, texts, len(masks)))
-    short = texts.where(F.length("text") <= SHORT_TEXT + MAX_EDITS).selectExpr("id", "0 AS head", "0 AS tail")
-    shared = short.union(lookup(bucketed, crowded, ["signature"], "inner").select(*short.columns))
-
-    # A position past the end deletes nothing.
-    places = "array_append(sequence(head + 1, greatest(head + 1, length(text) - tail)), length(text) + 2)"
-    kept = "left(text, first - 1) || substr(text, first + 1, second - first - 1) || substr(text, second + 1)"
-    gaps = """array(IF(first <= length(text), first, NULL),
-        IF(first < second AND second <= length(text), second - 1, NULL))"""
-    deletions = (
-        texts.join(shared.groupBy("id").agg(F.expr("min(head) AS head"), F.expr("min(tail) AS tail")), "id")
-        .repartition(partitions)
-        .selectExpr("*", f"explode({places}) AS first")
-        .selectExpr("*", f"explode({places}) AS second")
-        .where("first <= second")
-        .selectExpr("id", "is_probe", f"xxhash64(scope, {kept}) AS signature", f"array_compact({gaps}) AS gaps")
+    lengths = f"IF(is_probe, sequence(length(text) - {MAX_EDITS}, length(text) + {MAX_EDITS}), array(length(text)))"
+    unsettled = texts.selectExpr("id", "is_probe", "scope AS signature", "text AS rest", f"explode({lengths}) AS size")
+    settled = []
+    while True:
+        entries = materialize(_open_two_segments(unsettled))
+        crowded = materialize(_crowded_buckets(entries))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, settled, entries)
+        settled.append(lookup(entries, crowded, ["signature"], "left_anti"))
+        varying = {"rest": "substr(rest, head + 1, length(rest) - head - tail)", "size": "size - head - tail"}
+        members = lookup(entries, crowded, ["signature"], "inner")
+        unsettled = members.selectExpr(*(f"{varying.get(column, column)} AS {column}" for column in entries.columns))
+
+
+def _open_two_segments(entries: DataFrame) -> DataFrame:
+    """Sign each `rest` once for every two segments, by what lies outside them. Segments divide a target of `size`.
+
+    In a probe, each of the two may have grown or shrunk: the first by `shift`, and both together by `growth`.
+    """
+    choices = ", ".join(f"struct({first}, {second})" for first, second in combinations(range(_SEGMENTS), MAX_EDITS))
+    bounds = {"a": ("first", "0"), "b": ("first + 1", "shift"), "c": ("second", "shift"), "d": ("second + 1", "growth")}
+    return (
+        # Each row becomes dozens, so the rows are spread over all tasks however few bytes they take.
+        entries.repartition(shuffle_partitions(entries.sparkSession))
+        .selectExpr("*", f"greatest(least(size, {_SEGMENTS}), {MAX_EDITS}) AS parts", "length(rest) - size AS growth")
+        .selectExpr("*", f"inline(array({choices})) AS (first, second)")
+        .where("size >= 0 AND second < parts")
+        .selectExpr("*", f"explode(IF(is_probe, sequence(-{MAX_EDITS}, {MAX_EDITS}), array(0))) AS shift")
+        .where(f"abs(shift) + abs(growth - shift) <= {MAX_EDITS}")
+        .selectExpr("*", *(f"int(({cut}) * size DIV parts) + {by} AS {name}" for name, (cut, by) in bounds.items()))
+        .where("a <= b AND c <= d")
+        # Where the two segments adjoin, it makes no difference which of them has grown, so one way is enough.
+        .where("second > first + 1 OR shift = 0 OR shift < 0 AND c = d")
+        .selectExpr(
+            "id",
+            "is_probe",
+            """xxhash64(signature, size, first, second, left(rest, a), substr(rest, b + 1, c - b), substr(rest, d + 1))
+                AS signature""",
+            "substr(rest, a + 1, b - a) || substr(rest, c + 1, d - c) AS rest",
+            "b - a + d - c - growth AS size",
+        )
     )
-    signed = deletions.union(lookup(bucketed, crowded, ["signature"], "left_anti").selectExpr("*", "array()"))
-    probes = signed.where("is_probe").selectExpr("id AS id_a", "signature", "gaps AS a").hint("merge")
-    targets = signed.where("NOT is_probe").selectExpr("id AS id_b", "signature", "gaps AS b")
-    # Deletions from both texts at one gap are a single edit, a substitution. Any other deletion is an edit of its own.
-    two_edits = "CASE size(a) + size(b) WHEN 4 THEN a = b WHEN 3 THEN arrays_overlap(a, b) ELSE true END"
-    return lookup(probes, targets, ["signature"], "inner").where(two_edits).select("id_a", "id_b").distinct()
 
 
-def _crowded_buckets(bucketed: DataFrame, texts: DataFrame, buckets_per_text: int) -> DataFrame:
-    """The buckets that are cheaper to sign again than to pair, with the `head` and `tail` that their texts share."""
-    sizes = bucketed.groupBy("signature").agg(F.expr("count_if(is_probe) * count_if(NOT is_probe) / count(*) AS load"))
-    members = lookup(bucketed, sizes.where("load > 2"), ["signature"], "inner").join(texts.select("id", "text"), "id")
+def _crowded_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets with more pairs than entries that can be split, with the `head` and `tail` that their rests share."""
 
     def common_start(text: str) -> str:
-        agreeing = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        agreeing = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b AND a <> '')"
         return f"int(array_position(array_append({agreeing}, false), false)) - 1"
 
-    ends = [f"{common_start('text')} AS head", f"{common_start('reverse(text)')} AS tail", "min(length(text)) AS size"]
+    loads = entries.groupBy("signature").agg(F.expr("count_if(is_probe) * count_if(NOT is_probe) / count(*) AS load"))
+    ends = [f"{common_start('rest')} AS head", f"{common_start('reverse(rest)')} AS tail"]
     return (
-        members.groupBy("signature", "load")
-        .agg(*map(F.expr, ends))
-        .withColumn("tail", F.expr("least(tail, size - head)"))
-        # A text signs once for all its buckets, so each bucket bears only a share of that cost.
-        .where(f"load > pow(size - head - tail, 2) / {2 * buckets_per_text}")
+        lookup(entries.where(F.col("size") > MAX_EDITS), loads.where("load > 1"), ["signature"], "left_semi")
+        .groupBy("signature")
+        .agg(*map(F.expr, [*ends, "min(length(rest)) AS shortest", "max(size) AS size"]))
+        .withColumn("tail", F.expr("least(tail, shortest - head)"))
+        .where(f"size - head - tail > {MAX_EDITS}")
         .select("signature", "head", "tail")
     )
 
@@ -125,32 +147,87 @@ def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def gram_candidates(profiles: DataFrame) -> DataFrame:
-    """The ids of the names of one `scope` whose `grams` may be similar (PPJoin: Xiao and others, 2008).
+    """The ids of the names of one `scope` whose `grams` may be similar.
 
-    Take each name's grams from rarest to commonest. Two names share no more than what either has `left` at the first
-    gram they have in common. So they need meet only on their first few grams, which are never those of a template.
+    Each gram flips one bit of its name's sketch. So two names differ in at least as many grams as their sketches do in
+    bits, which settles nearly every pair that meets in a bucket without fetching its grams.
     """
-    percent = MIN_SIMILARITY_PERCENT
-    held = profiles.selectExpr("id", "scope", "explode(grams) AS gram").select("id", F.xxhash64("scope", "gram"))
-    held = held.toDF("id", "gram")
-    entries = materialize(
-        lookup(held, held.groupBy("gram").count(), ["gram"])
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(count, gram))) AS rarest"), F.expr("count(*) AS size"))
-        .selectExpr("id", "size", "posexplode(rarest) AS (at, entry)")
-        .where(f"entry.count > 1 AND 100 * (size - at) >= {percent} * size")
-        .selectExpr("entry.gram", "struct(size, id, size - at AS left) AS name")
-    )
-    # The smaller name of a pair needs more of its grams, so fewer of them can be the first.
-    smaller = entries.where(f"{100 + percent} * name.left >= {2 * percent} * name.size").toDF("gram", "a")
+    entries = gram_buckets(profiles)
+    side = ["signature", "struct(size, id, size - skipped AS left, sketch)"]
+    smaller = entries.where(_can_be_smaller()).selectExpr(*side).toDF("signature", "a").hint("merge")
+    differing = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS))
     return (
-        lookup(smaller, entries.toDF("gram", "b"), ["gram"], "inner")
-        .where(f"a < b AND {100 + percent} * least(a.left, b.left) >= {percent} * (a.size + b.size)")
+        lookup(smaller, entries.selectExpr(*side).toDF("signature", "b"), ["signature"], "inner")
+        .where(_is_enough(f"least(a.left, b.left, (a.size + b.size - ({differing})) DIV 2)", "a.size + b.size"))
+        .where("(a.size, a.id) < (b.size, b.id)")
         .selectExpr("a.id AS id_a", "b.id AS id_b")
         .distinct()
     )
 
 
+def gram_buckets(profiles: DataFrame) -> DataFrame:
+    """Enter each name in buckets, with the number of its grams that are `skipped` on the way to their `signature`.
+
+    Take each name's grams from rarest to commonest. A similar name lacks a fifth of them at most, so the first gram
+    that the two have in common comes early in both (Xiao and others, 2008). So does the second, and the third. A
+    crowded bucket is therefore split by the next gram in common, provided that this at least halves its pairs. Where it
+    does not, the names are much alike and are compared as they stand.
+    """
+    names = materialize(_rarest_first(profiles))
+    entries = materialize(_add_gram(names.selectExpr("*", "0L AS signature", "0L AS pairs"), depth=0))
+    pairs, settled = F.expr(f"count_if({_can_be_smaller()}) * (count(*) - 1)"), []
+    for depth in count(1):
+        sizes = entries.groupBy("signature").agg(pairs.alias("pairs"), F.expr("sum(slack - skipped + 1) AS finer"))
+        members = lookup(entries, sizes.where("4 * pairs > finer"), ["signature"], "inner")
+        finer = materialize(_add_gram(members.join(names.select("id", "rarest"), "id"), depth))
+        outcomes = finer.groupBy("parent", "before", "signature").agg(pairs.alias("pairs"))
+        totals = outcomes.groupBy("parent", "before").agg(F.sum("pairs").alias("after"))
+        split = materialize(totals.where("2 * after <= before").select("parent"))
+        if split.isEmpty():
+            return reduce(DataFrame.union, settled, entries)
+        settled.append(lookup(entries, split.toDF("signature"), ["signature"], "left_anti"))
+        entries = lookup(finer, split, ["parent"], "left_semi")
+
+
+def _rarest_first(profiles: DataFrame) -> DataFrame:
+    """Each name's hashed grams in order, and its `slack`: how many a partner may lack. Unique ones are `skipped`."""
+    held = profiles.selectExpr("id", "scope", "explode(grams) AS gram")
+    held = held.selectExpr("id", "xxhash64(scope, gram) AS gram")
+    flip = f"bit_xor(IF(pmod(shiftright(gram, 6), {_SKETCH_WORDS}) = {{}}, shiftleft(1L, int(gram & 63)), 0))"
+    return (
+        lookup(held, held.groupBy("gram").count(), ["gram"])
+        .groupBy("id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, gram))).gram AS rarest"),
+            F.expr("int(count(*)) AS size"),
+            F.expr(f"int(count(*) * {100 - MIN_SIMILARITY_PERCENT} DIV 100) AS slack"),
+            F.expr("int(count_if(count = 1)) AS skipped"),
+            F.expr(f"array({', '.join(map(flip.format, range(_SKETCH_WORDS)))}) AS sketch"),
+        )
+        .where("skipped <= slack")
+    )
+
+
+def _add_gram(entries: DataFrame, depth: int) -> DataFrame:
+    """Extend signatures of `depth` grams by each gram within reach. Past its last one, a name agrees with any other."""
+    return entries.selectExpr("*", "explode(sequence(skipped, slack)) AS skips").selectExpr(
+        "signature AS parent",
+        "pairs AS before",
+        f"xxhash64(signature, get(rarest, skips + {depth})) AS signature",
+        "skips AS skipped",
+        *["id", "size", "slack", "sketch"],
+    )
+
+
+def _is_enough(shared: str, both_sizes: str) -> str:
+    return f"{100 + MIN_SIMILARITY_PERCENT}L * ({shared}) >= {MIN_SIMILARITY_PERCENT}L * ({both_sizes})"
+
+
+def _can_be_smaller() -> str:
+    """The smaller name of a pair needs more of its grams, so it can skip fewer."""
+    return _is_enough("size - skipped", "2 * size")
+
+
 def _identified(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, each with a short `id` to pass through joins in its place, and a hash `scope` of its keys."""
     identity = F.unhex(F.md5(F.to_json(F.struct(*rows.columns))))
