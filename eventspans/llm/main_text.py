@@ -2,6 +2,9 @@
 
 Paragraphs earn points for length and commas and pass them up to their ancestors. A container's points are discounted
 by the share of its text that is links. The best container is kept, together with the siblings that belong with it.
+
+Class names and ids are hints and no more, since sites wrap whole pages in a form or in a box named after its sidebar. A
+suspicious name lowers a score. Whatever holds the best container stays, however it is called.
 """
 
 import re
@@ -15,28 +18,37 @@ from pyspark.sql import DataFrame
 from eventspans.llm.columns import over_texts
 from eventspans.llm.html_tree import HEADINGS, Element, Page, parse_html, squeeze
 
-# Tags, ARIA roles and words of class names and ids that mark what surrounds an article.
+# Tags and ARIA roles that, by their definition, hold no article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form menu nav select svg template video".split()
+    "aside audio button canvas datalist dialog footer menu nav select svg template video".split()
 )
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words of class names and ids: for what readers wrote, for all that surrounds an article, and for an article.
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies "
+    "copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words of class names and ids that mark an article.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Class names such as "has-sidebar" or "tag-social" tell of an element's surroundings or subject, not of what it is.
-_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Words that say where a box is or what shape it has. Any word in none of these lists may name a subject.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form global icons inline inner item left links list page "
+    "panel posts right section site slot stories top unit wrap wrapper".split()
+)
+# Class names such as "has-sidebar" or "comments-open" tell of an element's surroundings or state, not of what it is.
+_INCIDENTAL_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 # The part of a paragraph's points that goes to its container, and to each ancestor above that.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# The part of their points that paragraphs keep inside a suspicious box. Comments are prose, and can be very many.
+_SUSPECT_SHARE, _COMMENT_SHARE = 0.15, 0.002
 _SIBLING_SHARE = 0.2
-_MOSTLY_LINKS = 0.5
+# What a paragraph of a sentence or two earns, and how long it is at least.
+_PROSE_POINTS, _PROSE_CHARS = 3, 50
+_MOSTLY_LINKS, _FEW_LINKS = 0.5, 0.25
 _RESULT = pa.struct({"title": pa.string(), "text": pa.string()})
 
 
@@ -46,6 +58,13 @@ class _Paragraph(NamedTuple):
     linked_chars: int
 
 
+class _Suspicion(NamedTuple):
+    """The furniture `words` of a box. It is `doubtful` if they may be part of a subject, as in "related-work"."""
+
+    words: frozenset[str]
+    doubtful: bool
+
+
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "article") -> DataFrame:
     """Add a struct of each page's `title` and the `text` of its article, without a shuffle.
 
@@ -57,43 +76,50 @@ def extract_main_text(pages: DataFrame, html: str = "html", into: str = "article
     return pages.withColumn(into, over_texts(_extract, _RESULT, html))
 
 
+def score_containers(page: Page) -> dict[Element, float]:
+    """The score of every element that a paragraph passes points to."""
+    return _scores(page, _paragraphs(page, _furniture(page)), _suspects(page))[0]
+
+
 def _extract(sources: pa.Array) -> dict:
     pages = [parse_html(source) for source in sources.to_pylist()]
     return {"title": [page.title for page in pages], "text": [_article(page) for page in pages]}
 
 
 def _article(page: Page) -> str:
-    paragraphs = _paragraphs(page, _furniture(page))
-    chars = _subtree_totals(page, ((each.element, len(each.text)) for each in paragraphs))
-    linked = _subtree_totals(page, ((each.element, each.linked_chars) for each in paragraphs))
-    link_density = {element: linked[element] / total for element, total in chars.items()}
-    scores = _scores(paragraphs, link_density)
-    if not any(scores.values()):
+    furniture, suspects = _furniture(page), _suspects(page)
+    paragraphs = _paragraphs(page, furniture)
+    scores, handicap = _scores(page, paragraphs, suspects)
+    standing = {element: scores[element] - handicap[element] for element in page.elements if element in scores}
+    best = max(standing, key=standing.get, default=None)
+    if best is None or standing[best] <= 0:
         return ""
 
-    best = max((element for element in page.elements if element in scores), key=scores.get)
-    container = _widen(best, chars)
+    paragraphs = _paragraphs(page, furniture | _dismissed(page, paragraphs, suspects, best))
+    chars, link_density = _sizes(page, paragraphs)
+    container = _outermost_wrapper(best, chars)
     kept = {container}
     for element in page.elements:
         if element.parent in kept:
             if not _is_link_list(element, link_density.get(element, 0)):
                 kept.add(element)
         elif element.parent is container.parent and link_density.get(element, 1) < _MOSTLY_LINKS:
-            if _belongs(element, container, scores.get(element, 0) / scores[best]):
+            if _belongs(element, container, scores.get(element, 0), scores[best]):
                 kept.add(element)
     return "\n".join(each.text for each in paragraphs if each.element in kept)
 
 
-def _name_words(element: Element) -> set[str]:
+def _names(element: Element) -> list[set[str]]:
+    """The words of each of an element's class names, and of its id."""
     if not element.attributes or element.tag in ("html", "body"):
-        return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
+        return []
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    words = (_NAME_WORD.findall(name) for name in names if not _INCIDENTAL_NAME.fullmatch(name))
+    return [set(map(str.lower, each)) for each in words if each]
 
 
-def _is_article(element: Element) -> bool:
-    marks = element.attributes
-    return element.tag in ("article", "main") or marks.get("role") in ("article", "main")
+def _is(element: Element, kind: str) -> bool:
+    return element.tag == kind or element.attributes.get("role") == kind
 
 
 def _is_hidden(element: Element) -> bool:
@@ -119,34 +145,37 @@ def _subtree_totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Count
     return totals
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements whose own text is never part of the article.
+def _sizes(page: Page, paragraphs: list[_Paragraph]) -> tuple[Counter, dict[Element, float]]:
+    """The characters under each element that has any, and the share of them that is links."""
+    chars = _subtree_totals(page, ((each.element, len(each.text)) for each in paragraphs))
+    linked = _subtree_totals(page, ((each.element, each.linked_chars) for each in paragraphs))
+    return chars, {element: linked[element] / total for element, total in chars.items()}
 
-    Some sites wrap the whole page in a form, or in a box named after its sidebar. So a form or a name is disregarded
-    where the element holds the page's main heading or main region, and most of its text. A header within an article
-    keeps its headings.
-    """
-    chars = _subtree_totals(page, ((run.element, len(run.text.strip())) for block in page.blocks for run in block))
-    landmarks = _subtree_totals(page, ((element, 1) for element in page.elements if element.tag in ("h1", "main")))
-    removed, headers, titles, articles = set(), set(), set(), set()
+
+def _furniture(page: Page) -> set[Element]:
+    """The elements that are hidden, or that the markup itself declares to be something other than an article."""
+    removed = set()
     for element in page.elements[1:]:
-        words = _name_words(element)
-        suspect = element.tag == "form" or words & _FURNITURE_WORDS and element.tag not in HEADINGS
-        wraps_page = element in landmarks and 2 * chars[element] > chars[page.elements[0]]
         if (
             element.parent in removed
-            or (suspect and not wraps_page)
-            or (element.tag in _FURNITURE_TAGS and element.tag != "form")
+            or element.tag in _FURNITURE_TAGS
             or (element.attributes and (element.attributes.get("role") in _FURNITURE_ROLES or _is_hidden(element)))
         ):
             removed.add(element)
-        if element.parent in articles or _is_article(element) or words & {"article", "entry", "post", "story"}:
-            articles.add(element)
-        if element.parent in headers or element.tag == "header" or ("header" in words and not wraps_page):
-            headers.add(element)
-        if element.parent in titles or (element.tag in HEADINGS and element in articles):
-            titles.add(element)
-    return removed | headers - titles
+    return removed
+
+
+def _suspects(page: Page) -> dict[Element, _Suspicion]:
+    """The forms, the headers, and the boxes that are named like furniture."""
+    suspects = {}
+    for element in page.elements:
+        if element.tag in ("form", "header"):
+            suspects[element] = _Suspicion(frozenset([element.tag]), doubtful=False)
+        elif element.tag not in HEADINGS and (names := [name for name in _names(element) if name & _FURNITURE_WORDS]):
+            words = _FURNITURE_WORDS & set().union(*names)
+            has_subject = all(name - _FURNITURE_WORDS - _CONTENT_WORDS - _LAYOUT_WORDS for name in names)
+            suspects[element] = _Suspicion(words, doubtful=has_subject and not words & _COMMENT_WORDS)
+    return suspects
 
 
 def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
@@ -159,38 +188,87 @@ def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _scores(paragraphs: list[_Paragraph], link_density: dict[Element, float]) -> dict[Element, float]:
+def _scores(
+    page: Page, paragraphs: list[_Paragraph], suspects: dict[Element, _Suspicion]
+) -> tuple[dict[Element, float], dict[Element, float]]:
+    """Each container's score, and the handicap by which a lone advert is no article, nor beats a very short one.
+
+    No points pass out of a suspect, unless it holds the page's main heading or region and some prose, and so is
+    trusted. An element that is marked as an article gets the whole points of its paragraphs, however deep they lie.
+    """
+    chars, link_density = _sizes(page, paragraphs)
+    landmarks = _subtree_totals(page, ((element, 1) for element in page.elements if element.tag in ("h1", "main")))
+    trust, handicap, article = {None: 1.0}, {None: 0.0}, {None: None}
+    for element in page.elements:
+        trust[element], handicap[element] = trust[element.parent], handicap[element.parent]
+        article[element] = element if _is(element, "article") and element.block is element else article[element.parent]
+        if element in suspects and not (element in landmarks and chars[element] >= 2 * _PROSE_CHARS):
+            share = _COMMENT_SHARE if suspects[element].words & _COMMENT_WORDS else _SUSPECT_SHARE
+            trust[element], handicap[element] = trust[element] * share, trust[element]
+
     points = Counter()
     for element, text, _ in paragraphs:
         # A scrap of a few words earns less than the one point that any real paragraph is worth.
         earned = min(len(text) / 25, 1) ** 2 + min(len(text) / 100, 3) + sum(map(text.count, ",،、，"))
-        container = element.parent if element.tag in _PARAGRAPH_TAGS else element
+        shares, container = {}, element.parent if element.tag in _PARAGRAPH_TAGS else element
         for share in _ANCESTOR_SHARES:
-            points[container.block] += earned * share
+            shares[container.block] = share
             if (container := container.block.parent) is None:
                 break
+        if article[element] is not None:
+            shares[article[element]] = 1
+        for container, share in shares.items():
+            points[container] += earned * share * trust[element] * (trust[element] >= trust[container])
 
     def weight(element: Element) -> float:
-        return 3 if _is_article(element) else 1.5 if _name_words(element) & _CONTENT_WORDS else 1
+        return 3 if _is(element, "article") else 1.5 if any(name & _CONTENT_WORDS for name in _names(element)) else 1
+
+    scores = {element: total * weight(element) * (1 - link_density[element]) for element, total in points.items()}
+    return scores, handicap
+
+
+def _dismissed(
+    page: Page, paragraphs: list[_Paragraph], suspects: dict[Element, _Suspicion], best: Element
+) -> set[Element]:
+    """The suspects that turn out to be furniture, with all inside them.
 
-    return {element: total * weight(element) * (1 - link_density[element]) for element, total in points.items()}
+    A suspect is cleared if it holds `best`, or if its name is doubtful and it has prose with few links. A header within
+    `best` keeps its headings.
+    """
+    cleared, holder = set(), best
+    while holder is not None:
+        cleared.add(holder)
+        holder = holder.parent
+    _, link_density = _sizes(page, paragraphs)
+    prose = _subtree_totals(page, ((p.element, len(p.text)) for p in paragraphs if p.element.tag in _PARAGRAPH_TAGS))
+
+    removed, headers, titles, inside = set(), set(), set(), {best}
+    for element in page.elements[1:]:
+        if element in suspects and element not in cleared:
+            words, doubtful = suspects[element]
+            if not (doubtful and prose[element] >= _PROSE_CHARS and link_density[element] < _FEW_LINKS):
+                (headers if words == {"header"} else removed).add(element)
+        if element.tag in HEADINGS and element.parent in inside:
+            titles.add(element)
+        for group in (removed, headers, titles, inside):
+            if element.parent in group:
+                group.add(element)
+    return removed | headers - titles
 
 
-def _widen(best: Element, chars: Counter) -> Element:
-    """The article that `best` is a section of, or else its outermost wrapper, whose siblings are the ones to judge."""
-    enclosing = best
-    while enclosing is not None and not _is_article(enclosing):
-        enclosing = enclosing.parent
-    if enclosing is not None:
-        return enclosing
-    while best.parent is not None and (chars[best.parent] == chars[best] or best.tag in _PARAGRAPH_TAGS):
+def _outermost_wrapper(best: Element, chars: Counter) -> Element:
+    """The widest element with no other text than `best`. Its siblings are the ones to judge."""
+    while best.parent is not None and not _is(best, "article") and not _is(best, "main"):
+        if chars[best.parent] > chars[best] and best.tag not in _PARAGRAPH_TAGS:
+            break
         best = best.parent
     return best
 
 
-def _belongs(sibling: Element, container: Element, relative_score: float) -> bool:
-    """A marked article is joined only by a good one of its kind. Any other container also takes loose paragraphs."""
-    if _is_article(container):
-        return sibling.tag == container.tag and relative_score >= _SIBLING_SHARE
+def _belongs(sibling: Element, container: Element, score: float, best_score: float) -> bool:
+    """A marked article is joined by its heading or a good one of its kind. Others take loose paragraphs too."""
+    is_good = score >= max(_SIBLING_SHARE * best_score, min(_PROSE_POINTS, best_score / 2))
+    if _is(container, "article") or _is(container, "main"):
+        return sibling.tag == "h1" or (sibling.tag == container.tag and is_good)
     same_class = "class" in container.attributes and sibling.attributes.get("class") == container.attributes["class"]
-    return relative_score >= _SIBLING_SHARE or same_class or sibling.tag in _PARAGRAPH_TAGS
+    return is_good or same_class or sibling.tag in _PARAGRAPH_TAGS

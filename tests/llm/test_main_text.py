@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from eventspans.llm import queries
 from eventspans.llm.html_tree import parse_html, visible_text
-from eventspans.llm.main_text import extract_main_text
+from eventspans.llm.main_text import extract_main_text, score_containers
 from tests.llm.support import column, documents, plan, sample_rows
 
 FIRST = "The harbour froze early that year, and the ferries, old as they were, stayed in."
@@ -17,6 +18,8 @@ SECOND = "By March, with the ice gone, the town had almost forgotten how quiet i
 NOISE = "This is long, wordy, full of commas, and, for all that, no part of the article at all. " * 4
 STORY = f"<h1>Ice</h1><p>{FIRST}</p><p>{SECOND}</p>"
 EXPECTED = f"Ice\n{FIRST}\n{SECOND}"
+LESSER = STORY.replace("h1", "h2")
+COMMENTS = f"<div id=comments>{f'<p>{NOISE}' * 9}</div>"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long, long title</a>" * 12 + "</ul>"
 
 LAYOUTS = {
@@ -33,6 +36,15 @@ LAYOUTS = {
     "page in a form": f"<body class=comments-open><form><nav>{LINKS}</nav><div class=has-sidebar>{STORY}</div></form>",
     "scripts": f"<script>a='</p><p>{NOISE}'</script><!-- <p>{NOISE} --><div title='a>b'>{STORY}<style>p{{}}</style>",
     "no container": STORY,
+    "suspect wrapper": f"<div class=content-sidebar-wrap><article>{LESSER}</article></div><div>Imprint</div>",
+    "form without a main heading": f"<form><div class=content>{LESSER}</div><div class=sidebar><p>{NOISE}</div></form>",
+    "two suspect wrappers": f"<form><div class=sidebar-wrap><div class=content>{LESSER}</div></div></form>",
+    "suspect and longer comments": f"<div class='layout sidebar-right'><article>{STORY}</article></div>{COMMENTS}",
+    "suspect without landmarks": f"<div class='layout sidebar-right'><div>{LESSER}</div></div>{COMMENTS}",
+    "state in a class": f"<h1>Ice</h1><article class='post comments-open'><p>{FIRST}<p>{SECOND}</article>",
+    "subject ids": f"<article><h1>Ice</h1><section id=social-impact><p>{FIRST}</section><p id=related-work>{SECOND}",
+    "side box in main": f"<main><div>{STORY}</div><div><p>Open daily, from nine to five.</div></main>",
+    "named boxes of prose": f"<div>{STORY}<div class=newsletter-box><p>{NOISE}</div><div id=user-comments><p>{NOISE}",
 }
 
 
@@ -62,8 +74,8 @@ def test_media_and_metadata_do_not_split_a_paragraph(extract):
 
 
 def test_pages_without_an_article_are_empty(extract):
-    pages = [None, "", "<", "<p", "<!--", "<script>x", f"<nav>{NOISE}</nav>", LINKS]
-    assert extract(pages) == ["", "", "<", "", "", "", "", ""]
+    pages = [None, "", "<", "<p", "<!--", "<script>x", f"<nav>{NOISE}</nav>", LINKS, f"<p class=ad>{FIRST}"]
+    assert extract(pages) == ["", "", "<", "", "", "", "", "", ""]
 
 
 def test_long_deep_and_hostile_pages_are_read_whole(extract):
@@ -88,6 +100,37 @@ def test_no_markup_makes_the_parser_fail(pieces):
     assert "  " not in visible_text(parse_html("".join(pieces)))
 
 
+def test_scores_equal_those_of_a_recursive_scorer():
+    random, expected = Random(1), {}
+
+    def grow(name: str, depth: int) -> tuple[str, list[tuple[float, int]], int, int]:
+        """A random box: its markup, the points and depth of each paragraph in it, and all and linked characters."""
+        markup, paragraphs, chars, linked = "", [], 0, 0
+        for number in range(random.randint(1, 3)):
+            if depth and random.random() < 0.8:
+                inner, below, more, more_linked = grow(f"{name}{number}", depth - 1)
+                paragraphs += [(points, level + 1) for points, level in below]
+            else:
+                words = "".join(random.choices("abcdefghi,", k=random.randint(1, 400)))
+                link = "x" * random.randrange(40)
+                inner, more, more_linked = f"<p>{words}<a href=x>{link}</a></p>", len(words + link), len(link)
+                paragraphs.append((min(more / 25, 1) ** 2 + min(more / 100, 3) + words.count(","), 0))
+            markup, chars, linked = markup + inner, chars + more, linked + more_linked
+        total = sum(points / [1, 2, 6, 9, 12][level] for points, level in paragraphs if level < 5)
+        expected[name] = total * (1 - linked / chars)
+        return f"<div id={name}>{markup}</div>", paragraphs, chars, linked
+
+    page = parse_html("".join(grow(str(number), 7)[0] for number in range(9)))
+    scores = score_containers(page)
+    found = {box.attributes["id"]: scores.get(box, 0) for box in page.elements if box.tag == "div"}
+    assert found == pytest.approx(expected)
+
+
+def test_sample_pages_need_no_article_tag(extract, sample_dir):
+    pages = [page["html"] for page in sample_rows(sample_dir, "pages")]
+    assert extract([page.replace("article>", "div>") for page in pages]) == extract(pages)
+
+
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     expected = {}
     for page in sample_rows(sample_dir, "pages"):
