@@ -1,12 +1,11 @@
 """Turning crawled responses into the lighter records that text pipelines read: metadata and plain text."""
 
 import base64
-import codecs
 import hashlib
 import json
 import re
-import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, starmap
 from typing import NamedTuple
 
@@ -15,14 +14,12 @@ from pyspark.sql import DataFrame
 
 from eventspans.llm import warc
 from eventspans.llm.html_tree import Page, parse_html, visible_text
+from eventspans.llm.http_payload import charsets, decode_text, inflate, join_chunks
+
+MOST_INFLATED_BYTES = 1 << 28
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _HTTP_HEAD_END = re.compile(rb"\n\r?\n")
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
-# A payload that inflates beyond this is taken for a decompression bomb, and reported instead of being converted.
-_MOST_INFLATED_BYTES = 1 << 28
 _DERIVED = pa.schema({"header": pa.string(), "block": pa.binary()})
 
 
@@ -35,7 +32,7 @@ class _Response(NamedTuple):
         return next((value.lower() for key, value in self.fields if key.lower() == name), "")
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, most_inflated_bytes: int | None = MOST_INFLATED_BYTES) -> DataFrame:
     """The metadata and conversion records (`header`, `block`) of the responses among `records`, without a shuffle.
 
     Every response gives a `metadata` record. Its JSON holds the source's WARC and HTTP headers in order and with
@@ -44,25 +41,31 @@ def derive_records(records: DataFrame) -> DataFrame:
     is empty. Both carry the source's id, address and date in their `WARC-Refers-To` fields, and the metadata names
     the conversion in `WARC-Concurrent-To`.
 
+    A payload of any length is converted whole. The one exception guards against decompression bombs: a compressed
+    payload may not inflate beyond `most_inflated_bytes`. With None, there is no such limit.
+
     A payload that cannot be decoded gives no conversion, and the metadata says why. Other types of record and rows
     without a header give nothing, and a null block is empty. Ids are hashes of the source, so a repeated response
     gives the same records again.
     """
     responses = records.where(warc.header_field("WARC-Type").rlike(r"(?i)^response\s*$"))
     whole = responses.selectExpr("header", "coalesce(block, X'') AS block")
-    return whole.mapInArrow(_derive_batches, "header string, block binary")
+    return whole.mapInArrow(partial(_derive_batches, limit=most_inflated_bytes), "header string, block binary")
 
 
-def build_derivatives(files: DataFrame, folder: str) -> DataFrame:
+def build_derivatives(
+    files: DataFrame, folder: str, most_inflated_bytes: int | None = MOST_INFLATED_BYTES
+) -> DataFrame:
     """Convert the WARC `files` (`path`) into files of derived records in a new `folder`, and return their list."""
-    return warc.write_warc(derive_records(warc.read_warc(files)), folder)
+    return warc.write_warc(derive_records(warc.read_warc(files), most_inflated_bytes), folder)
 
 
-def _derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return warc.record_batches(chain.from_iterable(starmap(_derive, warc.headers_and_blocks(batches))), _DERIVED)
+def _derive_batches(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.RecordBatch]:
+    derived = starmap(partial(_derive, limit=limit), warc.headers_and_blocks(batches))
+    return warc.record_batches(chain.from_iterable(derived), _DERIVED)
 
 
-def _derive(header: str, block: bytes) -> Iterator[dict]:
+def _derive(header: str, block: bytes, limit: int | None) -> Iterator[dict]:
     fields = warc.parse_fields(header)
     source = {name.lower(): value for name, value in reversed(fields)}
     response = _parse_response(block)
@@ -77,8 +80,8 @@ def _derive(header: str, block: bytes) -> Iterator[dict]:
         "digests": digests,
     }
     try:
-        text, described["html"] = _read_content(response)
-    except (ValueError, zlib.error) as error:
+        text, described["html"] = _read_content(response, limit)
+    except ValueError as error:
         text, described["problem"] = None, str(error)
 
     def linked(kind: str, content_type: str) -> dict:
@@ -124,57 +127,34 @@ def _parse_response(block: bytes) -> _Response:
     return _Response(head.partition("\n")[0].strip(), warc.parse_fields(head), b"".join(payload))
 
 
-def _read_content(response: _Response) -> tuple[str | None, dict | None]:
+def _read_content(response: _Response, limit: int | None) -> tuple[str | None, dict | None]:
     """The text, and the description of a page. Either is null where the media type has none."""
     media_type = response.field("content-type").partition(";")[0].strip()
     if media_type not in ("", "text/plain", *_HTML_TYPES):
         return None, None
-    body = _join_chunks(response.payload) if "chunked" in response.field("transfer-encoding") else response.payload
-    content = _decode_text(_inflate(body, response.field("content-encoding")), response.field("content-type"))
+    body = join_chunks(response.payload) if "chunked" in response.field("transfer-encoding") else response.payload
+    body, declared = inflate(body, response.field("content-encoding"), limit), charsets(response.field("content-type"))
+    content = decode_text(body, declared)
     if media_type == "text/plain":
         return content, None
     if not media_type and not content.lstrip().startswith("<"):
         return None, None
     page = parse_html(content)
+    # A page may name its charset anywhere, so that is known only once it has been parsed.
+    if (own := _own_charsets(content, page)) and (corrected := decode_text(body, declared + own)) != content:
+        page = parse_html(corrected)
     return visible_text(page), _describe(page)
 
 
-def _join_chunks(payload: bytes) -> bytes:
-    """Many crawlers join the chunks themselves but keep the header, so a payload without chunks is left as it is."""
-    chunks, at = [], 0
-    while head := _CHUNK_HEAD.match(payload, at):
-        at = min(head.end() + int(head[1], 16), len(payload))
-        chunks.append(payload[head.end() : at])
-        if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else payload
-
-
-def _inflate(body: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return body
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unsupported content encoding {encoding}")
-    # Servers send "deflate" both with the zlib wrapper and bare.
-    bare = encoding == "deflate" and not body.startswith(b"\x78")
-    inflater = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS | 32)
-    inflated = inflater.decompress(body, _MOST_INFLATED_BYTES)
-    if len(inflated) == _MOST_INFLATED_BYTES:
-        raise ValueError(f"the payload inflates to {_MOST_INFLATED_BYTES} bytes or more")
-    return inflated
-
-
-def _decode_text(body: bytes, content_type: str) -> str:
-    """By byte order mark, else by the charset of the HTTP header, else by that of a meta tag, else as UTF-8."""
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]
-    declared = (name.decode() for place in (content_type.encode(), body[:1024]) for name in _CHARSET.findall(place))
-    for name in chain(marked, declared):
-        try:
-            # Browsers read these two labels as Windows-1252, and pages rely on it.
-            return body.decode("cp1252" if codecs.lookup(name).name in ("ascii", "iso8859-1") else name, "replace")
-        except (LookupError, UnicodeError):
-            continue
-    return body.decode(errors="replace")
+def _own_charsets(content: str, page: Page) -> list[str]:
+    """The charsets that a page's meta tags and its XML declaration name."""
+    names = []
+    for marks in (element.attributes for element in page.elements if element.tag == "meta"):
+        if "charset" in marks:
+            names.append(marks["charset"].strip(" /"))
+        elif marks.get("http-equiv", "").lower() == "content-type":
+            names += charsets(marks.get("content", ""))
+    return names + (charsets(content.partition(">")[0]) if content.startswith("<?xml") else [])
 
 
 def _describe(page: Page) -> dict:

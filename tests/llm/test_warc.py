@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -17,7 +18,8 @@ from eventspans.llm.warc_derivatives import build_derivatives, derive_records
 SCHEMA = "header string, block binary"
 PAGE = "<title>Caf&eacute;</title><meta name=robots content=all><nav><a href='/a?b&amp;c'>Hjem</a></nav><p>Blåbær"
 TEXT = "Hjem\nBlåbær"
-HTML = "Content-Type: text/html"
+HTML, PLAIN = "Content-Type: text/html", "Content-Type: text/plain"
+LIKE_CHUNKS = ["A short history of ice\nThe harbour froze.", "1\nThe first chapter", "2024\nwas cold", "0\nis a number"]
 
 
 def response(number: int, payload: bytes, *http_headers: str, **fields: str) -> tuple[str, bytes]:
@@ -111,16 +113,35 @@ def test_payloads_are_decoded_or_reported(spark):
         (TEXT, PAGE.encode("utf-16")),
         ("<b>", b"<b>", "Content-Type: text/plain"),
         ("", b"", HTML),
+        (TEXT, f"<!--{' ' * 9000}--><meta charset='latin1'>{PAGE}".encode("latin-1"), HTML),
+        (TEXT, f"{PAGE}<meta http-equiv=Content-Type content='text/html; charset=cp850'>".encode("cp850"), HTML),
+        (TEXT, f"<!-- charset=koi8-r -->{PAGE}".encode(), HTML),
+        *((text, text.encode(), PLAIN, "Transfer-Encoding: chunked") for text in LIKE_CHUNKS),
+        ("cut off", b"4\r\ncut \r\nff\r\noff", PLAIN, "Transfer-Encoding: chunked"),
+        *((TEXT, page, HTML, f"Content-Encoding: {name}") for name in ("gzip", "deflate", "br", "zstd")),
+        (TEXT, gzip.compress(page[:9]) + gzip.compress(page[9:]), HTML, "Content-Encoding: gzip"),
+        (TEXT, pa.compress(zipped, "brotli", asbytes=True), HTML, "Content-Encoding: gzip, br"),
+        (TEXT, pa.compress(page, "zstd", asbytes=True), HTML, "Content-Encoding: zstd"),
         (None, b"\x89PNG", "Content-Type: image/png"),
-        (None, page, HTML, "Content-Encoding: gzip"),
-        (None, page, HTML, "Content-Encoding: br"),
+        (None, zipped[:10] + bytes([7] * 50), HTML, "Content-Encoding: gzip"),
+        (None, zipped, HTML, "Content-Encoding: compress"),
     ]
     records = [response(number, *case[1:]) for number, case in enumerate(cases)]
     derived = by_source(derive_records(spark.createDataFrame(records, SCHEMA)))
     for number, (text, *_) in enumerate(cases):
         conversion = derived.get((f"<urn:test:{number}>", "conversion"))
         assert (conversion and conversion[1].decode()) == text
-        assert ("problem" in json.loads(derived[f"<urn:test:{number}>", "metadata"][1])) == (number >= 10)
+        assert ("problem" in json.loads(derived[f"<urn:test:{number}>", "metadata"][1])) == (number >= len(cases) - 2)
+
+
+def test_a_long_payload_is_converted_whole_unless_it_inflates_beyond_a_set_limit(spark):
+    text = b"long " * 1_000_000
+    rows = [response(0, text, PLAIN), response(1, gzip.compress(text), PLAIN, "Content-Encoding: gzip")]
+    for limit, converted in [(None, [0, 1]), (len(text), [0, 1]), (len(text) - 1, [0])]:
+        derived = by_source(derive_records(spark.createDataFrame(rows, SCHEMA), most_inflated_bytes=limit))
+        whole = {source for (source, kind), (_, block) in derived.items() if kind == "conversion" and block == text}
+        assert whole == {f"<urn:test:{number}>" for number in converted}
+    assert "inflates to more than" in json.loads(derived["<urn:test:1>", "metadata"][1])["problem"]
 
 
 def test_declared_digests_are_kept_and_checked(spark):
