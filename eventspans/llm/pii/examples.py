@@ -24,7 +24,10 @@ _TELLING = {
     "email": ["& [at] & [dot] com", "&(at)&.org", "&.& at & dot net", "& @ &.com", "&é@&.de", "&##{at}&{dot}fr"],
     "ip": ["2~~~:~~~:~~~~:~~:~~~~:~~~~:~~~:~~~~", "2~~~:~~~::~~~~:~~", "2a0~:~~~~:~~~::~"],
     "card": ["4###.####.####.####", "5###/####/####/####", "4### #### #### ####", "^###############"],
-    "phone": ["(^##) ^##-####", "^##-^##-####", "^##.^##.####", "0^ ## ## ## ##", "(0^#) #### ####", "1-8##-^##-####"],
+    "phone": [
+        *["(^##) ^##-####", "^##-^##-####", "^##.^##.####", "0^ ## ## ## ##", "(0^#) #### ####", "1-8##-^##-####"],
+        *["00 ^# # ## ## ## ##", "00^# ^# ## ## ##"],
+    ],
     "iban": ["DE## #### #### #### #### ##", "FR#########################", "ES## #### #### #### #### ####"],
     "national_id": ["^##-##-####"],
     "secret": ["sk_live_" + "*" * 24, "ghp_" + "*" * 36],
@@ -37,6 +40,8 @@ _AMBIGUOUS = {
     "birth_date": ["1#/0^/19##", "19##-0^-2#", "^.^.19##", "1# § 19##", "§ 2#, 200#", "0^-1#-##"],
     "secret": ["~" * 32, "~" * 40, "~" * 64, "*" * 19 + "#", "*" * 39 + "#", "*" * 42 + "#=", "&##!", "*****#**"],
 }
+# Formats without a digit. They are secrets where they are assigned to a word that says so, and else plain words.
+_PASSPHRASES = ["&&", "&&&", "&&&&", "&-&-&", "&_&!"]
 # Formats that are never personal data.
 _HARMLESS = [
     "978-#-###-#####-#",
@@ -101,7 +106,11 @@ def _plant(prose: str, random: Random) -> dict:
     kind = random.choice(KINDS)
     own_cue = random.choice(CUES[kind].split())
     harmless_cue = random.choice([*HARMLESS_CUES.split(), _fill("&", random)])
-    if is_personal := random.random() < 0.5:
+    joint = random.choice(_JOINTS)
+    if kind == "secret" and random.random() < 0.4:
+        cue, value = random.choice([own_cue, own_cue, harmless_cue, None]), _fill(random.choice(_PASSPHRASES), random)
+        is_personal = cue == own_cue and ("=" in joint or ":" in joint)
+    elif is_personal := random.random() < 0.5:
         layout = random.choice(_TELLING.get(kind, []) + _AMBIGUOUS.get(kind, []))
         cue = own_cue if layout in _AMBIGUOUS.get(kind, []) else random.choice([own_cue, None])
         value = _with_checksum(kind, _fill(layout, random))
@@ -113,7 +122,7 @@ def _plant(prose: str, random: Random) -> dict:
         if layout in _TELLING.get(kind, []) and is_valid(kind, value):
             return _plant(prose, random)
 
-    phrase = random.choice(_JOINTS).format(random.choice([cue, cue.title(), cue.upper()]), value) if cue else value
+    phrase = joint.format(random.choice([cue, cue.title(), cue.upper()]), value) if cue else value
     # A number next to a value, such as a card's expiry date, hides it from the strict patterns.
     opening = _fill(random.choice(_NEIGHBOURS), random) + " " if kind == "card" and random.random() < 0.3 else ""
     ending = " " + _fill(random.choice(_NEIGHBOURS), random) if kind == "card" and random.random() < 0.3 else ""

@@ -32,7 +32,7 @@ _WORD = re.compile(r"[^\W\d_]+|[0-9]+")
 _PART = re.compile(r"[^\W_]+")
 _NUMBER_BEFORE = re.compile(r"[0-9)]([ ./:,-]?)\Z")
 _NUMBER_AFTER = re.compile(r"([ ./:,-]?)[0-9]")
-_ASSIGNMENT = re.compile(r"""[=:] ?["']?\Z""")
+_ASSIGNMENT = re.compile(r"""[=:]\s?["']?\Z""")
 _SEPARATORS = " .-/:("
 
 

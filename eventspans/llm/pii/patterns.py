@@ -26,22 +26,23 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
-_LOOSE_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,5}}", re.IGNORECASE)
-_EMAIL_SIGNS = ("@", " dot ", " DOT ", "at]", "at)", "at}", "AT]", "AT)", "dot]", "dot)")
+_LOOSE_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE)
+_DIGITS = "0123456789"
+# Each kind's loose patterns. Where signs are given, a match must hold one of them, so a text without is not searched.
 _LOOSE = [
-    ("ip", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])")),
-    ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")),
-    ("birth_date", re.compile(r"\b[0-9]{1,4}+(?:([./-])[0-9]{1,2}\1|\.? [^\W\d]{3,9} )[0-9]{2,4}\b")),
-    ("birth_date", re.compile(r"\b[A-Z][a-z]{2,8} [0-9]{1,2}, [0-9]{4}\b")),
-    ("secret", re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{16,}+={0,2}")),
-    ("secret", re.compile(r"""[=:] ?["']?(?P<value>[^\s"',;]{6,}+)""")),
+    ("email", "", _LOOSE_EMAIL),
+    ("ip", ":", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])")),
+    ("iban", _DIGITS, re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")),
+    ("birth_date", _DIGITS, re.compile(r"\b[0-9]{1,4}+(?:([./-])[0-9]{1,2}\1|\.? [^\W\d]{3,9} )[0-9]{2,4}\b")),
+    ("birth_date", _DIGITS, re.compile(r"\b[A-Z][a-z]{2,8} [0-9]{1,2}, [0-9]{4}\b")),
+    ("secret", "", re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{16,}+={0,2}")),
+    ("secret", "=:", re.compile(r"""[=:]\s?["']?(?P<value>[^\s"',;]{6,}+)""")),
 ]
-_DIGIT = re.compile("[0-9]")
 _NOT_DIGITS = re.compile("[^0-9]+")
-_DIGIT_GROUP = re.compile(r"\([0-9]{1,5}\)|\+?[0-9]+")
-_MOST_GROUPS = 6
+_DIGIT_GROUP = re.compile(r"\([0-9]++\)|\+?[0-9]+")
 # The numbers of digits that each kind of number can have.
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 12)}
+_MOST_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 
 def base_spans(text: str) -> list[Span]:
@@ -57,15 +58,16 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> Iterator[Span]:
-    """Everything that looks remotely like personal data. Most of it is not, and many candidates overlap."""
-    if any(sign in text for sign in _EMAIL_SIGNS):
-        yield from (Span("email", *match.span()) for match in _LOOSE_EMAIL.finditer(text))
-    if not _has_digit(text):
-        return
-    for kind, pattern in _LOOSE:
-        group = "value" if "value" in pattern.groupindex else 0
-        yield from (Span(kind, *match.span(group)) for match in pattern.finditer(text) if _DIGIT.search(match[group]))
-    yield from _numbers(text)
+    """Everything that looks remotely like personal data. Most of it is not, and many candidates overlap.
+
+    Whether a span is proposed depends on it and the characters that touch it, and on nothing else in the text.
+    """
+    for kind, signs, pattern in _LOOSE:
+        if not signs or any(sign in text for sign in signs):
+            group = "value" if "value" in pattern.groupindex else 0
+            yield from (Span(kind, *match.span(group)) for match in pattern.finditer(text))
+    if _has_digit(text):
+        yield from _numbers(text)
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -101,7 +103,7 @@ def iban_remainder(compact: str) -> int:
 
 
 def _has_digit(text: str) -> bool:
-    return any(digit in text for digit in "0123456789")
+    return any(digit in text for digit in _DIGITS)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -114,7 +116,7 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _numbers(text: str) -> Iterator[Span]:
     """Every stretch of adjoining digit groups, as each kind of number that can have so many digits."""
-    groups, end = deque(maxlen=_MOST_GROUPS), 0
+    groups, end = deque(maxlen=_MOST_DIGITS), 0
     for group in _DIGIT_GROUP.finditer(text):
         if group.start() - end > 1 or text[end : group.start()] not in " .-/":
             groups.clear()

@@ -12,7 +12,7 @@ from eventspans.llm import queries
 from eventspans.llm.pii.boosting import fit_calibration, fit_forest, sigmoid
 from eventspans.llm.pii.detector import find_personal_data, fit_detector
 from eventspans.llm.pii.examples import planted_examples
-from eventspans.llm.pii.patterns import base_spans
+from eventspans.llm.pii.patterns import base_spans, candidates
 from tests.llm.support import ODD_TEXTS, column, documents, sample_rows
 
 PLAIN_PATTERNS = {
@@ -79,6 +79,10 @@ def test_the_trees_add_what_the_strict_patterns_miss(redact):
         "Kim was born 14/03/1982 in Oslo.": "Kim was born [BIRTH_DATE] in Oslo.",
         '😀 token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" 😀': '😀 token = "[SECRET]" 😀',
         "My phone is 4155550134 now.": "My phone is [PHONE] now.",
+        'password = "correcthorsebattery"': 'password = "[SECRET]"',
+        "Email kari at example.com today": "Email [EMAIL] today",
+        "Ring 00 33 1 42 68 53 00 today.": "Ring [PHONE] today.",
+        "Mail kari [at] a.b.c.d.e.f.example.org now.": "Mail [EMAIL] now.",
     }
     assert redact(cases) == list(cases.values())
 
@@ -91,10 +95,17 @@ def test_context_clears_harmless_lookalikes(redact):
         "ISBN 978-3-161-48410-0, printed 1990-2004, cost 1 250 000 in all.",
         "Licensed under the Apache License, Version 2.0. We met at 12:30:45 at example.com.",
         "The count was 4111111111111112 and pi is 3.14159265.",
+        "Their key responsibilities are these: internationalisation and documentation.",
     ]
     assert redact(texts) == texts
 
 
+@pytest.mark.parametrize("text", ["Email kari at example.com", "pwd: correcthorse", "from dead:beef::cafe", "aZ" * 12])
+def test_candidates_do_not_depend_on_distant_text(text):
+    alone = set(candidates(text))
+    assert alone and alone == {span for span in candidates(f"{text}\n\nFollow @kari: 1 dot") if span.end <= len(text)}
+
+
 def test_fresh_examples_are_found_with_high_precision_and_recall(corpus, detector):
     rows = find_personal_data(planted_examples(corpus, examples=3000, seed=7), detector).collect()
     planted = {(at, *span) for at, row in enumerate(rows) for span in row.spans}
