@@ -26,16 +26,22 @@ _LETTERS = byte_class(rb"[a-z\x80-\xff]")
 _BACKGROUND_SHARE = 0.01
 # Against the language that suits a word best, no other is less likely than this, so that no one word settles anything.
 _LEAST_ODDS = 1e-5
-_EM_STEPS = 10
+# EM ends for a document once no share moves by this much in a step.
+_EM_TOLERANCE = 1e-4
 _SHARE = pa.struct({"lang": pa.string(), "share": pa.float64()})
-_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "mixture": pa.list_(_SHARE)})
+_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "mixture": pa.list_(_SHARE), "fit": pa.float64()})
 
 
 class LanguageModel(NamedTuple):
-    """`log_likelihoods[i, b]` is the log-probability of n-gram bucket b in `languages[i]`."""
+    """`log_likelihoods[i, b]` is the log-probability of n-gram bucket b in `languages[i]`.
+
+    `gains[i]` is by how much that exceeds the log-probability under even chances, on average over the language's own
+    text.
+    """
 
     languages: list[str]
     log_likelihoods: np.ndarray
+    gains: np.ndarray
 
 
 def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang", weights: int = 1 << 23) -> LanguageModel:
@@ -58,19 +64,26 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang", weig
     # All languages are smoothed with one background, so an n-gram that none has seen favours none.
     background = (own.sum(axis=0) + 1 / buckets) / (len(languages) + 1)
     smoothed = (1 - _BACKGROUND_SHARE) * own + _BACKGROUND_SHARE * background
-    return LanguageModel(languages.to_pylist(), np.log(smoothed).astype(np.float32))
+    # Each n-gram is judged as if it had been left out, since new text holds some that were never seen.
+    unseen = smoothed - (1 - _BACKGROUND_SHARE) * own / np.maximum(counts, 1)
+    gains = (own * np.log(unseen * buckets)).sum(axis=1)
+    return LanguageModel(languages.to_pylist(), np.log(smoothed).astype(np.float32), np.maximum(gains, 0.1))
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language", penalty: float = 6.0
 ) -> DataFrame:
-    """Add a struct of the main language `lang`, its `score` and the whole `mixture`, without a shuffle.
+    """Add a struct of the main language `lang`, its `score`, the whole `mixture` and its `fit`, without a shuffle.
 
     `mixture` lists the selected languages in alphabetical order, with their shares of the words. Each beyond the
     first must add `penalty` plus half the logarithm of the word count to the log-likelihood. `score` is the main
     language's share, times the probability that it is that language and not an unselected one. Ties go to the first
-    language in alphabetical order. A text that is null or has no letter is "und" with score 0 and no mixture, and so
-    is every text if the model knows no language.
+    language in alphabetical order. Texts of any length are read whole.
+
+    Shares say which known language is nearest, but not whether it is near. `fit` does: it is how much likelier the
+    selected languages make the text than even chances do, from 0 for an unknown script up to 1 for their own kind of
+    text. A text that is null or has no letter is "und" with score and fit 0 and no mixture, and so is every text if
+    the model knows no language.
     """
     limit = CHUNK_BYTES * 8 // max(len(model.languages), 8)
     return docs.withColumn(into, over_texts(partial(_identify, model, penalty), _RESULT, text, limit=limit))
@@ -114,31 +127,44 @@ def _count_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": total[seen]})
 
 
-def _word_likelihoods(words: Words, model: LanguageModel) -> np.ndarray:
-    """One row per language and one column per word of the vocabulary, relative to the word's best language."""
+def _word_gains(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's log-likelihood over that of even chances, one row per language, and its weight in n-grams."""
     grams, bounds = _grams(words, model.log_likelihoods.shape[1])
     # N-grams that leave a word are clipped to the last bucket, and then masked.
     within = grams < model.log_likelihoods.shape[1]
     by_byte = ((table.take(grams, mode="clip") * within).sum(axis=0) for table in model.log_likelihoods)
     # Every length tells of the same bytes again, so their evidence is averaged.
     logs = np.array([np.add.reduceat(row, bounds[:-1], dtype=float) for row in by_byte]) / _LONGEST_GRAM
-    return np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_ODDS)
+    weights = np.add.reduceat(within.sum(axis=0), bounds[:-1]) / _LONGEST_GRAM
+    return logs + weights * np.log(model.log_likelihoods.shape[1]), weights
 
 
-def _estimate_shares(
+def estimate_shares(
     likelihoods: np.ndarray, counts: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Run EM for many documents at once, each over its `allowed` languages. Returns shares and log-likelihoods."""
-    starts = np.cumsum(sizes) - sizes
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(_EM_STEPS):
-        joint = np.repeat(shares, sizes, axis=1)
+    """Run EM for many documents at once, each over its `allowed` languages. Returns shares and log-likelihoods.
+
+    A document has `sizes[i]` consecutive columns of `likelihoods`, one per distinct word, and drops out once it
+    settles.
+    """
+    shares, reached, moving = allowed / allowed.sum(axis=0), np.empty(len(sizes)), np.arange(len(sizes))
+    while len(moving):
+        starts = np.cumsum(sizes) - sizes
+        joint = np.repeat(shares[:, moving], sizes, axis=1)
         joint *= likelihoods
         mixed = joint.sum(axis=0)
         joint *= counts / mixed
-        shares = np.add.reduceat(joint, starts, axis=1)
-        shares /= shares.sum(axis=0)
-    return shares, np.add.reduceat(counts * np.log(mixed), starts)
+        stepped = np.add.reduceat(joint, starts, axis=1)
+        stepped /= stepped.sum(axis=0)
+        goes_on = np.abs(stepped - shares[:, moving]).max(axis=0) >= _EM_TOLERANCE
+        shares[:, moving] = stepped
+        if not goes_on.all():
+            words, ended = np.repeat(goes_on, sizes), sizes[~goes_on]
+            logs = counts[~words] * np.log(mixed[~words])
+            reached[moving[~goes_on]] = np.add.reduceat(logs, np.cumsum(ended) - ended)
+            likelihoods, counts = likelihoods.compress(words, axis=1), counts[words]
+            moving, sizes = moving[goes_on], sizes[goes_on]
+    return shares, reached
 
 
 def _select_languages(
@@ -151,7 +177,7 @@ def _select_languages(
     starts = np.cumsum(sizes) - sizes
     languages = np.arange(len(likelihoods))[:, None]
     alone = np.add.reduceat(counts * np.log(likelihoods), starts, axis=1)
-    promise, _ = _estimate_shares(likelihoods, counts, sizes, np.ones(alone.shape, bool))
+    promise, _ = estimate_shares(likelihoods, counts, sizes, np.ones(alone.shape, bool))
     price = penalty + np.log(np.add.reduceat(counts, starts)) / 2
 
     selected = languages == alone.argmax(axis=0)
@@ -159,7 +185,7 @@ def _select_languages(
     for _ in range(len(likelihoods) - 1):
         trial = selected[:, growing]
         trial |= languages == np.where(trial, -1, promise[:, growing]).argmax(axis=0)
-        trial_shares, reached = _estimate_shares(likelihoods, counts, sizes, trial)
+        trial_shares, reached = estimate_shares(likelihoods, counts, sizes, trial)
         pays = reached - best[growing] > price[growing]
         if not pays.any():
             break
@@ -172,22 +198,27 @@ def _select_languages(
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> dict:
     names = pa.array([*model.languages, UNDETERMINED])
     main, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-    mixtures = np.zeros((len(texts), len(model.languages)))
+    mixtures, fit = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
 
-    bags, counts = _words(texts).bags()
+    bags, uses = _words(texts).bags()
     worded = bags.sizes > 0
     if model.languages and worded.any():
         # Scripts without spaces give long runs of letters, each of which stands for several words.
-        counts = counts * np.maximum(bags.word_bytes // 8, 1)[bags.ids]
-        likelihoods = _word_likelihoods(bags, model).take(bags.ids, axis=1)
+        counts = uses * np.maximum(bags.word_bytes // 8, 1)[bags.ids]
+        gains, weights = _word_gains(bags, model)
+        likelihoods = np.maximum(np.exp(gains - gains.max(axis=0)), _LEAST_ODDS).take(bags.ids, axis=1)
         shares, alone = _select_languages(likelihoods, counts, bags.sizes[worded], penalty)
         main[worded] = top = shares.argmax(axis=0)
         own = alone[top, np.arange(len(top))]
         rivals = np.logaddexp.reduce(np.where(shares > 0, -np.inf, alone), axis=0)
         score[worded] = shares.max(axis=0) * np.exp(own - np.logaddexp(own, rivals))
         mixtures[worded] = shares.T
+        relative = (gains / model.gains[:, None]).take(bags.ids, axis=1)
+        best = np.where(np.repeat(shares > 0, bags.sizes[worded], axis=1), relative, -np.inf).max(axis=0)
+        starts = bags.offsets[:-1][worded]
+        fit[worded] = np.add.reduceat(uses * best, starts) / np.add.reduceat(uses * weights[bags.ids], starts)
 
     sizes, language = np.count_nonzero(mixtures, axis=1), np.nonzero(mixtures)[1]
     parts = [names.take(language), pa.array(mixtures[owners(sizes), language].round(6))]
     mixture = list_array(pa.StructArray.from_arrays(parts, type=_SHARE), sizes)
-    return {"lang": names.take(main), "score": score.round(6), "mixture": mixture}
+    return {"lang": names.take(main), "score": score.round(6), "mixture": mixture, "fit": fit.clip(0, 1).round(6)}

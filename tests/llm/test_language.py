@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventspans.llm import queries
-from eventspans.llm.language import fit_languages, identify_languages
+from eventspans.llm.language import estimate_shares, fit_languages, identify_languages
 from tests.llm.support import ODD_TEXTS, column, documents, random_words, sample_rows
 
 # Made-up languages, which differ in their letters and share a few.
@@ -31,6 +31,25 @@ def test_a_mixture_gets_its_languages_and_their_shares(spark, model):
         assert found.score == pytest.approx(dict(found.mixture)[found.lang], abs=1e-3)
 
 
+def test_shares_are_those_of_plain_em_run_to_the_end():
+    random, sizes = np.random.default_rng(0), np.array([1, 40, 300, 7])
+    likelihoods, counts = random.random((3, sizes.sum())) ** 2, random.integers(1, 5, sizes.sum())
+    shares, reached = estimate_shares(likelihoods, counts, sizes, np.ones((3, len(sizes)), bool))
+    for number, words in enumerate(np.split(np.arange(sizes.sum()), np.cumsum(sizes)[:-1])):
+        own, plain = likelihoods[:, np.repeat(words, counts[words])], np.full(3, 1 / 3)
+        for _ in range(5000):
+            plain *= (own / (plain @ own)).mean(axis=1)
+        assert shares[:, number] == pytest.approx(plain, abs=0.005)
+        assert reached[number] == pytest.approx(np.log(plain @ own).sum(), abs=0.02)
+
+
+def test_known_languages_fit_also_in_a_mix_and_unknown_ones_do_not(spark, model):
+    unknown = [" ".join(random_words(Random(2), 200, letters)) for letters in ("αβγδεζηθ", "tuvwxyz", "aeikotsz")]
+    texts = [prose("aa", 200), " ".join(prose(name, 60) for name in LETTERS), *unknown]
+    fits = column(identify_languages(documents(spark, texts), model), "language.fit")
+    assert min(fits[:2]) > 0.9 and max(fits[2:]) < 0.3
+
+
 def test_one_foreign_word_does_not_pay_for_a_language(spark, model):
     docs = documents(spark, [f"{prose('aa', 200)} {prose('cc', 1)}".upper()])
     assert column(identify_languages(docs, model), "language.mixture") == [[("aa", 1.0)]]
@@ -43,12 +62,13 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
         if any(map(str.isalpha, text or "")):
             assert each.lang in LETTERS and 0 < each.score <= 1
         else:
-            assert each == ("und", 0, [])
+            assert each == ("und", 0, [], 0)
 
 
 def test_a_tie_goes_to_the_first_language_and_halves_the_score(spark):
     docs = documents(spark, [{"text": "same words", "lang": name} for name in ("zz", "aa", None)])
-    assert column(identify_languages(docs, fit_languages(docs)), "language") == [("aa", 0.5, [("aa", 1.0)])] * 3
+    found = column(identify_languages(docs, fit_languages(docs)), "language")
+    assert [each[:3] for each in found] == [("aa", 0.5, [("aa", 1.0)])] * 3
 
 
 def test_a_model_without_training_rows_knows_no_language(spark):
