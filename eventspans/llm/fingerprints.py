@@ -13,6 +13,8 @@ from eventspans.llm.columns import let
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\x{3040}-\x{9fff}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+# A longer run without white space is no word, but a phrase in a script such as Thai, an address or some code.
+_LONGEST_WORD_BYTES = 32
 
 
 def fingerprint_documents(
@@ -23,11 +25,15 @@ def fingerprint_documents(
     Letter case and the kind and amount of white space do not matter. Of equal hashes in a window, the rightmost is
     chosen. A text of fewer than `gram` words is one gram, and fewer than `window` grams are one window, so only a
     text that is null or has no word has no marks. Nothing is shuffled, and time is linear in the text.
+
+    A run of over 32 bytes without white space counts as several words. It is cut where the hash of two adjoining
+    characters says so, after four on average, so equal stretches are cut alike wherever they stand.
     """
     if gram < 1 or window < 1:
         raise ValueError("gram and window must be positive")
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    grams = let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _roll(hashes, gram))
+    hashed = F.transform(let(words, _cut_long_words), lambda word: F.xxhash64(word))
+    grams = let(hashed, lambda hashes: _roll(hashes, gram))
     return docs.withColumn(into, _winnow(grams, window))
 
 
@@ -60,6 +66,23 @@ def shared_marks(fingerprint: Column, other: Column) -> Column:
     return let(by_hash, matches)
 
 
+def _cut_long_words(words: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return F.octet_length(word) > _LONGEST_WORD_BYTES
+
+    def pieces(signs: Column) -> Column:
+        def marked(sign: Column, at: Column) -> Column:
+            starts_piece = F.crc32(F.concat(F.get(signs, at - 1), sign)) % 4 == 0
+            return F.when(starts_piece, F.concat(F.lit(" "), sign)).otherwise(sign)
+
+        return F.split(F.array_join(F.transform(signs, marked), ""), " ")
+
+    def cut(word: Column) -> Column:
+        return F.when(is_long(word), let(F.split(word, ""), pieces)).otherwise(F.array(word))
+
+    return F.when(F.exists(words, is_long), F.flatten(F.transform(words, cut))).otherwise(words)
+
+
 def _roll(word_hashes: Column, gram: int) -> Column:
     """The cyclic polynomial hash of each gram: rotate left by one bit, and XOR the next word in.
 

@@ -1,4 +1,6 @@
+from itertools import pairwise
 from random import Random
+from zlib import crc32
 
 import pytest
 import xxhash
@@ -12,9 +14,16 @@ def rotate(value: int, bits: int) -> int:
     return (value << bits | value >> 64 - bits) % 2**64
 
 
+def pieces(word: str) -> list[str]:
+    is_long = len(word.encode()) > 32
+    cuts = [at for at in range(1, len(word)) if is_long and crc32(word[at - 1 : at + 1].encode()) % 4 == 0]
+    return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+
+
 def brute_force(text: str | None, gram: int, window: int) -> list[tuple[int, int]]:
     """Roll each word in and out of one running hash, and look at every window by itself."""
-    words = [xxhash.xxh64_intdigest(word, 42) for word in (text or "").lower().encode().split()]
+    runs = (text or "").lower().encode().split()
+    words = [xxhash.xxh64_intdigest(piece.encode(), 42) for run in runs for piece in pieces(run.decode())]
     state, hashes, spare = 0, [], (window - 1).bit_length()
     for at, word in enumerate(words):
         state = rotate(state, 1) ^ word ^ (rotate(words[at - gram], gram) if at >= gram else 0)
@@ -34,6 +43,7 @@ def compared(spark, pairs: list[tuple[str, str]], compare) -> list:
 def test_marks_equal_brute_force(spark, gram, window):
     random = Random(0)
     texts = [" ".join(random.choices(["a", "B", "é\n"], k=size)) for size in range(60)] + ODD_TEXTS
+    texts += [f"a {''.join(random.choices('abc(){};😀é', k=size))} b" for size in range(15, 60)]
     result = fingerprint_documents(documents(spark, texts), gram=gram, window=window)
     assert column(result, "fingerprint") == [brute_force(text, gram, window) for text in texts]
 
@@ -63,6 +73,13 @@ def test_resemblance_follows_the_shared_part(spark):
     assert compared(spark, pairs, resemblance) == pytest.approx([1, 0, 1 / 3, 1, 0, 1 / 3], abs=0.04)
 
 
+@pytest.mark.parametrize("signs", ["".join(map(chr, range(0xE01, 0xE2F))), "abcdefghijklmnopqrstuvwxyz(){};=._"])
+def test_a_shared_half_is_found_in_text_without_spaces(spark, signs):
+    shared, first, second = ("".join(Random(seed).choices(signs, k=2001)) for seed in range(3))
+    pairs = [(shared + first, shared + second), (shared + first, second + shared), (first, second)]
+    assert compared(spark, pairs, resemblance) == pytest.approx([1 / 3, 1 / 3, 0], abs=0.05)
+
+
 def test_it_needs_neither_python_nor_a_shuffle(spark, sample_dir):
     result = fingerprint_documents(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     assert not runs_python(result) and "Exchange" not in plan(result)
