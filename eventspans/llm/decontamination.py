@@ -1,19 +1,21 @@
 """Finding passages of benchmark items in documents, so that a model is not trained on its own tests."""
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.llm.columns import list_array, over_texts, unused_name, valid_text
+from eventspans.llm.columns import CHUNK_BYTES, list_array, over_texts, unused_name, valid_text
+from eventspans.llm.storage import create_file, folder_uri, open_file
 from eventspans.llm.words import Words, byte_class, owners, ranges, split_words
 from eventspans.llm.wu_manber import PatternTable
-from eventspans.operators.keys import lookup
-from eventspans.scratch import materialize
+from eventspans.scratch import work_folder
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 _FOUND = pa.struct({"n_words": pa.int64(), "hit_words": pa.list_(pa.int32()), "items": pa.list_(pa.string())})
@@ -27,6 +29,7 @@ def find_contamination(
     window: int = 13,
     percent: int = 5,
     shard_bytes: int = 4 << 20,
+    cache_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add a struct of `n_words`, `hit_words`, `items` and `contaminated`, from `benchmark` (`item_id`, `text`).
 
@@ -36,49 +39,50 @@ def find_contamination(
     contaminated if it has hits and they make up `percent` of its words. Null texts have no words, on either side.
     An item without an id hits words but is not listed.
 
-    The search tables travel to the executors, so they are built from `shard_bytes` of items at most, plus one item.
-    If that is the whole benchmark, nothing is shuffled. Each further shard takes another pass over the texts, and
-    the hits of those passes are joined in.
+    Texts of any length are searched whole, in one pass and without a shuffle, however large the benchmark is. Tasks
+    build search tables from about `shard_bytes` of items each, and leave them in the shared folder. They take some ten
+    times the room of their items. A searching task keeps `cache_bytes` of them, and reads the rest as it needs them.
     """
-    passes = []
-    for items, is_last in _shards(benchmark, shard_bytes):
-        found = over_texts(_ItemIndex(items, window).search, _FOUND, text)
-        if not is_last:
-            hits = docs.select(F.sha2(valid_text(text), 256).alias("digest"), found.alias("found"))
-            passes.append(materialize(hits.where("size(found.hit_words) > 0").distinct()))
-
+    shards = _build_shards(benchmark, window, shard_bytes)
+    # Each chunk of texts pays once for every shard, so more shards call for larger chunks.
+    limit = CHUNK_BYTES * min(max(len(shards), 1), 8)
     searched = unused_name(docs, f"{into}_searched")
-    docs = docs.withColumn(searched, F.array(found))
-    if passes:
-        digest, earlier = unused_name(docs, "digest"), unused_name(docs, "earlier")
-        by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("found")).toDF(digest, earlier)
-        docs = lookup(docs.withColumn(digest, F.sha2(valid_text(text), 256)), by_text, [digest])
-        docs = docs.withColumn(searched, F.coalesce(F.concat(searched, earlier), searched)).drop(digest, earlier)
+    docs = docs.withColumn(searched, over_texts(_Searcher(shards, cache_bytes).search, _FOUND, text, limit=limit))
     return docs.withColumn(into, _verdict(F.col(searched), percent)).drop(searched)
 
 
-def _verdict(by_shard: Column, percent: int) -> Column:
-    n_words = by_shard[0]["n_words"]
-    hit_words, items = (F.sort_array(F.array_distinct(F.flatten(by_shard[name]))) for name in ("hit_words", "items"))
-    n_hit = F.size(hit_words).cast("long")
+def _verdict(found: Column, percent: int) -> Column:
+    n_hit = F.size(found["hit_words"]).cast("long")
     return F.struct(
-        n_words.alias("n_words"),
-        hit_words.alias("hit_words"),
-        F.array_compact(items).alias("items"),
-        ((n_hit > 0) & (100 * n_hit >= percent * n_words)).alias("contaminated"),
+        found["n_words"].alias("n_words"),
+        found["hit_words"].alias("hit_words"),
+        F.array_compact(F.sort_array(F.array_distinct(found["items"]))).alias("items"),
+        ((n_hit > 0) & (100 * n_hit >= percent * found["n_words"])).alias("contaminated"),
     )
 
 
-def _shards(benchmark: DataFrame, limit: int) -> Iterator[tuple[list[tuple[str | None, str]], bool]]:
-    """The items in groups of bounded size, each with whether it is the last. There is always one group."""
-    items, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), valid_text("text")).toLocalIterator():
-        if size >= limit:
-            yield items, False
-            items, size = [], 0
-        items.append((item_id, text))
-        size += len(f"{item_id}{text}".encode())
-    yield items, True
+def _build_shards(benchmark: DataFrame, window: int, shard_bytes: int) -> list[str]:
+    """Index all items, and return the addresses of the files. Only those reach the caller."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string"), valid_text("text").alias("text"))
+    items = items.withColumn("size", F.expr("octet_length(concat_ws(' ', item_id, text)) + 1"))
+    tasks = math.ceil((items.select(F.sum("size")).first()[0] or 1) / (0.95 * shard_bytes))
+    folder = folder_uri(spark, work_folder(spark, "items"))
+    write = partial(_write_shards, folder=folder, window=window, limit=shard_bytes)
+    return sorted(path for (path,) in items.repartition(tasks).mapInArrow(write, "path string").collect())
+
+
+def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, window: int, limit: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for first in rows:
+        items, size = [first], first["size"]
+        while size < limit and (row := next(rows, None)):
+            items.append(row)
+            size += row["size"]
+        path, file = create_file(folder, ".shard")
+        with file:
+            file.write(cloudpickle.dumps(_ItemIndex(items, window)))
+        yield pa.record_batch({"path": [path]})
 
 
 def _words(texts: pa.Array) -> Words:
@@ -88,23 +92,23 @@ def _words(texts: pa.Array) -> Words:
 class _ItemIndex:
     """The windows of some items, with one table for each length so that short items do not shorten all shifts."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int):
-        words = _words(pa.array([text for _, text in items], pa.large_string()))
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+    def __init__(self, items: list[dict], window: int):
+        words = _words(pa.array([item["text"] for item in items], pa.large_string()))
+        self.item_ids = pa.array([item["item_id"] for item in items], pa.string())
         self.vocabulary = words.vocabulary
         self.tables = []
         lengths = np.minimum(words.sizes, window)
-        for length in np.unique(lengths[lengths > 0]):
+        for length in np.unique(lengths[lengths > 0]).tolist():
             windows = np.where(lengths == length, words.sizes - length + 1, 0)
-            sequences = words.ids[ranges(words.offsets[:-1], windows)[:, None] + np.arange(length)]
-            patterns, rows, uses = np.unique(sequences, axis=0, return_inverse=True, return_counts=True)
-            sources = list_array(owners(windows)[np.argsort(rows)], uses)
-            self.tables.append((PatternTable(patterns), sources))
-
-    def search(self, texts: pa.Array) -> dict:
-        words = _words(texts)
+            starts = ranges(words.offsets[:-1], windows)
+            sequences = words.ids[starts[:, None] + np.arange(length)].view(f"V{length * words.ids.itemsize}").ravel()
+            _, firsts, rows, uses = np.unique(sequences, return_index=True, return_inverse=True, return_counts=True)
+            sources = list_array(owners(windows)[np.argsort(rows)].astype(np.int32), uses)
+            self.tables.append((PatternTable(words.ids, starts[firsts], length), sources))
+
+    def search(self, words: Words, hit: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Mark the words inside occurrences as `hit`. Returns the text number and item id of each find."""
         numbers = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.ids]
-        hit = np.zeros(len(numbers), bool)
         texts_and_items = [np.empty(0, np.int64)]
         for table, sources in self.tables:
             starts, rows = table.search(numbers)
@@ -115,11 +119,34 @@ class _ItemIndex:
             items = sources.take(occurring & 0xFFFFFFFF)
             owner = np.repeat(occurring >> 32, items.value_lengths().to_numpy())
             texts_and_items.append(owner << 32 | items.flatten().to_numpy())
+        pairs = np.unique(np.concatenate(texts_and_items))
+        return pairs >> 32, self.item_ids.take(pairs & 0xFFFFFFFF)
 
-        pairs, positions = np.unique(np.concatenate(texts_and_items)), np.flatnonzero(hit)
+
+class _Searcher:
+    """Splits texts into words once, and searches them with every shard. Shards are kept while there is room."""
+
+    def __init__(self, shards: list[str], room: int):
+        self.shards, self.room, self.kept = shards, room, {}
+
+    def search(self, texts: pa.Array) -> dict:
+        words = _words(texts)
+        hit, found = np.zeros(len(words.ids), bool), [(np.empty(0, np.int64), pa.array([], pa.string()))]
+        found += [self._load(path).search(words, hit) for path in self.shards]
+        owner, item_ids = np.concatenate([each for each, _ in found]), pa.concat_arrays([ids for _, ids in found])
+        positions = np.flatnonzero(hit)
         n_hit = np.diff(np.searchsorted(positions, words.offsets))
         return {
             "n_words": words.sizes,
             "hit_words": list_array((positions - np.repeat(words.offsets[:-1], n_hit)).astype(np.int32), n_hit),
-            "items": list_array(self.item_ids.take(pairs & 0xFFFFFFFF), np.bincount(pairs >> 32, minlength=len(texts))),
+            "items": list_array(item_ids.take(np.argsort(owner)), np.bincount(owner, minlength=len(texts))),
         }
+
+    def _load(self, path: str) -> _ItemIndex:
+        if path in self.kept:
+            return self.kept[path]
+        with open_file(path) as file:
+            shard, size = cloudpickle.loads(file.read()), file.size()
+        if size <= self.room:
+            self.kept[path], self.room = shard, self.room - size
+        return shard

@@ -10,36 +10,36 @@ _STRETCH = 256
 
 
 class PatternTable:
-    """Finds the rows of `patterns`, which are distinct and equally long sequences of word numbers.
+    """Finds distinct patterns of one `length`, each given by where it `starts` in an array of word numbers.
 
     The shift table says, for the block of words under a cursor, how far the cursor can move before a pattern could
     end there. Where that is 0, the block's hash selects the bucket of patterns that end in it. A bucket is sorted by
     the hash of the words before the block, so that a crowded one is bisected. Direct comparison has the last word.
     """
 
-    def __init__(self, patterns: np.ndarray):
-        self.patterns = patterns
-        self.length = patterns.shape[1]
-        self._block = min(_BLOCK_WORDS, self.length)
-        self._bits = int(np.clip(patterns.size.bit_length() + 1, 10, 24))
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
+        self._words, self._starts, self.length = words, starts.astype(np.int32), length
+        patterns = self._sequences(words, starts)
+        self._block = min(_BLOCK_WORDS, length)
+        self._bits = int(np.clip(patterns.size.bit_length() + 1, 10, 23))
 
-        longest_shift = self.length - self._block + 1
+        longest_shift = length - self._block + 1
         self.shifts = np.full(1 << self._bits, min(longest_shift, 255), np.uint8)
         for start in range(longest_shift):
             self.shifts[self._slots(patterns[:, start : start + self._block])] = min(longest_shift - 1 - start, 255)
         keys = self._keys(patterns)
-        self._order = np.argsort(keys)
+        self._order = np.argsort(keys).astype(np.int32)
         self._sorted_keys = keys[self._order]
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start of every occurrence in `words`, overlapping ones included, and the row of its pattern."""
+        """The start of every occurrence in `words`, overlapping ones included, and the number of its pattern."""
         starts = self.stops(words) - self.length
-        seen = words[starts[:, None] + np.arange(self.length)]
+        seen = self._sequences(words, starts)
         keys = self._keys(seen)
         first = np.searchsorted(self._sorted_keys, keys)
         selected = np.searchsorted(self._sorted_keys, keys, "right") - first
         rows = self._order[ranges(first, selected)]
-        equal = (np.repeat(seen, selected, axis=0) == self.patterns[rows]).all(axis=1)
+        equal = (np.repeat(seen, selected, axis=0) == self._sequences(self._words, self._starts[rows])).all(axis=1)
         return np.repeat(starts, selected)[equal], rows[equal]
 
     def stops(self, words: np.ndarray) -> np.ndarray:
@@ -55,6 +55,9 @@ class PatternTable:
             cursors, limits = cursors[running], limits[running]
         return np.concatenate(stops)
 
+    def _sequences(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return words[starts[:, None] + np.arange(self.length)]
+
     def _slots(self, blocks: np.ndarray) -> np.ndarray:
         return _hash_rows(blocks) >> np.uint64(64 - self._bits)
 

@@ -9,6 +9,7 @@ import pytest
 from eventspans.llm import queries
 from eventspans.llm.decontamination import find_contamination
 from eventspans.llm.wu_manber import PatternTable
+from eventspans.scratch import materialize
 from tests.llm.support import ODD_TEXTS, column, documents, plan, sample_rows
 
 
@@ -38,20 +39,20 @@ def brute_force(texts: list, items: list[tuple], window: int = 13) -> list[tuple
 def test_the_table_finds_every_occurrence(length):
     words = np.random.default_rng(length).integers(0, 2, 3000)
     windows = np.lib.stride_tricks.sliding_window_view(words, length)
-    patterns = np.unique(windows[::150], axis=0)
+    patterns, firsts = np.unique(windows[::150], axis=0, return_index=True)
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
-    assert sorted(zip(*PatternTable(patterns).search(words))) == sorted(map(tuple, expected))
+    assert sorted(zip(*PatternTable(words, 150 * firsts, length).search(words))) == sorted(map(tuple, expected))
 
 
 def test_the_shift_table_skips_most_positions():
     random = np.random.default_rng(0)
-    table = PatternTable(random.integers(0, 5000, (1000, 13)))
+    table = PatternTable(random.integers(0, 5000, 13_000), np.arange(0, 13_000, 13), 13)
     assert table.shifts.mean() > 9
     assert len(table.stops(random.integers(0, 5000, 100_000))) < 1000
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 150])
-def test_hits_equal_brute_force_however_the_benchmark_is_sharded(spark, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "cache_bytes"), [(1 << 20, 1 << 20), (150, 1 << 20), (150, 0)])
+def test_hits_equal_brute_force_however_the_benchmark_is_sharded(spark, shard_bytes, cache_bytes):
     random = Random(0)
 
     def text(words: int) -> str:
@@ -62,7 +63,9 @@ def test_hits_equal_brute_force_however_the_benchmark_is_sharded(spark, shard_by
     texts = [text(random.randint(0, 120)) for _ in range(150)] + ODD_TEXTS + ["word", "word"]
     texts += texts[:5]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = find_contamination(documents(spark, texts), benchmark, window=5, shard_bytes=shard_bytes)
+    docs = materialize(documents(spark, texts))
+    found = find_contamination(docs, benchmark, window=5, shard_bytes=shard_bytes, cache_bytes=cache_bytes)
+    assert plan(found).count("FileScan") == 1 and "Exchange" not in plan(found)
     assert column(found, "contamination") == brute_force(texts, items, window=5)
 
 
