@@ -112,10 +112,15 @@ def fit_quality(
 def score_quality(
     measured: DataFrame, model: QualityModel, statistics: str = "statistics", into: str = "score"
 ) -> DataFrame:
-    """Add the probability that each row of `measure_documents` is good, to nine decimals, without a shuffle."""
+    """Add the probability that each row of `measure_documents` is good, to nine decimals, without a shuffle.
+
+    A row whose `statistics` are null has a null score.
+    """
 
     def probability(points: pa.Array) -> pa.Array:
-        return pa.array(model.probability(as_matrix(points, _WIDTH)).round(9))
+        scores, absent = np.zeros(len(points)), points.is_null().to_numpy(zero_copy_only=False)
+        scores[~absent] = model.probability(as_matrix(points, _WIDTH)).round(9)
+        return pa.array(scores, mask=absent)
 
     return measured.withColumn(into, F.arrow_udf(probability, "double")(statistics))
 

@@ -51,6 +51,17 @@ def test_without_both_classes_all_scores_are_the_prior(spark, label, score):
     assert column(score_quality(measured, fit_quality(measured)), "score") == [score] * 3
 
 
+def test_null_statistics_repeated_rows_clashing_names_and_no_rows(spark):
+    measured = measure_documents(documents(spark, ["a", "b c", "b c", "d"])).withColumns(
+        {"quality": F.expr("int(doc_id > 0)"), "statistics": F.expr("IF(doc_id = 3, NULL, statistics)")}
+        | dict.fromkeys(["label", "point", "cell"], F.lit("kept"))
+    )
+    scored = score_quality(measured, fit_quality(measured))
+    first, second, repeated, absent = column(scored, "score")
+    assert first < second == repeated and absent is None and scored.columns == [*measured.columns, "score"]
+    assert score_quality(measured.limit(0), fit_quality(measured.limit(0))).collect() == []
+
+
 def test_held_out_documents_are_classified(spark, sample_dir):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(sample_dir, "labels")}
     rows = queries.document_quality(spark, sample_dir).collect()
