@@ -1,42 +1,55 @@
 """From raw documents to a training mixture: python corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. It returns the
-documents that it keeps, with all their columns. An empty table passes through every stage.
+documents that it keeps, with all their columns. An empty table passes through every stage. Texts of any length are read
+whole, and a repeated row fares like its copies, except that only one of them survives the search for near duplicates.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventspans.llm.columns import unused_name
 from eventspans.llm.decontamination import find_contamination
-from eventspans.llm.language import fit_languages, identify_languages
-from eventspans.llm.mixing import balanced_margins, mix_documents, vocabulary_topic, word_count
+from eventspans.llm.language import LanguageModel, fit_languages, identify_languages
+from eventspans.llm.mixing import balanced_margins, estimated_tokens, mix_documents
 from eventspans.llm.near_duplicates import drop_near_duplicates
 from eventspans.llm.pii.detector import find_personal_data, fit_detector
 from eventspans.llm.pii.examples import planted_examples
 from eventspans.llm.queries import read_table
+from eventspans.llm.topics import with_topics
 from eventspans.scratch import materialize
 from eventspans.session import build_session
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_FIT = 0.5
 SAMPLED_FRACTION = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the labelled languages, and set `lang` to it.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Keep the documents that are in a language of the `model`, or in a mix of them, and set `lang` to the main one.
 
-    The model learns from the rows that have a `lang`. Texts that are null or have no letter go.
+    A text that fits them badly goes, unless its own `lang` confirms what was found. So do texts that are null or have
+    no letter. Without a model, one is fitted on the rows that have a `lang`. If it knows no language although there is
+    text, this raises instead of dropping everything.
     """
-    found = unused_name(docs, "language")
-    identified = identify_languages(docs, fit_languages(docs), into=found)
-    known = identified.where(F.col(found)["score"] >= LEAST_LANGUAGE_SCORE)
+    model, found = model or fit_languages(docs), unused_name(docs, "language")
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has a lang to learn from: label some, or pass a fitted language model")
+    is_confirmed = (F.col(found)["lang"] == F.col("lang")) & (F.col(found)["score"] > 0)
+    fits = F.col(found)["fit"] >= LEAST_LANGUAGE_FIT
+    known = identify_languages(docs, model, into=found).where(fits | is_confirmed)
     return known.withColumn("lang", F.col(found)["lang"]).drop(found)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the one with the smallest id. Texts without words all stay."""
+    """Of each group of copies and near copies, keep the one with the smallest id. Texts without words all stay.
+
+    Shingles have the operator's usual five words. That links less than four would, and this stage cannot be undone.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -59,10 +72,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half the tokens, balanced over sources, languages and topics. A null source or language is one of its own.
 
-    Adds the columns `topic`, `n_tokens` and `probability`, in place of any that have those names.
+    The columns `topic` and `n_tokens` are used as they are where the documents have them, and are derived from the text
+    and added where not. The column `probability` is added, in place of any that has that name.
     """
-    draw = unused_name(docs, "draw")
-    described = docs.withColumns({"topic": vocabulary_topic("text"), "n_tokens": word_count("text")})
+    draw, given, described = unused_name(docs, "draw"), set(map(str.lower, docs.columns)), docs
+    if "n_tokens" not in given:
+        described = described.withColumn("n_tokens", estimated_tokens("text"))
+    if "topic" not in given:
+        described = with_topics(described, "*")
     mixed = mix_documents(described, balanced_margins(), SAMPLED_FRACTION, into=draw)
     return mixed.where(F.col(draw)["copies"] > 0).withColumn("probability", F.col(draw)["rate"]).drop(draw)
 
@@ -76,10 +93,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: LanguageModel | None = None) -> DataFrame:
     """Take the table `documents` through all stages. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in (dict(STAGES) | {"language_id": partial(keep_known_languages, model=languages)}).values():
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
@@ -88,5 +105,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
     parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sampled documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--languages", help="Parquet table of text and lang to learn from (default: the documents)")
+    arguments, session = parser.parse_args(), build_session()
+    fitted = fit_languages(session.read.parquet(arguments.languages)) if arguments.languages else None
+    run(session, arguments.tables, fitted).write.parquet(arguments.output)

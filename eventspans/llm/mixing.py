@@ -43,18 +43,13 @@ def balanced_margins(source: str = "source", lang: str = "lang", topic: str = "t
     return [Margin(topic, exponent=0.7), Margin(lang, exponent=0.7), Margin(source, exponent=0.5)]
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of words between white space, as a measure of tokens for a corpus that is not tokenised yet."""
-    return F.size(F.array_remove(_words(text), "")).cast("long")
+def estimated_tokens(text: Column | str) -> Column:
+    """The size of a text that is not tokenised yet: a token for every four UTF-8 bytes of a word, or part of that.
 
-
-def vocabulary_topic(text: Column | str, topics: int = 8) -> Column:
-    """A rough topic for a corpus that has no topic labels: the bucket of the text's lowest-hashing long word.
-
-    Two texts pick the same word with a probability equal to the overlap of their vocabularies. Null without such words.
+    Counting bytes treats all scripts as a byte-level tokeniser would, whether or not they put spaces between words.
     """
-    hashes = F.transform(_words(text), lambda word: F.when(F.octet_length(word) >= 8, F.xxhash64(F.lower(word))))
-    return F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
+    words = F.split(F.coalesce(text, F.lit("")), r"\s")
+    return F.aggregate(words, F.expr("0L"), lambda total, word: total + F.shiftright(F.octet_length(word) + 3, 2))
 
 
 def mix_documents(
@@ -100,15 +95,12 @@ def mixture_report(mixed: DataFrame, columns: Sequence[str], tokens: str = "n_to
     )
 
 
-def _words(text: Column | str) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), r"\s")
-
-
 def _targets(cells: DataFrame, margins: Mapping[str, Margin], fraction: float) -> dict[str, Column]:
     """For each key, the aggregate over the cells of one of its values that gives the tokens wanted of that value."""
     named, claims, sums = {}, {}, []
     for key, margin in margins.items():
-        cases = [F.when(F.col(key) == null_safe_key(F.lit(value)), float(share)) for value, share in margin.shares.items()]
+        given = ((null_safe_key(F.lit(value)), float(share)) for value, share in margin.shares.items())
+        cases = [F.when(F.col(key) == value, share) for value, share in given]
         named[key] = F.coalesce(*cases, F.lit(None).cast("double"))
         claims[key] = F.when(named[key].isNull(), F.pow(F.sum("tokens"), margin.exponent))
         values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"), claims[key].alias("claim"))

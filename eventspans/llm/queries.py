@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from eventspans.llm.decontamination import find_contamination
 from eventspans.llm.language import fit_languages, identify_languages
 from eventspans.llm.main_text import extract_main_text
-from eventspans.llm.mixing import balanced_margins, mix_documents, vocabulary_topic, word_count
+from eventspans.llm.mixing import balanced_margins, estimated_tokens, mix_documents
 from eventspans.llm.near_duplicates import find_near_duplicates
 from eventspans.llm.pii.detector import find_personal_data, fit_detector
 from eventspans.llm.pii.examples import planted_examples
 from eventspans.llm.pii.patterns import BASE_KINDS
 from eventspans.llm.quality import fit_quality, measure_documents, score_quality
 from eventspans.llm.quality_rules import apply_rules, fit_norms, measure_texts
+from eventspans.llm.topics import with_topics
 from eventspans.llm.whitening import fit_whitening, is_finite_vector, whiten
 from eventspans.scratch import materialize
 
@@ -70,9 +71,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being in a balanced sample of half the tokens, and whether it was drawn."""
     docs = read_table(spark, folder, "documents")
-    described = docs.select(
-        "doc_id", "source", "lang", vocabulary_topic("text").alias("topic"), word_count("text").alias("n_tokens")
-    )
+    described = with_topics(docs, "doc_id", "source", "lang", estimated_tokens("text").alias("n_tokens"))
     mixed = mix_documents(materialize(described), balanced_margins(), fraction=0.5)
     return mixed.selectExpr(*described.columns, "draw.rate AS probability", "draw.copies > 0 AS sampled")
 
@@ -91,7 +90,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text statistics, and whether it passes the fixed rules and is typical of its language and source."""
+    """Each document's counts, and whether it passes the fixed rules and is typical of its language and source."""
     docs = read_table(spark, folder, "documents")
     measured = materialize(measure_texts(docs).select("doc_id", "lang", "source", "measures"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

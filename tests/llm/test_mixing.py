@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventspans.llm import queries
-from eventspans.llm.mixing import Margin, mix_documents, mixture_report, vocabulary_topic, word_count
+from eventspans.llm.mixing import Margin, balanced_margins, estimated_tokens, mix_documents, mixture_report
 from tests.llm.support import ODD_TEXTS, column, documents, runs_python
 
 SCHEMA = "doc_id long, source string, lang string, topic int, n_tokens long"
@@ -88,14 +88,22 @@ def test_the_draw_follows_the_seed_and_not_the_partitioning(spark, rows):
     assert first == again != other
 
 
-def test_words_and_topics_of_odd_texts(spark):
-    docs = documents(spark, ODD_TEXTS).withColumns({"words": word_count("text"), "topic": vocabulary_topic("text")})
-    assert column(docs, "words") == [len((text or "").split()) for text in ODD_TEXTS]
-    assert [topic is not None for topic in column(docs, "topic")] == [False] * 9 + [True]
+def test_tokens_are_estimated_alike_with_and_without_spaces(spark):
+    texts = [*ODD_TEXTS, "冰" * 4400]
+    found = column(documents(spark, texts).withColumn("tokens", estimated_tokens("text")), "tokens")
+    assert found == [sum(-(-len(word) // 4) for word in (text or "").encode().split()) for text in texts]
+    assert found[-1] == 3300
 
 
-def test_the_sample_query_takes_half_the_tokens_without_python(spark, sample_dir):
+def test_the_sample_query_takes_half_the_tokens_without_python_as_plain_raking_does(spark, sample_dir):
     result = queries.balanced_sample(spark, sample_dir)
-    expected_share = F.expr("sum(n_tokens * probability) / sum(n_tokens)")
-    assert result.select(expected_share).first()[0] == pytest.approx(0.5, abs=0.005)
     assert not runs_python(result)
+    docs = result.toPandas().assign(weight=0.5)
+    assert np.average(docs.probability, weights=docs.n_tokens) == pytest.approx(0.5, abs=0.005)
+
+    for margin in balanced_margins() * 100:
+        values = docs[margin.column].astype(str)
+        claims = docs.n_tokens.groupby(values).sum() ** margin.exponent
+        drawn = (docs.n_tokens * docs.weight.clip(upper=1)).groupby(values).sum()
+        docs["weight"] *= values.map(claims / claims.sum() * docs.n_tokens.sum() / 2 / drawn)
+    assert docs.probability.tolist() == pytest.approx(docs.weight.clip(upper=1).tolist(), abs=0.02)

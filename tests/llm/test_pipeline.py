@@ -85,6 +85,31 @@ def test_the_decisions_of_each_stage_take_effect(spark, sample_dir):
     assert 10 < len(kept["mixing"]) < 31 and kept["mixing"].items() < kept["personal_data"].items()
 
 
+def test_the_language_stage_keeps_what_its_model_knows_and_never_empties_a_corpus_unasked(spark, sample_dir):
+    rows = sample_rows(sample_dir, "documents")
+    labelled, stage = documents(spark, rows), corpus_pipeline.keep_known_languages
+    mixed = " ".join(next(row["text"] for row in rows if row["lang"] == lang)[:300] for lang in ("en", "de", "es"))
+    added = [{"doc_id": -1, "text": mixed}, {"doc_id": -2, "text": "Гавань замёрзла рано, и паромы остались в порту."}]
+    unlabelled = documents(spark, rows + added).withColumn("lang", F.expr("string(NULL)"))
+    with pytest.raises(ValueError, match="no document has a lang"):
+        stage(spark, unlabelled, sample_dir)
+
+    kept = {row.doc_id for row in stage(spark, unlabelled, sample_dir, fit_languages(labelled)).collect()}
+    assert -1 in kept and -2 not in kept and len(kept) > 0.98 * len(rows)
+    english = {row["doc_id"] for row in rows if row["lang"] == "en"}
+    only_english = fit_languages(labelled.where("lang = 'en'"))
+    kept = {row.doc_id for row in stage(spark, unlabelled, sample_dir, only_english).collect()}
+    assert len(kept ^ english) < 0.03 * len(rows)
+
+
+def test_the_mixing_stage_uses_given_topics_and_token_counts(spark, sample_dir):
+    docs = documents(spark, ["text"] * 400).selectExpr("*", "IF(doc_id < 40, 'rare', 'usual') topic", "9 n_tokens")
+    rows = corpus_pipeline.sample_mixture(spark, docs, sample_dir).collect()
+    rates = {row.topic: row.probability for row in rows}
+    assert {row.n_tokens for row in rows} == {9}
+    assert rates["rare"] / rates["usual"] == pytest.approx(9**0.3)
+
+
 def test_the_sample_corpus_comes_out_without_copies_or_personal_data(spark, sample_dir):
     rows = corpus_pipeline.run(spark, sample_dir).collect()
     assert 0.35 < len(rows) / len(sample_rows(sample_dir, "documents")) < 0.55
