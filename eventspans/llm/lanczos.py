@@ -3,9 +3,9 @@
 Products X v and X'u alternate, and build orthonormal bases V and U for which U'XV is bidiagonal. Each new vector is
 reorthogonalised against all earlier ones on its side. The SVD of the small bidiagonal matrix gives the result.
 
-A pass over the rows costs far more than its arithmetic, so it carries a few vectors side by side, and the entries of the
-bidiagonal matrix are small blocks (Golub, Luk and Overton, 1981). U is as tall as X and is never stored: it is X times a
-small matrix of weights, from which each task rebuilds its own rows. A lost task is thus simply run again.
+A pass over the rows costs far more than its arithmetic, so it carries a few vectors side by side, and the entries of
+the bidiagonal matrix are small blocks (Golub, Luk and Overton, 1981). U is as tall as X and is never stored: it is X
+times a small matrix of weights, from which each task rebuilds its own rows. A lost task is thus simply run again.
 """
 
 from collections.abc import Callable

@@ -73,11 +73,11 @@ def row_digest(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
 def build_manifest(
     docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, fanout: int = 16, block_height: int = 3
 ) -> Manifest:
-    """Commit to the `fields` of all rows. Texts of any length are read once and never shuffled; other columns are ignored.
+    """Commit to the `fields` of all rows. Texts of any length are read once, and never shuffled.
 
-    A source's leaves ascend by `doc_id`, null first and ties by digest, and a repeated row is a leaf each time. While
-    several nodes remain, each run of `fanout` becomes one. Sources are joined likewise, null first and then bytewise.
-    `block_height` sets the size of a task's unit of work, and has no effect on any digest.
+    Other columns are ignored. A source's leaves ascend by `doc_id`, null first and ties by digest, and a repeated row
+    is a leaf each time. While several nodes remain, each run of `fanout` becomes one. Sources are joined likewise, null
+    first and then bytewise. `block_height` sets the size of a task's unit of work, and has no effect on any digest.
     """
     if fanout < 2 or block_height < 1:
         raise ValueError("the fanout must be at least 2, and the block height at least 1")
@@ -92,15 +92,16 @@ def build_manifest(
 def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """Hold each row of `docs`, which may be any part of a dataset, against the leaf with its source and `doc_id`.
 
-    Returns `doc_id`, the committed `leaf`, `subroot` and `root`, and the leaf's `proof`: for each level from the bottom,
-    the siblings `before` and `after` the path. `folded_root` is what the row's own digest gives with that proof, and the
-    row is `verified` if that is the root. Of several leaves with one id, an equal one is taken, or else the first. A row
-    without a leaf is not verified, and has no proof. Only the blocks on the rows' paths are opened.
+    Returns `doc_id`, the committed `leaf`, `subroot` and `root`, and the leaf's `proof`: for each level from the
+    bottom, the siblings `before` and `after` the path. `folded_root` is what the row's own digest gives with that
+    proof, and the row is `verified` if that is the root. Of several leaves with one id, an equal one is taken, or else
+    the first. A row without a leaf is not verified, and has no proof. Only the blocks on the rows' paths are opened.
     """
     rows = materialize(_entries(docs, manifest.fields))
     equal = manifest.leaves.groupBy("digest").agg(F.min("position").alias("equal"))
-    first = manifest.leaves.groupBy("tree", null_safe_key(F.col("doc_id")).alias("id")).agg(F.min("position").alias("first"))
-    found = lookup(lookup(rows, equal, ["digest"]).withColumn("id", null_safe_key(F.col("doc_id"))), first, ["tree", "id"])
+    own_id = null_safe_key(F.col("doc_id")).alias("id")
+    first = manifest.leaves.groupBy("tree", own_id).agg(F.min("position").alias("first"))
+    found = lookup(lookup(rows.select("*", own_id), equal, ["digest"]), first, ["tree", "id"])
     placed = found.selectExpr("doc_id", "digest", "tree", "coalesce(equal, first) AS position")
     placed = lookup(placed, manifest.leaves.selectExpr("tree", "position", "digest AS leaf"), ["tree", "position"])
     placed = materialize(lookup(placed, manifest.sources.selectExpr("tree", "digest AS subroot"), ["tree"]))
@@ -109,10 +110,10 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     in_top = sources.select(F.col("tree").alias("source"), F.lit(_TOP).alias("tree"), "position")
     is_top = F.col("tree") == _TOP
     above = _with_proofs(in_top, manifest.blocks.where(is_top), manifest).selectExpr("source AS tree", "proof")
-    root = F.lit(manifest.root).cast("string")
+    root, folded = F.lit(manifest.root).cast("string"), fold_proof("digest", "proof")
     return (
         _with_proofs(placed, manifest.blocks.where(~is_top), manifest, above)
-        .select("doc_id", "leaf", "subroot", root.alias("root"), "proof", fold_proof("digest", "proof").alias("folded_root"))
+        .select("doc_id", "leaf", "subroot", root.alias("root"), "proof", folded.alias("folded_root"))
         .withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
     )
 
@@ -166,7 +167,9 @@ def _build_block(rows: pa.Table, fanout: int, block_height: int) -> pa.Table:
     return pa.Table.from_pylist([place | block._asdict()], _BLOCK)
 
 
-def _with_proofs(entries: DataFrame, blocks: DataFrame, manifest: Manifest, above: DataFrame | None = None) -> DataFrame:
+def _with_proofs(
+    entries: DataFrame, blocks: DataFrame, manifest: Manifest, above: DataFrame | None = None
+) -> DataFrame:
     """Add the `proof` of each entry's `position` in its `tree`, continued by the one that `above` has for that tree.
 
     Proofs are handed down from tier to tier. All leaves of a run share theirs but for the first step, so it is shuffled
@@ -204,4 +207,5 @@ def _read_runs(batches: Iterator[pa.RecordBatch], fanout: int) -> Iterator[pa.Re
             ]
         first = stored["position"] * fanout ** max(block.height - 1, 0)
         siblings = block.runs(block.height) if block.height else [None]
-        yield pa.record_batch([[stored["tree"]] * len(proofs), range(first, first + len(proofs)), siblings, proofs], _RUN)
+        runs = range(first, first + len(proofs))
+        yield pa.record_batch([[stored["tree"]] * len(runs), runs, siblings, proofs], _RUN)

@@ -64,19 +64,20 @@ def fit_norms(
     least_texts: int = 50,
     support: float = 0.75,
 ) -> Norms:
-    """Estimate what is normal in each group, from all its texts that pass the fixed rules. Null is a value like any other.
+    """Estimate what is normal in each group, from all its texts that pass the fixed rules.
 
-    Up to `1 - support` of a group may be junk without shifting its estimate. Copies of a text count once, so that a
-    text does not become the norm by being repeated. A group with fewer than `least_texts` different texts takes the
-    estimate of the next wider one, which is found by leaving out columns from the right. If even the whole table is
-    too small, there is no estimate.
+    Null is a value like any other. Up to `1 - support` of a group may be junk without shifting its estimate. Copies of
+    a text count once, so that a text does not become the norm by being repeated. A group with fewer than `least_texts`
+    different texts takes the estimate of the next wider one, which is found by leaving out columns from the right. If
+    even the whole table is too small, there is no estimate.
     """
     levels = F.array(*(_cohort(groups[:depth]) for depth in reversed(range(len(groups) + 1))))
     counts = F.col(measures)
     sound = measured.where(~_fails_fixed_rules(counts)).select(levels, counts["text_hash"], _point(counts))
     texts = materialize(sound.toDF("levels", "text_hash", "point").distinct())
 
-    narrowest = texts.groupBy("levels").count().selectExpr("levels[0] AS own", "count", "posexplode(levels) AS (up, cohort)")
+    sizes = texts.groupBy("levels").count()
+    narrowest = sizes.selectExpr("levels[0] AS own", "count", "posexplode(levels) AS (up, cohort)")
     large = narrowest.groupBy("cohort").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
     usable = lookup(narrowest, large, ["cohort"], "inner")
     peers = materialize(usable.groupBy("own").agg(F.min_by("cohort", "up").alias("cohort")))

@@ -110,10 +110,11 @@ def _estimate(summed: DataFrame, width: int, scale: float = 1.0) -> DataFrame:
             WHEN {row} = k OR {column} = k THEN cell / {pivot}
             ELSE cell - state.matrix[{row} * {width} + k] * state.matrix[k * {width} + {column}] / {pivot} END),
         'logs', state.logs + ln({pivot})))"""
+    inverse = "transform(swept.matrix, cell -> -cell)"
     return (
         summed.selectExpr("*", f"transform(slice(moments, 2, {width}), total -> total / moments[0]) AS centre")
         .selectExpr("*", f"{swept} AS swept")
-        .selectExpr("* EXCEPT (swept)", "transform(swept.matrix, x -> -x) AS precision", "swept.logs AS log_determinant")
+        .selectExpr("* EXCEPT (swept)", f"{inverse} AS precision", "swept.logs AS log_determinant")
     )
 
 
@@ -130,7 +131,8 @@ def _starts(points: DataFrame, width: int) -> DataFrame:
         .agg(F.array(*(F.expr(f"min(value) FILTER (WHERE pos = {at} AND reached >= 0.5)") for at in range(width))))
     )
     identity = F.lit([float(row == column) for row, column in product(range(width), repeat=2)])
-    both = plain.selectExpr("cohort", "centre", "precision", "0 AS start").union(medians.select("*", identity, F.lit(1)))
+    ball = medians.select("*", identity, F.lit(1))
+    both = plain.selectExpr("cohort", "centre", "precision", "0 AS start").union(ball)
     return both.withColumn("log_determinant", F.lit(math.inf))
 
 

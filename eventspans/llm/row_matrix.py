@@ -53,7 +53,8 @@ class RowMatrix:
                 yield pa.record_batch({"down": down, "across": across, "value": total.ravel()})
 
         cells = self.blocks.mapInArrow(add_up, "down int, across int, value double")
-        down, across, values = (each.to_numpy() for each in cells.groupBy("down", "across").sum("value").toArrow().columns)
+        sums = cells.groupBy("down", "across").sum("value").toArrow()
+        down, across, values = (each.to_numpy() for each in sums.columns)
         return values[np.lexsort([across, down])].reshape(down.max() + 1, -1)
 
 

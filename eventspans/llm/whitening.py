@@ -47,7 +47,7 @@ def is_finite_vector(vector: Column | str) -> Column:
 
 
 def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int = 32, block: int = 8) -> Whitening:
-    """Find the leading `components` of the covariance of all vectors, with divisor n. Each pass carries `block` vectors.
+    """Find the leading `components` of the covariance of all vectors, with divisor n, `block` directions a pass.
 
     Vectors that are null, empty or not finite are left out, and so are those of another length than the commonest.
     Repeated vectors count each time. Directions without variance are no components, so there may be fewer than asked

@@ -44,7 +44,9 @@ def test_counts_equal_plain_python(spark):
     assert found == [plain_counts(text) for text in texts]
 
 
-@pytest.mark.parametrize(("probability", "degrees", "tabled"), [(0.95, 1, 3.8415), (0.975, 6, 14.4494), (0.5, 2, 1.3863)])
+@pytest.mark.parametrize(
+    ("probability", "degrees", "tabled"), [(0.95, 1, 3.8415), (0.975, 6, 14.4494), (0.5, 2, 1.3863)]
+)
 def test_chi_squared_quantiles_are_the_tabled_ones(probability, degrees, tabled):
     assert chi_squared_quantile(probability, degrees) == pytest.approx(tabled, abs=1e-4)
 

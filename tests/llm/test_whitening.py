@@ -52,7 +52,8 @@ def test_singular_vectors_are_found_to_double_precision(values, block):
 
 def test_a_few_components_of_wide_vectors_take_few_passes():
     matrix, passes = with_spectrum(1 / np.arange(1, 513), rows=600), []
-    found, _ = leading_singular_vectors(lambda term: passes.append(1) or term(matrix), 512, np.linalg.norm(matrix), 8, 8)
+    norm = np.linalg.norm(matrix)
+    found, _ = leading_singular_vectors(lambda term: passes.append(1) or term(matrix), 512, norm, 8, 8)
     assert found == pytest.approx(1 / np.arange(1, 9), rel=1e-12)
     assert len(passes) < 20
 
@@ -74,7 +75,7 @@ def test_unusable_vectors_are_left_out_and_get_no_coordinates(spark):
     assert np.cov(np.transpose(found[:45]), bias=True) == pytest.approx(np.eye(2), abs=1e-12)
 
 
-@pytest.mark.parametrize("vectors", [[], UNUSABLE, [[], []], [[0.1, 0.7]] * 3], ids=["none", "unusable", "empty", "equal"])
+@pytest.mark.parametrize("vectors", [[], UNUSABLE, [[], []], [[0.1, 0.7]] * 3])
 def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     pq.write_table(embeddings(vectors), tmp_path / "embeddings.parquet")
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
