@@ -116,12 +116,17 @@ def _flag_type(flag: Column) -> Column:
 
 def decode_page(body: str | None) -> DecodedPage:
     """For code inside Python tasks: what `page_document` finds in a body. An unreadable one declares nothing."""
+    return read_page(body) or DecodedPage()
+
+
+def read_page(body: str | None) -> DecodedPage | None:
+    """Like `decode_page`, but None unless the body is exactly one JSON object."""
     try:
         document = json.loads(body or "", parse_constant=_refuse_constant, parse_int=_number, parse_float=_number)
     except (ValueError, RecursionError):
-        return DecodedPage()
-    if _depth(document) > _DEEPEST_NESTING:
-        return DecodedPage()
+        return None
+    if not isinstance(document, dict) or _depth(document) > _DEEPEST_NESTING:
+        return None
     events = _field(document, "_embedded", "events")
     totals = (_field(document, "page", key) for key in ("totalPages", "totalElements"))
     return DecodedPage(len(events) if type(events) is list else 0, *(n if type(n) is int else None for n in totals))

@@ -22,19 +22,12 @@ def numeric_point(rows: DataFrame) -> DataFrame:
 
 
 def fill_coordinates(venues: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give the venues that lack both coordinates those of their offer, and mark them `filled`.
+    """The venues that lack both coordinates and have an offer, each with the coordinates and further columns of that.
 
-    `offers` has one row per key. Its further columns are passed on for the filled venues and are null for others.
-    A venue with one coordinate is left alone, since half of one position and half of another is nowhere.
+    `offers` has one row per key. A venue with one coordinate is left alone, since half of one position and half of
+    another is nowhere.
     """
-    offered = [column for column in offers.columns if column not in keys]
-    joined = lookup(venues, offers.select(*keys, F.struct(*offered).alias("_offer")), keys)
-    taken = {each: F.expr(f"IF(filled, _offer.{each}, {each if each in POINT else 'NULL'})") for each in offered}
-    return (
-        joined.withColumn("filled", F.expr("_offer IS NOT NULL AND latitude IS NULL AND longitude IS NULL"))
-        .withColumns(taken)
-        .drop("_offer")
-    )
+    return lookup(venues.where("latitude IS NULL AND longitude IS NULL").drop(*POINT), offers, keys, "inner")
 
 
 def unplaced_venues(venues: DataFrame, cities: DataFrame, country: str = ADDRESS_COUNTRY) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.functions.stamps import surrogate_id
+from eventspans.functions.stamps import NewId, surrogate_id
 from eventspans.operators.keys import lookup
 
 
@@ -46,18 +46,20 @@ def with_place(rows: DataFrame, venues: DataFrame, cities: DataFrame) -> DataFra
     return lookup(rows, places(venues, cities), ["location_id"])
 
 
-def new_cities(spans: DataFrame, cities: DataFrame, created_at: Column) -> DataFrame:
+def new_cities(spans: DataFrame, cities: DataFrame, created_at: Column, new_id: NewId = surrogate_id) -> DataFrame:
     """Rows for the cities of `spans` whose exact name is not stored."""
-    return _new_names(spans, "city", cities, created_at)
+    return _new_names(spans, "city", cities, created_at, new_id)
 
 
-def new_categories(spans: DataFrame, categories: DataFrame, created_at: Column) -> DataFrame:
+def new_categories(
+    spans: DataFrame, categories: DataFrame, created_at: Column, new_id: NewId = surrogate_id
+) -> DataFrame:
     """Rows for the categories of `spans` whose exact name is not stored."""
-    rows = _new_names(spans, "event_category", categories, created_at)
+    rows = _new_names(spans, "event_category", categories, created_at, new_id)
     return rows.selectExpr("id", "name", "string(NULL) AS description", "created_at")
 
 
-def _new_names(spans: DataFrame, column: str, stored: DataFrame, created_at: Column) -> DataFrame:
+def _new_names(spans: DataFrame, column: str, stored: DataFrame, created_at: Column, new_id: NewId) -> DataFrame:
     used = spans.groupBy(F.col(column).alias("name")).agg(F.min(created_at).alias("created_at"))
-    identifier = surrogate_id(column, "name", "created_at")
+    identifier = new_id(column, "name", "created_at")
     return used.join(stored, "name", "left_anti").select(identifier.alias("id"), "name", "created_at")

@@ -60,14 +60,18 @@ def follow_paging(parsed: DataFrame) -> DataFrame:
     return mark_reached(materialize(parsed.dropDuplicates(PAGE_KEY)))
 
 
-def reached_pages(parsed: DataFrame) -> DataFrame:
-    """Only the reached pages of `follow_paging`, for wide pages that are read more than once.
+def reached_pages(saved: DataFrame) -> DataFrame:
+    """Only the reached pages of `follow_paging`, for wide parsed pages that lie in Parquet files.
 
-    Few pages are unreached. Their keys are saved, so a reader can leave them out without shuffling the others.
+    Few pages are unreached or repeated. Their keys are saved, so a reader can leave them out without shuffling the
+    rest.
     """
-    pages = materialize(parsed.dropDuplicates(PAGE_KEY))
-    unreached = materialize(mark_reached(pages).where("NOT reached").select(*PAGE_KEY))
-    return pages.join(unreached, PAGE_KEY, "left_anti").withColumn("reached", F.lit(True))
+    pages = saved.withColumn("_copy", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    keys = pages.groupBy(*PAGE_KEY, "outcome", "total_pages").agg(F.expr("min(_copy) AS one"), F.expr("count(*) AS n"))
+    unusual = mark_reached(keys).where("NOT reached OR n > 1")
+    kept = materialize(unusual.selectExpr("request_id AS _request", "page AS _page", "IF(reached, one, NULL) AS _kept"))
+    is_surplus = F.expr("request_id = _request AND page = _page AND _copy IS DISTINCT FROM _kept")
+    return pages.join(kept, is_surplus, "left_anti").drop("_copy").withColumn("reached", F.lit(True))
 
 
 def mark_reached(pages: DataFrame) -> DataFrame:
@@ -162,22 +166,20 @@ def progress(pages: DataFrame) -> DataFrame:
 
 
 def request_totals(pages: DataFrame) -> DataFrame:
-    """Each request's `ending`, its `pages_accepted` and their `listings`, and how many page 0 `declared`."""
+    """Each request's `ending`, `pages_accepted`, their `listings`, what page 0 `declared`, and `total_pages`."""
     return pages.groupBy("request_id").agg(
         F.expr("coalesce(max(IF(page = last_page, outcome, NULL)), 'missing') AS ending"),
         F.expr("int(count_if(reached AND outcome = 'accepted')) AS pages_accepted"),
         F.expr("sum(IF(reached AND outcome = 'accepted', listings, 0)) AS listings"),
         F.expr("max(IF(page = 0 AND outcome IN ('accepted', 'empty'), total_elements, NULL)) AS declared"),
+        F.expr("max(IF(reached AND outcome IN ('accepted', 'empty'), total_pages, NULL)) AS total_pages"),
     )
 
 
 def incomplete_requests(pages: DataFrame) -> DataFrame:
-    """The requests that delivered less than they declared, or broke off without declaring anything.
+    """The totals of the requests that delivered less than they declared, or broke off without declaring anything.
 
-    `pages_accepted` is also the page to resume from.
+    Each has a `reason`. `pages_accepted` is also the page to resume from.
     """
-    requests = request_totals(pages)
-    reason = "IF(ending IN ('accepted', 'empty'), 'short', ending) AS reason"
-    return requests.selectExpr("request_id", reason, "pages_accepted", "listings", "declared").where(
-        "coalesce(listings < declared, reason <> 'short')"
-    )
+    reason = F.expr("IF(ending IN ('accepted', 'empty'), 'short', ending)")
+    return request_totals(pages).withColumn("reason", reason).where("coalesce(listings < declared, reason <> 'short')")

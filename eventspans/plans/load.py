@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.functions.stamps import clock, snapshot_clock
+from eventspans.functions.stamps import NewId, clock, snapshot_clock, surrogate_id
 from eventspans.operators import links
 from eventspans.operators.dimensions import (
     new_categories,
@@ -24,10 +24,11 @@ from eventspans.operators.dimensions import (
 )
 from eventspans.operators.events import NAMED_KEY, VenueScope, first_loads, new_events, resolve_ids
 from eventspans.operators.keys import lookup
-from eventspans.operators.pruning import in_months_of
+from eventspans.operators.pruning import in_months_of, is_small, likely_matches
 from eventspans.operators.spans import build_spans
-from eventspans.operators.venues import lasting_offers, merge_venues, offered_venues
-from eventspans.schemas import Tables
+from eventspans.operators.venues import lasting_offers, offered_venues, venue_changes
+from eventspans.plans.linking import LOAD_TAG, add_links
+from eventspans.schemas import EVENT_KEY, Tables
 from eventspans.scratch import materialize
 from eventspans.sources.database import Database
 from eventspans.sources.store import Store
@@ -36,25 +37,33 @@ from eventspans.sources.store import Store
 Written = Mapping[str, DataFrame]
 AnyStore = Store | Database
 
-_CHANGED = "action <> 'kept'"
-
 
 class VenueLoad(NamedTuple):
     venues: DataFrame
     skipped: DataFrame
 
 
-def load_spans(spans: DataFrame, store: AnyStore, as_of: datetime, venue_scope: VenueScope = "city") -> Written:
-    """Load one batch: cities, categories, venues, events, then links. Stored events never change."""
-    spans, created_at = materialize(spans), clock(as_of)
+def load_spans(
+    spans: DataFrame, store: AnyStore, as_of: datetime, venue_scope: VenueScope = "city", new_id: NewId = surrogate_id
+) -> Written:
+    """Load one batch: cities, categories, venues, events, then links. Stored events never change.
+
+    Rows find their parents' ids in the store, so a load can be finished with another source of ids than it began with.
+    """
+    spans, created_at, tag = materialize(spans), clock(as_of), _tag(as_of)
     return {
-        **add_names(spans, store, created_at),
-        "venues": upsert_venues(offered_venues(spans), store, created_at).venues.where(_CHANGED),
-        "event_facts": add_events(spans, store, created_at, venue_scope),
-        "event_restaurants": add_links(store),
+        **add_names(spans, store, created_at, new_id),
+        "venues": add_venues(offered_venues(spans), store, created_at, new_id),
+        "event_facts": add_events(spans, store, created_at, venue_scope, new_id, tag),
+        "event_restaurants": add_links(store, tag),
     }
 
 
+def inserted_at(store: Store, name: str, as_of: datetime) -> DataFrame:
+    """The events or links that `load_spans` inserted at the clock `as_of`, over however many starts it took."""
+    return store.table(name).appended_under(_tag(as_of))
+
+
 def load_snapshots(occurrences: DataFrame, aliases: DataFrame, store: AnyStore) -> Written:
     """Store what loading each snapshot in turn, on its own day, would have stored, in one pass over all of them."""
     spans = materialize(build_spans(occurrences, aliases, scope=["snapshot"]))
@@ -63,7 +72,7 @@ def load_snapshots(occurrences: DataFrame, aliases: DataFrame, store: AnyStore)
     unblocked = lookup(spans, first_loads(spans), [*NAMED_KEY, "snapshot"], "left_semi")
     return {
         **add_names(spans, store, created_at),
-        "venues": upsert_venues(offered, store, created_at).venues.where(_CHANGED),
+        "venues": add_venues(offered, store, created_at),
         "event_facts": add_events(materialize(unblocked), store, created_at),
         "event_restaurants": add_links(store),
     }
@@ -75,46 +84,46 @@ def append_to_database(spans: DataFrame, database: Database, as_of: datetime) ->
     return database["event_facts"].join(events.select("id"), "id", "left_semi")
 
 
-def add_names(spans: DataFrame, store: AnyStore, created_at: Column) -> Written:
+def add_names(spans: DataFrame, store: AnyStore, created_at: Column, new_id: NewId = surrogate_id) -> Written:
     """Insert the cities and categories that are not stored under their exact name."""
     return {
-        "cities": store.table("cities").append(new_cities(spans, store["cities"], created_at)),
-        "categories": store.table("categories").append(new_categories(spans, store["categories"], created_at)),
+        "cities": store.table("cities").append(new_cities(spans, store["cities"], created_at, new_id)),
+        "categories": store.table("categories").append(new_categories(spans, store["categories"], created_at, new_id)),
     }
 
 
-def upsert_venues(offered: DataFrame, store: AnyStore, created_at: Column) -> VenueLoad:
-    """Insert new venues and fill in those without coordinates.
-
-    Returns the resulting table with each row's `action`, and the offers that were skipped for an unknown city.
-    """
+def add_venues(offered: DataFrame, store: AnyStore, created_at: Column, new_id: NewId = surrogate_id) -> DataFrame:
+    """Insert new venues and fill in those without coordinates. Returns those rows, each with its `action`."""
     offered, table = with_city_id(offered, store["cities"]), store.table("venues")
-    venues = table.update(merge_venues(table.read(), offered, created_at, table.edition()), _CHANGED)
-    return VenueLoad(venues, skipped=offered.where("cities_id IS NULL").drop("cities_id"))
+    return table.upsert(venue_changes(table.read(), offered, created_at, table.edition(), new_id), LOAD_TAG)
 
 
-def add_events(spans: DataFrame, store: AnyStore, created_at: Column, venue_scope: VenueScope = "city") -> DataFrame:
-    """Insert the spans that the store can place and does not hold yet. Events of other months are not read."""
+def upsert_venues(offered: DataFrame, store: AnyStore, created_at: Column) -> VenueLoad:
+    """Do `add_venues`. Returns the whole table with each row's `action`, and the offers skipped for an unknown city."""
+    actions = add_venues(offered, store, created_at).select("id", "action")
+    venues = store["venues"].join(actions, "id", "left").fillna({"action": "kept"})
+    skipped = with_city_id(offered, store["cities"]).where("cities_id IS NULL").drop("cities_id")
+    return VenueLoad(venues, skipped)
+
+
+def add_events(
+    spans: DataFrame,
+    store: AnyStore,
+    created_at: Column,
+    venue_scope: VenueScope = "city",
+    new_id: NewId = surrogate_id,
+    tag: str = LOAD_TAG,
+) -> DataFrame:
+    """Insert the spans that the store can place and does not hold yet.
+
+    Stored events of other months are not read. Of the rest, only those that may have a span's key are shuffled.
+    """
     resolved = resolve_ids(spans, store["cities"], store["categories"], store["venues"], venue_scope)
-    stored = in_months_of(store["event_facts"], spans)
-    return store.table("event_facts").append(new_events(resolved, stored, created_at))
-
-
-def restaurants_by_venue(tables: Tables) -> DataFrame:
-    """Each venue's `location_id`, with its `city` and the `restaurant_id` of each restaurant configured there."""
-    paired = links.paired_restaurants(tables["restaurants"], tables["city_settings"])
-    return links.venue_restaurants(tables["venues"], tables["cities"], paired)
-
-
-def due_links(events: DataFrame, tables: Tables) -> DataFrame:
-    """The links that the configured pairs call for, stored or not, each with its `city`."""
-    return links.event_links(events, restaurants_by_venue(tables))
-
-
-def add_links(store: AnyStore) -> DataFrame:
-    """Insert the missing links of all stored events, so that a newly configured pair reaches old events too."""
-    missing = links.new_links(due_links(store["event_facts"], store), store["event_restaurants"])
-    return store.table("event_restaurants").append(missing.drop("city"))
+    stored = store["event_facts"]
+    if not is_small(stored):
+        resolved = materialize(resolved)
+        stored = likely_matches(in_months_of(stored, resolved), resolved, EVENT_KEY)
+    return store.table("event_facts").append(new_events(resolved, stored, created_at, new_id), tag)
 
 
 def links_per_pair(written: Written, tables: Tables) -> DataFrame:
@@ -166,3 +175,7 @@ def change_log(written: Written, store: AnyStore) -> DataFrame:
         ),
     ]
     return reduce(lambda log, rows: log.unionByName(rows, allowMissingColumns=True), parents, events)
+
+
+def _tag(as_of: datetime) -> str:
+    return f"{LOAD_TAG}-{as_of:%Y%m%d-%H%M%S-%f}"

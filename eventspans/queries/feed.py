@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from eventspans.operators import pages, requests
 from eventspans.operators.drift import field_profile
+from eventspans.operators.keys import lookup
 from eventspans.operators.snapshots import distinct_snapshots, snapshot_days, with_windows
-from eventspans.plans import extract, narrowing
+from eventspans.plans import extract, narrowing, resuming
 from eventspans.scratch import materialize, work_folder
-from eventspans.sources.feed import crawl, recorded_feed, recorded_requests
+from eventspans.sources.feed import crawl, reachable, recorded_feed, recorded_requests
 from eventspans.sources.landing import Landing
+from eventspans.sources.pacing import Rate
 from eventspans.sources.store import Archive
 
 # Replaying is cheap to repeat, and every instalment scans the recording, so two are enough at any size.
-_REPLAY_PACING = {"instalments": 2, "most_requests": math.inf}
+REPLAY_PACING = {"instalments": 2, "most_requests": math.inf}
+# A recording throttles nobody, so its rate can be far higher than a live feed would allow.
+REPLAY_RATE = Rate(per_second=50_000)
 
 
 def date_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,14 +54,24 @@ def filter_scope(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crawl the saved responses as if they were the live feed, and report on every page that was asked for."""
-    recording = Archive(spark, sf_dir)["feed_pages"]
-    landing = Landing(spark, work_folder(spark, "landing"))
-    crawl(recorded_requests(recording), recorded_feed(recording), landing, **_REPLAY_PACING)
+    landing = _crawled(Archive(spark, sf_dir)["feed_pages"])
     return pages.parse_pages(landing.pages()).selectExpr(
         *pages.PAGE_KEY, "status", "outcome", "IF(outcome = 'accepted', listings, 0) AS listings"
     )
 
 
+def resume_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Resume a crawl's incomplete requests once the feed is over its server errors. Reports on each page asked for."""
+    recording = Archive(spark, sf_dir)["feed_pages"]
+    landing, folder = _crawled(recording), work_folder(spark, "recovered")
+    points = resuming.resume_points(landing.pages())
+    later = lookup(recording, points, ["request_id"], "inner").where("page >= first_page").select(*recording.columns)
+    feed = recorded_feed(later.replace(500, 200, "status"), resuming.page_persistently, REPLAY_RATE)
+    attempts = resuming.resume(recorded_requests(recording), feed, landing, **REPLAY_PACING)
+    resuming.write_recovered(attempts, f"{folder}/listings", f"{folder}/quarantine")
+    return resuming.last_attempts(attempts)
+
+
 def crawl_past_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay searches that run into the feed's limit, halving each window until it fits, and report on every window."""
     saved = Archive(spark, sf_dir)["capped_pages"]
@@ -65,8 +79,9 @@ def crawl_past_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     searches = saved.groupBy("search_id").agg(*earliest, F.max("window_end").alias("window_end"))
     answer = F.expr("min_by(struct(fetched_at, status, body), request_id) AS answer")
     answers = narrowing.with_window_id(saved.groupBy(*narrowing.WINDOW, "page").agg(answer))
-    feed = recorded_feed(materialize(answers.select(*pages.PAGE_KEY, "answer.*")), narrowing.page_within_limit)
-    return narrowing.crawl_narrowing(searches, feed, Landing(spark, work_folder(spark, "landing")), **_REPLAY_PACING)
+    recording = materialize(answers.select(*pages.PAGE_KEY, "answer.*"))
+    feed = recorded_feed(reachable(recording), narrowing.page_within_limit)
+    return narrowing.crawl_narrowing(searches, feed, Landing(spark, work_folder(spark, "landing")), **REPLAY_PACING)
 
 
 def read_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,7 +114,8 @@ def fetch_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that ended before delivering everything, and the page from which to fetch them again."""
-    return pages.incomplete_requests(pages.follow_paging(pages.parse_pages(Archive(spark, sf_dir).responses())))
+    incomplete = pages.incomplete_requests(pages.follow_paging(pages.parse_pages(Archive(spark, sf_dir).responses())))
+    return incomplete.select("request_id", "reason", "pages_accepted", "listings", "declared")
 
 
 def feed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,5 +123,11 @@ def feed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return field_profile(Archive(spark, sf_dir).responses())
 
 
+def _crawled(recording: DataFrame) -> Landing:
+    landing = Landing(recording.sparkSession, work_folder(recording.sparkSession, "landing"))
+    crawl(recorded_requests(recording), recorded_feed(reachable(recording)), landing, **REPLAY_PACING)
+    return landing
+
+
 def _runs(tables: Archive) -> DataFrame:
     return distinct_snapshots(tables["occurrences"], tables["feed_pages"])

@@ -186,6 +186,27 @@ REFETCH_PLAN_SQL = f"""
         FROM ({_ASKED}) GROUP BY request_id)
     WHERE CASE WHEN declared IS NULL THEN reason <> 'short' ELSE listings < declared END"""
 
+_HEALED_PAGES = "(SELECT * REPLACE (if(status = 500, 200, status) AS status) FROM feed_pages)"
+
+RESUME_CRAWL_SQL = f"""
+    WITH RECURSIVE healed AS MATERIALIZED ({PAGES_SQL.replace("feed_pages", _HEALED_PAGES)}),
+    crawled AS MATERIALIZED ({_ASKED}),
+    resumed(request_id, page, known, after_miss) AS (
+        SELECT request_id, pages_accepted,
+            (SELECT max(total_pages) FROM crawled c
+                WHERE c.request_id = r.request_id AND outcome IN ('accepted', 'empty')),
+            false
+        FROM ({REFETCH_PLAN_SQL}) r
+        UNION ALL
+        SELECT request_id, page + 1, greatest(known, if(outcome IN ('accepted', 'empty'), total_pages, NULL)) AS most,
+            outcome IS DISTINCT FROM 'accepted' AS missed
+        FROM resumed LEFT JOIN healed USING (request_id, page)
+        WHERE page + 1 < most AND NOT (after_miss AND missed))
+    SELECT request_id, page,
+        CAST(if(h.outcome IN ('accepted', 'empty'), 1, 3) + if(c.outcome IS NULL, 0, 1) AS INT) AS attempts, h.status,
+        coalesce(h.outcome, 'missing') AS outcome, if(h.outcome = 'accepted', h.listings, 0) AS listings
+    FROM resumed LEFT JOIN healed h USING (request_id, page) LEFT JOIN crawled c USING (request_id, page)"""
+
 FEED_SCHEMA_DRIFT_SQL = f"""
     WITH RECURSIVE listings AS (
         SELECT snapshot, unnest(json_extract(doc, '$._embedded.events[*]')) AS listing

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventspans.functions.stamps import clock
 from eventspans.operators.events import key_groups
-from eventspans.operators.keys import drop_null_keys
+from eventspans.operators.keys import drop_null_keys, lookup
 from eventspans.operators.links import count_links, with_link_count
 from eventspans.operators.snapshots import snapshot_days
 from eventspans.operators.spans import build_spans
 from eventspans.operators.venues import cleaned_variants, offered_venues
-from eventspans.plans import load, preview
+from eventspans.plans import linking, load, preview, weekly
 from eventspans.plans.importing import run_import
-from eventspans.schemas import STORE_TABLES, VARIANT
+from eventspans.queries.drills import StoreStoppingOnce, restarting, stopping_once
+from eventspans.queries.feed import REPLAY_PACING
+from eventspans.schemas import SETTINGS_TABLES, STORE_TABLES, VARIANT
 from eventspans.scratch import materialize, work_folder
-from eventspans.sources.database import SETTINGS_TABLES, trial_database
+from eventspans.sources.database import trial_database
+from eventspans.sources.feed import reachable, recorded_feed, recorded_requests
 from eventspans.sources.landing import Landing
 from eventspans.sources.store import Archive, Store
 from eventspans.streaming.loading import city_report, import_into_database, import_snapshots
@@ -48,6 +52,18 @@ def event_import_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _described(inserted, store).select(*_NAMED_EVENT, "created_at", "latitude", "longitude", "links")
 
 
+def fetch_and_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each weekly run from its requests to its report by city, under random ids, stopped mid-fetch and mid-load."""
+    tables, folder = Archive(spark, sf_dir), work_folder(spark, "weekly")
+    store, landing = StoreStoppingOnce(spark, f"{folder}/store", tables), Landing(spark, f"{folder}/landing")
+    recording = tables["feed_pages"]
+    feed, recorded = stopping_once(recorded_feed(reachable(recording))), materialize(recorded_requests(recording))
+    divide = partial(lookup, recorded, keys=weekly.WINDOW, how="left_semi")
+    for day in snapshot_days(recording):
+        restarting(partial(weekly.run_week, day, tables, landing, store, feed, divide=divide, **REPLAY_PACING))
+    return weekly.weekly_reports(store).read()
+
+
 def database_weekly_import(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The restarted stream again, into a trial database and with settings from files. Returns its report by city."""
     tables, folder = Archive(spark, sf_dir), work_folder(spark, "import")
@@ -101,7 +117,8 @@ def link_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link every stored event to the restaurants configured for its city. Returns all links, marking the new ones."""
     store = Archive(spark, sf_dir).trial_store()
     before = store["event_restaurants"].distinct()
-    return before.selectExpr("*", "false AS is_new").union(load.add_links(store).selectExpr(*before.columns, "true"))
+    added = linking.add_links(store).selectExpr(*before.columns, "true")
+    return before.selectExpr("*", "false AS is_new").union(added)
 
 
 def database_append_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,7 +146,7 @@ def load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored and missing links of each configured city and restaurant, including pairs that match nothing."""
     tables = Archive(spark, sf_dir)
-    due = load.due_links(tables["event_facts"], tables)
+    due = linking.due_links(tables["event_facts"], tables)
     return count_links(due, tables["event_restaurants"], tables["restaurants"], tables["city_settings"])
 
 

@@ -11,7 +11,7 @@ from eventspans.queries.common_sql import (
     decimal_sql,
     spans_sql,
 )
-from eventspans.queries.feed_sql import FEED_EXTRACT_SQL
+from eventspans.queries.feed_sql import FEED_EXTRACT_SQL, READ_FEED_SQL, REQUEST_GRID_SQL, SPLIT_REJECTS_SQL
 
 _EVENT = f"{SERIES_SQL}, audience_type, start_date, end_date"
 _FEED_LISTINGS = f"""(
@@ -102,6 +102,34 @@ DATABASE_WEEKLY_IMPORT_SQL = f"""
     LEFT JOIN city_settings USING (city) LEFT JOIN added USING (city)
     GROUP BY snapshot, city, restaurant"""
 
+FETCH_AND_IMPORT_SQL = f"""
+    WITH planned AS MATERIALIZED (FROM ({REQUEST_GRID_SQL}) SEMI JOIN feed_pages USING (snapshot)),
+    requested AS MATERIALIZED (
+        FROM (SELECT DISTINCT request_id, snapshot, city, window_start FROM feed_pages
+            QUALIFY page = min(page) OVER (PARTITION BY request_id))
+        SEMI JOIN planned USING (snapshot, city, window_start)),
+    fetched AS MATERIALIZED (SELECT r.*, page, status, body FROM requested r JOIN feed_pages USING (request_id)),
+    responses AS MATERIALIZED (
+        FROM ({READ_FEED_SQL.replace("feed_pages", "fetched")}) JOIN requested USING (request_id)),
+    {load_steps_sql(spans_sql(_FEED_LISTINGS.replace("feed_pages", "fetched"), "snapshot"))},
+    items(snapshot, city, kind) AS (
+        SELECT snapshot, city, 'window' FROM planned
+        UNION ALL SELECT snapshot, city, 'unanswered'
+            FROM planned ANTI JOIN requested USING (snapshot, city, window_start)
+        UNION ALL SELECT snapshot, city, 'page' FROM responses
+        UNION ALL SELECT snapshot, city, 'failure' FROM responses WHERE outcome IN ('missing', 'failed', 'bad_json')
+        UNION ALL SELECT snapshot, city, 'listing' FROM ({FEED_EXTRACT_SQL.replace("feed_pages", "fetched")})
+        UNION ALL SELECT snapshot, city, 'reject' FROM ({SPLIT_REJECTS_SQL.replace("feed_pages", "fetched")})
+        UNION ALL SELECT batch, city, 'event' FROM inserted
+        UNION ALL SELECT batch, city, 'link' FROM inserted JOIN ({PAIRED_RESTAURANTS_SQL}) USING (city)
+        UNION ALL SELECT (SELECT min(snapshot) FROM feed_pages), city, 'link' FROM ({NEW_LINKS_SQL}))
+    SELECT snapshot, city, count(*) FILTER (kind = 'window') AS windows,
+        count(*) FILTER (kind = 'unanswered') AS unanswered, count(*) FILTER (kind = 'page') AS pages,
+        count(*) FILTER (kind = 'failure') AS failures, count(*) FILTER (kind = 'listing') AS listings,
+        count(*) FILTER (kind = 'reject') AS rejects, count(*) FILTER (kind = 'event') AS events_inserted,
+        count(*) FILTER (kind = 'link') AS links_inserted
+    FROM items GROUP BY snapshot, city HAVING windows > 0"""
+
 LOAD_BATCH_SQL = f"""
     WITH {load_steps_sql(spans_sql())}
     SELECT {_EVENT}, 'Unknown' AS event_size, false AS is_sold_out, {AS_OF_SQL} AS created_at, {_LINKS} AS links

@@ -47,6 +47,9 @@ STORE_TABLES: dict[str, Schema] = {
     "venue_aliases": {"raw_name": "string", "canonical": "string"},
 }
 
+# The tables that steer a load. They may be kept apart from the store.
+SETTINGS_TABLES = ["city_settings", "venue_aliases"]
+
 INPUT_TABLES: dict[str, Schema] = {
     "feed_pages": {
         "request_id": "bigint",

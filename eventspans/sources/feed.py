@@ -2,13 +2,15 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from itertools import count, groupby, islice
-from operator import itemgetter
+from operator import call, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from eventspans.functions.feed_json import decode_page
 from eventspans.operators.keys import lookup
 from eventspans.operators.pages import PAGE_KEY, mark_reached, parse_pages
 from eventspans.scratch import materialize
-from eventspans.sources.landing import PAGE_DDL, Landing
+from eventspans.session import shuffle_partitions
+from eventspans.sources.landing import ATTEMPT_DDL, Landing
+from eventspans.sources.pacing import Rate
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,7 @@ _ARROW_SCHEMA = pa.schema(
         "status": pa.int32(),
         "body": pa.string(),
         "snapshot": pa.date32(),
+        "attempt": pa.int32(),
     }
 )
 
@@ -51,89 +56,122 @@ Paging = Callable[[dict, Fetch], Iterator[dict]]
 Feed = Callable[[DataFrame], DataFrame]
 
 
-def crawl(requests: DataFrame, feed: Feed, landing: Landing, instalments: int = 4, most_requests: float = 5000) -> int:
+def crawl(requests: DataFrame, feed: Feed, landing: Landing, **pacing: float) -> int:
     """Land the responses to every request that has none landed yet. Returns how many requests broke off unanswered.
 
-    Requests are fetched in several `instalments`, and in more if each would hold over `most_requests`. An instalment
-    lands whole or not at all. So a stop costs only the one under way, and running this again fetches what is missing.
+    `pacing` is passed on to `in_instalments`. An instalment lands whole or not at all. So a stop costs only the one
+    under way, and running this again fetches what is missing.
     """
 
     def landed() -> DataFrame:
         return landing.pages().join(requests.select("snapshot").distinct(), "snapshot", "left_semi")
 
-    pending = materialize(requests.join(landed().select("request_id").distinct(), "request_id", "left_anti"))
-    waiting = pending.count()
-    instalments = min(max(instalments, math.ceil(waiting / most_requests)), waiting)
-    for instalment in range(instalments):
-        landing.land(feed(pending.where(F.pmod(F.xxhash64("request_id"), F.lit(instalments)) == instalment)))
+    pending = requests.join(landed().select("request_id").distinct(), "request_id", "left_anti")
+    for instalment in in_instalments(pending, **pacing):
+        landing.land(feed(instalment))
 
     unanswered = landed().where("status IS NULL").join(requests, "request_id", "left_semi").count()
-    log.info("fetched %d requests; %d of all broke off without an answer", waiting, unanswered)
+    log.info("%d requests broke off without an answer", unanswered)
     return unanswered
 
 
-def page_through(request: dict, fetch: Fetch) -> Iterator[dict]:
-    """Ask for pages from 0, each once, until one fails or is empty or the declared page count is passed.
+def in_instalments(requests: DataFrame, instalments: int = 4, most_requests: float = 5000) -> Iterator[DataFrame]:
+    """Deal `requests` into so many `instalments`, or into more if each would hold over `most_requests`."""
+    requests = materialize(requests)
+    waiting = requests.count()
+    instalments = min(max(instalments, math.ceil(waiting / most_requests)), waiting)
+    log.info("fetching %d requests in %d instalments", waiting, instalments)
+    return (requests.where(F.pmod(F.xxhash64("request_id"), F.lit(instalments)) == n) for n in range(instalments))
 
-    A page that gets no answer, or for which `fetch` raises, gives a row without a status and ends only this request.
-    Its body names the type of error. The message is left out, since it may quote an address with a key in it.
+
+def ask(request: dict, fetch: Fetch, page: int) -> dict:
+    """Ask for a page once, and give the row to land.
+
+    A page that gets no answer, or for which `fetch` raises, gives a row without a status. Its body names the type of
+    error. The message is left out, since it may quote an address with a key in it.
     """
+    try:
+        status, body, fetched_at = fetch(request, page) or (None, None, None)
+    except Exception as error:
+        status, body, fetched_at = None, type(error).__name__, None
+    fetched_at = fetched_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    return request | {"page": page, "attempt": 1, "status": status, "body": body, "fetched_at": fetched_at}
+
+
+def page_through(request: dict, fetch: Fetch) -> Iterator[dict]:
+    """Ask for pages from 0, each once, until one fails or is empty or the declared page count is passed."""
     for page in count():
-        try:
-            status, body, fetched_at = fetch(request, page) or (None, None, None)
-        except Exception as error:
-            status, body, fetched_at = None, type(error).__name__, None
-        fetched_at = fetched_at or datetime.now(timezone.utc).replace(tzinfo=None)
-        yield request | {"page": page, "status": status, "body": body, "fetched_at": fetched_at}
-        listings, total_pages, _ = decode_page(body if status == 200 else None)
+        yield (row := ask(request, fetch, page))
+        listings, total_pages, _ = decode_page(row["body"] if row["status"] == 200 else None)
         if not listings or total_pages is None or page >= total_pages:
             return
 
 
-def live_feed(fetch: Fetch, connections: int, paging: Paging = page_through) -> Feed:
-    """A feed that calls `fetch` on executors, from at most `connections` tasks at a time."""
+def live_feed(fetch: Fetch, connections: int, paging: Paging = page_through, rate: Rate | None = None) -> Feed:
+    """A feed that calls `fetch` on executors, from at most `connections` tasks at a time and at most at `rate`."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_batches(row for request in _to_rows(batches) for row in paging(request, fetch))
+    def run(requests: Iterator[dict], paced: Callable) -> Iterator[dict]:
+        return (row for request in requests for row in paging(request, partial(paced, fetch)))
 
-    return lambda requests: requests.repartition(connections, "request_id").mapInArrow(run, PAGE_DDL)
+    return lambda requests: _in_tasks(requests, run, connections, rate)
 
 
-def recorded_feed(recording: DataFrame, paging: Paging = page_through) -> Feed:
+def recorded_feed(recording: DataFrame, paging: Paging = page_through, rate: Rate | None = None) -> Feed:
     """A feed that answers from saved responses, to repeat a crawl without the network.
 
     Each request is sorted in front of its recorded pages, which are then read one at a time as they are asked for.
-    Pages that paging cannot reach are left out beforehand, so they never get to Python.
     """
 
-    def replay(rows: Iterator[dict]) -> Iterator[dict]:
-        request = next(rows)
+    def replay(rows: Iterator[dict], paced: Callable) -> Iterator[dict]:
+        request, row = next(rows), next(rows, None)
 
         def fetch(_: dict, page: int) -> Response | None:
-            row = next(rows, None)
+            nonlocal row
+            while row and row["page"] < page:
+                row = next(rows, None)
             return Response(row["status"], row["body"], row["fetched_at"]) if row and row["page"] == page else None
 
         if request["page"] is None:
-            yield from paging(request, fetch)
+            yield from paging(request, partial(paced, fetch))
+
+    def run(rows: Iterator[dict], paced: Callable) -> Iterator[dict]:
+        return (row for _, own in groupby(rows, itemgetter("request_id")) for row in replay(own, paced))
+
+    def feed(requests: DataFrame) -> DataFrame:
+        both = pages.join(requests, "request_id", "left_semi").unionByName(requests, allowMissingColumns=True)
+        return _in_tasks(both, run, shuffle_partitions(pages.sparkSession), rate, order=PAGE_KEY)
+
+    pages = materialize(recording.dropDuplicates(PAGE_KEY))
+    return feed
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_request = groupby(_to_rows(batches), itemgetter("request_id"))
-        return _to_batches(row for _, rows in by_request for row in replay(rows))
 
-    reachable = materialize(mark_reached(parse_pages(recording)).where("reached").select(*PAGE_KEY).distinct())
-    pages = materialize(lookup(recording, reachable, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY))
-    return lambda requests: (
-        pages.join(requests, "request_id", "left_semi")
-        .unionByName(requests, allowMissingColumns=True)
-        .repartition("request_id")
-        .sortWithinPartitions("request_id", F.asc_nulls_first("page"))
-        .mapInArrow(run, PAGE_DDL)
-    )
+def reachable(recording: DataFrame) -> DataFrame:
+    """The saved responses that `page_through` can come to. A replay of only these takes no other body to Python."""
+    keys = materialize(mark_reached(parse_pages(recording)).where("reached").select(*PAGE_KEY).distinct())
+    return lookup(recording, keys, PAGE_KEY, "left_semi")
 
 
 def recorded_requests(recording: DataFrame) -> DataFrame:
-    """The requests that saved responses were the answers to."""
-    return recording.select(*REQUEST).dropDuplicates(["request_id"])
+    """The requests that saved responses were the answers to, each as its lowest page describes it."""
+    lowest = recording.groupBy("request_id").agg(F.min_by(F.struct(*REQUEST), "page").alias("request"))
+    return lowest.select("request.*")
+
+
+def _in_tasks(
+    rows: DataFrame, run: Callable[..., Iterator[dict]], tasks: int, rate: Rate | None, order: Sequence[str] = ()
+) -> DataFrame:
+    """Deal `rows` to `tasks` by request. `run` gets a task's rows, and a function through which to make its calls."""
+    if rate:
+        if rows.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+            raise ValueError("turn spark.speculation off: a second copy of a task would exceed the rate")
+        tasks = rate.tasks(tasks)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paced = rate.bucket(TaskContext.get().partitionId() % tasks, tasks).call if rate else call
+        return _to_batches(run(_to_rows(batches), paced))
+
+    dealt = rows.repartition(tasks, "request_id")
+    return (dealt.sortWithinPartitions(*order) if order else dealt).mapInArrow(task, ATTEMPT_DDL)
 
 
 def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -11,6 +11,7 @@ from eventspans.schemas import INPUT_TABLES, ddl
 from eventspans.sources import files
 
 PAGE_DDL = ddl(INPUT_TABLES["feed_pages"])
+ATTEMPT_DDL = f"{PAGE_DDL}, attempt int"
 SEAL_DDL = "snapshot date, sealed_files int"
 
 # A response's body is kept as text and may be broken. The line that wraps it may not: that would be a damaged file.
@@ -19,7 +20,11 @@ _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAI
 
 @dataclass(frozen=True)
 class Landing:
-    """JSON lines under `pages/snapshot=DAY`, one per response. A seal under `seals` says a snapshot is complete."""
+    """JSON lines under `pages/snapshot=DAY`, one per response. A seal under `seals` says a snapshot is complete.
+
+    Each line has the number of its `attempt` at the page, which is 1 in a crawl. The attempts that are made when a
+    crawl is resumed lie under `retries`, so a sealed snapshot never changes.
+    """
 
     spark: SparkSession
     path: str
@@ -30,8 +35,10 @@ class Landing:
         return f"{self.path}/quarantine"
 
     def land(self, responses: DataFrame) -> None:
-        rows = responses.select(*INPUT_TABLES["feed_pages"])
-        rows.write.options(**_OPTIONS).partitionBy("snapshot").mode("append").json(self._folder("pages"))
+        self._append(responses.withColumn("attempt", F.lit(1)), "pages")
+
+    def land_retries(self, responses: DataFrame) -> None:
+        self._append(responses, "retries")
 
     def seal(self, snapshots: Iterable[date]) -> None:
         """Declare that all pages of `snapshots` have landed. A seal counts the files that a reader has to wait for."""
@@ -46,12 +53,24 @@ class Landing:
         pages = self.spark.read.schema(PAGE_DDL).options(**_OPTIONS).json(self._folder("pages"))
         return pages if snapshot is None else pages.where(F.col("snapshot") == snapshot)
 
+    def retries(self) -> DataFrame:
+        """The responses to resumed requests, each with its `attempt`."""
+        return self.spark.read.schema(ATTEMPT_DDL).options(**_OPTIONS).json(self._folder("retries"))
+
+    def attempts(self) -> DataFrame:
+        """Every response that was ever landed, each with its `attempt`."""
+        return self.pages().withColumn("attempt", F.lit(1)).unionByName(self.retries())
+
     def page_stream(self) -> DataFrame:
         return self.spark.readStream.schema(PAGE_DDL).options(**_OPTIONS).json(self._folder("pages"))
 
     def seal_stream(self) -> DataFrame:
         return self.spark.readStream.schema(SEAL_DDL).json(self._folder("seals"))
 
+    def _append(self, responses: DataFrame, name: str) -> None:
+        rows = responses.select(*INPUT_TABLES["feed_pages"], "attempt")
+        rows.write.options(**_OPTIONS).partitionBy("snapshot").mode("append").json(self._folder(name))
+
     def _folder(self, name: str) -> str:
         """The folder is made on first use, so that a landing with nothing in it reads as empty."""
         folder = f"{self.path}/{name}"

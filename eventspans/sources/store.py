@@ -1,11 +1,12 @@
 """The event store, and folders of plain Parquet tables to start one from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventspans.schemas import STORE_TABLES, TABLES, ddl
+from eventspans.schemas import SETTINGS_TABLES, STORE_TABLES, TABLES, Tables, ddl
 from eventspans.scratch import work_folder
+from eventspans.sources.buckets import BucketedTable
 from eventspans.sources.landing import Landing
 from eventspans.sources.tables import Table
 
@@ -47,15 +48,19 @@ class Store:
     """Cities, categories, venues, events, restaurants and links, with the settings and aliases that steer a load.
 
     `store["venues"]` reads a table and `store.table("venues")` writes it. Without a `seed`, all start out empty.
+    With `settings`, the city settings and aliases are read from there instead.
     """
 
     spark: SparkSession
     path: str
     seed: Archive | None = None
+    settings: Tables | None = field(default=None, kw_only=True)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.settings is not None and name in SETTINGS_TABLES:
+            return self.settings[name]
         return self.table(name).read()
 
     def table(self, name: str) -> Table:
-        seed = self.seed.location(name) if self.seed else None
-        return Table(self.spark, f"{self.path}/{name}", STORE_TABLES[name], seed, clustered_by=CLUSTERING.get(name))
+        seed, kind = self.seed.location(name) if self.seed else None, BucketedTable if name == "venues" else Table
+        return kind(self.spark, f"{self.path}/{name}", STORE_TABLES[name], seed, clustered_by=CLUSTERING.get(name))

@@ -7,6 +7,8 @@ are not disturbed and no atomic rename is needed. A table takes one writer at a
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,16 +19,25 @@ from eventspans.sources import files
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class Write(NamedTuple):
+    number: int
+    kind: str
+    tag: str
+    folder: str
+
+
 class _Versions:
     """The numbered folders of one table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def _finished(self) -> Iterator[str]:
-        """The names of the complete writes, newest first."""
-        names = reversed(files.list_names(self.spark, self.path))
-        return (name for name in names if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+    def writes(self) -> Iterator[Write]:
+        """The complete writes, newest first."""
+        for name in reversed(files.list_names(self.spark, self.path)):
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                number, kind, *tag = name.split(".", 2)
+                yield Write(int(number), kind, "".join(tag), f"{self.path}/{name}")
 
     def _next_number(self) -> int:
         return max((int(name.split(".")[0]) for name in files.list_names(self.spark, self.path)), default=0) + 1
@@ -70,25 +81,34 @@ class Table(_Versions):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        folders = self.folders()
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders) if folders else self._empty()
+        return self._scan(self.folders())
+
+    def appended_since(self, edition: int) -> DataFrame | None:
+        """The rows added after an `edition`, or None if stored rows may have changed since."""
+        later = list(takewhile(lambda write: write.number > edition, self.writes()))
+        return self._scan([write.folder for write in later]) if all(write.kind == "append" for write in later) else None
+
+    def appended_under(self, prefix: str) -> DataFrame:
+        """The rows that were appended with a tag that starts with `prefix`, as they were then."""
+        appends = (write for write in self.writes() if write.kind == "append")
+        return self._scan([write.folder for write in appends if write.tag.startswith(prefix)])
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now: its last full version and the appends since."""
+        """The folders that make up the table now: its last full version and the writes since."""
         live = []
-        for name in self._finished():
-            live.append(f"{self.path}/{name}")
-            if name.split(".")[1] == "full":
+        for write in self.writes():
+            live.append(write.folder)
+            if write.kind == "full":
                 return live
         return [*live, self.seed] if self.seed else live
 
     def edition(self) -> int:
         """The number of the latest complete write, or 0 before the first."""
-        return int(next(self._finished(), "0").split(".")[0])
+        return next((write.number for write in self.writes()), 0)
 
     def tags(self) -> Iterator[str]:
         """The tags of the complete writes, newest first."""
-        return (tag for name in self._finished() for tag in name.split(".", 2)[2:])
+        return (write.tag for write in self.writes() if write.tag)
 
     def last_tag(self) -> str | None:
         return next(self.tags(), None)
@@ -106,17 +126,8 @@ class Table(_Versions):
         rows = rows.sort(self.clustered_by, F.xxhash64(*self.schema)) if self.clustered_by else rows
         return self._write(rows, self.next_folder("full", tag))
 
-    def update(self, rows: DataFrame, changed: str) -> DataFrame:
-        """Bring the table up to `rows`, and return them. It is written anew only if a `changed` row's id is stored."""
-        changes, stored = rows.where(changed), self.read().selectExpr("id", "true AS _stored")
-        alters_stored = changes.join(stored, "id", "left").selectExpr("bool_or(_stored IS NOT NULL)").first()[0]
-        if alters_stored is None:
-            return rows
-        return self.replace(rows) if alters_stored else rows.where(f"NOT ({changed})").union(self.append(changes))
-
-    def fill(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Take the `columns` of those `rows` that are `filled`. Files cannot be edited, so all rows are written."""
-        return self.replace(rows)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders) if folders else self._empty()
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         self._check(rows)
@@ -157,8 +168,7 @@ class PartitionedTable(_Versions):
         """The current partition folders, under the write that made them."""
         seen: set[str] = set()
         live = {}
-        for name in self._finished():
-            write = f"{self.path}/{name}"
+        for *_, write in self.writes():
             fresh = [part for part in files.list_names(self.spark, write) if part not in seen]
             seen.update(fresh)
             if fresh:

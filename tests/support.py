@@ -22,6 +22,7 @@ from eventspans.sources.tables import MARK_SUCCESS, Table
 
 SNAPSHOT = date(2024, 1, 28)
 AS_OF = datetime(2024, 2, 4, 3, 0)
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -96,6 +96,7 @@ def test_bad_coordinate_lines_are_quarantined_and_good_ones_apply_once(spark, st
     store = store_with(venues=[{"id": "v", "name": "Hall X"}])
     assert_same_rows(repairs.backfill_from_lines(parsed, store).select("latitude", "line_no"), [(3.0, 2)])
     assert_same_rows(repairs.backfill_from_lines(parsed, store).select("latitude", "line_no"), [(3.0, None)])
+    assert store.table("venues").edition() == 1
 
 
 def test_history_merged_snapshot_by_snapshot_equals_history_built_at_once(spark, odd_dir, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventspans import scratch
 from eventspans.plans.exports import export_catalog, export_listings, read_exported_listings
+from eventspans.sources.buckets import BUCKETS, BucketedTable
 from eventspans.sources.csv_files import read_csv, read_lines, write_csv
 from eventspans.sources.database import Database, trial_database
 from eventspans.sources.store import Archive
@@ -75,10 +76,28 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, store_with, tmp
 
 
 def test_an_update_writes_no_more_than_it_has_to(spark, tmp_path):
-    table = Table(spark, str(tmp_path), {"id": "bigint"})
-    for rows, changed in [(2, "true"), (2, "false"), (3, "id = 2"), (3, "id = 0")]:
-        assert table.update(spark.range(rows), changed).count() == table.read().count() == rows
-    assert [path.suffix for path in sorted(tmp_path.iterdir())] == [".append", ".append", ".full"]
+    expected = dict.fromkeys(range(20 * BUCKETS), "seed")
+    spark.createDataFrame(expected.items(), "id long, value string").write.parquet(seed := str(tmp_path / "seed"))
+    table = BucketedTable(spark, str(tmp_path / "table"), {"id": "bigint", "value": "string"}, seed)
+
+    def upsert(value: str, *ids: int) -> list[tuple[str, int]]:
+        before = table.edition()
+        changes = [(each, value, "note") for each in ids]
+        table.upsert(spark.createDataFrame(changes, "id long, value string, note string"))
+        expected.update(dict.fromkeys(ids, value))
+        assert_same_rows(table.read(), expected.items())
+        made = [write for write in table.writes() if write.number > before]
+        return [(write.kind.partition("-")[0], spark.read.parquet(write.folder).count()) for write in made]
+
+    one_bucket = table.read().where(f"pmod(xxhash64(id), {BUCKETS}) = pmod(xxhash64(-1L), {BUCKETS})").count() + 1
+    assert upsert("none") == []
+    assert upsert("new", -1, -2) == [("append", 2)]
+    with stop_while_writing("table"):
+        upsert("torn", 7, -9)
+    assert upsert("changed", -1) == [("buckets", one_bucket)]
+    assert upsert("again", -1, -3) == [("buckets", one_bucket + 1)]
+    assert upsert("several", -3, *range(40))[0][1] < len(expected) / 5
+    assert upsert("most", *range(0, len(expected), 9)) == [("full", len(expected))]
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
