@@ -3,6 +3,8 @@ import pytest
 
 from eventspans.llm.storage import list_files
 from eventspans.llm.token_counts import count_tokens
+from eventspans.llm.token_files import Vocabulary, count_written_tokens, write_token_files
+from tests.llm.support import ODD_TEXTS, column, documents
 
 SEPARATOR = 0x0102
 
@@ -49,3 +51,11 @@ def test_repeated_and_null_rows_of_the_listing_add_nothing(spark, tmp_path):
 def test_a_separator_that_no_token_can_equal_is_refused(spark):
     with pytest.raises(ValueError):
         count_tokens(spark.createDataFrame([], "path string, length long"), 70_000)
+
+
+def test_documents_that_are_written_as_tokens_are_counted_back(spark, tmp_path):
+    # A made-up vocabulary of all bytes and one pair, whose id needs more than two bytes.
+    vocabulary = Vocabulary({bytes([value]): value for value in range(256)} | {b"wo": 70_000})
+    written = write_token_files(documents(spark, ODD_TEXTS * 2), vocabulary, str(tmp_path))
+    expected = [len((text or "").encode().replace(b"wo", b"w")) for text in ODD_TEXTS * 2]
+    assert column(count_written_tokens(written, vocabulary), "n_tokens") == expected
