@@ -5,7 +5,10 @@ language therefore has centroids of its own, and a topic's number has a meaning
 """
 
 import json
+import math
 from collections import defaultdict
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,29 +18,33 @@ from eventspans.llm.columns import let, null_safe_key, unused_name
 from eventspans.scratch import materialize
 
 _BUCKETS = 1 << 13
+_TERMS = 64
 _SEEDS_TRIED = 256
+# Four centroids' weights share a long, so one addition serves all four. A lane holds the sum of all a text's terms.
+_LANES, _LANE_BITS = 4, 15
+_HEAVIEST = (1 << _LANE_BITS) // _TERMS - 1
 # Runs of letters, except that each Chinese or Japanese character stands for itself.
 _WORD = r"[a-z\x{c0}-\x{1fff}\x{a000}-\x{d7ff}]+|[\x{3040}-\x{9fff}]"
 
 
 class Topics(NamedTuple):
-    """`weights` is one row with one array: for each language, term bucket and topic, that centroid's weight.
+    """`centroids` is one row: whole `weights` by language, term bucket and topic, and the `scales` to take them by.
 
     The languages beyond those in `languages` share one more set of centroids. So the parameters bound its size.
     """
 
     languages: list[str]
     topics: int
-    weights: DataFrame
+    centroids: DataFrame
 
 
-def term_vector(text: Column | str, terms: int = 64) -> Column:
-    """A sparse vector of the whole text: the buckets of those `terms` of its distinct words that hash lowest.
+def term_vector(text: Column | str) -> Column:
+    """A sparse vector of the whole text: the buckets of those 64 of its distinct words that hash lowest.
 
     Every text prefers the same words, so two vectors overlap as much as the vocabularies do. Empty for a null text.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    lowest = F.slice(F.sort_array(F.array_distinct(F.transform(words, lambda word: F.hash(word)))), 1, terms)
+    lowest = F.slice(F.sort_array(F.array_distinct(F.transform(words, lambda word: F.hash(word)))), 1, _TERMS)
     return F.array_distinct(F.transform(lowest, lambda value: value.bitwiseAND(_BUCKETS - 1)))
 
 
@@ -53,21 +60,22 @@ def fit_topics(
     """Find so many `topics` in each of the largest `languages`, and in the others together, from `term_vector`s.
 
     Each pass gives every document to its nearest centroid and recomputes those, until their fit improves by less than
-    `tolerance`. Terms are weighted by inverse document frequency. The first centroids are single documents, chosen from
-    a hash sample of 256 for each language.
+    `tolerance`. Terms are weighted by inverse document frequency. The first centroids come from a hash sample of 256
+    documents for each language.
     """
     largest = docs.groupBy(null_safe_key(F.col(lang)).alias("key")).count().orderBy(F.desc("count"), "key")
     names = [row.key for row in largest.take(languages)]
     vectors = docs.select(_slot(names, lang).alias("slot"), F.col(terms).alias("terms")).where("size(terms) > 0")
     used = vectors.selectExpr("slot", "explode(terms) AS term").groupBy("slot", "term").count()
+    # A language has one row per bucket here, however many documents it has.
     rarity = F.log((F.max("count").over(Window.partitionBy("slot")) + 1) / F.col("count"))
     grid = docs.sparkSession.range((len(names) + 1) * _BUCKETS).selectExpr(f"id DIV {_BUCKETS}", f"id % {_BUCKETS}")
     rarities = materialize(grid.toDF("slot", "term").join(used.withColumn("rarity", rarity), ["slot", "term"], "left"))
 
-    assigned, reached = _seeds(vectors, topics), 0.0
+    assigned, reached = _first_assignment(vectors, topics), 0.0
     for _ in range(max_passes + 1):
         centroids = materialize(_centroids(assigned, rarities, topics))
-        model, fit = Topics(names, topics, centroids.select("weights")), centroids.select("fit").first()[0]
+        model, fit = Topics(names, topics, centroids), centroids.select("fit").first()[0]
         if fit <= reached * (1 + tolerance):
             break
         assigned, reached = _with_nearest(vectors, model, F.col("slot"), "terms", "topic"), fit
@@ -93,51 +101,86 @@ def _slot(languages: list[str], lang: str) -> Column:
 
 
 def _with_nearest(docs: DataFrame, model: Topics, slot: Column, terms: str, into: str) -> DataFrame:
-    weights = unused_name(docs, f"{into}_weights")
+    shared = {part: unused_name(docs, f"{into}_{part}") for part in ("weights", "scales")}
+    longs = math.ceil(model.topics / _LANES)
 
-    def scores(rows: Column) -> Column:
-        def score(topic: Column) -> Column:
-            return F.aggregate(rows, F.lit(0.0), lambda total, row: total + F.get(weights, row + topic))
+    def scores(own: Column) -> Column:
+        def lanes(first: Column) -> Column:
+            weights = shared["weights"]
+            return F.aggregate(terms, F.expr("0L"), lambda total, term: total + F.get(weights, first + term * longs))
 
-        return F.transform(F.lit(list(range(model.topics))), score)
+        def unpacked(sums: Column) -> Column:
+            places = (divmod(topic, _LANES) for topic in range(model.topics))
+            whole = F.array(*(F.shiftright(sums[at], lane * _LANE_BITS) % (1 << _LANE_BITS) for at, lane in places))
+            return F.zip_with(whole, F.get(shared["scales"], own), lambda total, scale: total * scale)
 
-    rows = let(slot, lambda own: F.transform(terms, lambda term: (own * _BUCKETS + term) * model.topics))
-    nearest = let(let(rows, scores), lambda each: F.array_position(each, F.array_max(each)) - 1)
-    topic = F.when(F.size(terms) > 0, nearest).cast("int")
-    return docs.withColumn(weights, model.weights.scalar()).withColumn(into, topic).drop(weights)
+        return let(F.transform(F.array(*(own * _BUCKETS * longs + at for at in range(longs))), lanes), unpacked)
 
+    nearest = let(let(slot, scores), lambda each: F.array_position(each, F.array_max(each)) - 1)
+    docs = docs.withColumns({name: model.centroids.select(part).scalar() for part, name in shared.items()})
+    return docs.withColumn(into, F.when(F.size(terms) > 0, nearest).cast("int")).drop(*shared.values())
 
-def _seeds(vectors: DataFrame, topics: int) -> DataFrame:
-    """From each language's sample, take in turn the vector that does most to give every other one a similar seed."""
+
+def _first_assignment(vectors: DataFrame, topics: int) -> DataFrame:
+    """A bounded sample of each language's vectors, each with the `topic` of the seed that it is most like."""
     order = Window.partitionBy("slot").orderBy(F.xxhash64("terms"), "terms")
     drawn = vectors.withColumn("n", F.row_number().over(order)).where(f"n <= {_SEEDS_TRIED}")
     samples = defaultdict(dict)
     for slot, terms, _ in sorted(drawn.collect()):
         samples[slot][frozenset(terms)] = terms
 
-    seeds = []
+    assigned = []
     for slot, sample in samples.items():
-        likeness = {a: [len(a & b) / len(a | b) * (a != b) for b in sample] for a in sample}
-        served = [0.0] * len(sample)
-        for topic in range(min(topics, len(sample))):
-            chosen = max(likeness, key=lambda each: sum(map(max, likeness[each], served)))
-            served = list(map(max, likeness.pop(chosen), served))
-            seeds.append({"slot": slot, "topic": topic, "terms": sample[chosen]})
-    rows = F.from_json(F.lit(json.dumps(seeds)), "array<struct<slot: int, topic: int, terms: array<int>>>")
+        seeds = _choose_seeds(list(sample), topics)
+        for vector, terms in sample.items():
+            nearest = max(seeds, key=partial(_likeness, vector))
+            assigned.append({"slot": slot, "topic": seeds.index(nearest), "terms": terms})
+    rows = F.from_json(F.lit(json.dumps(assigned)), "array<struct<slot: int, topic: int, terms: array<int>>>")
     return vectors.sparkSession.tvf.inline(rows)
 
 
+def _choose_seeds(sample: list[frozenset], count: int) -> list[frozenset]:
+    """Take in turn the vector that does most to give every other one a similar seed. An outlier never does."""
+    serves = {vector: [_likeness(vector, other) * (vector is not other) for other in sample] for vector in sample}
+    seeds, served = [], [0.0] * len(sample)
+    while serves and len(seeds) < count:
+        seeds.append(max(serves, key=lambda vector: sum(map(max, serves[vector], served))))
+        served = list(map(max, serves.pop(seeds[-1]), served))
+    return seeds
+
+
+def _likeness(vector: frozenset, other: frozenset) -> float:
+    shared = len(vector & other)
+    return shared / (len(vector) + len(other) - shared)
+
+
 def _centroids(assigned: DataFrame, rarities: DataFrame, topics: int) -> DataFrame:
-    """The `weights` of the unit centroids of `assigned` vectors, and their `fit`: the sum of all vectors' scores."""
-    counts = (F.count_if(F.col("topic") == topic).alias(f"n{topic}") for topic in range(topics))
-    summed = assigned.selectExpr("slot", "topic", "explode(terms) AS term").groupBy("slot", "term").agg(*counts)
-    parts = [F.coalesce(F.col(f"n{topic}") * F.col("rarity"), F.lit(0.0)) for topic in range(topics)]
-    lengths = [F.sqrt(F.sum(part * part).over(Window.partitionBy("slot"))) for part in parts]
-    units = [part / F.greatest(length, F.lit(1e-9)) for part, length in zip(parts, lengths)]
-    weights = F.array(*(F.coalesce(unit * F.col("rarity"), F.lit(0.0)).cast("float") for unit in units))
+    """The unit centroids of the `assigned` vectors, and their `fit`: the sum of all those vectors' scores."""
+
+    def by_topic(expression: str) -> str:
+        return f"array({', '.join(expression.format(topic) for topic in range(topics))})"
+
+    def packed(some: tuple[int, ...]) -> str:
+        whole = (f"bigint(rint(row[{topic}] / heaviest[{topic}] * {_HEAVIEST}))" for topic in some)
+        return " | ".join(f"shiftleft({weight}, {lane * _LANE_BITS})" for lane, weight in enumerate(whole))
+
+    used = assigned.selectExpr("slot", "topic", "explode(terms) AS term")
+    counts = used.groupBy("slot", "term").agg(F.expr(f"{by_topic('count_if(topic = {})')} AS n"))
+    weight = "coalesce(n[{}] * rarity * rarity, 0)"
     return (
-        rarities.join(summed, ["slot", "term"], "left")
-        .select("slot", "term", weights.alias("weights"), sum(a * b for a, b in zip(parts, units)).alias("fit"))
-        .selectExpr("flatten(sort_array(collect_list(struct(slot, term, weights))).weights)", "sum(fit)")
-        .toDF("weights", "fit")
+        rarities.join(counts, ["slot", "term"], "left")
+        .groupBy("slot")
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(term, {by_topic(weight)} AS row))).row AS rows"),
+            F.expr(f"{by_topic(f'greatest(max({weight}), 1e-30)')} AS heaviest"),
+            F.expr(f"{by_topic('coalesce(sqrt(sum(pow(n[{}] * rarity, 2))), 0)')} AS lengths"),
+        )
+        .selectExpr(
+            "slot",
+            f"flatten(transform(rows, row -> array({', '.join(map(packed, batched(range(topics), _LANES)))}))) weights",
+            "zip_with(heaviest, lengths, (weight, length) -> coalesce(try_divide(weight, length), 0)) AS scales",
+            "aggregate(lengths, 0D, (total, length) -> total + length) AS fit",
+        )
+        .selectExpr("sort_array(collect_list(struct(slot, weights, scales))) AS slots", "sum(fit) AS fit")
+        .selectExpr("flatten(slots.weights) AS weights", "slots.scales", "fit")
     )
