@@ -44,17 +44,18 @@ def add_links(store: Store | Database, tag: str = "link") -> DataFrame:
     venues or links were rewritten. So a newly configured pair reaches old events too. A database keeps no record of its
     writes, and is always gone through in full.
     """
-    table = store.table("event_restaurants")
+    table, by_city = store.table("event_restaurants"), _restaurants_by_city(store)
     events, stored = None, table.read()
     if isinstance(store, Store):
-        pairing = _pairing(store)
+        pairing = _pairing(store, by_city)
         tag = f"{tag}_events{store.table('event_facts').edition()}_{pairing}"
         events = _unlinked_events(store, pairing)
     if events is None:
         events = store["event_facts"]
     elif not is_small(stored):
         stored = stored_links_of(events, store)
-    return table.append(links.new_links(due_links(events, store), stored).drop("city"), tag)
+    due = links.event_links(events, links.venue_restaurants(store["venues"], by_city))
+    return table.append(links.new_links(due, stored).drop("city"), tag)
 
 
 def _restaurants_by_city(tables: Tables) -> DataFrame:
@@ -62,10 +63,10 @@ def _restaurants_by_city(tables: Tables) -> DataFrame:
     return links.city_restaurants(tables["cities"], paired)
 
 
-def _pairing(store: Store) -> str:
+def _pairing(store: Store, by_city: DataFrame) -> str:
     """A text that changes whenever a stored venue may have come by another restaurant."""
     moves = (write.number for write in store.table("venues").writes() if not write.tag.startswith((LOAD_TAG, FILL_TAG)))
-    pairs = _restaurants_by_city(store).selectExpr("hex(coalesce(bit_xor(xxhash64(cities_id, restaurant_id)), 0))")
+    pairs = by_city.selectExpr("hex(coalesce(bit_xor(xxhash64(cities_id, restaurant_id)), 0))")
     return f"venues{next(moves, 0)}-{pairs.first()[0]}"
 
 

@@ -66,7 +66,8 @@ def _bucket() -> Column:
 
 
 def _in_buckets(mask: int) -> Column:
-    return _bucket().isin([bucket for bucket in range(BUCKETS) if mask >> bucket & 1])
+    """The mask is spelled out as one constant, so that Spark can use the same generated code for any mask."""
+    return F.substr(F.lit(f"{mask:0{BUCKETS}b}"), (BUCKETS - _bucket()).cast("int"), F.lit(1)) == "1"
 
 
 def _mask(write: Write) -> int:
