@@ -44,11 +44,13 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, keys: Sequence[str])
 
 def edit_candidates(texts: DataFrame) -> DataFrame:
     """The ids of the probes and targets of one `scope` that may be two edits apart."""
-    entries = edit_buckets(texts)
-    probes = entries.where("is_probe").selectExpr("id AS id_a", "signature", "rest AS a").hint("merge")
-    targets = entries.where("NOT is_probe").selectExpr("id AS id_b", "signature", "rest AS b")
+    entries = edit_buckets(texts).withColumn("segments", F.expr("array(left(rest, seam), substr(rest, seam + 1))"))
+    probes = entries.where("is_probe").selectExpr("id AS id_a", "signature", "segments AS a").hint("merge")
+    targets = entries.where("NOT is_probe").selectExpr("id AS id_b", "signature", "segments AS b")
+    # Beyond its limit the distance is -1, which the remainder turns into one edit too many.
+    edits = " + ".join(f"pmod(levenshtein(a[{at}], b[{at}], {MAX_EDITS}), {MAX_EDITS + 2})" for at in range(2))
     met = lookup(probes, targets, ["signature"], "inner")
-    return met.where(F.levenshtein("a", "b", MAX_EDITS) >= 0).select("id_a", "id_b").distinct()
+    return met.where(f"{edits} <= {MAX_EDITS}").select("id_a", "id_b").distinct()
 
 
 def edit_buckets(texts: DataFrame) -> DataFrame:
@@ -69,9 +71,9 @@ def edit_buckets(texts: DataFrame) -> DataFrame:
         if crowded.isEmpty():
             return reduce(DataFrame.union, settled, entries)
         settled.append(lookup(entries, crowded, ["signature"], "left_anti"))
-        varying = {"rest": "substr(rest, head + 1, length(rest) - head - tail)", "size": "size - head - tail"}
+        varying = ["substr(rest, head + 1, length(rest) - head - tail) AS rest", "size - head - tail AS size"]
         members = lookup(entries, crowded, ["signature"], "inner")
-        unsettled = members.selectExpr(*(f"{varying.get(column, column)} AS {column}" for column in entries.columns))
+        unsettled = members.selectExpr("id", "is_probe", "signature", *varying)
 
 
 def _open_two_segments(entries: DataFrame) -> DataFrame:
@@ -100,6 +102,7 @@ def _open_two_segments(entries: DataFrame) -> DataFrame:
                 AS signature""",
             "substr(rest, a + 1, b - a) || substr(rest, c + 1, d - c) AS rest",
             "b - a + d - c - growth AS size",
+            "IF(second > first + 1, b - a, 0) AS seam",
         )
     )
 
