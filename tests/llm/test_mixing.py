@@ -101,9 +101,16 @@ def test_the_sample_query_takes_half_the_tokens_without_python_as_plain_raking_d
     docs = result.toPandas().assign(weight=0.5)
     assert np.average(docs.probability, weights=docs.n_tokens) == pytest.approx(0.5, abs=0.005)
 
-    for margin in balanced_margins() * 100:
-        values = docs[margin.column].astype(str)
-        claims = docs.n_tokens.groupby(values).sum() ** margin.exponent
-        drawn = (docs.n_tokens * docs.weight.clip(upper=1)).groupby(values).sum()
-        docs["weight"] *= values.map(claims / claims.sum() * docs.n_tokens.sum() / 2 / drawn)
-    assert docs.probability.tolist() == pytest.approx(docs.weight.clip(upper=1).tolist(), abs=0.02)
+    def drawn():
+        return docs.n_tokens * docs.weight.clip(upper=1)
+
+    for _ in range(50):
+        before = drawn()
+        for margin in balanced_margins():
+            values = docs[margin.column].astype(str)
+            claims = docs.n_tokens.groupby(values).sum() ** margin.exponent
+            wanted = claims / claims.sum() * docs.n_tokens.sum() / 2
+            docs["weight"] *= values.map(wanted / drawn().groupby(values).sum())
+        if (drawn() - before).abs().sum() < 1e-3 * drawn().sum():
+            break
+    assert docs.probability.tolist() == pytest.approx(docs.weight.clip(upper=1).tolist(), abs=1e-9)

@@ -63,7 +63,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, odd_docs
     assert all(list(row[4 : 4 + len(CLASHING)]) == CLASHING for row in rows)
     if name != "mixing":
         assert result.columns == odd_docs.columns
-        assert len(rows) == {"language_id": 7, "near_duplicates": 14}.get(name, 15)
+        # Of the seven texts with letters, the one without a label is unlike all that the language model has seen.
+        assert len(rows) == {"language_id": 6, "near_duplicates": 14}.get(name, 15)
     assert stage(spark, odd_docs.limit(0), sample_dir).collect() == []
 
 
