@@ -2,7 +2,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from eventspans.llm import queries
 from eventspans.llm.mixing import Margin, balanced_margins, estimated_tokens, mix_documents, mixture_report
