@@ -8,9 +8,9 @@ Spark estimates exploded rows at the size they had before, and would broadcast t
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations, count
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventspans.operators.keys import lookup
@@ -22,6 +22,9 @@ MIN_SIMILARITY_PERCENT = 80
 
 _SEGMENTS = 6
 _SKETCH_WORDS = 4
+# Ordering a bucket anew shuffles all its grams, which pays only if it has several times as many pairs.
+_PAIRS_PER_GRAM = 4
+_NAME = ["id", "scope", "size", "slack", "sketch"]
 
 
 def within_two_edits(probes: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,52 +176,110 @@ def gram_buckets(profiles: DataFrame) -> DataFrame:
 
     Take each name's grams from rarest to commonest. A similar name lacks a fifth of them at most, so the first gram
     that the two have in common comes early in both (Xiao and others, 2008). So does the second, and the third. A
-    crowded bucket is therefore split by the next gram in common, provided that this at least halves its pairs. Where it
-    does not, the names are much alike and are compared as they stand.
+    crowded bucket is therefore split by the next gram in common, provided that this at least halves its pairs.
+
+    That fails where grams go together, as those of one word do: the next one is rare, but the whole bucket has it. Such
+    a bucket becomes a `scope` of its own, in which the grams that remain are counted and ordered anew. Where even that
+    does not halve its pairs, the names are much alike and are compared as they stand.
     """
-    names = materialize(_rarest_first(profiles))
-    entries = materialize(_add_gram(names.selectExpr("*", "0L AS signature", "0L AS pairs"), depth=0))
-    pairs, settled = F.expr(f"count_if({_can_be_smaller()}) * (count(*) - 1)"), []
-    for depth in count(1):
-        sizes = entries.groupBy("signature").agg(pairs.alias("pairs"), F.expr("sum(slack - skipped + 1) AS finer"))
-        members = lookup(entries, sizes.where("4 * pairs > finer"), ["signature"], "inner")
-        finer = materialize(_add_gram(members.join(names.select("id", "rarest"), "id"), depth))
-        outcomes = finer.groupBy("parent", "before", "signature").agg(pairs.alias("pairs"))
-        totals = outcomes.groupBy("parent", "before").agg(F.sum("pairs").alias("after"))
-        split = materialize(totals.where("2 * after <= before").select("parent"))
+    names = materialize(_whole_names(profiles))
+    entries, settled = materialize(_add_gram(names)), []
+    while True:
+        entries = _lengthen_signatures(entries, names)
+        sizes = _bucket_sizes(entries, "sum(size - skipped) AS grams")
+        crowded = materialize(sizes.where(f"pairs > {_PAIRS_PER_GRAM} * grams").drop("grams"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, settled, entries)
+        names = materialize(_ordered_anew(_members(entries, crowded, names)))
+        finer = materialize(_add_gram(names))
+        alike = materialize(_outcomes(finer).where("NOT halved").select("parent"))
+        split = crowded.select("signature").subtract(alike)
+        settled.append(lookup(entries, split, ["signature"], "left_anti"))
+        entries = lookup(finer, alike, ["parent"], "left_anti")
+
+
+def _lengthen_signatures(entries: DataFrame, names: DataFrame) -> DataFrame:
+    """Split buckets by the next gram in the order that `names` have, for as long as that halves their pairs."""
+    settled = []
+    while True:
+        sizes = _bucket_sizes(entries, "sum(slack - skipped + 1) AS finer")
+        finer = materialize(_add_gram(_members(entries, sizes.where("4 * pairs > finer"), names)))
+        split = materialize(_outcomes(finer).where("halved").select("parent"))
         if split.isEmpty():
             return reduce(DataFrame.union, settled, entries)
         settled.append(lookup(entries, split.toDF("signature"), ["signature"], "left_anti"))
         entries = lookup(finer, split, ["parent"], "left_semi")
 
 
-def _rarest_first(profiles: DataFrame) -> DataFrame:
-    """Each name's hashed grams in order, and its `slack`: how many a partner may lack. Unique ones are `skipped`."""
-    held = profiles.selectExpr("id", "scope", "explode(grams) AS gram")
-    held = held.selectExpr("id", "xxhash64(scope, gram) AS gram")
-    flip = f"bit_xor(IF(pmod(shiftright(gram, 6), {_SKETCH_WORDS}) = {{}}, shiftleft(1L, int(gram & 63)), 0))"
+def _bucket_sizes(entries: DataFrame, cost: str) -> DataFrame:
+    """Each bucket's `pairs`, the size of the `smallest` name that any of them has, and the `cost` of splitting it."""
+    smallest = F.expr(f"min(size) FILTER (WHERE {_can_be_smaller()}) AS smallest")
+    return entries.groupBy("signature").agg(_pairs(), smallest, F.expr(cost))
+
+
+def _members(entries: DataFrame, buckets: DataFrame, names: DataFrame) -> DataFrame:
+    """The entries of `buckets` with their grams. Only a much smaller partner lets a name use all its slack."""
+    spare = f"int((100L * size - {MIN_SIMILARITY_PERCENT}L * smallest) DIV {100 + MIN_SIMILARITY_PERCENT})"
     return (
-        lookup(held, held.groupBy("gram").count(), ["gram"])
-        .groupBy("id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(count, gram))).gram AS rarest"),
-            F.expr("int(count(*)) AS size"),
-            F.expr(f"int(count(*) * {100 - MIN_SIMILARITY_PERCENT} DIV 100) AS slack"),
-            F.expr("int(count_if(count = 1)) AS skipped"),
-            F.expr(f"array({', '.join(map(flip.format, range(_SKETCH_WORDS)))}) AS sketch"),
-        )
+        lookup(entries, buckets, ["signature"], "inner")
+        .withColumn("slack", F.expr(f"least(slack, {spare})"))
         .where("skipped <= slack")
+        .join(names.select("id", "scope", "rarest"), ["id", "scope"])
+    )
+
+
+def _outcomes(finer: DataFrame) -> DataFrame:
+    """For each `parent` bucket, whether its pairs are `halved` in the `finer` ones."""
+    parts = finer.groupBy("parent", "before", "signature").agg(_pairs())
+    return parts.groupBy("parent").agg(F.expr("2 * sum(pairs) <= max(before) AS halved"))
+
+
+def _pairs() -> Column:
+    return F.expr(f"count_if({_can_be_smaller()}) * (count(*) - 1) AS pairs")
+
+
+def _whole_names(profiles: DataFrame) -> DataFrame:
+    """Each name before its first gram, with its `slack`: how many a partner may lack. Unique ones are `skipped`."""
+    flip = f"bit_xor(IF(pmod(shiftright(gram, 6), {_SKETCH_WORDS}) = {{}}, shiftleft(1L, int(gram & 63)), 0))"
+    names = _rarest_first(
+        profiles,
+        "int(count(*)) AS size",
+        f"int(count(*) * {100 - MIN_SIMILARITY_PERCENT} DIV 100) AS slack",
+        f"array({', '.join(map(flip.format, range(_SKETCH_WORDS)))}) AS sketch",
     )
+    return _at_start(names.selectExpr("*", "0 AS skipped", "0L AS pairs"))
+
+
+def _ordered_anew(members: DataFrame) -> DataFrame:
+    """Like `_whole_names`, with each bucket as the scope and the grams after its signature as the name."""
+    rests = members.selectExpr("* EXCEPT (scope, rarest)", "signature AS scope", "slice(rarest, at + 1, size) AS grams")
+    rests = materialize(rests.repartition(shuffle_partitions(members.sparkSession)))
+    return _at_start(rests.join(_rarest_first(rests).hint("merge"), ["id", "scope"], "left").fillna({"lone": 0}))
+
+
+def _rarest_first(names: DataFrame, *measures: str) -> DataFrame:
+    """Each name's hashed grams as `rarest` first in its `scope`, how many are `lone` there, and other `measures`."""
+    held = names.selectExpr("id", "scope", "explode(grams) AS gram").withColumn("gram", F.xxhash64("scope", "gram"))
+    order = ["sort_array(collect_list(struct(count, gram))).gram AS rarest", "int(count_if(count = 1)) AS lone"]
+    counted = lookup(held, held.groupBy("gram").count(), ["gram"])
+    return counted.groupBy("id", "scope").agg(*map(F.expr, [*order, *measures]))
+
+
+def _at_start(names: DataFrame) -> DataFrame:
+    start = ["scope AS signature", "skipped + lone AS skipped", "lone AS at"]
+    return names.selectExpr(*_NAME, "rarest", "pairs", *start).where("skipped <= slack")
 
 
-def _add_gram(entries: DataFrame, depth: int) -> DataFrame:
-    """Extend signatures of `depth` grams by each gram within reach. Past its last one, a name agrees with any other."""
-    return entries.selectExpr("*", "explode(sequence(skipped, slack)) AS skips").selectExpr(
+def _add_gram(entries: DataFrame) -> DataFrame:
+    """Extend each signature by every gram within reach of `at`. Past its last one, a name agrees with any other."""
+    reach = "least(slack - skipped, greatest(array_size(rarest) - at, 0))"
+    return entries.selectExpr("*", f"explode(sequence(0, {reach})) AS skips").selectExpr(
         "signature AS parent",
         "pairs AS before",
-        f"xxhash64(signature, get(rarest, skips + {depth})) AS signature",
-        "skips AS skipped",
-        *["id", "size", "slack", "sketch"],
+        "xxhash64(signature, get(rarest, at + skips)) AS signature",
+        "skipped + skips AS skipped",
+        "at + skips + 1 AS at",
+        *_NAME,
     )
 
 

@@ -1,8 +1,9 @@
 """The similarity joins stay exact, and do work in proportion, on made-up names that follow a template."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -90,18 +91,43 @@ def join_by_grams(spark, names: list[str]):
     return similarity.similar_names(spark.createDataFrame(pa.table({"name": names})), []).drop("similarity")
 
 
+def all_similar(names: list[str]) -> list[tuple]:
+    grams = [(name, {name.lower()[i : i + 3] for i in range(len(name) - 2)}) for name in sorted(set(names))]
+    return [(a, b) for (a, x), (b, y) in combinations(grams, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+
+
 def test_four_times_the_names_whose_grams_are_not_rare_meet_in_about_four_times_the_pairs(spark, work):
     template = "The Grand Winter Festival of Northern Lights ##########"
     true = [join_by_grams(spark, filled(template, size, 7, ascii_lowercase)).count() for size in (8000, 32_000)]
     assert work["meet"][1] < 6 * work["meet"][0] + true[1]
-    # A name may skip ten grams, so it has 66 pairs of grams to sign with.
-    assert work["entries"][1] < 70 * 32_000
+    # Among names of its own size, a name may skip five grams. That gives it 21 pairs and 56 triples to sign with.
+    assert work["entries"][1] < 35 * 32_000
     assert work["candidates"][1] < 32_000 / 20
 
 
 def test_names_that_share_many_grams_or_have_few_lose_no_pair(spark):
     names = filled("Gala night ########", 900, 8, "012") + filled("#" * 14, 500, 9, "abc")
     names += [name for size in range(3, 9) for name in filled("#" * size, 60, size, "aAbB")]
-    grams = [(name, {name.lower()[i : i + 3] for i in range(len(name) - 2)}) for name in sorted(set(names))]
-    true = [(a, b) for (a, x), (b, y) in combinations(grams, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
-    assert_same_rows(join_by_grams(spark, names), true)
+    assert_same_rows(join_by_grams(spark, names), all_similar(names))
+
+
+def worded(template: str, count: int, choices: int) -> list[str]:
+    """Names in which each gap of `template` takes one of its own few made-up words."""
+    gaps, random = [filled("#" * 10, choices, gap, ascii_lowercase) for gap in range(template.count("{}"))], Random(10)
+    return sorted({template.format(*map(random.choice, gaps)) for _ in range(count)})
+
+
+def test_four_times_the_names_from_a_small_vocabulary_take_about_four_times_the_work(spark, work):
+    true = [join_by_grams(spark, worded("{} with {} at {}", size, 40)).count() for size in (3000, 12_000)]
+    smaller, larger = map(sum, zip(work["entries"], work["meet"]))
+    assert larger < 6 * smaller + true[1]
+
+
+def test_buckets_whose_grams_are_ordered_anew_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_GRAM", 1)
+    names = worded("{} with {} at {}", 900, 8) + worded("{} {}", 60, 8) + worded("{}", 9, 8)
+    names += [name.upper() for name in names[::7]] + [name[at % 8 :] + "x" for at, name in enumerate(names[::3])]
+    names += ["".join(letters) for letters in product(*zip("ababab", "ABABAB"))]
+    with patch.object(similarity, "_ordered_anew", wraps=similarity._ordered_anew) as ordered:
+        assert_same_rows(join_by_grams(spark, names), all_similar(names))
+    assert ordered.called
