@@ -10,7 +10,7 @@ from eventspans.schemas import EVENT_KEY
 
 
 def event_copies(events: DataFrame) -> DataFrame:
-    """The `id` of each surplus copy of an event, with the `survivor`: the earliest created, then the lowest id."""
+    """The `id` and `start_date` of each surplus copy, and its `survivor`: the first created, then the lowest id."""
     keyed = drop_null_keys(events, EVENT_KEY).select(
         "id", "created_at", F.struct(*EVENT_KEY, "audience_type", "end_date").alias("content")
     )
@@ -19,7 +19,8 @@ def event_copies(events: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(created_at IS NULL, created_at, id)).id AS survivor"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    return lookup(keyed, survivors, ["content"], "inner").where("id <> survivor").select("id", "survivor")
+    copies = lookup(keyed, survivors, ["content"], "inner").where("id <> survivor")
+    return copies.select("id", "content.start_date", "survivor")
 
 
 def aliased_venues(venues: DataFrame, aliases: DataFrame) -> DataFrame:

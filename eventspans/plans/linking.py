@@ -18,6 +18,8 @@ from eventspans.sources.store import Store
 
 # Writes of venues whose tag starts with one of these add new ids or fill in positions, but move no venue.
 LOAD_TAG, FILL_TAG = "load", "fill"
+# Writes of events with this tag change only their ends, on which no link depends.
+EXTEND_TAG = "extend"
 
 _COVERAGE = re.compile(r".*_events(\d+)_(.*)")
 
@@ -41,8 +43,8 @@ def add_links(store: Store | Database, tag: str = "link") -> DataFrame:
     """Insert the links that any stored event lacks, and return them.
 
     All events are gone through the first time, after a change to the restaurants that a city has, and after events,
-    venues or links were rewritten. So a newly configured pair reaches old events too. A database keeps no record of its
-    writes, and is always gone through in full.
+    venues or links were rewritten other than to extend runs or fill positions. So a newly configured pair reaches old
+    events too. A database keeps no record of its writes, and is always gone through in full.
     """
     table, by_city = store.table("event_restaurants"), _restaurants_by_city(store)
     events, stored = None, table.read()
@@ -76,4 +78,4 @@ def _unlinked_events(store: Store, pairing: str) -> DataFrame | None:
     coverage = next(filter(None, (_COVERAGE.fullmatch(write.tag) for write in appends)), None)
     if coverage is None or coverage[2] != pairing:
         return None
-    return store.table("event_facts").appended_since(int(coverage[1]))
+    return store.table("event_facts").appended_since(int(coverage[1]), ignoring=EXTEND_TAG)

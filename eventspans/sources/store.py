@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from eventspans.schemas import SETTINGS_TABLES, STORE_TABLES, TABLES, Tables, ddl
 from eventspans.scratch import work_folder
 from eventspans.sources.buckets import BucketedTable
+from eventspans.sources.dated import DatedTable
 from eventspans.sources.landing import Landing
 from eventspans.sources.tables import Table
 
 # The two tables that grow with history, and the column by which a batch finds its part of each.
 CLUSTERING = {"event_facts": "start_date", "event_restaurants": "events_id"}
+# The two tables whose rows are corrected, and how the part to write again is found in each.
+_CORRECTED = {"venues": BucketedTable, "event_facts": DatedTable}
 
 
 @dataclass(frozen=True)
@@ -62,5 +65,5 @@ class Store:
         return self.table(name).read()
 
     def table(self, name: str) -> Table:
-        seed, kind = self.seed.location(name) if self.seed else None, BucketedTable if name == "venues" else Table
+        seed, kind = self.seed.location(name) if self.seed else None, _CORRECTED.get(name, Table)
         return kind(self.spark, f"{self.path}/{name}", STORE_TABLES[name], seed, clustered_by=CLUSTERING.get(name))

@@ -83,10 +83,15 @@ class Table(_Versions):
         """The table as it is now. Later writes do not change the returned frame."""
         return self._scan(self.folders())
 
-    def appended_since(self, edition: int) -> DataFrame | None:
-        """The rows added after an `edition`, or None if stored rows may have changed since."""
+    def appended_since(self, edition: int, ignoring: str | None = None) -> DataFrame | None:
+        """The rows added after an `edition`, or None if stored rows may have changed since.
+
+        Changes that were written under the tag `ignoring` do not count, and do not show in the rows.
+        """
         later = list(takewhile(lambda write: write.number > edition, self.writes()))
-        return self._scan([write.folder for write in later]) if all(write.kind == "append" for write in later) else None
+        if any(write.kind != "append" and write.tag != ignoring for write in later):
+            return None
+        return self._scan([write.folder for write in later if write.kind == "append"])
 
     def appended_under(self, prefix: str) -> DataFrame:
         """The rows that were appended with a tag that starts with `prefix`, as they were then."""
@@ -123,8 +128,10 @@ class Table(_Versions):
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as read back. They may be derived from the table itself."""
-        rows = rows.sort(self.clustered_by, F.xxhash64(*self.schema)) if self.clustered_by else rows
-        return self._write(rows, self.next_folder("full", tag))
+        return self._write(self._clustered(rows), self.next_folder("full", tag))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sort(self.clustered_by, F.xxhash64(*self.schema)) if self.clustered_by else rows
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders) if folders else self._empty()
