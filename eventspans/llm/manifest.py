@@ -26,6 +26,7 @@ _HEX = 2 * DIGEST_BYTES
 # The name of the tree that joins the sources. No source's key looks like it.
 _TOP = "*"
 _TABLES = ("leaves", "sources", "blocks")
+_ROW = ["tree", "id"]
 _PLACE = {"tree": pa.string(), "position": pa.int64()}
 _BLOCK = pa.schema(_PLACE | {"height": pa.int32(), "width": pa.int32(), "nodes": pa.binary(), "digest": pa.string()})
 _PROOF = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
@@ -98,12 +99,13 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     the first. A row without a leaf is not verified, and has no proof. Only the blocks on the rows' paths are opened.
     """
     rows = materialize(_entries(docs, manifest.fields))
-    equal = manifest.leaves.groupBy("digest").agg(F.min("position").alias("equal"))
-    own_id = null_safe_key(F.col("doc_id")).alias("id")
-    first = manifest.leaves.groupBy("tree", own_id).agg(F.min("position").alias("first"))
-    found = lookup(lookup(rows.select("*", own_id), equal, ["digest"]), first, ["tree", "id"])
-    placed = found.selectExpr("doc_id", "digest", "tree", "coalesce(equal, first) AS position")
-    placed = lookup(placed, manifest.leaves.selectExpr("tree", "position", "digest AS leaf"), ["tree", "position"])
+    leaves = manifest.leaves.select("*", _own_id())
+    equal = leaves.groupBy(*_ROW, "digest").agg(F.expr("min(position) AS equal"))
+    # Leaves with one id ascend by digest, so both minima belong to the same leaf.
+    first = leaves.groupBy(*_ROW).agg(F.expr("min(position) AS first"), F.expr("min(digest) AS lowest"))
+    placed = lookup(lookup(rows.select("*", _own_id()), equal, [*_ROW, "digest"]), first, _ROW).selectExpr(
+        "doc_id", "digest", "tree", "coalesce(equal, first) AS position", "IF(equal IS NULL, lowest, digest) AS leaf"
+    )
     placed = materialize(lookup(placed, manifest.sources.selectExpr("tree", "digest AS subroot"), ["tree"]))
 
     sources = manifest.sources.join(placed.select("tree").distinct(), "tree", "left_semi")
@@ -118,6 +120,28 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """Each `source` and `doc_id` whose rows differ between two datasets, with `change`: added, removed or altered.
+
+    Proofs show that rows belong, and this shows which are gone. It needs no text, and skips the sources whose subroots
+    agree. Null is a source or id like any other, and a row that is repeated more or less often counts as altered.
+    """
+    if (list(old.fields), old.fanout) != (list(new.fields), new.fanout):
+        raise ValueError("the manifests must have the same fields and fanout")
+    same = old.sources.join(new.sources, ["tree", "digest"], "left_semi").select("tree")
+    leaves = old.leaves.withColumn("is_new", F.lit(False)).unionByName(new.leaves.withColumn("is_new", F.lit(True)))
+    change = "CASE WHEN sum(before) = 0 THEN 'added' WHEN sum(after) = 0 THEN 'removed' ELSE 'altered' END AS change"
+    return (
+        lookup(leaves, same, ["tree"], "left_anti")
+        .groupBy("tree", "doc_id", "digest")
+        .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
+        .groupBy("tree", "doc_id")
+        .agg(F.expr(change), F.expr("bool_or(before <> after) AS differs"))
+        .where("differs")
+        .selectExpr("substr(nullif(tree, ''), 2) AS source", "doc_id", "change")
+    )
+
+
 def fold_proof(digest: Column | str, proof: Column | str) -> Column:
     """The root that a row's `digest` and `proof` lead to. Whoever holds a published root needs nothing else."""
     return F.aggregate(proof, digest, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
@@ -132,6 +156,10 @@ def _entries(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     return docs.select(null_safe_key(F.col("source")).alias("tree"), "doc_id", row_digest(fields).alias("digest"))
 
 
+def _own_id() -> Column:
+    return null_safe_key(F.col("doc_id")).alias("id")
+
+
 def _numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add each row's `position` from 0. Copies are counted and then dealt out again, so that they need not meet."""
     counted = materialize(rows.groupBy(*rows.columns).count())
