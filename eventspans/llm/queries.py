@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventspans.llm.decontamination import find_contamination
+from eventspans.llm.exact_distances import scaled_distance
 from eventspans.llm.language import fit_languages, identify_languages
 from eventspans.llm.main_text import extract_main_text
 from eventspans.llm.mixing import balanced_margins, estimated_tokens, mix_documents
@@ -101,16 +102,16 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 32 leading whitened coordinates of each finite embedding, taken in fixed point with 64 steps to the unit.
 
-    `deviation` is a vector's squared distance from the mean times n squared: exact, or null if a long cannot hold it.
+    `deviation` is a vector's squared distance from the mean times n squared, exactly. Where a long cannot hold that, it
+    is null and the decimal `wide_deviation` has it instead.
     """
     finite = read_table(spark, folder, "embeddings").where(is_finite_vector("embedding"))
     fixed = finite.selectExpr("vec_id", "transform(embedding, entry -> floor(64 * double(entry)) + 1000000) AS x")
     model = fit_whitening(fixed, "x", components=32)
-    totals = F.lit([int(total) for total in model.totals]).cast("array<long>")
-    offsets = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.rows)), total))
-    deviation = F.aggregate(offsets, F.expr("0L"), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
-    whitened = whiten(fixed, model, "x").select("vec_id", deviation.alias("deviation"), "whitened")
-    return whitened.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL").select(
+    exact = scaled_distance("x", model.integer_totals(), model.rows).alias("exact")
+    whitened = whiten(fixed, model, "x").select("vec_id", exact, "whitened")
+    measured = whitened.selectExpr("*", "try_cast(exact AS bigint) AS deviation")
+    return measured.select("*", F.posexplode_outer("whitened")).where("pos IS NOT NULL").select(
         "vec_id",
         F.expr("pos + 1 AS component"),
         F.lit(model.rows).cast("long").alias("n"),
@@ -118,6 +119,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        F.expr("IF(deviation IS NULL, exact, NULL) AS wide_deviation"),
     )
 
 

@@ -4,6 +4,7 @@ Raw embeddings share a few dominant directions, which make unrelated texts look
 direction counts equally in a distance. The covariance matrix is never formed, and no vector is shuffled.
 """
 
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,11 @@ class Whitening(NamedTuple):
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return self.centre(vectors) @ self.components / self.deviations
 
+    def integer_totals(self) -> list[int]:
+        """The sums of vectors of integers. The remainder restores what `totals` lose beyond the 53 bits of a double."""
+        means = (Fraction(total / self.rows) + Fraction(rest) for total, rest in zip(self.totals, self.remainder))
+        return [round(mean * self.rows) for mean in means]
+
 
 def is_finite_vector(vector: Column | str) -> Column:
     """Whether a vector is there, and holds no null, infinity or NaN."""

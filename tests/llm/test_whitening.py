@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventspans.llm import queries
+from eventspans.llm.exact_distances import scaled_distance
 from eventspans.llm.lanczos import bidiagonalise, leading_singular_vectors
 from eventspans.llm.whitening import fit_whitening, whiten
 from tests.llm.support import plan, sample_rows
@@ -96,3 +97,21 @@ def test_the_query_equals_a_dense_eigendecomposition(spark, sample_dir):
     assert np.abs(found["whitened"] - expected * np.sign(found["whitened"][0] * expected[0])).max() < 1e-10
     assert found["explained"][0] == pytest.approx(variances[:32] / variances.sum(), rel=1e-12)
     assert found["identity_error"].max() < 1e-12
+
+
+def test_distances_among_a_trillion_vectors_are_exact(spark):
+    rows, totals = 10**12 + 1, [10**18 + 12_345, -(10**18) - 7]
+    near, far = [10**6 + 3, -(10**6)], [2 * 10**6, 5]
+    vectors = spark.createDataFrame(enumerate([near, far, [2**62, 0], None, [1, None], [1]]), "at int, x array<long>")
+    found = [value for _, value in sorted(vectors.select("at", scaled_distance("x", totals, rows)).collect())]
+    assert found[:2] == [sum((rows * x - total) ** 2 for x, total in zip(each, totals)) for each in (near, far)]
+    assert found[2:] == [None] * 4
+
+
+def test_sums_beyond_a_double_and_deviations_beyond_a_long_stay_exact(spark, tmp_path):
+    steps = [2**50 + 1 + offset for offset in [*range(40), 10**10, -(10**10)]]
+    pq.write_table(embeddings([[step / 64] for step in steps]), tmp_path / "embeddings.parquet")
+    exact = [(len(steps) * step - sum(steps)) ** 2 for step in steps]
+    found = sorted(queries.whitened_embeddings(spark, str(tmp_path)).collect())
+    assert [row.deviation for row in found] == [*exact[:40], None, None]
+    assert [row.wide_deviation for row in found] == [None] * 40 + exact[40:]
