@@ -26,7 +26,6 @@ _HEX = 2 * DIGEST_BYTES
 # The name of the tree that joins the sources. No source's key looks like it.
 _TOP = "*"
 _TABLES = ("leaves", "sources", "blocks")
-_ROW = ["tree", "id"]
 _PLACE = {"tree": pa.string(), "position": pa.int64()}
 _BLOCK = pa.schema(_PLACE | {"height": pa.int32(), "width": pa.int32(), "nodes": pa.binary(), "digest": pa.string()})
 _PROOF = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
@@ -99,13 +98,14 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     the first. A row without a leaf is not verified, and has no proof. Only the blocks on the rows' paths are opened.
     """
     rows = materialize(_entries(docs, manifest.fields))
-    leaves = manifest.leaves.select("*", _own_id())
-    equal = leaves.groupBy(*_ROW, "digest").agg(F.expr("min(position) AS equal"))
-    # Leaves with one id ascend by digest, so both minima belong to the same leaf.
-    first = leaves.groupBy(*_ROW).agg(F.expr("min(position) AS first"), F.expr("min(digest) AS lowest"))
-    placed = lookup(lookup(rows.select("*", _own_id()), equal, [*_ROW, "digest"]), first, _ROW).selectExpr(
-        "doc_id", "digest", "tree", "coalesce(equal, first) AS position", "IF(equal IS NULL, lowest, digest) AS leaf"
-    )
+    # Equal digests imply the same source and id only where those are among the fields.
+    same = ["digest", *(key for key, field in [("tree", "source"), ("id", "doc_id")] if field not in manifest.fields)]
+    own_id = null_safe_key(F.col("doc_id")).alias("id")
+    equal = manifest.leaves.select("*", own_id).groupBy(*same).agg(F.min("position").alias("equal"))
+    first = manifest.leaves.groupBy("tree", own_id).agg(F.min("position").alias("first"))
+    found = lookup(lookup(rows.select("*", own_id), equal, same), first, ["tree", "id"])
+    placed = found.selectExpr("doc_id", "digest", "tree", "coalesce(equal, first) AS position")
+    placed = lookup(placed, manifest.leaves.selectExpr("tree", "position", "digest AS leaf"), ["tree", "position"])
     placed = materialize(lookup(placed, manifest.sources.selectExpr("tree", "digest AS subroot"), ["tree"]))
 
     sources = manifest.sources.join(placed.select("tree").distinct(), "tree", "left_semi")
@@ -156,10 +156,6 @@ def _entries(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     return docs.select(null_safe_key(F.col("source")).alias("tree"), "doc_id", row_digest(fields).alias("digest"))
 
 
-def _own_id() -> Column:
-    return null_safe_key(F.col("doc_id")).alias("id")
-
-
 def _numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add each row's `position` from 0. Copies are counted and then dealt out again, so that they need not meet."""
     counted = materialize(rows.groupBy(*rows.columns).count())
