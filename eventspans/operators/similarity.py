@@ -24,6 +24,8 @@ _SEGMENTS = 6
 _SKETCH_WORDS = 4
 # Ordering a bucket anew shuffles all its grams, which pays only if it has several times as many pairs.
 _PAIRS_PER_GRAM = 4
+# A pass over the crowded buckets costs more than pairing them, once they hold no more pairs than this for each name.
+_PAIRS_PER_NAME = 4
 _NAME = ["id", "scope", "size", "slack", "sketch"]
 
 
@@ -180,15 +182,16 @@ def gram_buckets(profiles: DataFrame) -> DataFrame:
 
     That fails where grams go together, as those of one word do: the next one is rare, but the whole bucket has it. Such
     a bucket becomes a `scope` of its own, in which the grams that remain are counted and ordered anew. Where even that
-    does not halve its pairs, the names are much alike and are compared as they stand.
+    does not halve its pairs, the names are much alike and are compared as they stand. So are the last crowded buckets,
+    once they hold only a few pairs per name between them.
     """
     names = materialize(_whole_names(profiles))
-    entries, settled = materialize(_add_gram(names)), []
+    entries, settled, few = materialize(_add_gram(names)), [], _PAIRS_PER_NAME * names.count()
     while True:
-        entries = _lengthen_signatures(entries, names)
+        entries = _lengthen_signatures(entries, names, few)
         sizes = _bucket_sizes(entries, "sum(size - skipped) AS grams")
         crowded = materialize(sizes.where(f"pairs > {_PAIRS_PER_GRAM} * grams").drop("grams"))
-        if crowded.isEmpty():
+        if _total_pairs(crowded) <= few:
             return reduce(DataFrame.union, settled, entries)
         names = materialize(_ordered_anew(_members(entries, crowded, names)))
         finer = materialize(_add_gram(names))
@@ -198,17 +201,24 @@ def gram_buckets(profiles: DataFrame) -> DataFrame:
         entries = lookup(finer, alike, ["parent"], "left_anti")
 
 
-def _lengthen_signatures(entries: DataFrame, names: DataFrame) -> DataFrame:
-    """Split buckets by the next gram in the order that `names` have, for as long as that halves their pairs."""
+def _lengthen_signatures(entries: DataFrame, names: DataFrame, few: int) -> DataFrame:
+    """Split buckets by the next gram in the order of `names`, while that halves their pairs and over `few` are left."""
     settled = []
     while True:
-        sizes = _bucket_sizes(entries, "sum(slack - skipped + 1) AS finer")
-        finer = materialize(_add_gram(_members(entries, sizes.where("4 * pairs > finer"), names)))
+        crowded = materialize(_bucket_sizes(entries, "sum(slack - skipped + 1) AS finer").where("4 * pairs > finer"))
+        if _total_pairs(crowded) <= few:
+            break
+        finer = materialize(_add_gram(_members(entries, crowded, names)))
         split = materialize(_outcomes(finer).where("halved").select("parent"))
         if split.isEmpty():
-            return reduce(DataFrame.union, settled, entries)
+            break
         settled.append(lookup(entries, split.toDF("signature"), ["signature"], "left_anti"))
         entries = lookup(finer, split, ["parent"], "left_semi")
+    return reduce(DataFrame.union, settled, entries)
+
+
+def _total_pairs(buckets: DataFrame) -> int:
+    return buckets.selectExpr("coalesce(sum(pairs), 0)").first()[0]
 
 
 def _bucket_sizes(entries: DataFrame, cost: str) -> DataFrame:

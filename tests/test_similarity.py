@@ -123,6 +123,16 @@ def test_four_times_the_names_from_a_small_vocabulary_take_about_four_times_the_
     assert larger < 6 * smaller + true[1]
 
 
+def test_names_from_one_vocabulary_are_joined_exactly_in_a_few_passes(spark, work):
+    words, random = filled("#" * 7, 60, 0, ascii_lowercase), Random(11)
+    names = [" ".join(random.choices(words, k=5)) for _ in range(2000)]
+    names += [name[at % 6 :] + "x" for at, name in enumerate(names[::20])]
+    with patch.object(similarity, "_add_gram", wraps=similarity._add_gram) as passes:
+        assert_same_rows(join_by_grams(spark, names), all_similar(names))
+    assert passes.call_count <= 4
+    assert work["entries"][0] + work["meet"][0] < 100 * len(names)
+
+
 def test_buckets_whose_grams_are_ordered_anew_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_PAIRS_PER_GRAM", 1)
     names = worded("{} with {} at {}", 900, 8) + worded("{} {}", 60, 8) + worded("{}", 9, 8)
