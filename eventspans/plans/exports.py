@@ -45,8 +45,12 @@ def export_catalog(tables: Tables, output: str, months: Sequence[str] = ()) -> D
     """Publish the events with names in place of ids, one folder per month, and return the whole catalogue.
 
     Given `months`, such as "2024-03" or "undated", only those folders are replaced. Any Parquet reader can open the
-    `month=` folders. Earlier versions are kept under `_exports`, which readers skip for its underscore.
+    `month=` folders. Earlier versions are kept under `_exports`, which readers skip for its underscore. An export that
+    was stopped while it put its months in place is finished first, whichever months this one is for.
     """
+    spark = tables["event_facts"].sparkSession
+    for stopped in _unfinished_exports(spark, output):
+        _swap_in(spark, stopped, output)
     month = F.expr("coalesce(date_format(start_date, 'yyyy-MM'), 'undated')")
     events = tables["event_facts"].withColumn("month", month)
     if months:
@@ -64,20 +68,48 @@ def export_catalog(tables: Tables, output: str, months: Sequence[str] = ()) -> D
         .withColumns({"audience_bands": F.expr(bands), "restaurant_ids": F.expr("coalesce(restaurant_ids, array())")})
         .select(*CATALOG_SCHEMA)
     )
-    spark, export = catalog.sparkSession, f"{output}/_exports/{uuid.uuid4().hex}"
+    export = f"{output}/_exports/{uuid.uuid4().hex}"
     # Rebalancing gathers each month into few files, and splits a month that is too large for one task.
     catalog.hint("rebalance", "month").write.partitionBy("month").parquet(f"{export}/new")
-    _swap_in(spark, export, output, [f"month={each}" for each in months])
-    return spark.read.schema(ddl(CATALOG_SCHEMA)).parquet(output).select(*CATALOG_SCHEMA)
+    for emptied in set(months or _months(spark, output)) - _months(spark, f"{export}/new"):
+        files.make_folder(spark, f"{export}/emptied/month={emptied}")
+    files.make_folder(spark, f"{export}/begun")
+    _swap_in(spark, export, output)
+    return read_catalog(spark, output)
 
 
-def _swap_in(spark: SparkSession, export: str, output: str, only: Sequence[str]) -> None:
-    """Put a finished export's months in place, and keep the ones they supersede. A month without events ends."""
-    new = set(files.list_names(spark, f"{export}/new"))
-    old = {name for name in files.list_names(spark, output) if name.startswith("month=")}
+def read_catalog(spark: SparkSession, output: str) -> DataFrame:
+    """The published catalogue. An export that was stopped shows in full or not at all, so no month is ever absent."""
+
+    def scan(folder: str) -> DataFrame:
+        return spark.read.schema(ddl(CATALOG_SCHEMA)).parquet(folder).select(*CATALOG_SCHEMA)
+
+    catalog = scan(output)
+    for export in _unfinished_exports(spark, output):
+        catalog = catalog.where(~F.col("month").isin(_waiting_months(spark, export))).union(scan(f"{export}/new"))
+    return catalog
+
+
+def _swap_in(spark: SparkSession, export: str, output: str) -> None:
+    """Put an export's months in place, and keep the ones they supersede. After a stop, this can be run again."""
     files.make_folder(spark, f"{export}/superseded")
-    for name in sorted(set(only) or new | old):
-        if name in old:
-            files.move(spark, f"{output}/{name}", f"{export}/superseded/{name}")
-        if name in new:
-            files.move(spark, f"{export}/new/{name}", f"{output}/{name}")
+    for month in _waiting_months(spark, export):
+        for source, target in [(output, f"{export}/superseded"), (f"{export}/new", output)]:
+            if files.exists(spark, f"{source}/month={month}"):
+                files.move(spark, f"{source}/month={month}", f"{target}/month={month}")
+    files.make_folder(spark, f"{export}/finished")
+
+
+def _unfinished_exports(spark: SparkSession, output: str) -> list[str]:
+    """The exports that are written but not yet in place. Each export finishes the last, so there is at most one."""
+    exports = (f"{output}/_exports/{name}" for name in files.list_names(spark, f"{output}/_exports"))
+    return [each for each in exports if {"begun", "finished"} & set(files.list_names(spark, each)) == {"begun"}]
+
+
+def _waiting_months(spark: SparkSession, export: str) -> list[str]:
+    """The months that an export has yet to put in place, and those that end because they have no event left."""
+    return sorted(_months(spark, f"{export}/new") | _months(spark, f"{export}/emptied"))
+
+
+def _months(spark: SparkSession, folder: str) -> set[str]:
+    return {name.removeprefix("month=") for name in files.list_names(spark, folder) if name.startswith("month=")}

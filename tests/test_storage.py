@@ -4,18 +4,20 @@ import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import DEFAULT, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventspans import scratch
-from eventspans.plans.exports import export_catalog, export_listings, read_exported_listings
+from eventspans.plans.exports import export_catalog, export_listings, read_catalog, read_exported_listings
+from eventspans.sources import files
 from eventspans.sources.buckets import BUCKETS, BucketedTable
 from eventspans.sources.csv_files import read_csv, read_lines, write_csv
 from eventspans.sources.database import Database, trial_database
 from eventspans.sources.store import Archive
 from eventspans.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows, day, frame, settings, stop_while_writing
+from tests.support import Stopped, assert_same_rows, day, frame, settings, stop_while_writing
 
 SCHEMA = {"key": "string", "value": "int"}
 
@@ -75,6 +77,22 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, store_with, tmp
     assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 1
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_an_export_that_stops_between_two_moves_leaves_no_month_absent(spark, store_with, tmp_path, moves):
+    def store(**starts):
+        return store_with(event_facts=[{"id": event, "start_date": start} for event, start in starts.items()])
+
+    output = str(tmp_path)
+    export_catalog(store(march=day(1), april=day(40)), output)
+    with patch.object(files, "move", wraps=files.move, side_effect=[DEFAULT] * moves + [Stopped]):
+        with pytest.raises(Stopped):
+            export_catalog(store(new_march=day(2), may=day(70)), output)
+    assert_same_rows(read_catalog(spark, output).select("id"), [("new_march",), ("may",)])
+
+    export_catalog(store(undated=None), output, ["undated"])
+    assert_same_rows(spark.read.parquet(output).select("id"), [("new_march",), ("may",), ("undated",)])
+
+
 def test_an_update_writes_no_more_than_it_has_to(spark, tmp_path):
     expected = dict.fromkeys(range(20 * BUCKETS), "seed")
     spark.createDataFrame(expected.items(), "id long, value string").write.parquet(seed := str(tmp_path / "seed"))
