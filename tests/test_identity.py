@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
+from eventspans.operators import identity
 from eventspans.operators.identity import merged_ids
 from eventspans.plans.summaries import reconcile_shows, show_register
 from eventspans.queries.common_sql import VENUE_LISTINGS_SQL
@@ -158,3 +160,14 @@ def test_every_listed_performance_appears_once(spark, odd_dir):
     assert_same_rows(
         shows.select("city", "venue", "name", "start_date", "first_seen", "last_seen"), run_sql(odd_dir, statement)
     )
+
+
+def test_billings_without_ties_stay_out_of_the_search_for_connected_ones(spark, tmp_path):
+    listings = [{"name": f"Solo{number}", "start_date": date(1960 + number, 1, 1)} for number in range(300)]
+    listings += [{"name": "Aria Night"}, {"name": "Aria Night VIP"}]
+    with patch.object(identity, "label_components", wraps=identity.label_components) as connect:
+        shows = reconcile_event_identity(spark, write_tables(tmp_path, occurrences=occurrences(*listings))).collect()
+    expected = [(row["name"], row["start_date"], row["snapshot"]) for row in occurrences(*listings)]
+    assert_same_rows([(row.name, row.start_date, row.last_seen) for row in shows], expected)
+    assert len({row.show_id for row in shows}) == 301
+    assert 2 <= connect.call_args.args[0].count() < 10
