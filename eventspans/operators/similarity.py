@@ -26,6 +26,12 @@ _SKETCH_WORDS = 4
 _PAIRS_PER_GRAM = 4
 # A pass over the crowded buckets costs more than pairing them, once they hold no more pairs than this for each name.
 _PAIRS_PER_NAME = 4
+# A row that is written and shuffled costs as much as comparing hundreds of sketches inside a join. So beyond a few
+# names, whose rows hardly count, a bucket is split only if it has this many pairs for each row that the split takes.
+_FEW_NAMES = 50_000
+_PAIRS_PER_ROW = 256
+_MOST_BROADCAST_GRAMS = 2_000_000
+_GRAM_BITS = 40
 _NAME = ["id", "scope", "size", "slack", "sketch"]
 
 
@@ -139,6 +145,8 @@ def similar_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr("*", "split(lower(name), '') AS letters")
         .where("size(letters) >= 3")
         .selectExpr("* EXCEPT (letters)", f"{grams} AS grams")
+        # The id goes into every bucket of its name, and a serial number takes far fewer bytes than a digest.
+        .withColumn("id", F.monotonically_increasing_id())
     )
     first = profiles.selectExpr("id AS id_a", *keys, "struct(name, grams) AS a")
     second = profiles.selectExpr("id AS id_b", *keys, "struct(name, grams) AS b")
@@ -161,14 +169,19 @@ def gram_candidates(profiles: DataFrame) -> DataFrame:
     bits, which settles nearly every pair that meets in a bucket without fetching its grams.
     """
     entries = gram_buckets(profiles)
-    side = ["signature", "struct(size, id, size - skipped AS left, sketch)"]
-    smaller = entries.where(_can_be_smaller()).selectExpr(*side).toDF("signature", "a").hint("merge")
-    differing = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS))
+
+    def side(rows: DataFrame, letter: str) -> DataFrame:
+        fields = {"id": "id", "size": "size", "left": "size - skipped"}
+        fields |= {f"word{word}": f"sketch[{word}]" for word in range(_SKETCH_WORDS)}
+        return rows.selectExpr("signature", *(f"{value} AS {name}_{letter}" for name, value in fields.items()))
+
+    smaller = side(entries.where(_can_be_smaller()), "a").hint("merge")
+    differing = " + ".join(f"bit_count(word{word}_a ^ word{word}_b)" for word in range(_SKETCH_WORDS))
     return (
-        lookup(smaller, entries.selectExpr(*side).toDF("signature", "b"), ["signature"], "inner")
-        .where(_is_enough(f"least(a.left, b.left, (a.size + b.size - ({differing})) DIV 2)", "a.size + b.size"))
-        .where("(a.size, a.id) < (b.size, b.id)")
-        .selectExpr("a.id AS id_a", "b.id AS id_b")
+        lookup(smaller, side(entries, "b"), ["signature"], "inner")
+        .where(_is_enough(f"least(left_a, left_b, (size_a + size_b - ({differing})) DIV 2)", "size_a + size_b"))
+        .where("size_a < size_b OR size_a = size_b AND id_a < id_b")
+        .select("id_a", "id_b")
         .distinct()
     )
 
@@ -184,13 +197,18 @@ def gram_buckets(profiles: DataFrame) -> DataFrame:
     a bucket becomes a `scope` of its own, in which the grams that remain are counted and ordered anew. Where even that
     does not halve its pairs, the names are much alike and are compared as they stand. So are the last crowded buckets,
     once they hold only a few pairs per name between them.
+
+    Among many names, only the buckets that repay the rows of a split count as crowded. The others are compared as they
+    stand too, which takes a bounded number of comparisons for each entry and writes nothing.
     """
     names = materialize(_whole_names(profiles))
-    entries, settled, few = materialize(_add_gram(names)), [], _PAIRS_PER_NAME * names.count()
+    total = names.count()
+    entries, settled, few = materialize(_add_gram(names)), [], _PAIRS_PER_NAME * total
+    price = _PAIRS_PER_ROW if total > _FEW_NAMES else 0
     while True:
-        entries = _lengthen_signatures(entries, names, few)
+        entries = _lengthen_signatures(entries, names, few, price)
         sizes = _bucket_sizes(entries, "sum(size - skipped) AS grams")
-        crowded = materialize(sizes.where(f"pairs > {_PAIRS_PER_GRAM} * grams").drop("grams"))
+        crowded = materialize(sizes.where(f"pairs > {max(_PAIRS_PER_GRAM, price)} * grams").drop("grams"))
         if _total_pairs(crowded) <= few:
             return reduce(DataFrame.union, settled, entries)
         names = materialize(_ordered_anew(_members(entries, crowded, names)))
@@ -201,11 +219,12 @@ def gram_buckets(profiles: DataFrame) -> DataFrame:
         entries = lookup(finer, alike, ["parent"], "left_anti")
 
 
-def _lengthen_signatures(entries: DataFrame, names: DataFrame, few: int) -> DataFrame:
+def _lengthen_signatures(entries: DataFrame, names: DataFrame, few: int, price: int) -> DataFrame:
     """Split buckets by the next gram in the order of `names`, while that halves their pairs and over `few` are left."""
     settled = []
     while True:
-        crowded = materialize(_bucket_sizes(entries, "sum(slack - skipped + 1) AS finer").where("4 * pairs > finer"))
+        sizes = _bucket_sizes(entries, "sum(slack - skipped + 1) AS finer")
+        crowded = materialize(sizes.where(f"4 * pairs > finer AND pairs > {price} * finer"))
         if _total_pairs(crowded) <= few:
             break
         finer = materialize(_add_gram(_members(entries, crowded, names)))
@@ -268,10 +287,17 @@ def _ordered_anew(members: DataFrame) -> DataFrame:
 
 
 def _rarest_first(names: DataFrame, *measures: str) -> DataFrame:
-    """Each name's hashed grams as `rarest` first in its `scope`, how many are `lone` there, and other `measures`."""
-    held = names.selectExpr("id", "scope", "explode(grams) AS gram").withColumn("gram", F.xxhash64("scope", "gram"))
-    order = ["sort_array(collect_list(struct(count, gram))).gram AS rarest", "int(count_if(count = 1)) AS lone"]
-    counted = lookup(held, held.groupBy("gram").count(), ["gram"])
+    """Each name's hashed grams as `rarest` first in its `scope`, how many are `lone` there, and other `measures`.
+
+    A gram becomes one number, with its count above its hash. Grams that share a hash can only add candidates. While
+    the counts are few enough to broadcast, the grams of a name never leave its task.
+    """
+    hashed = F.shiftrightunsigned(F.xxhash64("scope", "gram"), 64 - _GRAM_BITS)
+    held = names.selectExpr("id", "scope", "explode(grams) AS gram").withColumn("gram", hashed)
+    shared = materialize(held.groupBy("gram").count().where("count > 1"))
+    counted = lookup(held, F.broadcast(shared) if shared.count() <= _MOST_BROADCAST_GRAMS else shared, ["gram"])
+    rank = f"shiftleft(least(coalesce(count, 1), {2 ** (63 - _GRAM_BITS) - 1}), {_GRAM_BITS}) | gram"
+    order = [f"sort_array(collect_list({rank})) AS rarest", "int(count_if(count IS NULL)) AS lone"]
     return counted.groupBy("id", "scope").agg(*map(F.expr, [*order, *measures]))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventspans.operators import similarity
 from eventspans.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import NOTHING_IS_SMALL, assert_same_rows, settings
 
 
 @pytest.fixture
@@ -141,3 +141,20 @@ def test_buckets_whose_grams_are_ordered_anew_lose_no_pair(spark, monkeypatch):
     with patch.object(similarity, "_ordered_anew", wraps=similarity._ordered_anew) as ordered:
         assert_same_rows(join_by_grams(spark, names), all_similar(names))
     assert ordered.called
+
+
+def test_many_names_in_buckets_of_moderate_size_take_a_few_entries_each(spark, work):
+    names = filled("#" * 12, 52_000, 12, ascii_lowercase[:16])
+    twins = [(name, name + "x") for name in names[::500]]
+    found = join_by_grams(spark, names + [longer for _, longer in twins]).collect()
+    assert set(twins) <= set(map(tuple, found))
+    assert work["entries"][0] <= 3 * (len(names) + len(twins))
+
+
+def test_many_names_lose_no_pair_where_buckets_repay_a_split_and_counts_are_not_broadcast(spark, monkeypatch):
+    for setting, value in {"_FEW_NAMES": 0, "_PAIRS_PER_ROW": 8, "_MOST_BROADCAST_GRAMS": 0}.items():
+        monkeypatch.setattr(similarity, setting, value)
+    names = filled("Gala night ########", 900, 8, "012") + filled("#" * 14, 500, 9, "abc")
+    with settings(spark, NOTHING_IS_SMALL), patch.object(similarity, "_add_gram", wraps=similarity._add_gram) as passes:
+        assert_same_rows(join_by_grams(spark, names), all_similar(names))
+    assert passes.call_count > 1
