@@ -106,10 +106,13 @@ def merged_ids(register: DataFrame) -> DataFrame:
 
 def judge_pairs(pairs: DataFrame, occurrences: DataFrame, aliases: DataFrame, performances: DataFrame) -> DataFrame:
     """Add whether the listings `seq_a` and `seq_b` are `predicted` to be one show. Null if either has no show."""
-    ends = pairs.selectExpr("explode(array(seq_a, seq_b)) AS seq").distinct()
-    listings = with_venue(occurrences.select("seq", *PERFORMANCE).join(ends, "seq", "left_semi"), aliases)
+    ends = materialize(pairs.selectExpr("explode(array(seq_a, seq_b)) AS seq").distinct())
+    typed_ends = ends.select(F.col("seq").try_cast(occurrences.schema["seq"].dataType))
+    listings = likely_matches(occurrences.select("seq", *PERFORMANCE), typed_ends, ["seq"])
     key = ["city", "venue", "name", "start_date"]
-    shows = materialize(lookup(listings, performances, key, "inner").groupBy("seq").agg(F.min("show_id")))
+    listings = materialize(with_venue(listings.join(ends, "seq", "left_semi"), aliases).select("seq", *key))
+    judged = likely_matches(performances.select(*key, "show_id"), listings, key)
+    shows = materialize(lookup(listings, judged, key, "inner").groupBy("seq").agg(F.min("show_id")))
     both = lookup(lookup(pairs, shows.toDF("seq_a", "_a"), ["seq_a"]), shows.toDF("seq_b", "_b"), ["seq_b"])
     return both.withColumn("predicted", F.expr("_a = _b")).drop("_a", "_b")
 
@@ -253,14 +256,23 @@ def _handovers(performances: DataFrame, billings: DataFrame) -> DataFrame:
     changing = performances.where("added_in IS NOT NULL OR size(withdrawals) > 0")
     phrases = "transform(words, (word, i) -> coalesce(word || ' ' || get(words, i + 1), title))"
     kept = "stack(3, start_date, hall, NULL, start_date, NULL, phrase, NULL, hall, phrase)"
-    return (
-        lookup(changing, billings.select("billing", "listed_in"), ["billing"])
-        .selectExpr("*", "split(title, ' ') AS words", "explode(array(true, false)) AS leaves")
+    turns = (
+        lookup(changing, billings.select("billing", "listed_in").where("size(listed_in) > 0"), ["billing"])
+        .selectExpr("*", "explode(array(true, false)) AS leaves")
         .selectExpr("*", f"inline(IF(leaves, withdrawals, {arrivals}))")
-        .where("IF(leaves, NOT array_contains(listed_in, snapshot), snapshot = array_min(listed_in))")
+        .where("IF(leaves, array_contains(listed_in, snapshot) IS NOT TRUE, snapshot = array_min(listed_in))")
+        .select("billing", "city", "hall", "title", "start_date", "leaves", "snapshot", "waited")
+    )
+    sides = (
+        materialize(turns, compact=True)
+        .selectExpr("*", "split(title, ' ') AS words")
         .selectExpr("*", "struct(billing, array_distinct(words) AS words) AS side", f"explode({phrases}) AS phrase")
         .selectExpr("*", f"{kept} AS (same_day, same_hall, same_phrase)")
-        .groupBy("city", "snapshot", "waited", "same_day", "same_hall", "same_phrase")
+    )
+    meeting = ["city", "snapshot", "waited", "same_day", "same_hall", "same_phrase"]
+    return (
+        likely_groups(sides.select(*meeting, "leaves", "side", "billing"), meeting, _both("leaves"))
+        .groupBy(*meeting)
         .agg(
             F.expr("min(side) FILTER (WHERE leaves) AS old"),
             F.expr("min(side) FILTER (WHERE NOT leaves) AS new"),

@@ -171,3 +171,15 @@ def test_billings_without_ties_stay_out_of_the_search_for_connected_ones(spark,
     assert_same_rows([(row.name, row.start_date, row.last_seen) for row in shows], expected)
     assert len({row.show_id for row in shows}) == 301
     assert 2 <= connect.call_args.args[0].count() < 10
+
+
+def test_only_the_performances_of_spot_checked_listings_are_joined(spark, tmp_path):
+    listings = occurrences(*({"name": str(number)} for number in range(1000)))
+    tables = Archive(spark, write_tables(tmp_path, occurrences=listings))
+    key = ["city", "location AS venue", "name", "start_date"]
+    shows = tables["occurrences"].selectExpr(*key, "string(seq DIV 2) AS show_id")
+    pairs = spark.createDataFrame([(0, 1), (1, 2), (2, 5000)], "seq_a int, seq_b int")
+    with patch.object(identity, "lookup", wraps=identity.lookup) as joins:
+        judged = identity.judge_pairs(pairs, tables["occurrences"], tables["venue_aliases"], shows)
+    assert_same_rows(judged, [(0, 1, True), (1, 2, False), (2, 5000, None)])
+    assert max(side.count() for join in joins.call_args_list for side in join.args[:2]) < 20
