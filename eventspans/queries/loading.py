@@ -48,7 +48,7 @@ def event_import_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, folder = Archive(spark, sf_dir), work_folder(spark, "import")
     store, landing = tables.trial_store(), Landing(spark, f"{folder}/landing")
     _deliver(tables["feed_pages"], landing, lambda: import_snapshots(landing, store, f"{folder}/checkpoint"))
-    inserted = store["event_facts"].join(tables["event_facts"], "id", "left_anti")
+    inserted = store.table("event_facts").appended_under(linking.LOAD_TAG)
     return _described(inserted, store).select(*_NAMED_EVENT, "created_at", "latitude", "longitude", "links")
 
 

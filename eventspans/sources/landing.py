@@ -16,6 +16,8 @@ SEAL_DDL = "snapshot date, sealed_files int"
 
 # A response's body is kept as text and may be broken. The line that wraps it may not: that would be a damaged file.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+# A gzip file is read by a single task, so files are kept short.
+RESPONSES_PER_FILE = 2000
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,8 @@ class Landing:
     """JSON lines under `pages/snapshot=DAY`, one per response. A seal under `seals` says a snapshot is complete.
 
     Each line has the number of its `attempt` at the page, which is 1 in a crawl. The attempts that are made when a
-    crawl is resumed lie under `retries`, so a sealed snapshot never changes.
+    crawl is resumed lie under `retries`, so a sealed snapshot never changes. Files are written with gzip, and plain
+    ones are read as well.
     """
 
     spark: SparkSession
@@ -69,7 +72,8 @@ class Landing:
 
     def _append(self, responses: DataFrame, name: str) -> None:
         rows = responses.select(*INPUT_TABLES["feed_pages"], "attempt")
-        rows.write.options(**_OPTIONS).partitionBy("snapshot").mode("append").json(self._folder(name))
+        writer = rows.write.options(**_OPTIONS, compression="gzip", maxRecordsPerFile=RESPONSES_PER_FILE)
+        writer.partitionBy("snapshot").mode("append").json(self._folder(name))
 
     def _folder(self, name: str) -> str:
         """The folder is made on first use, so that a landing with nothing in it reads as empty."""
