@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventspans.functions.feed_json import decode_page
 from eventspans.operators.keys import lookup
 from eventspans.operators.pages import PAGE_KEY, mark_reached, parse_pages
+from eventspans.operators.snapshots import snapshot_days
 from eventspans.scratch import materialize
 from eventspans.session import shuffle_partitions
 from eventspans.sources.landing import ATTEMPT_DDL, Landing
@@ -62,9 +63,10 @@ def crawl(requests: DataFrame, feed: Feed, landing: Landing, **pacing: float) ->
     `pacing` is passed on to `in_instalments`. An instalment lands whole or not at all. So a stop costs only the one
     under way, and running this again fetches what is missing.
     """
+    days = snapshot_days(requests.where("snapshot IS NOT NULL"))
 
     def landed() -> DataFrame:
-        return landing.pages().join(requests.select("snapshot").distinct(), "snapshot", "left_semi")
+        return landing.pages().where(F.col("snapshot").isin(days))
 
     pending = requests.join(landed().select("request_id").distinct(), "request_id", "left_anti")
     for instalment in in_instalments(pending, **pacing):
