@@ -107,8 +107,7 @@ def merged_ids(register: DataFrame) -> DataFrame:
 def judge_pairs(pairs: DataFrame, occurrences: DataFrame, aliases: DataFrame, performances: DataFrame) -> DataFrame:
     """Add whether the listings `seq_a` and `seq_b` are `predicted` to be one show. Null if either has no show."""
     ends = materialize(pairs.selectExpr("explode(array(seq_a, seq_b)) AS seq").distinct())
-    typed_ends = ends.select(F.col("seq").try_cast(occurrences.schema["seq"].dataType))
-    listings = likely_matches(occurrences.select("seq", *PERFORMANCE), typed_ends, ["seq"])
+    listings = likely_matches(occurrences.select("seq", *PERFORMANCE), ends, ["seq"])
     key = ["city", "venue", "name", "start_date"]
     listings = materialize(with_venue(listings.join(ends, "seq", "left_semi"), aliases).select("seq", *key))
     judged = likely_matches(performances.select(*key, "show_id"), listings, key)

@@ -178,7 +178,7 @@ def test_only_the_performances_of_spot_checked_listings_are_joined(spark, tmp_pa
     tables = Archive(spark, write_tables(tmp_path, occurrences=listings))
     key = ["city", "location AS venue", "name", "start_date"]
     shows = tables["occurrences"].selectExpr(*key, "string(seq DIV 2) AS show_id")
-    pairs = spark.createDataFrame([(0, 1), (1, 2), (2, 5000)], "seq_a int, seq_b int")
+    pairs = spark.createDataFrame([(0, 1), (1, 2), (2, 5000)], "seq_a bigint, seq_b bigint")
     with patch.object(identity, "lookup", wraps=identity.lookup) as joins:
         judged = identity.judge_pairs(pairs, tables["occurrences"], tables["venue_aliases"], shows)
     assert_same_rows(judged, [(0, 1, True), (1, 2, False), (2, 5000, None)])
