@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.llm.columns import CHUNK_BYTES, list_array, over_texts, unused_name, valid_text
+from eventspans.llm.columns import CHUNK_BYTES, bound_batches, list_array, over_texts, unused_name, valid_text
 from eventspans.llm.storage import create_file, folder_uri, open_file
 from eventspans.llm.words import Words, byte_class, owners, ranges, split_words
 from eventspans.llm.wu_manber import PatternTable
@@ -43,6 +43,7 @@ def find_contamination(
     build search tables from about `shard_bytes` of items each, and leave them in the shared folder. They take some ten
     times the room of their items. A searching task keeps `cache_bytes` of them, and reads the rest as it needs them.
     """
+    bound_batches(docs.sparkSession)
     shards = _build_shards(benchmark, window, shard_bytes)
     # Each chunk of texts pays once for every shard, so more shards call for larger chunks.
     limit = CHUNK_BYTES * min(max(len(shards), 1), 8)

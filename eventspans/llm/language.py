@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventspans.llm.columns import CHUNK_BYTES, list_array, over_texts, text_chunks, valid_text
+from eventspans.llm.columns import (
+    CHUNK_BYTES,
+    bound_batches,
+    list_array,
+    over_texts,
+    release_memory,
+    text_chunks,
+    valid_text,
+)
 from eventspans.llm.words import Words, byte_class, combine, flat_bytes, owners, split_words
 
 UNDETERMINED = "und"
@@ -49,6 +57,7 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang", weig
 
     The model holds at most `weights` numbers however large the corpus is: the more languages, the fewer buckets each.
     """
+    bound_batches(docs.sparkSession)
     labelled = docs.select(F.col(label).cast("string").alias("lang"), valid_text(text).alias("text")).dropna()
     buckets = int(np.clip(weights // max(labelled.select("lang").distinct().count(), 1), 1, _MOST_BUCKETS))
     totals = (
@@ -85,6 +94,7 @@ def identify_languages(
     text. A text that is null or has no letter is "und" with score and fit 0 and no mixture, and so is every text if
     the model knows no language.
     """
+    bound_batches(docs.sparkSession)
     limit = CHUNK_BYTES * 8 // max(len(model.languages), 8)
     return docs.withColumn(into, over_texts(partial(_identify, model, penalty), _RESULT, text, limit=limit))
 
@@ -125,6 +135,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
     for language, total in totals.items():
         seen = np.flatnonzero(total[:buckets])
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": total[seen]})
+    release_memory()
 
 
 def _word_gains(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventspans.llm.columns import bound_batches
 from eventspans.llm.minhash import PARITY_WORDS, Banding, alike, shingles, sketch
 from eventspans.operators.graphs import label_components
 from eventspans.operators.keys import lookup
@@ -38,6 +39,7 @@ def find_near_duplicates(
     A text that is null or has no words is linked with nothing. Nor is a row without an id, which is kept and has no
     component. Rows with one id are taken for repeats of one document. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     sketches = docs.select("doc_id", sketch("text", shingle_words, banding).alias("sketch"))
     sketches = materialize(sketches.select("doc_id", "sketch.*"))
     classes = materialize(

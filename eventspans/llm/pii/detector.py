@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eventspans.llm.columns import as_matrix, over_texts, unused_name, valid_text
+from eventspans.llm.columns import as_matrix, bound_batches, over_texts, unused_name, valid_text
 from eventspans.llm.pii.boosting import Forest, fit_calibration, fit_forest, sigmoid
 from eventspans.llm.pii.features import describe
 from eventspans.llm.pii.patterns import KINDS, Span, base_spans, candidates
@@ -69,6 +69,7 @@ def find_personal_data(docs: DataFrame, detector: Detector, text: str = "text",
     on a tie the longest and then the leftmost. `redacted` has a tag such as [EMAIL] for each span, and one for spans
     that overlap. A text without spans stays exactly as it is, also if it is null.
     """
+    bound_batches(docs.sparkSession)
     found = unused_name(docs, f"{into}_found")
     result = F.col(found).withField("redacted", F.coalesce(F.col(found)["redacted"], text))
     searched = docs.withColumn(found, over_texts(partial(_find, detector), _RESULT, text))
