@@ -17,7 +17,16 @@ from eventspans.schemas import STORE_TABLES
 from eventspans.scratch import materialize
 from eventspans.sources.database import Database, trial_database
 from eventspans.sources.store import Archive
-from tests.support import AS_OF, assert_same_rows, day, frame, occurrences, stop_while_writing
+from tests.support import (
+    AS_OF,
+    NOTHING_IS_SMALL,
+    assert_same_rows,
+    day,
+    frame,
+    occurrences,
+    settings,
+    stop_while_writing,
+)
 
 STAGES = ["cities", "categories", "venues", "event_facts", "event_restaurants"]
 LONG_AGO = datetime(2020, 1, 1)
@@ -152,3 +161,32 @@ def test_a_whole_load_leaves_a_database_as_it_leaves_the_parquet_store(spark, lo
             if stage == "venues":
                 wanted = wanted.replace([float("nan"), float("inf")], None)
             assert_same_rows(actual, wanted)
+
+
+def test_names_months_and_offers_are_read_from_summaries_of_the_batch(spark, store_with):
+    store = store_with(**PARENTS)
+    spans = spans_for(store, *({"name": f"Show {number}", "start_date": day(number)} for number in range(1, 41)))
+    with (
+        settings(spark, NOTHING_IS_SMALL),
+        patch.object(load, "add_names", wraps=load.add_names) as names,
+        patch.object(load, "in_months_of", wraps=load.in_months_of) as months,
+        patch.object(load, "add_venues", wraps=load.add_venues) as venues,
+    ):
+        assert load.load_spans(spans, store, AS_OF)["event_facts"].count() == 40
+
+    read = [names.call_args.args[0], months.call_args.args[1], venues.call_args.args[0]]
+    assert [spark.read.parquet(*rows.inputFiles()).count() for rows in read] == [2, 2, 1]
+
+
+def test_null_names_and_repeated_rows_pass_through_the_summaries(spark, store_with):
+    event = {"id": "e", "name": "Revue", "event_category_id": "k", "location_id": "v", "start_date": day(45)}
+    store = store_with(**PARENTS | {"venues": PARENTS["venues"] * 2}, event_facts=[event, event])
+    nulls = [{column: None} for column in ["city", "event_category", "location", "start_date"]]
+    listed = frame(spark, "occurrences", occurrences({}, {}, {"start_date": day(45)}, *nulls))
+    spans = listed.selectExpr("*", "date(NULL) AS end_date", "location AS raw_location", "name AS full_name")
+    with settings(spark, NOTHING_IS_SMALL):
+        written = load.load_spans(spans, store, AS_OF)
+
+    for stage in STAGES[:3]:
+        assert_same_rows(written[stage].select("name"), [(None,)])
+    assert_same_rows(written["event_facts"].select("start_date"), [(day(1),), (day(1),)])
