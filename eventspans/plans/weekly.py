@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from eventspans.functions.stamps import RUN_TIME
 from eventspans.operators.dimensions import with_place
 from eventspans.operators.keys import absent_from
-from eventspans.operators.pages import rejects, valid_listings
+from eventspans.operators.pages import valid_listings
 from eventspans.operators.requests import plan_requests
-from eventspans.plans.extract import read_contents
+from eventspans.plans.extract import quarantine_table, read_contents
 from eventspans.plans.importing import ImportRules, import_pages
 from eventspans.plans.load import inserted_at
 from eventspans.plans.resuming import recovered_pages, resume
@@ -70,26 +70,28 @@ def run_week(
         pages = read_contents(landing.pages(day))
         if retry_feed:
             pages = pages.unionByName(recovered_pages(resume(requests, retry_feed, landing, **pacing)))
-        import_pages(pages, landing.quarantine, store, as_of, rules)
-        reports.append(_figures(windows, pages, store, as_of).withColumn("snapshot", F.lit(day)), day.isoformat())
+        import_pages(pages, landing.quarantine, store, as_of, rules, day)
+        rejected = quarantine_table(store.spark, landing.quarantine).read_partition(day)
+        figures = _figures(windows, pages, rejected, store, as_of)
+        reports.append(figures.withColumn("snapshot", F.lit(day)), day.isoformat())
     return reports.read().where(F.col("snapshot") == day)
 
 
-def _figures(windows: DataFrame, pages: DataFrame, store: Store, as_of: datetime) -> DataFrame:
+def _figures(windows: DataFrame, pages: DataFrame, rejected: DataFrame, store: Store, as_of: datetime) -> DataFrame:
     events, links = (inserted_at(store, name, as_of) for name in ["event_facts", "event_restaurants"])
     linked = links.selectExpr("events_id AS id")
     # Older events get links only after a change of settings, and are not read otherwise.
     linked = linked.join(events if linked.join(events, "id", "left_anti").isEmpty() else store["event_facts"], "id")
-    counted = {
-        "windows": windows,
-        "unanswered": absent_from(windows, pages, WINDOW),
-        "pages": pages,
-        "failures": pages.where("outcome IN ('missing', 'failed', 'bad_json')"),
-        "listings": valid_listings(pages),
-        "rejects": rejects(pages),
-        "events_inserted": with_place(events, store["venues"], store["cities"]),
-        "links_inserted": with_place(linked, store["venues"], store["cities"]),
-    }
-    items = reduce(DataFrame.union, (rows.select("city", F.lit(name).alias("kind")) for name, rows in counted.items()))
-    totals = items.groupBy("city").agg(*(F.count_if(F.col("kind") == name).alias(name) for name in FIGURES))
-    return totals.where("windows > 0")
+    inserted = events.selectExpr("location_id", "true AS is_event").union(linked.selectExpr("location_id", "false"))
+    placed = with_place(inserted, store["venues"], store["cities"])
+    # A row is marked with each figure that it counts for, so figures of the same source share one pass over it.
+    marked = [
+        windows.selectExpr("city", "true AS windows"),
+        absent_from(windows, pages, WINDOW).selectExpr("city", "true AS unanswered"),
+        pages.selectExpr("city", "true AS pages", "outcome IN ('missing', 'failed', 'bad_json') AS failures"),
+        valid_listings(pages).selectExpr("city", "true AS listings"),
+        rejected.selectExpr("city", "true AS rejects"),
+        placed.selectExpr("city", "is_event AS events_inserted", "NOT is_event AS links_inserted"),
+    ]
+    items = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), marked)
+    return items.groupBy("city").agg(*(F.count_if(name).alias(name) for name in FIGURES)).where("windows > 0")

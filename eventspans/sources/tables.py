@@ -193,6 +193,13 @@ class PartitionedTable(_Versions):
         ]
         return reduce(DataFrame.unionByName, parts, self._empty())
 
+    def read_partition(self, value: object) -> DataFrame:
+        """The current rows with one `value` of `column`. Writes older than that partition are not opened."""
+        for *_, write in self.writes():
+            if files.exists(self.spark, folder := f"{write}/{self.column}={value}"):
+                return self.spark.read.schema(ddl(self.schema)).option("basePath", write).parquet(folder)
+        return self._empty()
+
     def replace_partitions(self, rows: DataFrame, clear: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall in. Those named in `clear` are replaced even if no row does."""
         self._check(rows)
