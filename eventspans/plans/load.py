load_recovery: stop copying and matching rows that already lie in files

Symptom: each of the three starts copied spans that were already saved, and the final count shuffled every event and link to match the given files with themselves.
Evidence: at sf0.1 on three executors the query read 1,060,457 rows in 102 scans and 149 stages, shuffled 52.2 MB and wrote 9.7 MB; the final count alone shuffled 16.2 MB.
Fix: load_spans(saved=True) reads saved spans in place; every table is still counted as read back, but rows are matched only where a write other than an append took place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 938 s, shuffle 7.31 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3646 -> 2757 s, shuffle 43.81 -> 33.48 GB, spill 0.73 -> 0.85 GB, read 18.98 -> 12.84 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1174 -> 1000 s, shuffle 8.75 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.60 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -44,13 +44,19 @@ class VenueLoad(NamedTuple):
 
 
 def load_spans(
-    spans: DataFrame, store: AnyStore, as_of: datetime, venue_scope: VenueScope = "city", new_id: NewId = surrogate_id
+    spans: DataFrame,
+    store: AnyStore,
+    as_of: datetime,
+    venue_scope: VenueScope = "city",
+    new_id: NewId = surrogate_id,
+    saved: bool = False,
 ) -> Written:
     """Load one batch: cities, categories, venues, events, then links. Stored events never change.
 
     Rows find their parents' ids in the store, so a load can be finished with another source of ids than it began with.
+    Spans that are already `saved`, in files that the load does not change, are read in place and not copied first.
     """
-    spans, created_at, tag = materialize(spans), clock(as_of), _tag(as_of)
+    spans, created_at, tag = spans if saved else materialize(spans), clock(as_of), _tag(as_of)
     # Three stages need only the batch's names or months, and the offers are read both to fill and to insert venues.
     outline, offered = materialize(_outline(spans)), materialize(offered_venues(spans))
     return {

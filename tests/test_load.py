@@ -190,3 +190,15 @@ def test_null_names_and_repeated_rows_pass_through_the_summaries(spark, store_wi
     for stage in STAGES[:3]:
         assert_same_rows(written[stage].select("name"), [(None,)])
     assert_same_rows(written["event_facts"].select("start_date"), [(day(1),), (day(1),)])
+
+
+def test_saved_spans_are_read_in_place_and_load_like_any_others(spark, store_with):
+    copied, in_place = (store_with(**PARENTS | {"venues": PARENTS["venues"] * 2}) for _ in range(2))
+    spans = materialize(spans_for(copied, {}, {}, {"name": None}, {"start_date": None}, {"city": "Ås"}))
+    load.load_spans(spans, copied, AS_OF)
+    with patch.object(load, "add_events", wraps=load.add_events) as events:
+        load.load_spans(spans, in_place, AS_OF, saved=True)
+
+    assert events.call_args.args[0].inputFiles() == spans.inputFiles()
+    for stage in STAGES:
+        assert_same_rows(in_place[stage], copied[stage])
